@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.functions.columns import share
 from wardline.functions.text import contains_keyword
 from wardline.operators.joins import lookup_join
 from wardline.schema import DIED, EXPIRED, MORTALITY, OUTCOME_COLUMNS, STAY, SURVIVED, UNKNOWN
@@ -49,3 +50,17 @@ def attach_truth(rows: DataFrame, records: DataFrame, *, counted: DataFrame | No
 def is_correct() -> Column:
     """Whether ``predicted`` is exactly ``actual``. Never null."""
     return F.col("predicted").eqNullSafe(F.col("actual"))
+
+
+def summarize_scores(scored: DataFrame) -> DataFrame:
+    """The number of ``answers`` by true and predicted label, and the overall ``accuracy``.
+
+    Predictions other than the two labels count as ``UNKNOWN``, so there are at most nine rows.
+    Answers whose truth is unknown are listed, but left out of the accuracy.
+    """
+    predicted = F.when(F.col("predicted").isin(EXPIRED, SURVIVED), F.col("predicted")).otherwise(UNKNOWN)
+    cells = scored.groupBy("actual", predicted.alias("predicted")).agg(F.count("*").alias("answers"))
+    judged = F.when(F.col("actual") != UNKNOWN, F.col("answers"))
+    all_cells = Window.partitionBy()
+    hits = F.sum(judged * is_correct().cast("int")).over(all_cells)
+    return cells.withColumn("accuracy", share(hits, F.sum(judged).over(all_cells)))

@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from wardline.operators.describe import describe_schema, head, profile
 from wardline.operators.features import build_features
 from wardline.operators.outcomes import drop_outcomes
-from wardline.schema import STAY
+from wardline.plans.deliveries import LiveFeatureTable
+from wardline.schema import FEATURE_LAYOUT, STAY
 from wardline.sources.csv_files import load_export, read_csv, write_csv
 from wardline.sources.json_files import read_json, write_json
 from wardline.sources.publish import Published, announce, publish
 from wardline.sources.scratch import scratch_folder
+from wardline.sources.stored import StoredTable
 from wardline.sources.tables import load_tables
+from wardline.sources.versions import VersionLog
 
 TABLE_NAME = "stay_features"
 HEAD_ROWS = 50
@@ -38,6 +41,22 @@ def build_from_export(
     return announce(read_csv(spark, write_csv(features, output), dict(features.dtypes)), name)
 
 
+def open_features(spark: SparkSession, folder: str, name: str = TABLE_NAME) -> DataFrame:
+    """The feature table that an earlier job left in ``folder``, also found under ``name`` from now on.
+
+    It may be a full build, in Parquet or CSV, or a live table.
+    """
+    latest = VersionLog(spark, folder).latest()
+    if latest.parts and latest.schema is None:
+        table = read_csv(spark, folder, FEATURE_LAYOUT)
+    else:
+        table = StoredTable(spark, folder).read()
+        if "deliveries" in table.columns:
+            table = LiveFeatureTable(spark, folder).features()
+    table.createOrReplaceTempView(name)
+    return table
+
+
 def published_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the feature table, then describe what clients find under its name."""
     feature_table(spark, data_dir, output)

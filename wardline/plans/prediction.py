@@ -51,6 +51,13 @@ def with_context(requests: DataFrame, features: DataFrame, *, counted: DataFrame
     )
 
 
+def predict_stays(features: DataFrame, model: Model, limits: CallLimits = CallLimits()) -> DataFrame:
+    """Ask about every record, with no join: each stay's ``actual`` label and its parsed reply."""
+    context = csv_record(drop_outcomes(features).columns).alias("context")
+    records = features.select(STAY, outcome_label(features).alias("actual"), context)
+    return parse_replies(apply_stage(records, prediction_stage(model, limits)))
+
+
 def run_predictions(
     requests: DataFrame,
     features: DataFrame,

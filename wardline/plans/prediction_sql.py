@@ -3,16 +3,16 @@
 from wardline.plans.common_sql import ACTUAL, FEATURES, field, number
 from wardline.plans.payloads_sql import ASKED_RECORDS
 
-_SIGNS = """list_filter([
+SIGNS = """list_filter([
     CASE WHEN age >= 75 THEN 'age' END, CASE WHEN has_lactate THEN 'has_lactate' END,
     CASE WHEN heartrate_max >= 130 THEN 'heartrate_max' END
 ], lambda sign: sign NOT NULL)"""
-_RULE = f"CASE WHEN len({_SIGNS}) >= 2 THEN 'EXPIRED' ELSE 'SURVIVED' END"
+RULE = f"CASE WHEN len({SIGNS}) >= 2 THEN 'EXPIRED' ELSE 'SURVIVED' END"
 
 SCORED_REQUESTS = f"""
 WITH {FEATURES}
-SELECT request_id, patientunitstayid, CASE WHEN expired IS NULL THEN 'UNKNOWN' ELSE {_RULE} END AS predicted,
-       {ACTUAL} AS actual, predicted = actual AS correct, coalesce(array_to_string({_SIGNS}, ', '), '') AS key_factors
+SELECT request_id, patientunitstayid, CASE WHEN expired IS NULL THEN 'UNKNOWN' ELSE {RULE} END AS predicted,
+       {ACTUAL} AS actual, predicted = actual AS correct, coalesce(array_to_string({SIGNS}, ', '), '') AS key_factors
 FROM (SELECT DISTINCT * FROM prediction_requests) LEFT JOIN features USING (patientunitstayid)
 """
 
@@ -23,7 +23,7 @@ def _text(name: str) -> str:
 
 SCORED_PAYLOADS = f"""
 WITH {ASKED_RECORDS}
-SELECT payload_id, CASE WHEN record IS NULL THEN 'UNKNOWN' ELSE {_RULE} END AS predicted,
+SELECT payload_id, CASE WHEN record IS NULL THEN 'UNKNOWN' ELSE {RULE} END AS predicted,
        actual, predicted = actual AS correct
 FROM (
     SELECT *, {number(_text("age"))} AS age, lower({_text("has_lactate")}) = 'true' AS has_lactate,
