@@ -38,7 +38,7 @@ from wardline.schema import STAY
 from wardline.session import build_session
 from wardline.sources.json_files import write_json
 from wardline.sources.stored import StoredTable
-from wardline.sources.tables import load_tables, read_table
+from wardline.sources.tables import load_tables, read_table, read_texts
 from wardline.sources.versions import current_path
 from wardline.streaming.measurements import keep_features_live, summarize_vitals, track_labs
 from wardline.streaming.nutrition import serve_meal_plans
@@ -179,7 +179,7 @@ def merge_delivery(spark: SparkSession, args: Namespace) -> None:
 @command("data", "label", "output")
 def merge_replies(spark: SparkSession, args: Namespace) -> None:
     """Merge a batch of model replies into the table of current predictions."""
-    CurrentPredictions(spark, args.output).merge_replies(read_table(spark, args.data, "model_replies"), args.label)
+    CurrentPredictions(spark, args.output).merge_replies(read_texts(spark, args.data, "model_replies"), args.label)
 
 
 @command("features")
@@ -222,7 +222,7 @@ def predict(spark: SparkSession, args: Namespace) -> None:
 @command("data", "output", "models")
 def plan_meals(spark: SparkSession, args: Namespace) -> None:
     """Write an assessment and a meal plan for each case note."""
-    models, notes = _models(args), read_table(spark, args.data, "case_notes")
+    models, notes = _models(args), read_texts(spark, args.data, "case_notes")
     planned = nutrition.run_nutrition_plans(notes, models["assessor"], models["planner"], args.output, models.limits)
     _print(planned.groupBy("failed_stage").count())
 
@@ -232,7 +232,7 @@ def make_media(spark: SparkSession, args: Namespace) -> None:
     """Make the blog posts, header images and voice-overs that the output doesn't hold yet."""
     models = _models(args)
     cast = [models[role] for role in ("writer", "describer", "painter", "speaker")]
-    briefs = read_table(spark, args.data, "topic_briefs")
+    briefs = read_texts(spark, args.data, "topic_briefs")
     made = blog.run_blog_media(briefs, blog.BlogModels(*cast, args.voice, models.limits), args.output)
     for stage, calls in made.items():
         log.info("%s: %d of %d calls failed", stage, calls.dropna(subset="error").count(), calls.count())

@@ -13,8 +13,8 @@ NUMBER_PATTERN = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+
 def finite(number: Column | str) -> Column:
     """The number, or null for NaN and the infinities."""
     number = as_column(number)
-    # Infinity times zero is NaN. Without a branch, Spark evaluates `number` only once.
-    return F.nanvl(number * 0 + number, F.lit(None))
+    # Infinity minus itself is NaN. With no branch or constant here, Spark evaluates `number` once.
+    return F.nanvl(number - (number - number), F.lit(None))
 
 
 def parse_number(text: Column | str) -> Column:

@@ -1,5 +1,6 @@
 """What was known about a key at a given moment."""
 
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -7,35 +8,44 @@ from pyspark.sql import functions as F
 
 from wardline.functions.times import period_number
 from wardline.operators.projection import stack
-from wardline.operators.summaries import State
+from wardline.operators.summaries import State, Summary
 
 
 def state_as_of(
-    states: DataFrame,
+    sources: Mapping[Summary, DataFrame],
     moments: DataFrame,
-    state: State,
     key: str,
     time: str,
     period: timedelta = timedelta(hours=6),
 ) -> DataFrame:
-    """For each distinct ``key`` and ``time`` of ``moments``, the merged state up to and including then.
+    """For each distinct ``key`` and ``time`` of ``moments``, each source's state up to and including then.
 
     Rows are never paired with moments, and no task gets all rows of a key. Time is cut into
     periods: one running total goes over a key's whole periods, and a second continues it, instant
     by instant, only inside the periods that hold a moment. ``period`` affects speed, not results.
     """
-    asked = F.col("_asked")
-    marked = state + State(maxima={"_asked": "boolean"})
-    in_period = period_number(time, period)
-    states = states.where(F.isnotnull(time)).withColumn("_period", in_period)
-    moments = moments.select(key, time).dropna().distinct().withColumns({"_period": in_period, "_asked": F.lit(True)})
-
-    periods = marked.merge(stack([states, moments]), [key, "_period"])
+    state = sum((summary.state for summary in sources), State())
+    marked, asked = state + State(maxima={"_asked": "boolean"}), F.col("_asked")
+    by_period, by_instant = [key, "_period"], [key, "_period", time]
+
+    def placed(rows: DataFrame) -> DataFrame:
+        # A join key that can't be null is not computed a second time for a null check.
+        number = F.coalesce(period_number(time, period), F.lit(0))
+        return rows.where(F.isnotnull(key) & F.isnotnull(time)).withColumn("_period", number)
+
+    moments = placed(moments.select(key, time)).withColumn("_asked", F.lit(True))
+    asked_periods = moments.select(*by_period).distinct()
+    everything, nearby = [], []
+    for summary, rows in sources.items():
+        rows = placed(rows)
+        everything.append(summary.row_states(rows, by_period))
+        nearby.append(summary.row_states(rows.join(asked_periods, by_period, "left_semi"), by_instant))
+
+    periods = marked.merge(stack([*everything, moments]), by_period)
     earlier = Window.partitionBy(key).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
     carried_in = state.running(periods, earlier).where(asked).drop("_asked")
 
     # The state carried into a period has no time, which sorts it before the period's own rows.
-    nearby = states.join(moments, [key, "_period"], "left_semi")
-    instants = marked.merge(stack([nearby, moments, carried_in]), [key, "_period", time])
-    so_far = Window.partitionBy(key, "_period").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
+    instants = marked.merge(stack([*nearby, moments, carried_in]), by_instant)
+    so_far = Window.partitionBy(*by_period).orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
     return state.running(instants, so_far).where(asked).select(key, time, *state.columns)

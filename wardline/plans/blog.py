@@ -11,7 +11,7 @@ from wardline.operators.joins import enrich
 from wardline.operators.saved_stages import run_saved_stages
 from wardline.operators.stages import Stage, failed_stages
 from wardline.sources.scratch import scratch_folder
-from wardline.sources.tables import read_table
+from wardline.sources.tables import read_texts
 
 
 @dataclass(frozen=True)
@@ -76,7 +76,7 @@ def blog_media_fanout(
     spark: SparkSession, data_dir: str, output: str | None = None, models: BlogModels = BlogModels()
 ) -> DataFrame:
     """Make all four outputs of every brief, and list them side by side with the stages that failed."""
-    briefs = read_table(spark, data_dir, "topic_briefs")
+    briefs = read_texts(spark, data_dir, "topic_briefs")
     calls = run_blog_media(briefs, models, output or scratch_folder(spark, "media"))
     made = F.col("output")
     shown = {

@@ -10,7 +10,7 @@ from wardline.operators.saved_stages import run_cached_stage
 from wardline.operators.stages import Stage, failed_stages, run_stages
 from wardline.sources.scratch import scratch_folder
 from wardline.sources.stored import StoredTable
-from wardline.sources.tables import read_table
+from wardline.sources.tables import read_texts
 
 # The labels of the intake form's lines.
 NOTE_LABELS = ("Client", "Weight", "Health", "Current diet", "Activity", "Allergies", "Goals", "Preferences", "Budget")
@@ -59,7 +59,7 @@ def nutrition_plan_chain(
     planner: Model = offline.TEXT,
 ) -> DataFrame:
     """An assessment and a meal plan for every case note, from two models in a chain."""
-    notes = read_table(spark, data_dir, "case_notes")
+    notes = read_texts(spark, data_dir, "case_notes")
     planned = run_nutrition_plans(notes, assessor, planner, output or scratch_folder(spark, "plans"))
     return planned.select("id", "assessment", "meal_plan", "failed_stage")
 
@@ -73,7 +73,7 @@ def assessment_reply_cache(
     """Assess all notes with one call per distinct text. Replies are kept under the model's name."""
     name, model = named_model
     stage = assessment_stage(model)
-    notes = read_table(spark, data_dir, "case_notes")
+    notes = read_texts(spark, data_dir, "case_notes")
     assessed = run_cached_stage(notes, "id", stage, name, output or scratch_folder(spark, "cache"))
     return assessed.select("id", "first_id", "assessment", F.isnotnull(stage.error).alias("failed"))
 
@@ -81,5 +81,5 @@ def assessment_reply_cache(
 def case_note_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each note's nine labelled fields, to find incomplete notes before a model is paid to read them."""
     fields = {label.lower().replace(" ", "_"): labelled_value("text", label) for label in NOTE_LABELS}
-    split = read_table(spark, data_dir, "case_notes").withColumns(fields).select("id", *fields)
+    split = read_texts(spark, data_dir, "case_notes").withColumns(fields).select("id", *fields)
     return split.withColumn("missing_count", sum(F.isnull(name).cast("int") for name in fields))

@@ -14,18 +14,18 @@ from wardline.operators.payloads import (
     with_records,
 )
 from wardline.schema import FEATURE_LAYOUT, OUTCOME_COLUMNS
-from wardline.sources.tables import read_table
+from wardline.sources.tables import read_texts
 
 
 def payload_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per record, whether a response is an array or a single object."""
-    payloads = read_table(spark, data_dir, "record_payloads").select("payload_id", "payload")
+    payloads = read_texts(spark, data_dir, "record_payloads").select("payload_id", "payload")
     return explode_records(payloads, FEATURE_LAYOUT).drop("payload")
 
 
 def payload_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort responses into usable, empty, error and broken ones, and flag those that could leak."""
-    return triage(read_table(spark, data_dir, "record_payloads")).select(
+    return triage(read_texts(spark, data_dir, "record_payloads")).select(
         "payload_id",
         "kind",
         "record_count",
@@ -39,7 +39,7 @@ def payload_leak_free_context(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each response, whatever its fields, as CSV text without the outcomes, ready for a prompt."""
     records = F.col("records")
     named = (
-        with_records(read_table(spark, data_dir, "record_payloads"))
+        with_records(read_texts(spark, data_dir, "record_payloads"))
         .withColumn("all_names", field_names(records))
         .withColumn("field_names", F.array_except("all_names", F.lit(list(OUTCOME_COLUMNS))))
     )
@@ -54,5 +54,5 @@ def payload_leak_free_context(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_outcome_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """The asked stay's true outcome according to each response, and the field that it rests on."""
-    labelled = with_asked_record(read_table(spark, data_dir, "record_payloads"))
+    labelled = with_asked_record(read_texts(spark, data_dir, "record_payloads"))
     return labelled.select("payload_id", "patient_id", "actual", "basis")

@@ -20,7 +20,7 @@ from wardline.plans.features import read_features
 from wardline.schema import STAY, UNKNOWN
 from wardline.sources.scratch import materialize, scratch_folder
 from wardline.sources.stored import StoredTable
-from wardline.sources.tables import read_table
+from wardline.sources.tables import read_table, read_texts
 from wardline.sources.versions import start_run
 
 INSTRUCTION = 'Predict mortality. Reply as {"patient_id": 0, "prediction": "", "key_factors": []}'
@@ -123,7 +123,7 @@ def mortality_prediction_run(
 
 def payload_prediction_run(spark: SparkSession, data_dir: str, model: Model = offline.MORTALITY_RULE) -> DataFrame:
     """Predict the outcome of the stay that each raw response was fetched for."""
-    scored = predict_from_payloads(read_table(spark, data_dir, "record_payloads"), model)
+    scored = predict_from_payloads(read_texts(spark, data_dir, "record_payloads"), model)
     return scored.select("payload_id", "predicted", "actual", "correct")
 
 

@@ -16,7 +16,7 @@ from wardline.operators.replies import parse_replies
 from wardline.schema import EXPIRED, STAY, SURVIVED, UNKNOWN
 from wardline.sources.scratch import scratch_folder
 from wardline.sources.stored import StoredTable
-from wardline.sources.tables import load_tables
+from wardline.sources.tables import load_tables, read_texts
 
 
 def score_replies(replies: DataFrame, records: DataFrame) -> DataFrame:
@@ -105,5 +105,5 @@ def accuracy_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _replies_and_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    tables = load_tables(spark, data_dir, ["model_replies", "patient", "apache_result"])
-    return tables["model_replies"], stay_records(tables)
+    tables = load_tables(spark, data_dir, ["patient", "apache_result"])
+    return read_texts(spark, data_dir, "model_replies"), stay_records(tables)

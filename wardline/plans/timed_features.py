@@ -9,7 +9,10 @@ from wardline.functions.times import interval
 from wardline.operators.as_of import state_as_of
 from wardline.operators.features import INTENSIVE_CARE
 from wardline.operators.joins import enrich, lookup_join
+from wardline.operators.projection import stack
 from wardline.schema import STAY
+from wardline.session import side_by_side
+from wardline.sources.scratch import materialize
 from wardline.sources.tables import load_tables
 
 
@@ -17,10 +20,9 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's features from the rows that had been received by the time it was made."""
     tables = load_tables(spark, data_dir, ["prediction_requests", "labs", "vitals"])
     spec = INTENSIVE_CARE
-    requests = tables["prediction_requests"].select("request_id", STAY, F.col("requested_at").alias("at"))
-    states = spec.row_states(tables["labs"], tables["vitals"], F.col("received_at").alias("at"))
-    known = state_as_of(states, requests, spec.state, STAY, "at")
-    answered = lookup_join(requests.distinct(), known, [STAY, "at"], counted=requests)
+    requests = tables["prediction_requests"].select("request_id", STAY, F.col("requested_at").alias("received_at"))
+    known = state_as_of({spec.labs: tables["labs"], spec.vitals: tables["vitals"]}, requests, STAY, "received_at")
+    answered = lookup_join(requests.distinct(), known, [STAY, "received_at"], counted=requests)
     return answered.select("request_id", STAY, *spec.measured())
 
 
@@ -28,10 +30,14 @@ def first_day_features(spark: SparkSession, data_dir: str, span: timedelta = tim
     """Each stay's features from its first day, which don't give away how long it lasted."""
     tables = load_tables(spark, data_dir, ["patient", "labs", "vitals"])
     spec = INTENSIVE_CARE
-    states = spec.row_states(tables["labs"], tables["vitals"], "observed_at").dropna(subset="observed_at")
-    starts = states.groupBy(STAY).agg(F.min("observed_at").alias("first_observed_at"))
-    is_early = F.col("observed_at") < F.col("first_observed_at") + interval(span)
-    early = lookup_join(states, starts, [STAY], "inner").where(is_early)
-    merged = spec.state.merge(early, [STAY, "first_observed_at"])
-    stays = enrich(tables["patient"].select(STAY), [merged], STAY)
+    measurements = [tables["labs"], tables["vitals"]]
+    first = F.min("observed_at")
+    days = stack(measurements).groupBy(STAY).agg(first.alias("first_observed_at"), (first + interval(span)).alias("end"))
+    days = materialize(days)
+
+    def early(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, days, [STAY], "inner").where(F.col("observed_at") < F.col("end"))
+
+    merged = spec.state.merge(spec.row_states(*side_by_side(spark, early, measurements)), [STAY])
+    stays = enrich(tables["patient"].select(STAY), [days, merged], STAY)
     return stays.select(STAY, "first_observed_at", *spec.measured())

@@ -19,24 +19,24 @@ from wardline.plans.prediction import predict_stays
 from wardline.recipes.tables import admissions
 from wardline.schema import STAY
 from wardline.sources.scratch import scratch_folder
-from wardline.sources.tables import read_table
+from wardline.sources.tables import read_texts
 
 
 def assess_notes(spark: SparkSession, data_dir: str, model: Model = offline.TEXT) -> DataFrame:
     """Text to text: an assessment of each case note."""
-    return apply_stage(read_table(spark, data_dir, "case_notes"), assessment_stage(model)).select("id", "assessment")
+    return apply_stage(read_texts(spark, data_dir, "case_notes"), assessment_stage(model)).select("id", "assessment")
 
 
 def illustrate_briefs(spark: SparkSession, data_dir: str, model: Model = offline.IMAGE) -> DataFrame:
     """Text to image: a picture straight from each brief."""
     stage = Stage("image", model, "text", "Draw this.", params={"size": "1024x1024"}, media_type="image/png")
-    return apply_stage(read_table(spark, data_dir, "topic_briefs"), stage).select("id", "image")
+    return apply_stage(read_texts(spark, data_dir, "topic_briefs"), stage).select("id", "image")
 
 
 def read_briefs_aloud(spark: SparkSession, data_dir: str, model: Model = offline.SPEECH) -> DataFrame:
     """Text to speech. There is no instruction, so the brief is the whole prompt."""
     stage = Stage("audio", model, "text", params={"voice": BlogModels.voice}, media_type="audio/mpeg")
-    return apply_stage(read_table(spark, data_dir, "topic_briefs"), stage).select("id", "audio")
+    return apply_stage(read_texts(spark, data_dir, "topic_briefs"), stage).select("id", "audio")
 
 
 def assess_without_client_line(spark: SparkSession, data_dir: str, model: Model = offline.TEXT) -> DataFrame:
@@ -46,18 +46,18 @@ def assess_without_client_line(spark: SparkSession, data_dir: str, model: Model
         return F.regexp_replace(text, r"(?dim)^[ \t]*client:.*", "")
 
     stage = replace(assessment_stage(model), pre_process=hide_client)
-    return apply_stage(read_table(spark, data_dir, "case_notes"), stage).select("id", "text", "assessment")
+    return apply_stage(read_texts(spark, data_dir, "case_notes"), stage).select("id", "text", "assessment")
 
 
 def assess_then_plan(spark: SparkSession, data_dir: str, model: Model = offline.TEXT) -> DataFrame:
     """Two stages in a chain, in one pass and with nothing written."""
     stages = [assessment_stage(model), meal_plan_stage(model)]
-    return run_stages(read_table(spark, data_dir, "case_notes"), stages).select("id", "assessment", "meal_plan")
+    return run_stages(read_texts(spark, data_dir, "case_notes"), stages).select("id", "assessment", "meal_plan")
 
 
 def blog_with_branches(spark: SparkSession, data_dir: str, models: BlogModels = BlogModels()) -> DataFrame:
     """One stage that feeds two branches, in one pass and with nothing written."""
-    made = run_stages(read_table(spark, data_dir, "topic_briefs"), models.stages())
+    made = run_stages(read_texts(spark, data_dir, "topic_briefs"), models.stages())
     return made.select("id", "blog", "description", "image", "audio")
 
 
@@ -65,7 +65,7 @@ def saved_nutrition_outputs(
     spark: SparkSession, data_dir: str, output: str | None = None, model: Model = offline.TEXT
 ) -> DataFrame:
     """The nutrition chain with a table for each stage, and what those tables hold."""
-    notes, stages = read_table(spark, data_dir, "case_notes"), [assessment_stage(model), meal_plan_stage(model)]
+    notes, stages = read_texts(spark, data_dir, "case_notes"), [assessment_stage(model), meal_plan_stage(model)]
     saved = run_saved_stages(notes, "id", stages, output or scratch_folder(spark, "stages"))
     return stack(
         calls.where(F.isnull("error")).select("id", F.lit(name).alias("stage"), "output")
@@ -80,7 +80,7 @@ def predict_every_stay(spark: SparkSession, data_dir: str, model: Model = offlin
 
 def score_reply_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict on each row of the reply log, with the reasons that the model gave."""
-    replies = read_table(spark, data_dir, "model_replies")
+    replies = read_texts(spark, data_dir, "model_replies")
     answers = parse_replies(replies).select("reply_id", STAY, "predicted", join_factors().alias("key_factors"))
     scored = attach_truth(answers, admissions(spark, data_dir), counted=replies)
     return scored.select("reply_id", STAY, "predicted", "actual", is_correct().alias("correct"), "key_factors")

@@ -9,7 +9,7 @@ from wardline.functions.text import preview, render
 from wardline.operators.payloads import explode_records, leak_free_context
 from wardline.operators.replies import join_factors, parse_replies
 from wardline.schema import STAY
-from wardline.sources.tables import read_table
+from wardline.sources.tables import read_table, read_texts
 
 DEMOGRAPHICS = (STAY, "age", "gender")
 TITLE_TEMPLATE = 'Suggest a title for this brief:\n{brief}\nReply as {"id": {id}, "title": ""}'
@@ -28,42 +28,42 @@ def demographics_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def title_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A prompt for each brief, from a template that also holds literal braces."""
     prompt = render(TITLE_TEMPLATE, brief="text", id="id")
-    return read_table(spark, data_dir, "topic_briefs").select("id", prompt.alias("prompt"))
+    return read_texts(spark, data_dir, "topic_briefs").select("id", prompt.alias("prompt"))
 
 
 def note_previews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length and the opening of each case note."""
-    notes = read_table(spark, data_dir, "case_notes")
+    notes = read_texts(spark, data_dir, "case_notes")
     return notes.select("id", F.length("text").cast("bigint").alias("length"), preview("text").alias("preview"))
 
 
 def empty_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each response says that nothing was found."""
-    payloads = read_table(spark, data_dir, "record_payloads")
+    payloads = read_texts(spark, data_dir, "record_payloads")
     return payloads.select("payload_id", is_empty_payload("payload").alias("is_empty"))
 
 
 def returned_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stay of each returned record beside the one asked for. A response without any keeps a row."""
-    payloads = read_table(spark, data_dir, "record_payloads")
+    payloads = read_texts(spark, data_dir, "record_payloads")
     return explode_records(payloads, {STAY: "bigint"}, keep_empty=True).drop("payload")
 
 
 def response_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each response as the outcome-free CSV text that a model may see; null if there is none."""
     allow_repeated_names(spark)
-    payloads = read_table(spark, data_dir, "record_payloads")
+    payloads = read_texts(spark, data_dir, "record_payloads")
     return payloads.select("payload_id", leak_free_context(F.col("payload")).alias("context"))
 
 
 def reply_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON object inside each row of the reply log, and whether it is valid."""
-    return parse_replies(read_table(spark, data_dir, "model_replies")).select("reply_id", "object_text", "parsed")
+    return parse_replies(read_texts(spark, data_dir, "model_replies")).select("reply_id", "object_text", "parsed")
 
 
 def reply_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label and the factors in each row of the reply log, with defaults where they are absent."""
-    return parse_replies(read_table(spark, data_dir, "model_replies")).select("reply_id", "predicted", "key_factors")
+    return parse_replies(read_texts(spark, data_dir, "model_replies")).select("reply_id", "predicted", "key_factors")
 
 
 def reply_reasons(spark: SparkSession, data_dir: str) -> DataFrame:

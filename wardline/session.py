@@ -49,6 +49,8 @@ def side_by_side(
 ) -> list[Result]:
     """Run a few independent Spark actions at once, so that small ones don't wait for large ones."""
     items = list(items)
-    with ThreadPoolExecutor(max(len(items), 1)) as pool:
+    if len(items) < 2:
+        return [action(item) for item in items]
+    with ThreadPoolExecutor(len(items)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in started]

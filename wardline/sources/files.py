@@ -21,6 +21,11 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
+    def size(self) -> int:
+        """The bytes in this file or folder."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def last_child(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob pattern, if there is one."""
         literally = Location(self.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path))

@@ -13,7 +13,7 @@ from wardline.plans.features import TABLE_NAME
 from wardline.schema import STAY
 from wardline.sources.stored import StoredTable
 from wardline.sources.tables import Tables
-from wardline.streaming.runtime import StreamJob, append_to_files, for_each_batch
+from wardline.streaming.runtime import StreamJob, append_to_files, for_each_batch, update_table
 
 
 def keep_features_live(
@@ -39,7 +39,7 @@ def track_labs(labs: DataFrame, output: str, every: str | None = None) -> Stream
     state = tally.state + State(maxima={"last_observed_at": "timestamp_ntz"})
     rows = tally.row_states(labs.where(F.isnotnull(STAY)), [STAY, F.col("observed_at").alias("last_observed_at")])
     table = StoredTable(labs.sparkSession, output, [STAY])
-    return StreamJob([for_each_batch(state.merge(rows, [STAY]), table.write, output, every, "update")], table.read)
+    return StreamJob([update_table(state.merge(rows, [STAY]), table, every)], table.read)
 
 
 def summarize_vitals(
@@ -84,5 +84,5 @@ def summarize_vitals(
         windows = state.merge(table.read(), [STAY, "window_start"])
         return windows.select(STAY, "window_start", "readings", *stats.feature_columns())
 
-    summarizing = for_each_batch(pieces, table.write, table.folder, every, "update")
+    summarizing = update_table(pieces, table, every)
     return StreamJob([summarizing, *append_to_files(set_aside, f"{output}/set_aside", every).queries], read)

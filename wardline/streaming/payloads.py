@@ -7,7 +7,7 @@ from wardline.operators.dedup import keep_last
 from wardline.operators.payloads import explode_records
 from wardline.schema import FEATURE_LAYOUT, STAY
 from wardline.sources.stored import StoredTable
-from wardline.streaming.runtime import StreamJob, for_each_batch
+from wardline.streaming.runtime import StreamJob, for_each_batch, on_cached_batch
 
 
 def take_in_payloads(payloads: DataFrame, output: str, every: str | None = None) -> StreamJob:
@@ -23,6 +23,7 @@ def take_in_payloads(payloads: DataFrame, output: str, every: str | None = None)
     def newest(rows: DataFrame) -> DataFrame:
         return keep_last(rows, [STAY], ["payload_id", -F.col("position")])
 
+    @on_cached_batch
     def merge(batch: DataFrame, label: str) -> None:
         set_aside.write(batch.where(unusable).select(*payloads.columns), label)
         records.merge(batch.where(F.isnotnull(STAY)).select(*FEATURE_LAYOUT, "payload_id", "position"), newest, label)

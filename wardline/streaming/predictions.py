@@ -15,7 +15,7 @@ from wardline.operators.summaries import State
 from wardline.plans.prediction import prediction_stage, with_context
 from wardline.schema import STAY, UNKNOWN
 from wardline.sources.stored import StoredTable
-from wardline.streaming.runtime import StreamJob, append_to_files, for_each_batch
+from wardline.streaming.runtime import StreamJob, append_to_files, for_each_batch, on_cached_batch
 
 _DAY_KEY = ("model", "reply_date")
 _DAY_COUNTS = State(sums=dict.fromkeys(("replies", "unparsed", "scored", "correct"), "bigint"))
@@ -36,6 +36,7 @@ def serve_predictions(
     stage = prediction_stage(model, limits)
     answers = StoredTable(requests.sparkSession, output)
 
+    @on_cached_batch
     def answer(batch: DataFrame, label: str) -> None:
         replies = parse_replies(apply_stage(with_context(batch, features), stage))
         factors = join_factors().alias("key_factors")
@@ -56,6 +57,7 @@ def score_daily(replies: DataFrame, records: DataFrame, output: str, every: str
         totals = _DAY_COUNTS.merge(counts, _DAY_KEY)
         return totals.withColumn("accuracy", share(F.col("correct"), F.col("scored")))
 
+    @on_cached_batch
     def merge(batch: DataFrame, label: str) -> None:
         scored = F.col("actual") != UNKNOWN
         counts = attach_truth(batch, records).select(

@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from wardline.functions.columns import ddl
 from wardline.schema import LAYOUTS
 from wardline.session import default_settings
+from wardline.sources.stored import StoredTable
+
+BatchHandler = Callable[[DataFrame, str], object]
 
 # State grows with the number of stays, so it belongs on disk rather than in the executors' heap.
 STATE_ON_DISK = {
@@ -17,6 +20,7 @@ STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -47,25 +51,38 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
-def for_each_batch(
-    rows: DataFrame,
-    handle: Callable[[DataFrame, str], object],
-    folder: str,
-    every: str | None,
-    output_mode: str = "append",
-) -> StreamingQuery:
-    """Call ``handle(batch, label)`` for each batch. A batch that is replayed has the same label."""
+def for_each_batch(rows: DataFrame, handle: BatchHandler, folder: str, every: str | None) -> StreamingQuery:
+    """Call ``handle(batch, label)`` with each batch's new or updated rows.
+
+    A batch that is replayed after a stop has the same label.
+    """
+    writer = rows.writeStream.outputMode("update").foreachBatch(lambda batch, number: handle(batch, f"batch-{number}"))
+    # Updates don't wait for the watermark, so a batch without data would have nothing to write.
+    with default_settings(rows.sparkSession, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
+        return _start(rows.sparkSession, writer, folder, every)
+
 
-    def run(batch: DataFrame, batch_id: int) -> None:
-        # Stateful steps commit their state only if the whole batch is computed, even on a replay
-        # that the handler skips. The handler may also read the batch more than once.
-        batch.persist().count()
+def on_cached_batch(handle: BatchHandler) -> BatchHandler:
+    """Compute each batch once and in full, for a handler that reads it several times or only in part."""
+
+    def run(batch: DataFrame, label: str) -> None:
         try:
-            handle(batch, f"batch-{batch_id}")
+            _drain(batch.persist())
+            handle(batch, label)
         finally:
             batch.unpersist()
 
-    return _start(rows.sparkSession, rows.writeStream.outputMode(output_mode).foreachBatch(run), folder, every)
+    return run
+
+
+def update_table(rows: DataFrame, table: StoredTable, every: str | None) -> StreamingQuery:
+    """Write the rows that each batch changes in a streaming aggregation to a keyed table."""
+
+    def write(batch: DataFrame, label: str) -> None:
+        if not table.write(batch, label):
+            _drain(batch)
+
+    return for_each_batch(rows, write, table.folder, every)
 
 
 def append_to_files(rows: DataFrame, folder: str, every: str | None, split_by: Sequence[str] = ()) -> StreamJob:
@@ -80,3 +97,8 @@ def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: st
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with default_settings(spark, STATE_ON_DISK):
         return writer.option("checkpointLocation", f"{folder}/_checkpoint").start()
+
+
+def _drain(batch: DataFrame) -> None:
+    """Compute the whole batch. Stateful steps commit their state only then, also on a replay."""
+    batch.write.format("noop").mode("append").save()
