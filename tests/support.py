@@ -1,12 +1,18 @@
 """Building small tables and comparing results."""
 
+import io
+import json
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from contextlib import redirect_stdout
+from dataclasses import dataclass
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,6 +20,8 @@ from pyspark.sql.types import StructType
 from wardline.schema import LAYOUTS
 from wardline.sources.tables import small_table
 
+_ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
+
 
 def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
@@ -25,6 +33,49 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
     return small_table(spark, list(rows), layout)
 
 
+def write_tables(folder: Path, rows: Mapping[str, Sequence[tuple]], on_top_of: str | None = None) -> str:
+    """Write all tables as Parquet, holding ``rows`` after those of the tables in ``on_top_of``."""
+    folder.mkdir(exist_ok=True)
+    for name, layout in LAYOUTS.items():
+        records = read_records(on_top_of, name) if on_top_of else []
+        records += [dict(zip(layout, row, strict=True)) for row in rows.get(name, ())]
+        schema = pa.schema({column: _ARROW_TYPES[kind] for column, kind in layout.items()})
+        pq.write_table(pa.Table.from_pylist(records, schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def read_records(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(Path(data_dir) / f"{name}.parquet").to_pylist()
+
+
+def at(text: str) -> datetime:
+    """A time in 2024, from text such as ``03-10 02:30``."""
+    return datetime.fromisoformat(f"2024-{text}")
+
+
+def plan_of(table: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain()
+    return printed.getvalue()
+
+
+@dataclass(frozen=True)
+class Recorded:
+    """A model that logs each call to a file before it passes the call on."""
+
+    model: Callable
+    log: Path
+
+    def __call__(self, prompt: str, mission: str, params: Mapping) -> str | bytes:
+        with self.log.open("ab", buffering=0) as log:
+            log.write(json.dumps({"prompt": prompt, "mission": mission, "params": params}).encode() + b"\n")
+        return self.model(prompt, mission, params)
+
+    def calls(self) -> list[dict]:
+        return [json.loads(line) for line in self.log.read_text().splitlines()] if self.log.exists() else []
+
+
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows as plain tuples, in an order that doesn't depend on how they were computed."""
     table = table.toArrow() if isinstance(table, DataFrame) else table

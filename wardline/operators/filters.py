@@ -32,8 +32,6 @@ OPERATORS = (*COMPARISONS, "contains", "in")
 # The strings that mean true for a boolean column, in any case. All others mean false.
 TRUE_WORDS = ("true", "1", "yes")
 
-_BIGINT = range(-(2**63), 2**63)
-
 
 class FilterError(ValueError):
     """A rejected filter. ``status`` names the check that it failed first.
@@ -124,10 +122,9 @@ def _as_double(value: str | int | float | Decimal) -> float:
     return float(Decimal(value) if isinstance(value, int) else value)
 
 
-def _truncated(number: Decimal) -> int | Decimal:
-    """The integer part; beyond 64 bits, a decimal that compares with every bigint in the same way."""
-    whole = int(max(min(number, _BIGINT.stop), _BIGINT.start - 1))
-    return whole if whole in _BIGINT else Decimal(whole)
+def _truncated(number: Decimal) -> int | float:
+    """The integer part; beyond 64 bits an infinity, which compares with every bigint in the same way."""
+    return int(number) if -(2**63) - 1 < number < 2**63 else math.copysign(math.inf, number)
 
 
 def _members(value: object, data_type: DataType) -> list:

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions.columns import named
+from wardline.functions.columns import named, quoted
 from wardline.functions.csv_text import CSV_DIALECT
 from wardline.functions.numbers import parse_number
+from wardline.operators.projection import available
 from wardline.schema import EXPORT_FILES, LAYOUTS, Layout
 from wardline.session import side_by_side
 from wardline.sources.tables import Tables, load_dataset
@@ -17,8 +18,8 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file, or a folder of them. Only an empty field is null.
 
-    Columns are found by their header, in any order. Those in ``layout`` get its types, with null
-    for text that doesn't fit; the others stay text.
+    Columns are found by their header, in any order. Those in ``layout`` come first, in its order
+    and with its types, and text that doesn't fit becomes null. The others stay text.
 
     A file whose fields may hold line breaks can't be split, so each file is one task. For a huge
     single file without such fields, pass ``line_breaks=False``.
@@ -30,14 +31,13 @@ def read_csv(
 
 
 def apply_layout(text: DataFrame, layout: Layout) -> DataFrame:
-    """Give text columns the types that ``layout`` declares for their names."""
+    """Give text columns the order and the types that ``layout`` declares for their names."""
 
     def convert(name: str) -> Column:
         return parse_number(name) if layout[name] == "double" else named(name).try_cast(layout[name])
 
-    return text.withColumns(
-        {name: convert(name) for name in text.columns if layout.get(name, "string") != "string"}
-    )
+    declared = (convert(name).alias(name) for name in available(text, layout))
+    return text.select(*declared, *(quoted(name) for name in text.columns if name not in layout))
 
 
 def file_order() -> Column:
