@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from wardline.schema import LAYOUTS
 from wardline.sources.tables import small_table
 
-_ARROW_TYPES = {"bigint": pa.int64(), "double": pa.float64(), "string": pa.string(), "timestamp_ntz": pa.timestamp("us")}
+_ARROW_TYPES = {"bigint": "int64", "double": "float64", "string": "string", "timestamp_ntz": "timestamp[us]"}
 
 
 def data_folder(name: str) -> str:

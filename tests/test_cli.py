@@ -45,7 +45,10 @@ def test_build_then_query_then_predict(spark, run, data_dir, tmp_path):
 
 def test_models_come_from_a_file(run, data_dir, tmp_path):
     models = tmp_path / "models.toml"
-    models.write_text("".join(f'{role}.callable = "wardline.models.offline:TEXT"\n' for role in ("assessor", "planner")))
+    models.write_text("""
+        assessor.callable = "wardline.models.offline:TEXT"
+        planner.callable = "wardline.models.offline:TEXT"
+    """)
     counts = [json.loads(line) for line in run("plan-meals", data_dir, tmp_path / "out", "--models", models)]
     assert {count["failed_stage"] for count in counts} == {None, "assessment", "meal_plan"}
     assert main(["make-media", data_dir, str(tmp_path / "media"), "--models", str(models)]) == 1

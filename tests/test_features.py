@@ -89,7 +89,11 @@ def test_row_order_and_repeated_side_rows_change_nothing(tables, features):
 
 def test_other_columns_can_play_the_same_roles(spark):
     spec = replace(
-        INTENSIVE_CARE, key="id", mortality="end", labs=KeywordTally("test", ("ck",), "tests"), vitals=MeasureStats(("o2",))
+        INTENSIVE_CARE,
+        key="id",
+        mortality="end",
+        labs=KeywordTally("test", ("ck",), "tests"),
+        vitals=MeasureStats(("o2",)),
     )
     tables = {
         "patient": frame(spark, "id bigint, score bigint", [(1, 5)]),
@@ -136,8 +140,10 @@ def test_only_a_later_usable_reply_replaces_a_prediction(spark, tmp_path):
         return reply_id, 1, stay, "m", f'{{"patient_id": 0, "prediction": "{label}"}}', at(f"01-0{day} 00:00")
 
     first = [reply(1, 1, "EXPIRED", 2), reply(2, 2, "EXPIRED", 2), reply(3, None, "EXPIRED", 2)]
-    second = [reply(4, 1, "SURVIVED", 1), reply(5, 1, "maybe", 3), reply(6, 2, "SURVIVED", 2), reply(7, 3, "EXPIRED", 1)]
+    ignored = [reply(4, 1, "SURVIVED", 1), reply(5, 1, "maybe", 3)]
+    second = [*ignored, reply(6, 2, "SURVIVED", 2), reply(7, 3, "EXPIRED", 1)]
     current = CurrentPredictions(spark, str(tmp_path))
     for batch in (first, second, first):
         current.merge_replies(frame(spark, "model_replies", batch))
-    assert_rows(current.read().select(STAY, "reply_id", "predicted"), [(1, 1, "EXPIRED"), (2, 6, "SURVIVED"), (3, 7, "EXPIRED")])
+    stored = current.read().select(STAY, "reply_id", "predicted")
+    assert_rows(stored, [(1, 1, "EXPIRED"), (2, 6, "SURVIVED"), (3, 7, "EXPIRED")])

@@ -2,11 +2,11 @@
 
 import json
 import math
-import operator
 import re
 from collections import Counter
 from datetime import date
 from fractions import Fraction
+from operator import eq, ge, gt, le, lt, ne
 from statistics import fmean
 
 import pytest
@@ -18,8 +18,9 @@ from wardline.operators.saved_filters import check_filters, json_value
 from wardline.plans.filtering import filter_cohort_outcomes, filter_request_answers, filter_request_validation
 from wardline.schema import FEATURE_LAYOUT, STAY
 from wardline.sources.json_files import read_json
+from wardline.sources.scratch import materialize_each
 
-ORDERINGS = {"==": operator.eq, "!=": operator.ne, ">": operator.gt, "<": operator.lt, ">=": operator.ge, "<=": operator.le}
+ORDERINGS = {"==": eq, "!=": ne, ">": gt, "<": lt, ">=": ge, "<=": le}
 
 
 @pytest.fixture(scope="module")
@@ -93,11 +94,15 @@ def test_json_values_are_strict_and_keep_their_spelling():
     assert json_value("1e" + "9" * 30) == math.inf
 
 
-def test_a_batch_may_span_several_scans(spark, people, monkeypatch):
+def test_filters_may_span_several_batches_and_scans(spark, people, monkeypatch):
     monkeypatch.setattr(saved_filters, "FILTERS_PER_SCAN", 2)
-    requests = frame(spark, "filter_requests", [(id_, "id", "==", str(id_)) for id_ in range(1, 6)])
-    matches = check_filters(people, requests).matches()
-    assert_rows(matches.select("filter_id", "id"), [(id_, id_) for id_ in range(1, 6)])
+    monkeypatch.setattr(saved_filters, "FILTERS_PER_BATCH", 3)
+    one_per_id = [(id_, "id", "==", str(id_)) for id_ in range(6)]
+    requests = frame(spark, "filter_requests", [*one_per_id, (6, "ward", "==", "1")])
+    batches = list(check_filters(people, requests))
+    assert [(len(batch.accepted), len(batch.rejected)) for batch in batches] == [(3, 0), (3, 0), (0, 1)]
+    matches = materialize_each(spark, (batch.matches(people).select("filter_id", "id") for batch in batches))
+    assert_rows(matches, [(id_, id_) for id_ in range(1, 6)])
 
 
 class Number(str):
@@ -146,7 +151,8 @@ def brute_force(data_dir, features):
     records, answers = records_of(features), {}
     for filter_id, column, comparison, text in map(dict.values, read_records(data_dir, "filter_requests")):
         status, passes = judge(column, comparison, text)
-        answers[filter_id] = status, [row for row in records if passes and row[column] is not None and passes(row[column])]
+        filled = [row for row in records if row.get(column) is not None]
+        answers[filter_id] = status, [row for row in filled if passes and passes(row[column])]
     assert len(Counter(status for status, _ in answers.values())) == 7
     return answers
 

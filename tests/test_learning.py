@@ -127,7 +127,8 @@ def test_clusters_are_settled_numbered_and_repeatable(spark, data_dir, features,
 @pytest.mark.parametrize("distinct", [0, 1, 3, 5])
 def test_every_distinct_point_gets_a_cluster_while_there_are_enough(spark, distinct):
     places = [0.0] * 500 * bool(distinct) + [0.0, 1e-3, 2e-3, 1.0, 1e3][:distinct]
-    members, _ = k_means(frame(spark, "id bigint, point array<double>", [(n, [x, 0.0]) for n, x in enumerate(places)]), "id", 5)
+    points = frame(spark, "id bigint, point array<double>", [(n, [x, 0.0]) for n, x in enumerate(places)])
+    members, _ = k_means(points, "id", 5)
     assert_rows(members.select("cluster_id", "distance").distinct(), [(n + 1, 0.0) for n in range(distinct)])
 
 
@@ -136,7 +137,8 @@ def test_examples_are_the_nearest_fully_measured_stays(spark, data_dir, features
     points, ids, died = standardized(stays, EXAMPLE_FEATURES), stays[STAY].tolist(), stays["expired"].tolist()
     expected = []
     for own, point in zip(ids, points):
-        others = sorted(row for row in zip(np.linalg.norm(points - point, axis=1).round(11).tolist(), ids, died) if row[1] != own)
+        distances = np.linalg.norm(points - point, axis=1).round(11).tolist()
+        others = sorted(row for row in zip(distances, ids, died) if row[1] != own)
         expected += [(own, place, id_, distance, end) for place, (distance, id_, end) in enumerate(others[:5], start=1)]
     assert_rows(similar_stay_examples(spark, data_dir), expected)
 

@@ -85,7 +85,12 @@ def test_a_rate_limit_needs_a_number_of_tasks():
             b'{"content": [{"type": "other"}, {"type": "text", "text": "Hello"}]}',
             "Hello",
         ),
-        (ImageModel, {"prompt": "Help.\n\nHi", "response_format": "b64_json"}, b'{"data": [{"b64_json": "AAE="}]}', b"\0\1"),
+        (
+            ImageModel,
+            {"prompt": "Help.\n\nHi", "response_format": "b64_json"},
+            b'{"data": [{"b64_json": "AAE="}]}',
+            b"\0\1",
+        ),
         (SpeechModel, {"input": "Hi"}, b"\xff\xfb", b"\xff\xfb"),
     ],
 )

@@ -25,7 +25,8 @@ NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptiv
 
 
 def test_one_whole_row_survives_per_key(spark):
-    rows = frame(spark, "key bigint, a bigint, b string", [(1, 2, "x"), (1, 1, None), (None, 5, "y"), (None, None, "z")])
+    copies = [(1, 2, "x"), (1, 1, None), (None, 5, "y"), (None, None, "z")]
+    rows = frame(spark, "key bigint, a bigint, b string", copies)
     assert_rows(keep_first(rows, ["key"], ["a"]), [(1, 1, None), (None, None, "z")])
     assert_rows(keep_last(rows, ["key"], ["a"]), [(1, 2, "x"), (None, 5, "y")])
     assert_rows(keep_any(rows, ["key"], "copies"), [(1, 1, None, 2), (None, None, "z", 2)])
@@ -65,7 +66,8 @@ def test_state_as_of(spark, period):
     for key, time in {moment for moment in moments if None not in moment}:
         seen = [x for own, when, x in readings if own == key and when and when <= time]
         values = [x for x in seen if x is not None]
-        expected.append((key, time, sum(values) if values else None, len(values) if seen else None, max(values, default=None)))
+        total, count = sum(values) if values else None, len(values) if seen else None
+        expected.append((key, time, total, count, max(values, default=None)))
 
     sources = {MeasureStats(("x",)): frame(spark, "key bigint, time timestamp_ntz, x double", readings)}
     asked = frame(spark, "key bigint, time timestamp_ntz", moments)

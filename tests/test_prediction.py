@@ -14,7 +14,13 @@ from tests.support import Recorded, assert_rows, frame, records_of, rows_of
 from wardline.models import offline
 from wardline.operators.retries import ask_model, ask_until_usable
 from wardline.operators.stages import Stage
-from wardline.plans.prediction import INSTRUCTION, predict_from_payloads, prediction_prompts, run_predictions, with_context
+from wardline.plans.prediction import (
+    INSTRUCTION,
+    predict_from_payloads,
+    prediction_prompts,
+    run_predictions,
+    with_context,
+)
 from wardline.plans.replies import reply_defect_audit
 from wardline.schema import OUTCOME_COLUMNS, STAY
 from wardline.sources.stored import StoredTable
@@ -23,7 +29,8 @@ from wardline.sources.versions import VersionLog
 
 @pytest.fixture
 def requests(spark):
-    return frame(spark, f"request_id bigint, {STAY} bigint", [(1, 1), (1, 1), (2, 2), (3, 3), (4, 404), (5, None), (6, 1)])
+    rows = [(1, 1), (1, 1), (2, 2), (3, 3), (4, 404), (5, None), (6, 1)]
+    return frame(spark, f"request_id bigint, {STAY} bigint", rows)
 
 
 @pytest.fixture
@@ -39,13 +46,15 @@ def test_prompts_read_back_as_the_records_without_outcomes(spark, data_dir, feat
         record, opening = records[stay], f"{INSTRUCTION}\n\n{header}\n"
         assert header == ",".join(record) and prompt.startswith(opening) and prompt.endswith("\n")
         (fields,) = csv.reader(io.StringIO(prompt.removeprefix(opening), newline=""))
-        read_back = [(field if name == "gender" else json.loads(field)) if field else None for name, field in zip(record, fields)]
+        readers = [str if name == "gender" else json.loads for name in record]
+        read_back = [read(field) if field else None for read, field in zip(readers, fields, strict=True)]
         assert read_back == list(record.values()) and empty_fields == read_back.count(None)
 
 
 def test_outcomes_never_change_a_context(requests, features):
-    altered = features.withColumns({"actualicumortality": F.lit("x"), "actualiculos": F.lit(9.9), "expired": F.lit(True)})
-    assert_rows(with_context(requests, altered).drop("actual"), rows_of(with_context(requests, features).drop("actual")))
+    altered = features.withColumns(dict(zip(OUTCOME_COLUMNS, map(F.lit, ["x", 9.9, True]))))
+    before, after = (with_context(requests, table).drop("actual") for table in (features, altered))
+    assert_rows(after, rows_of(before))
 
 
 def test_a_run_needs_the_stay_id(requests, features, model, tmp_path):
@@ -101,7 +110,8 @@ def test_only_cleaned_payloads_reach_the_model(spark, model):
     whole = '[{"patientunitstayid": 8}, {"patientunitstayid": 7, "age": 80, "has_lactate": true, "expired": true}]'
     payloads = frame(spark, "record_payloads", [(1, 7, whole), (2, 7, whole[:-2]), (3, 9, whole)])
     scored = predict_from_payloads(payloads, model).select("payload", "predicted", "actual")
-    assert_rows(scored, [(whole, "EXPIRED", "EXPIRED"), (whole[:-2], "UNKNOWN", "UNKNOWN"), (whole, "UNKNOWN", "UNKNOWN")])
+    unknown = ("UNKNOWN", "UNKNOWN")
+    assert_rows(scored, [(whole, "EXPIRED", "EXPIRED"), (whole[:-2], *unknown), (whole, *unknown)])
     assert [call["prompt"] for call in model.calls()] == [f"{INSTRUCTION}\n\n{STAY},age,has_lactate\n7,80,true\n"]
 
     refused = predict_from_payloads(payloads, model, clean=lambda record: F.lit(None).cast("string"))

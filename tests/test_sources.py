@@ -120,7 +120,7 @@ def test_compaction_keeps_the_rows_and_few_parts(spark, tmp_path, monkeypatch, k
     for row in written:
         table.write(pairs(spark, row))
     assert list(VersionLog(spark, str(tmp_path)).latest().parts.values()) == [4, 1]
-    assert_rows(table.read(), dict(written).items() if key else written)
+    assert_rows(StoredTable(spark, str(tmp_path)).read(), dict(written).items() if key else written)
 
 
 def test_replacing_deletes_nothing_and_spares_open_readers(spark, tmp_path):

@@ -44,8 +44,14 @@ def test_each_stage_of_the_chain_has_its_own_model_and_keeps_its_errors(texts, t
     assessor, planner = Recorded(offline.TEXT, tmp_path / "assessor"), Recorded(DOWN, tmp_path / "planner")
     planned = run_nutrition_plans(texts, assessor, planner, str(tmp_path / "out"))
     assert_rows(
-        planned.select("id", "failed_stage", F.isnotnull("assessment"), F.coalesce("assessment_error", "meal_plan_error").contains("limit")),
-        [*((id_, "meal_plan", True, True) for id_ in (1, 2, 3)), (4, None, False, None), (5, "assessment", False, True)],
+        planned.selectExpr(
+            "id", "failed_stage", "isnotnull(assessment)", "coalesce(assessment_error, meal_plan_error) LIKE '%limit%'"
+        ),
+        [
+            *((id_, "meal_plan", True, True) for id_ in (1, 2, 3)),
+            (4, None, False, None),
+            (5, "assessment", False, True),
+        ],
     )
     assert (len(assessor.calls()), len(planner.calls())) == (4, 3)
     assert assessor.calls()[0]["mission"] != planner.calls()[0]["mission"]

@@ -101,7 +101,12 @@ def test_each_request_is_answered_once(features, feed, tmp_path):
     answers = job.send(prediction_requests=[(1, 1, 1, now), (3, 1, 2, at("01-01 00:00")), (4, 1, 404, now)])
     assert_rows(
         answers.select("request_id", "predicted", "key_factors"),
-        [(1, "EXPIRED", "age, has_lactate, heartrate_max"), (2, "UNKNOWN", ""), (3, "SURVIVED", ""), (4, "UNKNOWN", "")],
+        [
+            (1, "EXPIRED", "age, has_lactate, heartrate_max"),
+            (2, "UNKNOWN", ""),
+            (3, "SURVIVED", ""),
+            (4, "UNKNOWN", ""),
+        ],
     )
     assert len(model.calls()) == 2
     assert not any(name in call["prompt"] for call in model.calls() for name in OUTCOME_COLUMNS)
@@ -131,7 +136,12 @@ def test_requests_are_settled_once_both_streams_pass_their_deadline(feed):
     assert early.isEmpty()
     settled = job.send(
         prediction_requests=[request(1, "01:55"), request(4, "09:00")],
-        model_replies=[reply(2, 1, "01:55:01.5"), reply(4, 2, "02:05"), reply(5, 3, "02:05:00.000001"), reply(6, 4, "09:00")],
+        model_replies=[
+            reply(2, 1, "01:55:01.5"),
+            reply(4, 2, "02:05"),
+            reply(5, 3, "02:05:00.000001"),
+            reply(6, 4, "09:00"),
+        ],
     )
     assert_rows(settled, [(1, 2, "m", 1.5, False), (2, 4, "m", 600.0, False), (3, None, None, None, True)])
 
@@ -155,4 +165,5 @@ def test_every_note_ends_in_exactly_one_place(spark, feed):
     planned = job.send(case_notes=[(3, "x" * 9_000), (4, "")])
     assert_rows(planned.select("id", "assessment"), [(1, "soup likes case. this Assess"), (4, "case. this Assess")])
     aside = spark.read.parquet(str(job.output)).where("status = 'set_aside'")
-    assert_rows(aside.select("id", F.substring_index("reason", ":", 1)), [(2, "the note has no text"), (3, "assessment failed")])
+    reasons = aside.select("id", F.substring_index("reason", ":", 1))
+    assert_rows(reasons, [(2, "the note has no text"), (3, "assessment failed")])

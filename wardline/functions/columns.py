@@ -33,7 +33,7 @@ def is_true(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
-def share(part: Column, whole: Column) -> Column:
+def share(part: Column | str, whole: Column | str) -> Column:
     """``part / whole``; a share of nothing is null."""
     return F.try_divide(part, whole)
 

@@ -25,6 +25,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": MALFORMED,
 }
+_ARRAY_START = r"\A[ \t\r\n]*+\["
 _VARIANT_KINDS = {"bigint": "BIGINT", "string": "STRING", "boolean": "BOOLEAN"}
 
 
@@ -41,7 +42,7 @@ def parse_object(text: Column, fields: Layout) -> Column:
 def parse_records(text: Column | str, record_type: str = ANY_RECORD) -> Column:
     """The records of a text that is one object or a non-empty array of objects; else null."""
     text = as_column(text)
-    is_array = text.rlike(r"\A[ \t\r\n]*+\[")
+    is_array = text.rlike(_ARRAY_START)
     # The text goes into an envelope whose last name is the text's own hash. The parser arrives at
     # that name only if the text is exactly one value, with nothing cut off or trailing.
     seal = F.xxhash64(text).cast("string")
@@ -63,6 +64,12 @@ def parse_records(text: Column | str, record_type: str = ANY_RECORD) -> Column:
     return let(parse_object(envelope, {"body": f"map<string, array<{record_type}>>"}), unwrap)
 
 
+def record_texts(text: Column | str) -> Column:
+    """The JSON text of each record, for a text in which ``parse_records`` has found records."""
+    text = as_column(text)
+    return F.when(text.rlike(_ARRAY_START), F.from_json(text, "array<string>")).otherwise(F.array(text))
+
+
 def is_empty_payload(text: Column | str) -> Column:
     """Whether a response is null, blank or an empty array, however spaced."""
     return F.coalesce(text, F.lit("")).rlike(r"\A[ \t\r\n]*+(?:\[[ \t\r\n]*+\][ \t\r\n]*+)?\z")

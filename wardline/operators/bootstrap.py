@@ -41,7 +41,7 @@ def bootstrap_share(
     drawn = kinds.mapInArrow(resample, layout).groupBy(group, "replicate").agg(*(F.sum(n).alias(n) for n in summed))
 
     # Replicate 0 is the data as it was observed.
-    observed, ratio = F.col("replicate") == 0, share(F.col("hits"), F.col("trials"))
+    observed, ratio = F.col("replicate") == 0, share("hits", "trials")
     tail = (1 - confidence) / 2
     return drawn.groupBy(group).agg(
         F.max(F.when(observed, F.col("clusters"))).alias("clusters"),

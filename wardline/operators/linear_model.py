@@ -8,7 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.sources.versions import current_path, replace_output
+from wardline.sources.versions import current_path, replacing
 
 # Each feature's name, with the never-null numbers or flags that stand for it.
 Terms = Mapping[str, Sequence[Column]]
@@ -49,7 +49,8 @@ def fit_and_save(train: DataFrame, terms: Terms, target: Column, family: str, fo
     numbers = F.array(*(term.cast("double") for feature in terms.values() for term in feature))
     examples = train.select(target.cast("double").alias("label"), array_to_vector(numbers).alias("features"))
     fitted = GeneralizedLinearRegression(family=family, regParam=_PENALTY).fit(examples)
-    replace_output(train.sparkSession, folder, fitted.save)
+    with replacing(train.sparkSession, folder) as path:
+        fitted.save(path)
     return load_model(train.sparkSession, terms, folder)
 
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.columns import ddl, is_true, let
+from wardline.functions.columns import ddl, let
 from wardline.functions.csv_text import csv_line
 from wardline.functions.json_text import (
     ANY_RECORD,
@@ -18,6 +18,7 @@ from wardline.functions.json_text import (
     field_values,
     is_empty_payload,
     parse_records,
+    record_texts,
     typed,
 )
 from wardline.operators.outcomes import died, label
@@ -105,26 +106,21 @@ def with_asked_record(payloads: DataFrame, asked: str = "patient_id", column: st
     ``basis`` says what ``actual`` rests on: the ``mortality`` text if any record of the payload has
     that field, else the expired ``flag``, else ``none``.
     """
-
-    def value(record: Column, name: str) -> Column:
-        return F.get(field_values(record, F.array(F.lit(name))), 0)
+    deciding_fields = ddl(dict.fromkeys((STAY, MORTALITY, DIED), "variant"))
+    is_asked = F.transform("records", lambda record: equals_integer(record[STAY], F.col(asked)))
+    found = with_records(payloads, column, deciding_fields).withColumn(
+        "_index", F.array_position(is_asked, True).cast("int") - 1
+    )
+    record = F.get("records", "_index")
 
     def offered(name: str) -> Column:
-        return F.exists("records", lambda record: F.map_contains_key(record, name))
-
-    about_asked = F.filter("records", lambda record: equals_integer(value(record, STAY), F.col(asked)))
-    found = with_records(payloads, column).withColumn("record", F.get(about_asked, 0))
-    record = F.col("record")
-    basis = (
-        F.when(record.isNull(), "none")
-        .when(offered(MORTALITY), "mortality")
-        .when(offered(DIED), "flag")
-        .otherwise("none")
-    )
+        return record.isNotNull() & F.exists(F.col("records")[name], F.isnotnull)
+
+    basis = F.when(offered(MORTALITY), "mortality").when(offered(DIED), "flag").otherwise("none")
     actual = (
-        F.when(F.col("basis") == "mortality", label(died(typed(value(record, MORTALITY), "string"))))
-        .when(F.col("basis") == "flag", label(is_true(typed(value(record, DIED), "boolean"))))
+        F.when(F.col("basis") == "mortality", label(died(typed(record[MORTALITY], "string"))))
+        .when(F.col("basis") == "flag", label(typed(record[DIED], "boolean")))
         .otherwise(UNKNOWN)
     )
-    labelled = found.withColumn("basis", basis).withColumn("actual", actual)
-    return labelled.withColumn("record", F.to_json(record)).drop("records")
+    text = F.when(record.isNotNull(), F.get(record_texts(column), "_index"))
+    return found.withColumn("basis", basis).withColumns({"actual": actual, "record": text}).drop("records", "_index")

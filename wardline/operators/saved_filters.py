@@ -5,59 +5,58 @@ exactly as ``filter_rows`` would do it, so that no filter is ever paired with ev
 """
 
 import json
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, field
 from decimal import Decimal, InvalidOperation
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators.filters import FilterError, one_row_per_hit, predicate
 from wardline.operators.projection import stack
 from wardline.sources.tables import small_table
 
-# More conditions than this in one scan outgrow what Spark can compile.
-FILTERS_PER_SCAN = 64
-# A larger batch is refused, never cut short.
-MAX_FILTERS = 10_000
+# With more conditions than this, a scan's generated code grows too long for the JVM to compile.
+FILTERS_PER_SCAN = 48
+FILTERS_PER_BATCH = 10 * FILTERS_PER_SCAN
 
 
 @dataclass(frozen=True)
 class FilterBatch:
-    """Saved filters that have been checked against ``table``, by ``filter_id``."""
+    """Saved filters that have been checked against a table, by ``filter_id``."""
 
-    table: DataFrame
-    accepted: dict[int, Column]
-    rejected: dict[int, FilterError]
+    accepted: dict[int, Column] = field(default_factory=dict)
+    rejected: dict[int, FilterError] = field(default_factory=dict)
 
-    def statuses(self) -> DataFrame:
+    def statuses(self, spark: SparkSession) -> DataFrame:
         """Each ``filter_id`` with its ``status`` and, unless that is ``ok``, the ``reason``."""
         verdicts = [(filter_id, "ok", None) for filter_id in self.accepted]
         verdicts += [(filter_id, error.status, str(error)) for filter_id, error in self.rejected.items()]
-        layout = {"filter_id": "bigint", "status": "string", "reason": "string"}
-        return small_table(self.table.sparkSession, verdicts, layout)
+        return small_table(spark, verdicts, {"filter_id": "bigint", "status": "string", "reason": "string"})
 
-    def matches(self) -> DataFrame:
+    def matches(self, table: DataFrame) -> DataFrame:
         """Each row of the table once per accepted filter that it passes, with that ``filter_id``."""
         hits = [F.when(condition, filter_id) for filter_id, condition in self.accepted.items()]
-        scans = [hits[start : start + FILTERS_PER_SCAN] for start in range(0, len(hits), FILTERS_PER_SCAN)]
-        return stack(
-            one_row_per_hit(self.table, F.array(*scan).cast("array<bigint>"), "filter_id")
-            for scan in scans or [[]]
-        )
-
-
-def check_filters(table: DataFrame, requests: DataFrame) -> FilterBatch:
-    """Check each of ``requests``, whose ``arg_value`` is JSON. A rejected filter stops no other."""
-    definitions = requests.select("filter_id", "arg_column", "arg_operator", "arg_value").take(MAX_FILTERS + 1)
-    if len(definitions) > MAX_FILTERS:
-        raise ValueError(f"A batch may hold {MAX_FILTERS} filters; send the rest in further batches")
-    accepted, rejected = {}, {}
-    for filter_id, column, operator, value in definitions:
+        scans = [hits[start : start + FILTERS_PER_SCAN] for start in range(0, len(hits), FILTERS_PER_SCAN)] or [[]]
+        return stack(one_row_per_hit(table, F.array(*scan).cast("array<bigint>"), "filter_id") for scan in scans)
+
+
+def check_filters(table: DataFrame, requests: DataFrame) -> Iterator[FilterBatch]:
+    """Check all ``requests``, whose ``arg_value`` is JSON. A rejected filter stops no other.
+
+    They come in one or more batches, so that neither plans nor memory grow with their number.
+    """
+    batch = FilterBatch()
+    definitions = requests.select("filter_id", "arg_column", "arg_operator", "arg_value")
+    for filter_id, column, operator, value in definitions.toLocalIterator():
+        if len(batch.accepted) + len(batch.rejected) == FILTERS_PER_BATCH:
+            yield batch
+            batch = FilterBatch()
         try:
-            accepted[filter_id] = predicate(table, column, operator, json_value(value), search_as_text=False)
+            batch.accepted[filter_id] = predicate(table, column, operator, json_value(value), search_as_text=False)
         except FilterError as error:
-            rejected[filter_id] = error
-    return FilterBatch(table, accepted, rejected)
+            batch.rejected[filter_id] = error
+    yield batch
 
 
 def json_value(text: str | None) -> object:

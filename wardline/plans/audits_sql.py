@@ -31,7 +31,8 @@ INPUT_KEY_AUDIT = " UNION ALL ".join(
            count(patientunitstayid) FILTER (patient.patientunitstayid IS NULL) AS orphan_rows,
            count(DISTINCT patientunitstayid) FILTER (patient.patientunitstayid IS NULL) AS orphan_stays,
            (SELECT count(*) FROM patient ANTI JOIN {name} USING (patientunitstayid)) AS stays_without_rows,
-           (SELECT coalesce(max(n), 0) FROM (SELECT count(patientunitstayid) AS n FROM {name} GROUP BY patientunitstayid))
+           (SELECT coalesce(max(n), 0)
+            FROM (SELECT count(patientunitstayid) AS n FROM {name} GROUP BY patientunitstayid))
                AS max_rows_per_stay
     FROM {name} LEFT JOIN patient USING (patientunitstayid)
     """

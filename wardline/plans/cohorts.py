@@ -19,7 +19,7 @@ from wardline.sources.files import Location
 from wardline.sources.json_files import read_json, write_json
 from wardline.sources.scratch import materialize, scratch_folder
 from wardline.sources.tables import Tables, load_tables, read_table
-from wardline.sources.versions import replace_output
+from wardline.sources.versions import replacing
 
 MANIFEST_FILE = "manifest.json"
 MANIFEST_IDS = "manifest_ids.json"
@@ -79,7 +79,7 @@ def extract_cohort(tables: Tables, wanted: DataFrame, output: str) -> str:
     def cut(name: str) -> DataFrame:
         return lookup_join(tables[name], cohort, [STAY], "left_semi").select(tables[name].columns)
 
-    def write(path: str) -> None:
+    with replacing(spark, output) as path:
         save_export(spark, dict(zip(CLINICAL_TABLES, side_by_side(spark, cut, CLINICAL_TABLES))), path)
         cohort.write.json(f"{path}/{MANIFEST_IDS}")
         manifest = {
@@ -88,8 +88,7 @@ def extract_cohort(tables: Tables, wanted: DataFrame, output: str) -> str:
             "files_extracted": list(EXPORT_FILES.values()),
         }
         (Location(spark, path) / MANIFEST_FILE).write_text(json.dumps(manifest, indent=2))
-
-    return replace_output(spark, output, write)
+    return path
 
 
 def cohort_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from wardline.operators.features import INTENSIVE_CARE, FeatureSpec, stay_record
 from wardline.operators.replies import is_usable, parse_replies
 from wardline.operators.summaries import State
 from wardline.schema import STAY
+from wardline.sources.scratch import materialize
 from wardline.sources.stored import StoredTable
 from wardline.sources.tables import Tables
 
@@ -41,8 +42,12 @@ class LiveFeatureTable:
 
     def merge_states(self, row_states: DataFrame, label: str) -> bool:
         """``merge_delivery`` for rows that have been through ``row_states``."""
+        if self._table.has_applied(label):
+            return False
         key = self._spec.key
-        added = self._state.merge(row_states, [key]).select(key, F.struct(*self._state.columns).alias("_added"))
+        # Once written, the changes have a known size. If it is small, the table isn't shuffled.
+        changes = materialize(self._state.merge(row_states, [key]))
+        added = changes.select(key, F.struct(*self._state.columns).alias("_added"))
         stored = self._table.read()
         merged = {**self._state.plus(F.col("_added")), "deliveries": F.col("deliveries") + 1}
         return self._table.write(stored.join(added, key).withColumns(merged).select(stored.columns), label)

@@ -1,16 +1,19 @@
-"""Typed filters on the feature table: saved ones in a batch, and a chain for a study cohort."""
+"""Typed filters on the feature table: saved ones in batches, and a chain for a study cohort."""
+
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import share
+from wardline.functions.json_text import json_record
 from wardline.operators.filters import filter_rows
 from wardline.operators.saved_filters import FilterBatch, check_filters
 from wardline.plans.features import feature_table, read_features
 from wardline.schema import DIED, STAY, STAY_DAYS
-from wardline.sources.json_files import write_json
-from wardline.sources.scratch import scratch_folder
+from wardline.sources.scratch import materialize_each, scratch_folder
 from wardline.sources.tables import read_table
+from wardline.sources.versions import replacing
 
 # Older patients with a fast heart, in the loose types in which a study's form delivers its values.
 STUDY_FILTERS = (
@@ -23,32 +26,47 @@ STUDY_FILTERS = (
 
 
 def filter_request_answers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The stays that each saved filter selects. Their records are written as JSON, by filter."""
-    matches = _saved_filters(spark, data_dir).matches()
-    write_json(matches, output or scratch_folder(spark, "answers"), split_by=["filter_id"])
-    return matches.select("filter_id", STAY)
+    """The stays that each saved filter selects. Their records are written as JSON, in a folder per filter."""
+    features, batches = _saved_filters(spark, data_dir)
+    records = features.withColumn("record", json_record(features.columns))
+
+    def answer(batch: FilterBatch, path: str) -> DataFrame:
+        matches = batch.matches(records)
+        matches.select("filter_id", "record").write.mode("append").partitionBy("filter_id").text(path)
+        return matches.select("filter_id", STAY)
+
+    with replacing(spark, output or scratch_folder(spark, "answers")) as path:
+        return materialize_each(spark, (answer(batch, path) for batch in batches))
 
 
 def filter_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each saved filter was accepted, or the check it failed, and how many stays it found."""
-    batch = _saved_filters(spark, data_dir)
-    counted = batch.statuses().join(batch.matches().groupBy("filter_id").count(), "filter_id", "left")
-    match_count = F.when(F.col("status") == "ok", F.coalesce("count", F.lit(0)))
-    return counted.select("filter_id", "status", match_count.alias("match_count"))
+    features, batches = _saved_filters(spark, data_dir)
+    match_count = F.when(F.col("status") == "ok", F.coalesce("count", F.lit(0))).alias("match_count")
+
+    def validate(batch: FilterBatch) -> DataFrame:
+        counts = batch.matches(features).groupBy("filter_id").count()
+        return batch.statuses(spark).join(counts, "filter_id", "left").select("filter_id", "status", match_count)
+
+    return materialize_each(spark, map(validate, batches))
 
 
 def filter_cohort_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, mortality and mean length of stay of the cohort that each accepted filter selects."""
-    batch = _saved_filters(spark, data_dir)
-    cohorts = batch.matches().groupBy("filter_id")
-    outcomes = cohorts.agg(
+    features, batches = _saved_filters(spark, data_dir)
+    figures = [
         F.count("*").alias("stays"),
         F.count_if(DIED).alias("deaths"),
         share(F.count_if(DIED), F.count("*")).alias("mortality"),
         F.avg(STAY_DAYS).alias("mean_days"),
-    )
-    accepted = batch.statuses().where(F.col("status") == "ok").select("filter_id")
-    return accepted.join(outcomes, "filter_id", "left").fillna({"stays": 0, "deaths": 0})
+    ]
+
+    def summarize(batch: FilterBatch) -> DataFrame:
+        outcomes = batch.matches(features).groupBy("filter_id").agg(*figures)
+        accepted = batch.statuses(spark).where(F.col("status") == "ok").select("filter_id")
+        return accepted.join(outcomes, "filter_id", "left").fillna({"stays": 0, "deaths": 0})
+
+    return materialize_each(spark, map(summarize, batches))
 
 
 def filter_chain_cohort(spark: SparkSession, data_dir: str, filters: tuple = STUDY_FILTERS) -> DataFrame:
@@ -59,6 +77,7 @@ def filter_chain_cohort(spark: SparkSession, data_dir: str, filters: tuple = STU
     return cohort
 
 
-def _saved_filters(spark: SparkSession, data_dir: str) -> FilterBatch:
+def _saved_filters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Iterator[FilterBatch]]:
     requests = read_table(spark, data_dir, "filter_requests")
-    return check_filters(feature_table(spark, data_dir), requests)
+    features = feature_table(spark, data_dir)
+    return features, check_filters(features, requests)

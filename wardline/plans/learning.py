@@ -99,9 +99,11 @@ def risk_key_factors(spark: SparkSession, data_dir: str, output: str | None = No
     factors = F.array().cast("array<string>")
     if model:
         effects = model.effects(scored.where(F.col("data_role") == "train"))
-        against = F.when(high_risk, -1).otherwise(1)
-        pulls = (F.struct((effect * against).alias("against"), F.lit(name).alias("name")) for name, effect in effects.items())
-        factors = F.slice(F.sort_array(F.array(*pulls)), 1, 3)["name"]
+        # Sorting is ascending, so effects toward the prediction are made negative.
+        sign = F.when(high_risk, -1).otherwise(1)
+        against = F.transform(F.array(*effects.values()), lambda effect: effect * sign)
+        named = F.arrays_zip(against.alias("against"), F.lit(list(effects)).alias("name"))
+        factors = F.slice(F.sort_array(named), 1, 3)["name"]
     explained = scored.select(STAY, "risk", label(high_risk).alias("prediction"), factors.alias("key_factors"))
     reply = F.to_json(F.struct(F.col(STAY).alias("patient_id"), "prediction", "key_factors"))
     return explained.withColumn("reply", reply)

@@ -14,7 +14,7 @@ from wardline.operators.features import stay_records
 from wardline.operators.outcomes import attach_truth, died, is_correct
 from wardline.operators.replies import parse_replies
 from wardline.schema import EXPIRED, STAY, SURVIVED, UNKNOWN
-from wardline.sources.scratch import scratch_folder
+from wardline.sources.scratch import materialize, scratch_folder
 from wardline.sources.stored import StoredTable
 from wardline.sources.tables import load_tables, read_texts
 
@@ -49,9 +49,11 @@ def reply_scoring(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def score_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's replies by true and predicted label, and their share of that true label."""
-    cells = score_replies(*_replies_and_records(spark, data_dir)).groupBy("model", "actual", "predicted")
-    same_truth = F.sum("replies").over(Window.partitionBy("model", "actual"))
-    return cells.agg(F.count("*").alias("replies")).withColumn("share", share(F.col("replies"), same_truth))
+    scored = score_replies(*_replies_and_records(spark, data_dir))
+    # Labels are free text, so a model may have too many cells for one task's window.
+    cells = materialize(scored.groupBy("model", "actual", "predicted").agg(F.count("*").alias("replies")))
+    totals = cells.groupBy("model", "actual").agg(F.sum("replies").alias("total"))
+    return cells.join(totals, ["model", "actual"]).select(*cells.columns, share("replies", "total").alias("share"))
 
 
 def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +94,7 @@ def accuracy_by_subgroup(spark: SparkSession, data_dir: str) -> DataFrame:
     of_model = Window.partitionBy("model")
     return groups.withColumns(
         {
-            "accuracy": share(F.col("hits"), F.col("replies")),
+            "accuracy": share("hits", "replies"),
             "overall_accuracy": share(F.sum("hits").over(of_model), F.sum("replies").over(of_model)),
         }
     ).drop("hits")

@@ -11,7 +11,8 @@ REPLY_SCORING = f"WITH {SCORED} SELECT reply_id, model, patientunitstayid, predi
 
 SCORE_CONFUSION = f"""
 WITH {SCORED}
-SELECT model, actual, predicted, count(*) AS replies, count(*) / sum(count(*)) OVER (PARTITION BY model, actual) AS share
+SELECT model, actual, predicted, count(*) AS replies,
+       count(*) / sum(count(*)) OVER (PARTITION BY model, actual) AS share
 FROM scored GROUP BY 1, 2, 3
 """
 

@@ -32,8 +32,8 @@ def first_day_features(spark: SparkSession, data_dir: str, span: timedelta = tim
     spec = INTENSIVE_CARE
     measurements = [tables["labs"], tables["vitals"]]
     first = F.min("observed_at")
-    days = stack(measurements).groupBy(STAY).agg(first.alias("first_observed_at"), (first + interval(span)).alias("end"))
-    days = materialize(days)
+    limits = [first.alias("first_observed_at"), (first + interval(span)).alias("end")]
+    days = materialize(stack(measurements).groupBy(STAY).agg(*limits))
 
     def early(rows: DataFrame) -> DataFrame:
         return lookup_join(rows, days, [STAY], "inner").where(F.col("observed_at") < F.col("end"))

@@ -48,7 +48,8 @@ LABS_PER_PATIENT = f"FROM patient LEFT JOIN ({LABS_PER_ID}) USING (patientunitst
 CRITICAL_LAB_FLAGS = f"WITH {FEATURES} SELECT patientunitstayid, COLUMNS('^has_') FROM features"
 VITALS_STATS = f"SELECT patientunitstayid, {VITAL_STATS} FROM vitals WHERE patientunitstayid NOT NULL GROUP BY 1"
 TEMPERATURE_REPORT = f"""
-SELECT patientunitstayid, {two_places("avg(degrees)")} AS temperature_mean, {two_places("max(degrees)")} AS temperature_max
+SELECT patientunitstayid, {two_places("avg(degrees)")} AS temperature_mean,
+       {two_places("max(degrees)")} AS temperature_max
 FROM (SELECT *, {number("temperature")} AS degrees FROM vitals)
 WHERE patientunitstayid NOT NULL AND temperature NOT NULL GROUP BY 1
 """

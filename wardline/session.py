@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -17,13 +17,16 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a Python call site for every column makes building a plan five times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The exports compress well, so a few megabytes are already worth several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
+    # One job generates more than the 100 classes that Spark keeps, and streams use them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(name: str = "wardline", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the library's defaults. The jobs also run in any other session."""
-    conf = SparkConf().setAppName(name).setAll([*DEFAULTS.items(), *(settings or {}).items()])
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    return SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

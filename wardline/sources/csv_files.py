@@ -10,7 +10,7 @@ from wardline.operators.projection import available
 from wardline.schema import EXPORT_FILES, LAYOUTS, Layout
 from wardline.session import side_by_side
 from wardline.sources.tables import Tables, load_dataset
-from wardline.sources.versions import current_path, replace_output
+from wardline.sources.versions import current_path, replacing
 
 
 def read_csv(
@@ -52,7 +52,9 @@ def save_csv(rows: DataFrame, path: str) -> None:
 
 def write_csv(rows: DataFrame, folder: str) -> str:
     """Replace the CSV output in ``folder`` and return the path of the new files."""
-    return replace_output(rows.sparkSession, folder, lambda path: save_csv(rows, path))
+    with replacing(rows.sparkSession, folder) as path:
+        save_csv(rows, path)
+    return path
 
 
 def save_export(spark: SparkSession, tables: Tables, folder: str) -> None:

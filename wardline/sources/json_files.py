@@ -1,20 +1,17 @@
 """Folders of JSON records, one object to a line."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardline.functions.json_text import KEEP_NULLS
-from wardline.sources.versions import current_path, replace_output
-
+from wardline.sources.versions import current_path, replacing
 
-def write_json(rows: DataFrame, folder: str, split_by: Sequence[str] = ()) -> str:
-    """Replace the JSON output in ``folder`` and return the path of the new files.
 
-    Nulls are written out. ``split_by`` makes a subfolder for each value of those columns.
-    """
-    return replace_output(rows.sparkSession, folder, rows.write.options(**KEEP_NULLS).partitionBy(*split_by).json)
+def write_json(rows: DataFrame, folder: str) -> str:
+    """Replace the JSON output in ``folder``, writing nulls out, and return the path of the new files."""
+    with replacing(rows.sparkSession, folder) as path:
+        rows.write.options(**KEEP_NULLS).json(path)
+    return path
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -3,7 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,14 @@ def materialize(rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def materialize_each(spark: SparkSession, frames: Iterable[DataFrame]) -> DataFrame:
+    """Compute one or more frames of the same layout, one after another, into one table."""
+    path = scratch_folder(spark, "rows")
+    for rows in frames:
+        rows.write.parquet(path, mode="append")
+    return spark.read.parquet(path)
+
+
 @cache
 def _workspace(spark: SparkSession, folder: str) -> Location:
     return Location(spark, folder).temporary_child()

@@ -1,15 +1,16 @@
 """Parquet tables that jobs keep up to date, batch after batch."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardline.functions.columns import quoted
 from wardline.operators.dedup import keep_last
+from wardline.operators.projection import stack
 from wardline.sources.scratch import materialize
-from wardline.sources.versions import Version, VersionLog, replace_output
+from wardline.sources.versions import Version, VersionLog
 
 # This many parts of equal weight are rewritten as one, so reads open a logarithmic number of them.
 COMPACT_AFTER = 8
@@ -18,8 +19,9 @@ COMPACT_AFTER = 8
 class StoredTable:
     """A table whose writes are atomic and, when labelled, applied at most once.
 
-    With a ``key``, a written row replaces the stored row of that key. A write costs only as much
-    as the rows it brings: other rows stay in the files that they are in.
+    With a ``key`` of non-null columns, a written row replaces the stored row of that key. The table
+    remembers its key, so readers need not give it. A write costs only as much as the rows it
+    brings: other rows stay in the files that they are in.
     """
 
     def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = ()):
@@ -31,50 +33,49 @@ class StoredTable:
     def exists(self) -> bool:
         return self._log.latest().number > 0
 
-    def has_applied(self, label: str) -> bool:
-        """Whether the write with this label is committed."""
-        return self._log.has(label)
+    def has_applied(self, label: str | None) -> bool:
+        """Whether a write with this label is committed."""
+        return label is not None and self._log.has(label)
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes don't change the returned DataFrame."""
         latest = self._log.latest()
-        if not latest.parts:
+        if latest.schema is None:
             raise FileNotFoundError(f"No table has been committed in {self.folder}")
-        return self._read(list(latest.parts), StructType.fromJson(latest.schema))
+        return self._read(list(latest.parts), StructType.fromJson(latest.schema), latest.key)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""
-        path = replace_output(self.spark, self.folder, rows.write.parquet, rows.schema.jsonValue())
-        return self.spark.read.schema(rows.schema).parquet(path)
+        latest = self._log.latest()
+        part = self._write_part(rows, latest)
+        self._log.commit(Version(latest.number + 1, {part: 1}, rows.schema.jsonValue(), self.key), "replace")
+        return self._read([part], rows.schema, self.key)
 
     def write(self, rows: DataFrame, label: str | None = None) -> bool:
-        """Add ``rows``, at most one per key. Returns false, unread, if ``label`` was applied."""
-        if label and self.has_applied(label):
+        """Add ``rows``, at most one per key. If ``label`` was applied, leave them unread and return false."""
+        if self.has_applied(label):
             return False
         latest = self._log.latest()
-        schema = rows.schema
+        schema, key = rows.schema, self.key or latest.key
         if latest.schema and StructType.fromJson(latest.schema).simpleString() != schema.simpleString():
             raise ValueError(f"{schema.simpleString()} is not the layout of the table in {self.folder}")
         parts = {**latest.parts, self._write_part(rows, latest): 1}
-        while len(newest := list(parts)[-COMPACT_AFTER:]) == COMPACT_AFTER:
-            if parts[newest[0]] != parts[newest[-1]]:
-                break
-            compacted = self._write_part(self._read(newest, schema), latest)
+        while len(newest := list(parts)[-COMPACT_AFTER:]) == COMPACT_AFTER and parts[newest[0]] == parts[newest[-1]]:
+            compacted = self._write_part(self._read(newest, schema, key).hint("rebalance"), latest)
             parts[compacted] = sum(parts.pop(part) for part in newest)
-        self._log.commit(Version(latest.number + 1, parts, schema.jsonValue()), label or "write")
+        self._log.commit(Version(latest.number + 1, parts, schema.jsonValue(), key), label or "write")
         return True
 
-    def merge(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None
-    ) -> bool:
+    def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None) -> bool:
         """Write ``combine`` of the changes and the stored rows with the same keys.
 
         ``combine`` reduces rows of the table's layout to one per key.
         """
-        if label and self.has_applied(label):
+        if self.has_applied(label):
             return False
         if not self.exists():
             return self.write(combine(changes), label)
+        # Once written, the changes have a known size. If it is small, the table isn't shuffled.
         changes = materialize(combine(changes))
         stored = self.read().join(changes, self.key, "left_semi")
         return self.write(combine(changes.unionByName(stored)), label)
@@ -88,10 +89,14 @@ class StoredTable:
         rows.write.parquet((self._log.folder / part).path)
         return part
 
-    def _read(self, parts: Sequence[str], schema: StructType) -> DataFrame:
+    def _read(self, parts: Sequence[str], schema: StructType, key: list[str]) -> DataFrame:
         reader = self.spark.read.schema(schema)
         paths = [(self._log.folder / part).path for part in parts]
-        if not self.key or len(paths) == 1:
+        if not key or len(paths) == 1:
             return reader.parquet(*paths)
-        layers = (reader.parquet(path).withColumn("_part", F.lit(age)) for age, path in enumerate(paths))
-        return keep_last(reduce(DataFrame.union, layers), self.key, ["_part"]).drop("_part")
+        # The oldest part holds most rows. While the later ones are small, it is only scanned.
+        oldest, *later = paths
+        untouched = reader.parquet(oldest).join(reader.parquet(*later), key, "left_anti")
+        changed = stack(reader.parquet(path).withColumn("_part", F.lit(age)) for age, path in enumerate(later))
+        newest = keep_last(changed, key, ["_part"]) if len(later) > 1 else changed
+        return stack([untouched, newest]).select(*map(quoted, schema.names))

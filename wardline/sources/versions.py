@@ -17,7 +17,8 @@ a time.
 import json
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
@@ -27,11 +28,15 @@ from wardline.sources.files import Location
 
 @dataclass(frozen=True)
 class Version:
-    """One state of an output. ``parts`` maps subfolders, oldest first, to the writes each holds."""
+    """One state of an output. ``parts`` maps subfolders, oldest first, to how many writes each holds.
+
+    A Parquet table also has a ``schema``, and may have a ``key``.
+    """
 
     number: int = 0
     parts: dict[str, int] = field(default_factory=dict)
     schema: dict | None = None
+    key: list[str] = field(default_factory=list)
 
     def next_part(self) -> str:
         """A subfolder name that no other attempt at the next version will use."""
@@ -58,16 +63,14 @@ class VersionLog:
         (self._commits / name).write_text(json.dumps(asdict(version)))
 
 
-def replace_output(
-    spark: SparkSession, folder: str, write: Callable[[str], None], schema: dict | None = None
-) -> str:
-    """Have ``write`` fill a new part, make it the folder's whole content and return its path."""
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The path of a new part. If the block succeeds, that part becomes the folder's whole content."""
     log = VersionLog(spark, folder)
     latest = log.latest()
     part = latest.next_part()
-    write((log.folder / part).path)
-    log.commit(Version(latest.number + 1, {part: 1}, schema), "replace")
-    return (log.folder / part).path
+    yield (log.folder / part).path
+    log.commit(Version(latest.number + 1, {part: 1}), "replace")
 
 
 def current_path(spark: SparkSession, path: str) -> str:

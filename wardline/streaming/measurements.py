@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.times import as_instant, interval, period_start
@@ -15,6 +15,8 @@ from wardline.sources.stored import StoredTable
 from wardline.sources.tables import Tables
 from wardline.streaming.runtime import StreamJob, append_to_files, for_each_batch, update_table
 
+_WINDOW_STATE = State(sums={"readings": "bigint"}) + INTENSIVE_CARE.vitals.state
+
 
 def keep_features_live(
     labs: DataFrame, vitals: DataFrame, tables: Tables, output: str, every: str | None = None, name: str = TABLE_NAME
@@ -72,17 +74,15 @@ def summarize_vitals(
         .withWatermark("clock", f"{(max_delay + disorder).total_seconds()} seconds")
         .dropDuplicates(["vitalid", "clock"])
     )
-    stats = INTENSIVE_CARE.vitals
-    state = State(sums={"readings": "bigint"}) + stats.state
     placed = [STAY, period_start("observed_at", window).alias("window_start"), "clock", F.lit(1).alias("readings")]
-    pieces = state.merge(
-        stats.row_states(counted, placed), [STAY, "window_start", F.window("clock", f"{window.total_seconds()} seconds")]
-    )
+    piece = F.window("clock", f"{window.total_seconds()} seconds")
+    pieces = _WINDOW_STATE.merge(INTENSIVE_CARE.vitals.row_states(counted, placed), [STAY, "window_start", piece])
     table = StoredTable(vitals.sparkSession, f"{output}/windows", [STAY, "window_start", "window"])
+    queries = [update_table(pieces, table, every), *append_to_files(set_aside, f"{output}/set_aside", every).queries]
+    return StreamJob(queries, lambda: read_vitals_windows(vitals.sparkSession, output))
 
-    def read() -> DataFrame:
-        windows = state.merge(table.read(), [STAY, "window_start"])
-        return windows.select(STAY, "window_start", "readings", *stats.feature_columns())
 
-    summarizing = update_table(pieces, table, every)
-    return StreamJob([summarizing, *append_to_files(set_aside, f"{output}/set_aside", every).queries], read)
+def read_vitals_windows(spark: SparkSession, output: str) -> DataFrame:
+    """The readings, means and maxima of each window that ``summarize_vitals`` has stored so far."""
+    windows = _WINDOW_STATE.merge(StoredTable(spark, f"{output}/windows").read(), [STAY, "window_start"])
+    return windows.select(STAY, "window_start", "readings", *INTENSIVE_CARE.vitals.feature_columns())

@@ -22,7 +22,8 @@ def serve_meal_plans(
     """
     failure = F.concat("failed_stage", F.lit(" failed: "), F.coalesce("assessment_error", "meal_plan_error"))
     reason = F.when(F.isnull("text"), "the note has no text").otherwise(failure)
-    handled = plan_meals(notes, assessor, planner, limits).select("id", "assessment", "meal_plan", reason.alias("reason"))
+    planned = plan_meals(notes, assessor, planner, limits)
+    handled = planned.select("id", "assessment", "meal_plan", reason.alias("reason"))
     status = F.when(F.isnull("reason"), "planned").otherwise("set_aside")
     job = append_to_files(handled.withColumn("status", status), output, every, split_by=["status"])
     return StreamJob(job.queries, lambda: job.read().where(F.col("status") == "planned").drop("reason", "status"))

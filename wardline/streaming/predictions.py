@@ -55,7 +55,7 @@ def score_daily(replies: DataFrame, records: DataFrame, output: str, every: str
 
     def add_up(counts: DataFrame) -> DataFrame:
         totals = _DAY_COUNTS.merge(counts, _DAY_KEY)
-        return totals.withColumn("accuracy", share(F.col("correct"), F.col("scored")))
+        return totals.withColumn("accuracy", share("correct", "scored"))
 
     @on_cached_batch
     def merge(batch: DataFrame, label: str) -> None:
@@ -117,6 +117,7 @@ def match_replies(
     settled = (
         candidates.groupBy("request_id", "asked")
         .agg(F.min("reply").alias("reply"))
-        .select("request_id", "reply.reply_id", "reply.model", "reply.wait_seconds", F.isnull("reply").alias("timed_out"))
+        .withColumn("timed_out", F.isnull("reply"))
+        .select("request_id", "reply.reply_id", "reply.model", "reply.wait_seconds", "timed_out")
     )
     return append_to_files(settled, output, every)
