@@ -6,8 +6,10 @@ The model replies in this file are made up for the tests.
 import csv
 import io
 import json
+import os
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.support import Recorded, assert_rows, frame, records_of, rows_of
@@ -89,6 +91,19 @@ def test_a_stop_loses_only_the_uncommitted_portion(spark, features, model, tmp_p
     assert scored.count() == 40 and 0 < repeated < 40 and len(model.calls()) == 40 + repeated
 
 
+def test_a_lost_worker_loses_and_doubles_no_answer(requests, features, tmp_path):
+    def dies_on_a_first_attempt(prompt, mission, params):
+        if "\n3," in prompt and TaskContext.get().attemptNumber() == 0:
+            (tmp_path / "died").touch()
+            os._exit(1)
+        return offline.MORTALITY_RULE(prompt, mission, params)
+
+    disturbed = run_predictions(requests, features, dies_on_a_first_attempt, str(tmp_path / "disturbed"))
+    calm = run_predictions(requests, features, offline.MORTALITY_RULE, str(tmp_path / "calm"))
+    assert (tmp_path / "died").exists()
+    assert_rows(disturbed, rows_of(calm))
+
+
 def test_a_failed_call_stops_no_other_and_can_be_retried(spark, requests, features, model, tmp_path):
     def flaky(prompt, mission, params):
         if "\n2," in prompt:

@@ -89,7 +89,7 @@ def test_vitals_windows(spark, feed):
         windows.select(STAY, "window_start", "readings", "heartrate_mean"),
         [(1, at("03-10 00:00"), 2, 65.5), (1, at("03-20 06:00"), 2, 105.0), (2, at("03-11 00:00"), 1, None)],
     )
-    aside = spark.read.parquet(str(job.output / "set_aside")).select("vitalid", "reason")
+    aside = StoredTable(spark, str(job.output / "set_aside")).read().select("vitalid", "reason")
     assert_rows(aside, [(3, "no_stay"), (4, "no_time"), (7, "late")])
 
 

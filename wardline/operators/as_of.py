@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.times import period_number
+from wardline.operators.joins import lookup_join
 from wardline.operators.projection import stack
 from wardline.operators.summaries import State, Summary
 
@@ -37,9 +38,9 @@ def state_as_of(
     asked_periods = moments.select(*by_period).distinct()
     everything, nearby = [], []
     for summary, rows in sources.items():
-        rows = placed(rows)
-        everything.append(summary.row_states(rows, by_period))
-        nearby.append(summary.row_states(rows.join(asked_periods, by_period, "left_semi"), by_instant))
+        everything.append(summary.row_states(placed(rows), by_period))
+        in_asked_period = lookup_join(placed(rows), asked_periods, by_period, "left_semi", counted=rows)
+        nearby.append(summary.row_states(in_asked_period, by_instant))
 
     periods = marked.merge(stack([*everything, moments]), by_period)
     earlier = Window.partitionBy(key).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)

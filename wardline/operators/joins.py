@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import named, quoted
+from wardline.operators.projection import available
 from wardline.session import shuffle_partitions
 
 # A key with more rows than this is spread over several tasks.
@@ -52,12 +53,14 @@ def lookup_join(
     partition that they come from, and its lookup rows are repeated once per salt. Spark's own skew
     handling doesn't apply when the lookup side is an aggregate that is already partitioned by key.
 
-    ``counted`` is a table that is cheaper to count than ``facts`` and has the same hot keys.
+    ``counted`` is a table that is cheaper to count than ``facts`` and has the same hot keys. If it
+    has only some of the key columns, those alone decide what is hot.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup can't be a {how} join")
-    key_hash = F.xxhash64(*(named(key).try_cast(facts.schema[key].dataType) for key in keys))
-    sizes = (facts if counted is None else counted).groupBy(key_hash.alias("key_hash")).count()
+    counted = facts if counted is None else counted
+    key_hash = F.xxhash64(*(named(key).try_cast(facts.schema[key].dataType) for key in available(counted, keys)))
+    sizes = counted.groupBy(key_hash.alias("key_hash")).count()
     hot = sizes.where(F.col("count") > hot_key_rows).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     if not hot:
         return facts.join(lookup, list(keys), how)

@@ -19,7 +19,8 @@ class LiveFeatureTable:
     """A feature table that is kept current without being rebuilt.
 
     Each stay's row stores sums and counts rather than means, so a delivery is merged without
-    reading earlier ones, and the result equals a full build.
+    reading earlier ones. The result equals a full build, provided that stays are admitted no later
+    than their measurements: rows of unknown stays are ignored.
     """
 
     def __init__(self, spark: SparkSession, folder: str, spec: FeatureSpec = INTENSIVE_CARE):

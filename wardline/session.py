@@ -11,22 +11,23 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-DEFAULTS = {
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # Recording a Python call site for every column makes building a plan five times slower.
+    # Recording a Python call site for every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The exports compress well, so a few megabytes are already worth several tasks.
-    "spark.sql.files.openCostInBytes": "256k",
     # One job generates more than the 100 classes that Spark keeps, and streams use them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+# The exports compress well, so a few megabytes are already worth several tasks.
+_DEFAULT_SETTINGS = {"spark.sql.files.openCostInBytes": "256k"}
 
 
 def build_session(name: str = "wardline", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the library's defaults. The jobs also run in any other session."""
-    return SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})}).getOrCreate()
+    """Start a session that suits the library. The jobs also run in any other session."""
+    spark = SparkSession.builder.appName(name).config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    _set_where_unset(spark, _DEFAULT_SETTINGS)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -37,19 +38,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of ``settings`` that the user has not chosen."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    applied = _set_where_unset(spark, settings)
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
 
 
-def side_by_side(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run a few independent Spark actions at once, so that small ones don't wait for large ones."""
     items = list(items)
     if len(items) < 2:
@@ -57,3 +54,10 @@ def side_by_side(
     with ThreadPoolExecutor(len(items)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in started]
+
+
+def _set_where_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

@@ -4,6 +4,7 @@ import re
 import uuid
 from dataclasses import dataclass
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -18,23 +19,23 @@ class Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
     def exists(self) -> bool:
-        system, path = self._resolve()
+        system, path = self.hadoop()
         return system.exists(path)
 
     def size(self) -> int:
         """The bytes in this file or folder."""
-        system, path = self._resolve()
+        system, path = self.hadoop()
         return system.getContentSummary(path).getLength()
 
     def last_child(self, pattern: str) -> str | None:
         """The greatest name in this folder that matches a glob pattern, if there is one."""
         literally = Location(self.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path))
-        system, glob = (literally / pattern)._resolve()
+        system, glob = (literally / pattern).hadoop()
         in_order = system.globStatus(glob)
         return in_order[-1].getPath().getName() if in_order else None
 
     def read_text(self) -> str:
-        system, path = self._resolve()
+        system, path = self.hadoop()
         stream = system.open(path)
         try:
             return stream.readAllBytes().decode()
@@ -43,7 +44,7 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all. Never replaces a file."""
-        system, path = self._resolve()
+        system, path = self.hadoop()
         draft = self._java("org.apache.hadoop.fs.Path")(path.getParent(), f".draft-{uuid.uuid4().hex}")
         stream = system.create(draft, False)
         try:
@@ -56,14 +57,15 @@ class Location:
     def temporary_child(self) -> "Location":
         """Make a new folder in this one, which goes away when the application ends."""
         child = self / f"wardline-{uuid.uuid4().hex}"
-        system, path = child._resolve()
+        system, path = child.hadoop()
         system.mkdirs(path)
         system.deleteOnExit(path)
         return child
 
-    def _resolve(self):
+    def hadoop(self) -> tuple[JavaObject, JavaObject]:
+        """Hadoop's ``FileSystem`` and ``Path`` for this location."""
         path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
-    def _java(self, name: str):
+    def _java(self, name: str) -> JavaClass:
         return getattr(self.spark._jvm, name)

@@ -28,7 +28,7 @@ class Published:
 def announce(stored: DataFrame, name: str) -> Published:
     """Name a table that is already in files, and report its size."""
     stored.createOrReplaceTempView(name)
-    published = Published(name, stored.sparkSession.table(name), stored.count())
+    published = Published(name, stored, stored.count())
     log.info("Published %s", published)
     return published
 

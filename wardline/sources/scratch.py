@@ -29,7 +29,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
-    """Compute ``rows`` once, into a table that outlives any executor, and read from that."""
+    """Compute ``rows`` once, into a table that outlives any executor, and read from that.
+
+    ``split_by`` gives each value of those columns its own files, for filters to skip the others.
+    """
     path = scratch_folder(rows.sparkSession, "rows")
     rows.write.partitionBy(*split_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -5,15 +5,16 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions.times import as_instant, interval, period_start
+from wardline.functions.times import interval, period_start
 from wardline.operators.features import INTENSIVE_CARE
+from wardline.operators.projection import stack
 from wardline.operators.summaries import State
 from wardline.plans.deliveries import LiveFeatureTable
 from wardline.plans.features import TABLE_NAME
 from wardline.schema import STAY
 from wardline.sources.stored import StoredTable
 from wardline.sources.tables import Tables
-from wardline.streaming.runtime import StreamJob, append_to_files, for_each_batch, update_table
+from wardline.streaming.runtime import StreamJob, for_each_batch, update_table
 
 _WINDOW_STATE = State(sums={"readings": "bigint"}) + INTENSIVE_CARE.vitals.state
 
@@ -32,7 +33,7 @@ def keep_features_live(
         live.merge_states(batch, label)
         live.features().createOrReplaceTempView(name)
 
-    return StreamJob([for_each_batch(live.row_states(labs, vitals), merge, output, every)], live.features)
+    return StreamJob(for_each_batch(live.row_states(labs, vitals), merge, output, every), live.features)
 
 
 def track_labs(labs: DataFrame, output: str, every: str | None = None) -> StreamJob:
@@ -41,7 +42,7 @@ def track_labs(labs: DataFrame, output: str, every: str | None = None) -> Stream
     state = tally.state + State(maxima={"last_observed_at": "timestamp_ntz"})
     rows = tally.row_states(labs.where(F.isnotnull(STAY)), [STAY, F.col("observed_at").alias("last_observed_at")])
     table = StoredTable(labs.sparkSession, output, [STAY])
-    return StreamJob([update_table(state.merge(rows, [STAY]), table, every)], table.read)
+    return StreamJob(update_table(state.merge(rows, [STAY]), table, every), table.read)
 
 
 def summarize_vitals(
@@ -55,34 +56,38 @@ def summarize_vitals(
     """Keep each stay's vital signs per ``window`` in ``output/windows``, counting resent rows once.
 
     Rows without a stay or a time, or received more than ``max_delay`` after they were observed, go
-    to ``output/set_aside`` with the reason. The stream must be in order of receipt, give or take
-    ``disorder``; that is what lets the job forget old rows and windows.
+    to ``output/set_aside`` with the reason. All others count.
+
+    Copies share their time of receipt, and the stream is in that order, give or take ``disorder``.
+    So only the ids of the last stretch are carried from batch to batch. A state store would take an
+    entry for every reading, at several times the cost, and send all copies of a row to one task.
     """
+    windows, set_aside, recent = (
+        StoredTable(vitals.sparkSession, f"{output}/{name}") for name in ("windows", "set_aside", "recent_ids")
+    )
     reason = (
         F.when(F.isnull(STAY), "no_stay")
         .when(F.isnull("observed_at"), "no_time")
         .when(F.col("received_at") > F.col("observed_at") + interval(max_delay), "late")
     )
-    set_aside = vitals.withColumn("reason", reason).where(F.isnotnull("reason"))
-
-    # A monitor whose clock runs ahead must not push the watermark past rows that are on time. Its
-    # rows are held by their time of receipt, so a window may be stored in more than one piece.
-    clock = as_instant(F.least("observed_at", "received_at"))
-    counted = (
-        vitals.where(reason.isNull())
-        .withColumn("clock", clock)
-        .withWatermark("clock", f"{(max_delay + disorder).total_seconds()} seconds")
-        .dropDuplicates(["vitalid", "clock"])
-    )
-    placed = [STAY, period_start("observed_at", window).alias("window_start"), "clock", F.lit(1).alias("readings")]
-    piece = F.window("clock", f"{window.total_seconds()} seconds")
-    pieces = _WINDOW_STATE.merge(INTENSIVE_CARE.vitals.row_states(counted, placed), [STAY, "window_start", piece])
-    table = StoredTable(vitals.sparkSession, f"{output}/windows", [STAY, "window_start", "window"])
-    queries = [update_table(pieces, table, every), *append_to_files(set_aside, f"{output}/set_aside", every).queries]
-    return StreamJob(queries, lambda: read_vitals_windows(vitals.sparkSession, output))
+    placed = [STAY, period_start("observed_at", window).alias("window_start"), F.lit(1).alias("readings")]
+
+    def add(batch: DataFrame, label: str) -> None:
+        set_aside.write(batch.where(F.isnotnull("reason")), label)
+        counted = batch.where(F.isnull("reason"))
+        new = INTENSIVE_CARE.vitals.row_states(recent.missing(counted.distinct(), ["vitalid"]), placed)
+        windows.write(_WINDOW_STATE.merge(new, [STAY, "window_start"]), label)
+
+        # The ids come last, so that a batch that is replayed doesn't take its own rows for copies.
+        seen = stack([counted, recent.read()] if recent.exists() else [counted]).select("vitalid", "received_at")
+        horizon = seen.agg(F.max("received_at") - interval(disorder)).scalar()
+        recent.replace(seen.where(F.col("received_at") >= horizon).distinct())
+
+    query = for_each_batch(vitals.withColumn("reason", reason), add, output, every)
+    return StreamJob(query, lambda: read_vitals_windows(vitals.sparkSession, output))
 
 
 def read_vitals_windows(spark: SparkSession, output: str) -> DataFrame:
-    """The readings, means and maxima of each window that ``summarize_vitals`` has stored so far."""
+    """The readings, means and maxima of each window, merged over the batches that added to it."""
     windows = _WINDOW_STATE.merge(StoredTable(spark, f"{output}/windows").read(), [STAY, "window_start"])
     return windows.select(STAY, "window_start", "readings", *INTENSIVE_CARE.vitals.feature_columns())

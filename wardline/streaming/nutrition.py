@@ -26,4 +26,4 @@ def serve_meal_plans(
     handled = planned.select("id", "assessment", "meal_plan", reason.alias("reason"))
     status = F.when(F.isnull("reason"), "planned").otherwise("set_aside")
     job = append_to_files(handled.withColumn("status", status), output, every, split_by=["status"])
-    return StreamJob(job.queries, lambda: job.read().where(F.col("status") == "planned").drop("reason", "status"))
+    return StreamJob(job.query, lambda: job.read().where(F.col("status") == "planned").drop("reason", "status"))

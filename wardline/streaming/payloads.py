@@ -30,4 +30,4 @@ def take_in_payloads(payloads: DataFrame, output: str, every: str | None = None)
 
     rows = explode_records(payloads, FEATURE_LAYOUT, keep_empty=True)
     rows = rows.withColumn("payload", F.when(unusable, F.col("payload")))
-    return StreamJob([for_each_batch(rows, merge, output, every)], lambda: records.read().drop("position"))
+    return StreamJob(for_each_batch(rows, merge, output, every), lambda: records.read().drop("position"))

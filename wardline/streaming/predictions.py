@@ -15,7 +15,7 @@ from wardline.operators.summaries import State
 from wardline.plans.prediction import prediction_stage, with_context
 from wardline.schema import STAY, UNKNOWN
 from wardline.sources.stored import StoredTable
-from wardline.streaming.runtime import StreamJob, append_to_files, for_each_batch, on_cached_batch
+from wardline.streaming.runtime import StreamJob, append_to_files, first_sightings, for_each_batch, on_cached_batch
 
 _DAY_KEY = ("model", "reply_date")
 _DAY_COUNTS = State(sums=dict.fromkeys(("replies", "unparsed", "scored", "correct"), "bigint"))
@@ -42,8 +42,8 @@ def serve_predictions(
         factors = join_factors().alias("key_factors")
         answers.write(replies.select("request_id", STAY, "predicted", factors, stage.name, stage.error), label)
 
-    new = requests.select("request_id", STAY).dropDuplicates(["request_id"])
-    return StreamJob([for_each_batch(new, answer, output, every)], answers.read)
+    new = first_sightings(requests.select("request_id", STAY))
+    return StreamJob(for_each_batch(new, answer, output, every), answers.read)
 
 
 def score_daily(replies: DataFrame, records: DataFrame, output: str, every: str | None = None) -> StreamJob:
@@ -70,8 +70,8 @@ def score_daily(replies: DataFrame, records: DataFrame, output: str, every: str
         days.merge(counts, add_up, label)
 
     parsed = parse_replies(replies).withColumn("reply_date", F.col("replied_at").cast("date"))
-    new = parsed.select("reply_id", *_DAY_KEY, STAY, "parsed", "predicted").dropDuplicates(["reply_id"])
-    return StreamJob([for_each_batch(new, merge, output, every)], days.read)
+    new = first_sightings(parsed.select("reply_id", *_DAY_KEY, STAY, "parsed", "predicted"))
+    return StreamJob(for_each_batch(new, merge, output, every), days.read)
 
 
 def match_replies(
@@ -93,7 +93,8 @@ def match_replies(
     asked = (
         requests.select("request_id", "requested_at", as_instant("requested_at").alias("asked"))
         .withWatermark("asked", lateness)
-        .dropDuplicates(["request_id", "asked"])
+        .groupBy("request_id", "asked")
+        .agg(F.min("requested_at").alias("requested_at"))
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
     )
     answered = replies.select(

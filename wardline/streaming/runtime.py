@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -26,24 +27,16 @@ STATE_ON_DISK = {
 
 @dataclass(frozen=True)
 class StreamJob:
-    """The running queries of a job. ``read`` gives its main table as it stands."""
+    """The running query of a job. ``read`` gives its main table as it stands."""
 
-    queries: Sequence[StreamingQuery]
+    query: StreamingQuery
     read: Callable[[], DataFrame]
 
     def wait(self) -> "StreamJob":
-        """Block until all queries have ended. If one fails, stop the others and raise its error."""
-        try:
-            while not all([query.awaitTermination(1) for query in self.queries]):
-                pass
-        finally:
-            self.stop()
+        """Block until the query has ended, and raise its error if it failed."""
+        self.query.awaitTermination()
         return self
 
-    def stop(self) -> None:
-        for query in self.queries:
-            query.stop()
-
 
 def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream with the layout of ``table``."""
@@ -51,6 +44,16 @@ def read_stream(spark: SparkSession, folder: str, table: str, files_per_batch: i
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(folder)
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it. For ``for_each_batch``.
+
+    ``dropDuplicates`` would send every copy of a row to one task. An aggregation merges them before
+    the shuffle, and a row is new as long as it has been seen at only one batch's time.
+    """
+    seen = rows.withColumn("_seen_at", F.current_timestamp()).groupBy(*rows.columns)
+    return seen.agg((F.min("_seen_at") == F.max("_seen_at")).alias("_new")).where("_new").drop("_new")
+
+
 def for_each_batch(rows: DataFrame, handle: BatchHandler, folder: str, every: str | None) -> StreamingQuery:
     """Call ``handle(batch, label)`` with each batch's new or updated rows.
 
@@ -89,7 +92,7 @@ def append_to_files(rows: DataFrame, folder: str, every: str | None, split_by: S
     """Append each row to the Parquet table in ``folder``, exactly once."""
     writer = rows.writeStream.format("parquet").partitionBy(*split_by).option("path", folder)
     spark = rows.sparkSession
-    return StreamJob([_start(spark, writer, folder, every)], lambda: spark.read.schema(rows.schema).parquet(folder))
+    return StreamJob(_start(spark, writer, folder, every), lambda: spark.read.schema(rows.schema).parquet(folder))
 
 
 def _start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
