@@ -1,8 +1,10 @@
 """Every query that SQL can state gives the same columns, types and rows as DuckDB."""
 
+import re
+
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 from wardline.plans import (
     audits,
     audits_sql,
@@ -136,5 +138,7 @@ RESTATED = {
 
 
 @pytest.mark.parametrize("query", RESTATED, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), RESTATED[query], data_dir)
+def test_query_matches_its_sql_without_pairing_all_rows(spark, data_dir, query):
+    result = query(spark, data_dir)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, RESTATED[query], data_dir)

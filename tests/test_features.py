@@ -19,7 +19,7 @@ from wardline.sources.tables import MissingInputError, load_tables
 # A made-up export without row ids or times, whose columns are in no particular order.
 BARE_EXPORT = {
     "patient.csv": "patientunitstayid,age,gender,admissionheight,admissionweight\n"
-    "1,70,Female,160.0,60.0\n2,45,Male,180.0,82.5\n3,> 89,,,70.0\n",
+    "1,70,Female,160.0,60.0\n2,45.0,Male,180.0,82.5\n3,> 89,,,70.0\n",
     "apachePatientResult.csv": "patientunitstayid,actualicumortality,actualiculos\n"
     "1,EXPIRED,2.5\n1,ALIVE,1.0\n2,ALIVE,1.0\n2,EXPIRED,9.0\n99,ALIVE,1.0\n",
     "apacheApsVar.csv": "patientunitstayid\n1\n1\n2\n",

@@ -131,6 +131,9 @@ def test_replacing_deletes_nothing_and_spares_open_readers(spark, tmp_path):
     assert_rows(table.read(), [(2, "new")])
     assert_rows(earlier, [(1, "old")])
     assert (tmp_path / "notes.txt").exists()
+    (tmp_path / "v00000003-underway").mkdir()
+    (superseded,) = VersionLog(spark, str(tmp_path)).superseded()
+    assert all(superseded in file for file in earlier.inputFiles())
 
 
 def test_a_table_refuses_another_layout_and_unsafe_labels(spark, tmp_path):

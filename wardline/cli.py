@@ -39,7 +39,7 @@ from wardline.session import build_session
 from wardline.sources.json_files import write_json
 from wardline.sources.stored import StoredTable
 from wardline.sources.tables import load_tables, read_table, read_texts
-from wardline.sources.versions import current_path
+from wardline.sources.versions import VersionLog, current_path
 from wardline.streaming.measurements import keep_features_live, summarize_vitals, track_labs
 from wardline.streaming.nutrition import serve_meal_plans
 from wardline.streaming.payloads import take_in_payloads
@@ -120,7 +120,9 @@ ARGUMENTS = {
     "--retry-failed": {"action": "store_true", "help": "ask again where an earlier call failed"},
     "--voice": {"default": blog.BlogModels.voice},
     "--every": {"help": 'keep running at this interval, such as "1 minute"; by default, catch up and stop'},
+    "--files-per-batch": {"type": int, "help": "take a backlog in batches of this many files"},
 }
+STREAMING = ("--every", "--files-per-batch")
 
 Command = Callable[[SparkSession, Namespace], None]
 _COMMANDS: dict[Command, Sequence[str]] = {}
@@ -247,26 +249,33 @@ def report(spark: SparkSession, args: Namespace) -> None:
     print(current_path(spark, f"{args.output}/report"))
 
 
-@command("landing", "data", "output", "--every")
+@command("output")
+def superseded(spark: SparkSession, args: Namespace) -> None:
+    """List the subfolders of an output that may be removed once earlier readers have finished."""
+    for path in VersionLog(spark, args.output).superseded():
+        print(path)
+
+
+@command("landing", "data", "output", *STREAMING)
 def stream_features(spark: SparkSession, args: Namespace) -> None:
     """Keep the feature table live as labs and vitals arrive."""
     tables = load_tables(spark, args.data, ["patient", "apache_result", "apache_vars"])
     keep_features_live(*_streams(spark, args, "labs", "vitals"), tables, args.output, args.every).wait()
 
 
-@command("landing", "output", "--every")
+@command("landing", "output", *STREAMING)
 def stream_labs(spark: SparkSession, args: Namespace) -> None:
     """Track each stay's lab count and flags."""
     track_labs(*_streams(spark, args, "labs"), args.output, args.every).wait()
 
 
-@command("landing", "output", "--every")
+@command("landing", "output", *STREAMING)
 def stream_vitals(spark: SparkSession, args: Namespace) -> None:
     """Summarise each stay's vital signs per six hours."""
     summarize_vitals(*_streams(spark, args, "vitals"), args.output, args.every).wait()
 
 
-@command("landing", "features", "output", "models", "--every")
+@command("landing", "features", "output", "models", *STREAMING)
 def stream_predictions(spark: SparkSession, args: Namespace) -> None:
     """Answer prediction requests as they arrive."""
     models, table = _models(args), features.open_features(spark, args.features)
@@ -274,26 +283,26 @@ def stream_predictions(spark: SparkSession, args: Namespace) -> None:
     serve_predictions(requests, table, models["predictor"], args.output, args.every, models.limits).wait()
 
 
-@command("landing", "features", "output", "--every")
+@command("landing", "features", "output", *STREAMING)
 def stream_scores(spark: SparkSession, args: Namespace) -> None:
     """Monitor each model's daily accuracy."""
     table = features.open_features(spark, args.features)
     score_daily(*_streams(spark, args, "model_replies"), table, args.output, args.every).wait()
 
 
-@command("landing", "output", "--every")
+@command("landing", "output", *STREAMING)
 def stream_waits(spark: SparkSession, args: Namespace) -> None:
     """Record how long each request waited for its first reply."""
     match_replies(*_streams(spark, args, "prediction_requests", "model_replies"), args.output, args.every).wait()
 
 
-@command("landing", "output", "--every")
+@command("landing", "output", *STREAMING)
 def stream_payloads(spark: SparkSession, args: Namespace) -> None:
     """Keep the newest record of each stay from another site's responses."""
     take_in_payloads(*_streams(spark, args, "record_payloads"), args.output, args.every).wait()
 
 
-@command("landing", "output", "models", "--every")
+@command("landing", "output", "models", *STREAMING)
 def stream_meals(spark: SparkSession, args: Namespace) -> None:
     """Plan meals for case notes as they arrive."""
     models = _models(args)
@@ -335,7 +344,7 @@ def _models(args: Namespace) -> ModelChoice:
 
 
 def _streams(spark: SparkSession, args: Namespace, *tables: str) -> list[DataFrame]:
-    return [read_stream(spark, f"{args.landing}/{table}", table) for table in tables]
+    return [read_stream(spark, f"{args.landing}/{table}", table, args.files_per_batch) for table in tables]
 
 
 def _print(summary: DataFrame) -> None:

@@ -8,7 +8,7 @@ from wardline.operators.features import build_features
 from wardline.operators.outcomes import drop_outcomes
 from wardline.plans.deliveries import LiveFeatureTable
 from wardline.schema import FEATURE_LAYOUT, STAY
-from wardline.sources.csv_files import load_export, read_csv, write_csv
+from wardline.sources.csv_files import file_order, load_export, read_csv, write_csv
 from wardline.sources.json_files import read_json, write_json
 from wardline.sources.publish import Published, announce, publish
 from wardline.sources.scratch import scratch_folder
@@ -36,8 +36,14 @@ def feature_table(
 def build_from_export(
     spark: SparkSession, export: str, output: str, name: str = TABLE_NAME, *, line_breaks: bool = True
 ) -> Published:
-    """Build the feature table from a folder of five CSV exports, and publish it as CSV."""
-    features = build_features(load_export(spark, export, line_breaks=line_breaks))
+    """Build the feature table from a folder of five CSV exports, and publish it as CSV.
+
+    Where the outcome file doesn't number its rows, their stored order decides which is first.
+    """
+    tables = load_export(spark, export, line_breaks=line_breaks)
+    if "resultid" not in tables["apache_result"].columns:
+        tables["apache_result"] = tables["apache_result"].withColumn("resultid", file_order())
+    features = build_features(tables)
     return announce(read_csv(spark, write_csv(features, output), dict(features.dtypes)), name)
 
 

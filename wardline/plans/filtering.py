@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import share
-from wardline.functions.json_text import json_record
+from wardline.functions.json_text import KEEP_NULLS
 from wardline.operators.filters import filter_rows
 from wardline.operators.saved_filters import FilterBatch, check_filters
 from wardline.plans.features import feature_table, read_features
@@ -28,11 +28,10 @@ STUDY_FILTERS = (
 def filter_request_answers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The stays that each saved filter selects. Their records are written as JSON, in a folder per filter."""
     features, batches = _saved_filters(spark, data_dir)
-    records = features.withColumn("record", json_record(features.columns))
 
     def answer(batch: FilterBatch, path: str) -> DataFrame:
-        matches = batch.matches(records)
-        matches.select("filter_id", "record").write.mode("append").partitionBy("filter_id").text(path)
+        matches = batch.matches(features)
+        matches.write.options(**KEEP_NULLS).partitionBy("filter_id").json(path, mode="append")
         return matches.select("filter_id", STAY)
 
     with replacing(spark, output or scratch_folder(spark, "answers")) as path:

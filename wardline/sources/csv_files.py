@@ -34,7 +34,11 @@ def apply_layout(text: DataFrame, layout: Layout) -> DataFrame:
     """Give text columns the order and the types that ``layout`` declares for their names."""
 
     def convert(name: str) -> Column:
-        return parse_number(name) if layout[name] == "double" else named(name).try_cast(layout[name])
+        field, kind = named(name), layout[name]
+        if kind == "bigint":
+            # Some exporters write 70 as 70.0 in a column that has gaps.
+            return F.coalesce(field.try_cast(kind), F.regexp_replace(field, r"\.0*\z", "").try_cast(kind))
+        return parse_number(field) if kind == "double" else field.try_cast(kind)
 
     declared = (convert(name).alias(name) for name in available(text, layout))
     return text.select(*declared, *(quoted(name) for name in text.columns if name not in layout))
@@ -63,15 +67,9 @@ def save_export(spark: SparkSession, tables: Tables, folder: str) -> None:
 
 
 def load_export(spark: SparkSession, folder: str, *, line_breaks: bool = True) -> dict[str, DataFrame]:
-    """The five clinical tables of a CSV export, typed. Raises if any file is missing.
-
-    Where the outcome file doesn't number its rows, their stored order stands in for ``resultid``.
-    """
+    """The five clinical tables of a CSV export, typed. Raises if any file is missing."""
 
     def read(name: str, path: str) -> DataFrame:
-        table = read_csv(spark, path, LAYOUTS[name], line_breaks=line_breaks)
-        if name == "apache_result" and "resultid" not in table.columns:
-            return table.withColumn("resultid", file_order())
-        return table
+        return read_csv(spark, path, LAYOUTS[name], line_breaks=line_breaks)
 
     return load_dataset(spark, current_path(spark, folder), EXPORT_FILES, read)

@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -27,12 +28,14 @@ class Location:
         system, path = self.hadoop()
         return system.getContentSummary(path).getLength()
 
+    def children(self, pattern: str) -> list[str]:
+        """The names in this folder that match a glob pattern, in order."""
+        return [match.getPath().getName() for match in self._glob(pattern)]
+
     def last_child(self, pattern: str) -> str | None:
-        """The greatest name in this folder that matches a glob pattern, if there is one."""
-        literally = Location(self.spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path))
-        system, glob = (literally / pattern).hadoop()
-        in_order = system.globStatus(glob)
-        return in_order[-1].getPath().getName() if in_order else None
+        """The last of ``children``, if there is one, without fetching the others."""
+        matches = self._glob(pattern)
+        return matches[-1].getPath().getName() if matches else None
 
     def read_text(self) -> str:
         system, path = self.hadoop()
@@ -67,5 +70,12 @@ class Location:
         path = self._java("org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
+    def _glob(self, pattern: str) -> Sequence[JavaObject]:
+        system, path = self.hadoop()
+        if not system.isDirectory(path):
+            return []
+        literally = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        return system.globStatus(self._java("org.apache.hadoop.fs.Path")(f"{literally}/{pattern}")) or []
+
     def _java(self, name: str) -> JavaClass:
         return getattr(self.spark._jvm, name)

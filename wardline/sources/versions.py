@@ -9,9 +9,8 @@ names the parts that now make up the output::
         v00000001-5f0c9a1e/part-...
         v00000002-b7d2403c/part-...
 
-Readers follow the newest commit and never see half-written parts. Nothing is deleted: parts that
-the newest commit doesn't name are left to the owner's retention rules. An output has one writer at
-a time.
+Readers follow the newest commit and never see half-written parts. Nothing is deleted: superseded
+parts are left to the owner's retention rules. An output has one writer at a time.
 """
 
 import json
@@ -58,6 +57,12 @@ class VersionLog:
     def has(self, label: str) -> bool:
         return self._commits.last_child(f"[0-9]*.{_checked(label)}.json") is not None
 
+    def superseded(self) -> list[str]:
+        """The paths of the parts that no new reader or running write needs."""
+        latest = self.latest()
+        outdated = (part for part in self.folder.children("v" + "[0-9]" * 8 + "-*") if part not in latest.parts)
+        return [(self.folder / part).path for part in outdated if int(part[1:9]) <= latest.number]
+
     def commit(self, version: Version, label: str) -> None:
         name = f"{version.number:08d}.{_checked(label)}.json"
         (self._commits / name).write_text(json.dumps(asdict(version)))
