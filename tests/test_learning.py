@@ -20,6 +20,7 @@ from wardline.plans.learning import (
 )
 from wardline.plans.similarity import EXAMPLE_FEATURES, PROFILE_FEATURES, similar_stay_examples, stay_clusters
 from wardline.schema import CLINICAL_TABLES, FEATURE_LAYOUT, OUTCOME_COLUMNS, STAY
+from wardline.session import default_settings
 from wardline.sources.stored import StoredTable
 
 
@@ -44,7 +45,7 @@ def test_odds_ratios_equal_those_of_newtons_method(spark, data_dir, features):
         gradient = x.T @ (risk - labelled["expired"].to_numpy()) / len(x) + penalty @ weights
         weights -= np.linalg.solve((x.T * risk * (1 - risk)) @ x / len(x) + penalty, gradient)
     expected = [(term, float(np.exp(weight)), len(x)) for term, weight in zip([*ODDS_FEATURES, "intercept"], weights)]
-    assert_rows(mortality_logistic_fit(spark, data_dir), expected, tolerance=1e-6)
+    assert_rows(mortality_logistic_fit(spark, data_dir), expected, tolerance=1e-11)
 
 
 def test_the_terms_use_exactly_the_outcome_free_features(spark):
@@ -121,7 +122,8 @@ def test_clusters_are_settled_numbered_and_repeatable(spark, data_dir, features,
     assert (stays["distance"] <= distances.min(axis=1) + 0.01).mean() >= 0.99
     written = StoredTable(spark, str(tmp_path)).read()
     assert_rows(written, [(n + 1, int((own == n + 1).sum()), *means[n].tolist()) for n in range(5)])
-    assert_rows(stay_clusters(spark, data_dir), rows_of(clustered))
+    with default_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_rows(stay_clusters(spark, data_dir), rows_of(clustered))
 
 
 @pytest.mark.parametrize("distinct", [0, 1, 3, 5])

@@ -6,10 +6,11 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.session import shuffle_partitions
 from wardline.sources.tables import small_table
 
 _SEEDS = range(10)
+_ROWS_PER_TASK = 50_000
+_MAX_TASKS = 20_000
 
 
 def k_means(points: DataFrame, key: str, k: int, tolerance: float = 0.005) -> tuple[DataFrame, DataFrame]:
@@ -19,7 +20,8 @@ def k_means(points: DataFrame, key: str, k: int, tolerance: float = 0.005) -> tu
     cluster's ``centre`` and ``size``. Clusters are numbered from 1 by their lowest key.
     """
     # The random start depends on where each row lies, so the layout is made a function of the keys.
-    laid_out = points.repartition(shuffle_partitions(points.sparkSession), key).sortWithinPartitions(key)
+    tasks = min(points.count() // _ROWS_PER_TASK + 1, _MAX_TASKS)
+    laid_out = points.repartition(tasks, key).sortWithinPartitions(key)
     vector = array_to_vector("point")
     possible = len(points.select("point").distinct().take(k))
 

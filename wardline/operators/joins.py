@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from wardline.functions.columns import named, quoted
 from wardline.operators.projection import available
-from wardline.session import shuffle_partitions
 
 # A key with more rows than this is spread over several tasks.
 HOT_KEY_ROWS = 50_000
 # Keys beyond this many of the largest each hold under 0.1% of the rows, and join the ordinary way.
 MAX_HOT_KEYS = 1_000
+# Salts are hashed to tasks, so it takes several per task to load them evenly.
+_SALTS_PER_TASK = 4
 
 
 def enrich(base: DataFrame, sides: Iterable[DataFrame], key: str) -> DataFrame:
@@ -64,7 +65,8 @@ def lookup_join(
     hot = sizes.where(F.col("count") > hot_key_rows).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
     if not hot:
         return facts.join(lookup, list(keys), how)
-    ways = min(math.ceil(hot[0]["count"] / hot_key_rows), 4 * shuffle_partitions(facts.sparkSession))
+    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = min(math.ceil(hot[0]["count"] / hot_key_rows), _SALTS_PER_TASK * tasks)
     salts = F.when(key_hash.isin([row.key_hash for row in hot]), ways).otherwise(1)
     spread = facts.withColumn("_salt", F.spark_partition_id() % salts)
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

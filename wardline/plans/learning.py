@@ -3,13 +3,12 @@
 import logging
 import math
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.operators.linear_model import LinearModel, fit_and_save
+from wardline.operators.logistic import fit_logistic, logistic
 from wardline.operators.outcomes import label
 from wardline.operators.scaling import z_scores
 from wardline.plans.features import read_features
@@ -69,15 +68,9 @@ def mortality_logistic_fit(spark: SparkSession, data_dir: str, penalty: float =
     """
     labelled = materialize(read_features(spark, data_dir).where(F.isnotnull(MORTALITY)).select(DIED, *ODDS_FEATURES))
     stays, deaths = labelled.agg(F.count("*"), F.count_if(DIED)).first()
-    coefficients = {}
-    if 0 < deaths < stays:
-        examples = labelled.select(
-            F.col(DIED).cast("double").alias("label"),
-            array_to_vector(F.array(*z_scores(labelled, ODDS_FEATURES))).alias("features"),
-        )
-        fit = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-13, maxIter=500).fit(examples)
-        coefficients = {**dict(zip(ODDS_FEATURES, fit.coefficients)), "intercept": fit.intercept}
-    rows = [(term, math.exp(coefficient), stays) for term, coefficient in coefficients.items()]
+    both_outcomes = 0 < deaths < stays
+    weights = fit_logistic(labelled, F.col(DIED), z_scores(labelled, ODDS_FEATURES), penalty) if both_outcomes else []
+    rows = [(term, math.exp(weight), stays) for term, weight in zip([*ODDS_FEATURES, "intercept"], weights)]
     return small_table(spark, rows, {"term": "string", "odds_ratio": "double", "stays": "bigint"})
 
 
@@ -151,4 +144,4 @@ def _learn_risk(spark: SparkSession, data_dir: str, output: str | None) -> tuple
     train = stays.where(F.col("data_role") == "train")
     folder = output or scratch_folder(spark, "risk-model")
     model = fit_and_save(train, clinical_terms(), F.col(DIED), "binomial", folder)
-    return stays.withColumn("risk", 1 / (1 + F.exp(-model.score())) if model else F.lit(0.5)), model
+    return stays.withColumn("risk", logistic(model.score()) if model else F.lit(0.5)), model

@@ -30,11 +30,6 @@ def build_session(name: str = "wardline", settings: Mapping[str, str] | None = N
     return spark
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of tasks that the session gives to a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of ``settings`` that the user has not chosen."""
