@@ -70,6 +70,12 @@ def test_types_follow_from_every_field(spark, tmp_path):
     assert_rows(table.select("whole", "mixed", "flag"), [(1, 1.0, True), (None, 2.0, False), (7, 5.0, None)])
 
 
+def test_the_very_last_field_can_change_a_type(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("a,b,c\n" + "1,1,\n" * 5_000 + "x,1.5,true\n")
+    table, _ = read_csv_inferred(spark, str(tmp_path / "in.csv"))
+    assert table.dtypes == [("a", "string"), ("b", "double"), ("c", "boolean")]
+
+
 def test_an_export_is_inferred_and_loaded(spark, data_dir, export):
     report = infer_export(spark, export).where("table_name = 'patient'").orderBy("position")
     assert [(row.column_name, row.data_type) for row in report.collect()] == list(LAYOUTS["patient"].items())

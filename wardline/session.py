@@ -20,13 +20,13 @@ _STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 # The exports compress well, so a few megabytes are already worth several tasks.
-_DEFAULT_SETTINGS = {"spark.sql.files.openCostInBytes": "256k"}
+SMALL_SPLITS = {"spark.sql.files.openCostInBytes": "256k"}
 
 
 def build_session(name: str = "wardline", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session that suits the library. The jobs also run in any other session."""
     spark = SparkSession.builder.appName(name).config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    _set_where_unset(spark, _DEFAULT_SETTINGS)
+    _set_where_unset(spark, SMALL_SPLITS)
     return spark
 
 

@@ -4,17 +4,19 @@ Spark's own inference narrows to 32 bits, guesses at dates and takes ``8d`` and
 numbers. Here a column is bigint, double or boolean only if every one of its fields plainly is.
 """
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import named
-from wardline.functions.numbers import parse_integer, parse_number
+from wardline.functions.numbers import NUMBER_PATTERN, parse_integer
 from wardline.sources.csv_files import apply_layout, read_csv
 
 _INTEGER, _DECIMAL, _BOOLEAN, _TEXT = 1, 2, 4, 8
 _TYPE_OF_KINDS = {_INTEGER: "bigint", _DECIMAL: "double", _INTEGER | _DECIMAL: "double", _BOOLEAN: "boolean"}
+_GLANCE_ROWS = 1_000
 
 
 @dataclass(frozen=True)
@@ -29,15 +31,15 @@ class ColumnProfile:
 
 
 def profile_columns(text: DataFrame) -> list[ColumnProfile]:
-    """Infer the type of each text column from all of its fields, in one aggregation."""
+    """Infer the type of each text column from all of its fields, in one pass over the file."""
     fields = [named(name) for name in text.columns]
-    rows, kinds, filled = text.agg(
-        F.count("*"),
-        F.array(*(F.bit_or(_kind(field)) for field in fields)),
-        F.array(*(F.count(field) for field in fields)),
-    ).first()
+    kinds = [F.coalesce(F.bit_or(_kind(field)), F.lit(0)) for field in fields]
+    # One field of plain text settles its column, so where a glance finds one, the pass only counts.
+    glance = text.limit(_GLANCE_ROWS).agg(*kinds).first()
+    kinds = [F.lit(_TEXT) if seen & _TEXT else kind for kind, seen in zip(kinds, glance)]
+    rows, found, filled = text.agg(F.count("*"), F.array(*kinds), F.array(*map(F.count, fields))).first()
     return [
-        ColumnProfile(name, index + 1, _TYPE_OF_KINDS.get(kinds[index], "string"), rows, rows - filled[index])
+        ColumnProfile(name, index + 1, _TYPE_OF_KINDS.get(found[index], "string"), rows, rows - filled[index])
         for index, name in enumerate(text.columns)
     ]
 
@@ -52,10 +54,13 @@ def read_csv_inferred(
 
 
 def _kind(field: Column) -> Column:
+    """The commonest cases come first, and need no cast: any 18 digits fit into 64 bits."""
+    word = F.when(field.rlike(r"\A(?i:true|false)\z"), _BOOLEAN).otherwise(_TEXT)
     return (
         F.when(field.isNull(), 0)
+        .when(field.rlike(r"\A[+-]?+[0-9]{1,18}+\z"), _INTEGER)
+        .when(~field.rlike(rf"\A{NUMBER_PATTERN}\z"), word)
         .when(parse_integer(field).isNotNull(), _INTEGER)
-        .when(parse_number(field).isNotNull(), _DECIMAL)
-        .when(field.rlike(r"\A(?i:true|false)\z"), _BOOLEAN)
+        .when(F.abs(field.try_cast("double")) < math.inf, _DECIMAL)
         .otherwise(_TEXT)
     )
