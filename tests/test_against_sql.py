@@ -37,6 +37,7 @@ from wardline.recipes import model_calls, model_calls_sql, screens, screens_sql,
 
 RESTATED = {
     audits.all_stay_ids: audits_sql.ALL_STAY_IDS,
+    audits.implausible_features: audits_sql.IMPLAUSIBLE_FEATURES,
     audits.input_key_audit: audits_sql.INPUT_KEY_AUDIT,
     audits.result_conflicts: audits_sql.RESULT_CONFLICTS,
     audits.result_keep_any: audits_sql.ONE_RESULT_PER_STAY,

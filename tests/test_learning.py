@@ -1,6 +1,9 @@
 """Learned models: checked against a direct solution, on held-out stays and on degenerate input."""
 
+import csv
+import io
 import json
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -14,11 +17,21 @@ from wardline.plans.learning import (
     ODDS_FEATURES,
     clinical_terms,
     length_of_stay_model,
+    models_against_baselines,
     mortality_logistic_fit,
     mortality_risk_model,
     risk_key_factors,
 )
-from wardline.plans.similarity import EXAMPLE_FEATURES, PROFILE_FEATURES, similar_stay_examples, stay_clusters
+from wardline.plans.prediction import prediction_prompts
+from wardline.plans.scoring import reply_scoring
+from wardline.plans.similarity import (
+    EXAMPLE_FEATURES,
+    EXAMPLES_HEADING,
+    PROFILE_FEATURES,
+    few_shot_prompts,
+    similar_stay_examples,
+    stay_clusters,
+)
 from wardline.schema import CLINICAL_TABLES, FEATURE_LAYOUT, OUTCOME_COLUMNS, STAY
 from wardline.session import default_settings
 from wardline.sources.stored import StoredTable
@@ -145,6 +158,32 @@ def test_examples_are_the_nearest_fully_measured_stays(spark, data_dir, features
     assert_rows(similar_stay_examples(spark, data_dir), expected)
 
 
+def test_few_shot_prompts_add_the_examples_to_the_plain_prompt(spark, data_dir, features):
+    unknown = {stay for (stay,) in rows_of(features.where("actualicumortality IS NULL").select(STAY))}
+    plain = dict(rows_of(prediction_prompts(spark, data_dir).select(STAY, "prompt")))
+    examples = defaultdict(list)
+    for stay, _, neighbor, _, died in rows_of(similar_stay_examples(spark, data_dir)):
+        examples[stay].append((str(neighbor), "UNKNOWN" if neighbor in unknown else "EXPIRED" if died else "SURVIVED"))
+
+    prompts = rows_of(few_shot_prompts(spark, data_dir))
+    assert len(prompts) == len(plain) > len(examples) > 0
+    for stay, count, prompt in prompts:
+        question, _, table = prompt.partition(f"\n{EXAMPLES_HEADING}")
+        shown = [(line[STAY], line["outcome"]) for line in csv.DictReader(io.StringIO(table, newline=""))]
+        assert (question, shown, count) == (plain[stay], examples[stay], len(shown))
+
+
+def test_models_and_baselines_are_judged_on_the_same_replies(spark, data_dir):
+    held_out = mortality_risk_model(spark, data_dir).where("data_role = 'test'")
+    replies = reply_scoring(spark, data_dir).join(held_out, STAY).toPandas()
+    replies = replies.assign(by_risk=(replies["risk"] > 0.5) == replies["expired"], by_hope=~replies["expired"])
+    expected = [
+        (model, own[STAY].nunique(), len(own), *own[["correct", "by_risk", "by_hope"]].mean().tolist())
+        for model, own in replies.groupby("model")
+    ]
+    assert_rows(models_against_baselines(spark, data_dir), expected)
+
+
 @pytest.mark.parametrize("query", [similar_stay_examples, stay_clusters, risk_key_factors])
 def test_no_stays_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()

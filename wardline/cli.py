@@ -52,6 +52,7 @@ REPORTS = {
     report.__name__: report
     for report in (
         audits.all_stay_ids,
+        audits.implausible_features,
         audits.input_key_audit,
         audits.result_conflicts,
         audits.result_keep_any,
@@ -70,6 +71,7 @@ REPORTS = {
         filtering.filter_request_answers,
         filtering.filter_request_validation,
         learning.length_of_stay_model,
+        learning.models_against_baselines,
         learning.mortality_logistic_fit,
         learning.mortality_risk_model,
         learning.risk_key_factors,
@@ -95,6 +97,7 @@ REPORTS = {
         scoring.model_accuracy,
         scoring.reply_scoring,
         scoring.score_confusion,
+        similarity.few_shot_prompts,
         similarity.similar_stay_examples,
         similarity.stay_clusters,
         timed_features.first_day_features,

@@ -1,6 +1,6 @@
 """Records as CSV text, the form in which models get to see them."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,8 +30,20 @@ def csv_line(texts: Column) -> Column:
     return F.concat(F.array_join(F.transform(texts, csv_field), ","), F.lit("\n"))
 
 
+def csv_header(columns: Sequence[str]) -> Column:
+    """The line that names ``columns``."""
+    return _line(map(F.lit, columns))
+
+
+def csv_values(columns: Sequence[str]) -> Column:
+    """The line with a row's values of ``columns``."""
+    return _line(map(quoted, columns))
+
+
 def csv_record(columns: Sequence[str]) -> Column:
-    """A header line that names ``columns``, then the row's values on a second line."""
-    header = F.to_csv(F.struct(*map(F.lit, columns)), CSV_DIALECT)
-    values = F.to_csv(F.struct(*map(quoted, columns)), CSV_DIALECT)
-    return F.concat(header, F.lit("\n"), values, F.lit("\n"))
+    """A header line, then the row's values on a second line."""
+    return F.concat(csv_header(columns), csv_values(columns))
+
+
+def _line(fields: Iterable[Column | str]) -> Column:
+    return F.concat(F.to_csv(F.struct(*fields), CSV_DIALECT), F.lit("\n"))

@@ -9,7 +9,8 @@ from wardline.operators.dedup import keep_any
 from wardline.operators.describe import shape
 from wardline.operators.outcomes import died
 from wardline.operators.projection import missing_to_null, stack
-from wardline.schema import CLINICAL_TABLES, EXPORT_FILES, MORTALITY, STAY, STAY_DAYS
+from wardline.plans.features import read_features
+from wardline.schema import CLINICAL_TABLES, CREDIBLE_RANGES, EXPORT_FILES, MORTALITY, STAY, STAY_DAYS
 from wardline.sources.csv_files import load_export
 from wardline.sources.csv_inference import read_csv_inferred
 from wardline.sources.tables import MissingInputError, Tables, load_dataset, load_tables, read_table, small_table
@@ -107,6 +108,30 @@ def input_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.select("table_name", "row_count", repeated_rows, *by_stay.columns[2:]).fillna(0)
 
 
+def implausible_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature values that would mislead a model because no patient could have them.
+
+    Where reading a value in another unit makes it credible, that unit and the result are given.
+    """
+    cells = read_features(spark, data_dir).unpivot(STAY, list(CREDIBLE_RANGES), "feature", "value")
+    ranges = F.create_map(*(F.lit(part) for name, bounds in CREDIBLE_RANGES.items() for part in (name, list(bounds))))
+    feature, value = F.col("feature"), F.col("value")
+
+    def is_credible(number: Column) -> Column:
+        return number.between(ranges[feature][0], ranges[feature][2])
+
+    def read_as(unit: str, measure: str, converted: Column) -> Column:
+        reading = F.struct(F.lit(unit).alias("likely_unit"), converted.alias("converted"))
+        return F.when(feature.startswith(measure) & is_credible(converted), reading)
+
+    reading = F.coalesce(
+        read_as("metres", "admissionheight", value * 100),
+        read_as("inches", "admissionheight", value * 2.54),
+        read_as("fahrenheit", "temperature", (value - 32) / 1.8),
+    )
+    return cells.where(~is_credible(value)).withColumn("reading", reading).select(*cells.columns, "reading.*")
+
+
 def rows_per_stay(tables: Tables) -> DataFrame:
     """Each stay id, null included, with a column per table that counts its rows. One shuffle."""
     mentions = stack(table.select(STAY, F.lit(True).alias(name)) for name, table in tables.items())

@@ -1,6 +1,6 @@
 """The results of ``audits``, restated in DuckDB SQL."""
 
-from wardline.plans.common_sql import finite, mentions
+from wardline.plans.common_sql import FEATURES, finite, mentions
 
 _ROW_IDS = {"apache_result": "resultid", "apache_vars": "patientunitstayid", "labs": "labid", "vitals": "vitalid"}
 _TABLES = ("patient", *_ROW_IDS)
@@ -38,3 +38,21 @@ INPUT_KEY_AUDIT = " UNION ALL ".join(
     """
     for name, row_id in _ROW_IDS.items()
 )
+
+IMPLAUSIBLE_FEATURES = f"""
+WITH {FEATURES}, ranges(feature, lowest, highest) AS (
+    VALUES ('age', 0, 120), ('admissionheight', 100, 250), ('admissionweight', 25, 300),
+           ('heartrate_mean', 20, 200), ('heartrate_max', 20, 250), ('systemicsystolic_mean', 30, 250),
+           ('systemicsystolic_max', 30, 300), ('temperature_mean', 30, 44), ('temperature_max', 30, 44)
+), cells AS (
+    FROM (SELECT patientunitstayid, COLUMNS('^(age|admission.*|.*_mean|.*_max)$')::DOUBLE FROM features)
+    UNPIVOT (value FOR feature IN (COLUMNS(* EXCLUDE (patientunitstayid))))
+)
+SELECT patientunitstayid, feature, value,
+       CASE WHEN feature = 'admissionheight' AND value BETWEEN 1 AND 2.5 THEN 'metres'
+            WHEN feature = 'admissionheight' AND value * 2.54 BETWEEN 100 AND 250 THEN 'inches'
+            WHEN feature LIKE 'temperature%' AND value BETWEEN 86 AND 111.2 THEN 'fahrenheit' END AS likely_unit,
+       CASE likely_unit WHEN 'metres' THEN value * 100 WHEN 'inches' THEN value * 2.54
+                        WHEN 'fahrenheit' THEN (value - 32) * 5 / 9 END AS converted
+FROM cells JOIN ranges USING (feature) WHERE value NOT BETWEEN lowest AND highest
+"""

@@ -7,32 +7,21 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.functions.columns import share
 from wardline.operators.linear_model import LinearModel, fit_and_save
 from wardline.operators.logistic import fit_logistic, logistic
 from wardline.operators.outcomes import label
 from wardline.operators.scaling import z_scores
 from wardline.plans.features import read_features
-from wardline.schema import CRITICAL_LABS, DIED, MORTALITY, STAY, STAY_DAYS
+from wardline.plans.scoring import score_stays
+from wardline.schema import CREDIBLE_RANGES, CRITICAL_LABS, DIED, MORTALITY, STAY, STAY_DAYS
 from wardline.sources.scratch import materialize, scratch_folder
-from wardline.sources.tables import small_table
+from wardline.sources.tables import read_texts, small_table
 
 log = logging.getLogger(__name__)
 
 ODDS_FEATURES = ("age", "lab_count", "has_lactate", "heartrate_mean", "systemicsystolic_mean", "temperature_mean")
 
-# Lowest credible, typical and highest credible value of each measurement. Values outside of these
-# come from a wrong unit or a loose sensor, and count as missing.
-CREDIBLE_RANGES = {
-    "age": (0, 65, 120),
-    "admissionheight": (100, 170, 250),
-    "admissionweight": (25, 80, 300),
-    "heartrate_mean": (20, 85, 200),
-    "heartrate_max": (20, 105, 250),
-    "systemicsystolic_mean": (30, 120, 250),
-    "systemicsystolic_max": (30, 145, 300),
-    "temperature_mean": (30, 37, 44),
-    "temperature_max": (30, 38, 44),
-}
 _MAX_LAB_COUNT = 5_000
 _MAX_DAYS = 3_650
 
@@ -41,7 +30,7 @@ def clinical_terms() -> dict[str, list[Column]]:
     """The numbers that stand for each outcome-free feature in a linear model. None is ever null.
 
     They rest on clinical knowledge rather than on statistics of the data, so nothing about the
-    held-out stays can reach a model through them.
+    held-out stays can reach a model through them. A value that isn't credible counts as missing.
     """
     terms = {}
     for name, (lowest, typical, highest) in CREDIBLE_RANGES.items():
@@ -102,6 +91,26 @@ def risk_key_factors(spark: SparkSession, data_dir: str, output: str | None = No
     return explained.withColumn("reply", reply)
 
 
+def models_against_baselines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Whether each language model beats the learned risk score, and always predicting survival.
+
+    All three are judged on the same questions: the model's replies about held-out stays.
+    """
+    scored, _ = _learn_risk(spark, data_dir, output)
+    stays = score_stays(read_texts(spark, data_dir, "model_replies"), scored.where(F.col("data_role") == "test"))
+
+    def accuracy_of(predicts_death: Column) -> Column:
+        return share(F.sum(F.when(predicts_death == F.col(DIED), F.col("trials")).otherwise(0)), F.sum("trials"))
+
+    return stays.groupBy("model").agg(
+        F.count("*").alias("stays"),
+        F.sum("trials").alias("replies"),
+        share(F.sum("hits"), F.sum("trials")).alias("accuracy"),
+        accuracy_of(F.col("risk") > 0.5).alias("risk_score_accuracy"),
+        accuracy_of(F.lit(False)).alias("always_survived_accuracy"),
+    )
+
+
 def length_of_stay_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn a stay's length from the outcome-free features, save the model and estimate every stay.
 

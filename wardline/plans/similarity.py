@@ -2,28 +2,51 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.functions.csv_text import csv_header, csv_record, csv_values
+from wardline.functions.text import stage_prompt
 from wardline.operators.clustering import k_means
-from wardline.operators.joins import lookup_join
+from wardline.operators.joins import enrich, lookup_join
 from wardline.operators.neighbors import nearest_neighbors
+from wardline.operators.outcomes import drop_outcomes, outcome_label
 from wardline.operators.scaling import z_scores
 from wardline.plans.features import read_features
-from wardline.schema import DIED, STAY
+from wardline.plans.prediction import INSTRUCTION
+from wardline.schema import DIED, STAY, UNKNOWN
 from wardline.sources.scratch import materialize, scratch_folder
 from wardline.sources.stored import StoredTable
 
 EXAMPLE_FEATURES = ("age", "admissionheight", "admissionweight", "heartrate_max")
 PROFILE_FEATURES = ("age", "admissionweight", "heartrate_mean", "heartrate_max")
+EXAMPLES_HEADING = "Similar stays, and how they ended:\n"
 
 
 def similar_stay_examples(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Each fully measured stay's ``k`` most similar others, as examples for a few-shot prompt."""
     stays = materialize(read_features(spark, data_dir).select(STAY, DIED, *EXAMPLE_FEATURES).dropna())
-    neighbors = materialize(nearest_neighbors(_points(stays, EXAMPLE_FEATURES), STAY, k))
-    outcomes = stays.select(F.col(STAY).alias("neighbor_id"), F.col(DIED).alias("neighbor_expired"))
-    return lookup_join(neighbors, outcomes, ["neighbor_id"]).select(*neighbors.columns, "neighbor_expired")
+    return _neighbors_with(stays, F.col(DIED).alias("neighbor_expired"), k)
+
+
+def few_shot_prompts(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Every stay's prediction prompt, followed by its ``k`` most similar stays and how they ended.
+
+    A stay's own outcome is never in its prompt. One that isn't fully measured gets no examples.
+    """
+    stays = materialize(read_features(spark, data_dir))
+    visible = drop_outcomes(stays).columns
+    shown = [*visible, "outcome"]
+    labelled = stays.withColumn("outcome", outcome_label(stays, null_label=UNKNOWN))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))["line"]
+    similar = _neighbors_with(labelled, csv_values(shown).alias("line"), k).groupBy(STAY).agg(in_order.alias("lines"))
+
+    examples = F.concat(F.lit(EXAMPLES_HEADING), csv_header(shown), F.array_join("lines", ""))
+    return enrich(stays, [similar], STAY).select(
+        STAY,
+        F.coalesce(F.array_size("lines"), F.lit(0)).alias("examples"),
+        F.concat_ws("\n", stage_prompt(INSTRUCTION, csv_record(visible)), examples).alias("prompt"),
+    )
 
 
 def stay_clusters(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 5) -> DataFrame:
@@ -37,5 +60,13 @@ def stay_clusters(spark: SparkSession, data_dir: str, output: str | None = None,
     return members
 
 
+def _neighbors_with(stays: DataFrame, detail: Column, k: int) -> DataFrame:
+    """Each fully measured stay's nearest others, with one ``detail`` of each neighbour's record."""
+    measured = stays.dropna(subset=EXAMPLE_FEATURES)
+    neighbors = materialize(nearest_neighbors(_points(measured, EXAMPLE_FEATURES), STAY, k))
+    details = measured.select(F.col(STAY).alias("neighbor_id"), detail)
+    return lookup_join(neighbors, details, ["neighbor_id"]).select(*neighbors.columns, details.columns[-1])
+
+
 def _points(stays: DataFrame, features: Sequence[str]) -> DataFrame:
     return stays.select(STAY, F.array(*z_scores(stays, features)).alias("point"))

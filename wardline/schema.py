@@ -19,6 +19,20 @@ UNKNOWN = "UNKNOWN"
 CRITICAL_LABS = ("wbc", "creatinine", "lactate", "bilirubin", "glucose")
 VITAL_SIGNS = ("heartrate", "systemicsystolic", "temperature")
 
+# Lowest credible, typical and highest credible value of each measurement. Values outside of these
+# come from a wrong unit or a loose sensor.
+CREDIBLE_RANGES = {
+    "age": (0, 65, 120),
+    "admissionheight": (100, 170, 250),
+    "admissionweight": (25, 80, 300),
+    "heartrate_mean": (20, 85, 200),
+    "heartrate_max": (20, 105, 250),
+    "systemicsystolic_mean": (30, 120, 250),
+    "systemicsystolic_max": (30, 145, 300),
+    "temperature_mean": (30, 37, 44),
+    "temperature_max": (30, 38, 44),
+}
+
 CLINICAL_TABLES = ("patient", "apache_result", "apache_vars", "labs", "vitals")
 
 # File names of a CSV export, in the order in which manifests list them.
