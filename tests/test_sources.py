@@ -18,7 +18,7 @@ from wardline.sources.publish import publish
 from wardline.sources.scratch import materialize, shared_folder
 from wardline.sources.stored import StoredTable
 from wardline.sources.tables import load_tables
-from wardline.sources.versions import VersionLog
+from wardline.sources.versions import VersionLog, replacing
 
 
 @pytest.fixture(scope="module")
@@ -142,6 +142,12 @@ def test_replacing_deletes_nothing_and_spares_open_readers(spark, tmp_path):
     assert all(superseded in file for file in earlier.inputFiles())
 
 
+def test_the_slower_of_two_writers_fails(spark, tmp_path):
+    with pytest.raises(FileExistsError), replacing(spark, str(tmp_path)):
+        StoredTable(spark, str(tmp_path)).write(pairs(spark, (1, "faster")), "delivery")
+    assert_rows(StoredTable(spark, str(tmp_path)).read(), [(1, "faster")])
+
+
 def test_a_table_refuses_another_layout_and_unsafe_labels(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):

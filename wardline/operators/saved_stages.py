@@ -1,4 +1,4 @@
-"""Model stages whose outputs are saved, so that no output is ever paid for twice."""
+"""Model stages whose outputs are saved, so that a later run doesn't pay for them again."""
 
 import json
 from collections.abc import Sequence
@@ -17,10 +17,10 @@ from wardline.sources.versions import start_run
 def run_saved_stages(inputs: DataFrame, key: str, stages: Sequence[Stage], folder: str) -> dict[str, DataFrame]:
     """Run stages one after another, saving each to ``folder/<name>`` before the next reads it.
 
-    A stage is called only for the keys that have an input and no saved output, so running again
-    resumes the job and retries its failures. Returns, for each stage, its saved outputs and this
-    run's failures: ``key``, ``output``, ``media_type``, ``error`` and the ``run`` that made the
-    call. The errors of earlier runs stay in the stage's table.
+    ``key`` is unique in ``inputs``. A stage is called only for the keys that have an input and no
+    saved output, so running again resumes the job and retries its failures. Returns, for each
+    stage, its saved outputs and this run's failures: ``key``, ``output``, ``media_type``, ``error``
+    and the ``run`` that made the call. The errors of earlier runs stay in the stage's table.
     """
     run = start_run(inputs.sparkSession, folder)
     succeeded = F.isnull("error")

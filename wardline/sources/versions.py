@@ -55,6 +55,7 @@ class VersionLog:
         return Version(**json.loads((self._commits / name).read_text())) if name else Version()
 
     def has(self, label: str) -> bool:
+        """Whether any commit has this label."""
         return self._commits.last_child(f"[0-9]*.{_checked(label)}.json") is not None
 
     def superseded(self) -> list[str]:
@@ -64,6 +65,9 @@ class VersionLog:
         return [(self.folder / part).path for part in outdated if int(part[1:9]) <= latest.number]
 
     def commit(self, version: Version, label: str) -> None:
+        """Make ``version`` current, unless another writer has committed since it was begun."""
+        if self.latest().number != version.number - 1:
+            raise FileExistsError(f"Another job is writing to {self.folder.path}")
         name = f"{version.number:08d}.{_checked(label)}.json"
         (self._commits / name).write_text(json.dumps(asdict(version)))
 
