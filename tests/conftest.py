@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        # Generated code that doesn't compile should fail a test, not quietly run slowly.
+        "spark.sql.codegen.fallback": "false",
         # A zone with daylight saving time, on which no result may depend.
         "spark.sql.session.timeZone": "America/New_York",
     }

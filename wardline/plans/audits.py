@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardline.operators.dedup import keep_any
 from wardline.operators.describe import shape
+from wardline.operators.filters import one_row_per_hit
 from wardline.operators.outcomes import died
 from wardline.operators.projection import missing_to_null, stack
 from wardline.plans.features import read_features
@@ -16,6 +17,12 @@ from wardline.sources.csv_inference import read_csv_inferred
 from wardline.sources.tables import MissingInputError, Tables, load_dataset, load_tables, read_table, small_table
 from wardline.sources.versions import current_path
 
+# Units that slip into the exports: the measure that each affects, and how to convert from it.
+_OTHER_UNITS = {
+    "metres": ("admissionheight", lambda height: height * 100),
+    "inches": ("admissionheight", lambda height: height * 2.54),
+    "fahrenheit": ("temperature", lambda degrees: (degrees - 32) / 1.8),
+}
 _PROFILE_LAYOUT = {
     "table_name": "string",
     "column_name": "string",
@@ -113,23 +120,20 @@ def implausible_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Where reading a value in another unit makes it credible, that unit and the result are given.
     """
-    cells = read_features(spark, data_dir).unpivot(STAY, list(CREDIBLE_RANGES), "feature", "value")
-    ranges = F.create_map(*(F.lit(part) for name, bounds in CREDIBLE_RANGES.items() for part in (name, list(bounds))))
-    feature, value = F.col("feature"), F.col("value")
-
-    def is_credible(number: Column) -> Column:
-        return number.between(ranges[feature][0], ranges[feature][2])
 
-    def read_as(unit: str, measure: str, converted: Column) -> Column:
-        reading = F.struct(F.lit(unit).alias("likely_unit"), converted.alias("converted"))
-        return F.when(feature.startswith(measure) & is_credible(converted), reading)
-
-    reading = F.coalesce(
-        read_as("metres", "admissionheight", value * 100),
-        read_as("inches", "admissionheight", value * 2.54),
-        read_as("fahrenheit", "temperature", (value - 32) / 1.8),
-    )
-    return cells.where(~is_credible(value)).withColumn("reading", reading).select(*cells.columns, "reading.*")
+    def check(feature: str, lowest: float, highest: float) -> Column:
+        value = F.col(feature).cast("double")
+        reading = F.lit(None).cast("struct<likely_unit: string, converted: double>")
+        for unit, (measure, convert) in _OTHER_UNITS.items():
+            if feature.startswith(measure):
+                in_unit = F.struct(F.lit(unit).alias("likely_unit"), convert(value).alias("converted"))
+                reading = F.when(convert(value).between(lowest, highest), in_unit).otherwise(reading)
+        finding = F.struct(F.lit(feature).alias("feature"), value.alias("value"), reading.alias("reading"))
+        return F.when(~value.between(lowest, highest), finding)
+
+    findings = F.array(*(check(name, lowest, highest) for name, (lowest, _, highest) in CREDIBLE_RANGES.items()))
+    found = one_row_per_hit(read_features(spark, data_dir), findings, "found")
+    return found.select(STAY, "found.feature", "found.value", "found.reading.*")
 
 
 def rows_per_stay(tables: Tables) -> DataFrame:
