@@ -10,6 +10,8 @@ from wardline.functions.times import period_number
 from wardline.operators.joins import lookup_join
 from wardline.operators.projection import stack
 from wardline.operators.summaries import State, Summary
+from wardline.session import side_by_side
+from wardline.sources.scratch import materialize
 
 
 def state_as_of(
@@ -22,31 +24,30 @@ def state_as_of(
     """For each distinct ``key`` and ``time`` of ``moments``, each source's state up to and including then.
 
     Rows are never paired with moments, and no task gets all rows of a key. Time is cut into
-    periods: one running total goes over a key's whole periods, and a second continues it, instant
-    by instant, only inside the periods that hold a moment. ``period`` affects speed, not results.
+    periods, and one pass reduces the sources to a state per period, or per instant in the periods
+    that hold a moment. One running total then goes over a key's periods, and a second continues it
+    inside them. ``period`` affects speed, not results.
     """
     state = sum((summary.state for summary in sources), State())
     marked, asked = state + State(maxima={"_asked": "boolean"}), F.col("_asked")
-    by_period, by_instant = [key, "_period"], [key, "_period", time]
-
-    def placed(rows: DataFrame) -> DataFrame:
-        # A join key that can't be null is not computed a second time for a null check.
-        number = F.coalesce(period_number(time, period), F.lit(0))
-        return rows.where(F.isnotnull(key) & F.isnotnull(time)).withColumn("_period", number)
-
-    moments = placed(moments.select(key, time)).withColumn("_asked", F.lit(True))
-    asked_periods = moments.select(*by_period).distinct()
-    everything, nearby = [], []
-    for summary, rows in sources.items():
-        everything.append(summary.row_states(placed(rows), by_period))
-        in_asked_period = lookup_join(placed(rows), asked_periods, by_period, "left_semi", counted=rows)
-        nearby.append(summary.row_states(in_asked_period, by_instant))
-
-    periods = marked.merge(stack([*everything, moments]), by_period)
+    by_period, in_period = [key, "_period"], period_number(time, period)
+
+    moments = moments.select(key, time).dropna().withColumns({"_period": in_period, "_asked": F.lit(True)})
+    # However often a key is asked about, this lists each period of the calendar at most once.
+    wanted = moments.groupBy(key).agg(F.max(time).alias("_last"), F.collect_set("_period").alias("_periods"))
+    instant = F.when(F.array_contains("_periods", F.col("_period")), F.col(time)).alias(time)
+
+    def row_states(summary: Summary) -> DataFrame:
+        needed = lookup_join(sources[summary], wanted, [key], "inner").where(F.col(time) <= F.col("_last"))
+        return summary.row_states(needed.withColumn("_period", in_period), [*by_period, instant])
+
+    rows = stack([*side_by_side(moments.sparkSession, row_states, sources), moments])
+    steps = materialize(marked.merge(rows, [*by_period, time]))
+
     earlier = Window.partitionBy(key).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
-    carried_in = state.running(periods, earlier).where(asked).drop("_asked")
+    carried_in = state.running(marked.merge(steps, by_period), earlier).where(asked).drop("_asked")
 
-    # The state carried into a period has no time, which sorts it before the period's own rows.
-    instants = marked.merge(stack([*nearby, moments, carried_in]), by_instant)
+    # The state carried into a period has no time, which sorts it before the period's own steps.
+    instants = stack([steps.where(F.isnotnull(time)), carried_in])
     so_far = Window.partitionBy(*by_period).orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
     return state.running(instants, so_far).where(asked).select(key, time, *state.columns)
