@@ -3,10 +3,12 @@
 import json
 import shutil
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import read_records
 from wardline.cli import main
+from wardline.schema import LAYOUTS
 from wardline.sources.stored import StoredTable
 
 
@@ -64,9 +66,39 @@ def test_a_report_is_written_with_what_it_saves(spark, run, data_dir, tmp_path):
     assert "verdict" in spark.read.parquet(path).columns and StoredTable(spark, str(tmp_path / "saved")).exists()
 
 
-def test_a_stream_catches_up_and_stops(spark, run, data_dir, tmp_path):
-    (tmp_path / "labs").mkdir()
-    shutil.copy(f"{data_dir}/labs.parquet", tmp_path / "labs")
-    run("stream-labs", tmp_path, tmp_path / "out")
-    stays = {row["patientunitstayid"] for row in read_records(data_dir, "labs")} - {None}
-    assert StoredTable(spark, str(tmp_path / "out")).read().count() == len(stays)
+def test_a_delivery_is_merged_and_superseded_parts_are_listed(run, data_dir, tmp_path):
+    run("merge-delivery", data_dir, "january", tmp_path)
+    assert json.loads(run("show", tmp_path, "-n", 2)[1])["lab_count"] == 6
+    assert run("superseded", tmp_path) == []
+    run("build", data_dir, tmp_path)
+    assert len(run("superseded", tmp_path)) == 2
+
+
+@pytest.fixture(scope="module")
+def places(spark, data_dir, features, tmp_path_factory):
+    """A landing folder that holds every table, a stored feature table and the data folder."""
+    folder = tmp_path_factory.mktemp("streams")
+    for name in LAYOUTS:
+        (folder / name).mkdir()
+        shutil.copy(f"{data_dir}/{name}.parquet", folder / name)
+    StoredTable(spark, str(folder / "features")).replace(features)
+    return {"LANDING": folder, "FEATURES": folder / "features", "DATA": data_dir}
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        "stream-features LANDING DATA",
+        "stream-labs --files-per-batch 1 LANDING",
+        "stream-vitals LANDING",
+        "stream-predictions --offline LANDING FEATURES",
+        "stream-scores LANDING FEATURES",
+        "stream-waits LANDING",
+        "stream-payloads LANDING",
+        "stream-meals --offline LANDING",
+    ],
+)
+def test_a_stream_catches_up_and_stops(spark, run, places, tmp_path, line):
+    run(*(places.get(word, word) for word in line.split()), tmp_path)
+    assert not spark.streams.active
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*.parquet")) > 0

@@ -11,7 +11,7 @@ from statistics import fmean
 
 import pytest
 
-from tests.support import assert_rows, frame, plan_of, read_records, records_of
+from tests.support import assert_rows, at, frame, plan_of, read_records, records_of
 from wardline.operators import saved_filters
 from wardline.operators.filters import FilterError, filter_rows
 from wardline.operators.saved_filters import check_filters, json_value
@@ -54,6 +54,7 @@ def people(spark):
         ("age", "contains", "7", [1, 3]),
         ("admitted", "contains", "-02-", [2]),
         ("admitted", "<", date(2024, 2, 1), [1]),
+        ("admitted", "in", ["2024-02-05"], [2]),
         ("expired", "==", "YES", [1, 3]),
         ("expired", "==", "y", [2, 4]),
         ("expired", "!=", 2.5, [2, 4]),
@@ -73,6 +74,7 @@ def test_the_value_takes_the_columns_type(people, column, comparison, value, ids
         ("age", "like", "57.9", "bad_value"),
         ("age", "==", math.nan, "bad_value"),
         ("gender", "==", None, "bad_value"),
+        ("admitted", "<", "yesterday", "bad_value"),
         ("age", "like", 1, "unknown_operator"),
         ("age", "in", ["33"], "filter_failed"),
         ("gender", "contains", "(", "filter_failed"),
@@ -84,6 +86,11 @@ def test_the_first_failed_check_is_reported(people, column, comparison, value, s
     assert rejection.value.status == status
 
 
+def test_a_wall_clock_time_is_not_shifted(spark):
+    draws = frame(spark, "drawn timestamp_ntz", [(at("03-10 02:30"),), (at("03-09 21:30"),)])
+    assert_rows(filter_rows(draws, "drawn", "==", at("03-10 02:30")), [(at("03-10 02:30"),)])
+
+
 def test_a_filter_reaches_the_file_scan(features):
     assert "GreaterThanOrEqual(age,57)" in plan_of(filter_rows(features, "age", ">=", 57.9))
 

@@ -29,8 +29,10 @@ def test_a_model_is_called_once_per_row_however_often_its_output_is_used(texts,
     assert len(writer.calls()) == 4
 
 
-def test_a_hook_changes_the_prompt_but_not_the_source(texts):
-    stage = Stage("echo", lambda prompt, mission, params: prompt, "text", "Say:", pre_process=F.upper)
+@pytest.mark.parametrize("in_python", [False, True])
+def test_a_hook_changes_the_prompt_but_not_the_source(texts, in_python):
+    hook = F.pandas_udf(lambda text: text.str.upper(), "string") if in_python else F.upper
+    stage = Stage("echo", lambda prompt, mission, params: prompt, "text", "Say:", pre_process=hook)
     assert_rows(apply_stage(texts.where("id = 1"), stage), [(1, "a b", "Say:\n\nA B", None)])
 
 

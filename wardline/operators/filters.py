@@ -8,12 +8,23 @@ operator, ``!=`` included.
 import math
 import operator as comparisons
 import re
+from datetime import datetime
 from decimal import Decimal
 
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, DoubleType, FloatType, IntegralType, StringType
+from pyspark.sql.types import (
+    BooleanType,
+    DataType,
+    DateType,
+    DoubleType,
+    FloatType,
+    IntegralType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from wardline.functions.columns import named
 from wardline.functions.numbers import INTEGER_PATTERN, NUMBER_PATTERN
@@ -32,6 +43,9 @@ OPERATORS = (*COMPARISONS, "contains", "in")
 # The strings that mean true for a boolean column, in any case. All others mean false.
 TRUE_WORDS = ("true", "1", "yes")
 
+_NUMBER_TYPES = (IntegralType, FloatType, DoubleType)
+_TIME_TYPES = (DateType, TimestampType, TimestampNTZType)
+
 
 class FilterError(ValueError):
     """A rejected filter. ``status`` names the check that it failed first.
@@ -50,9 +64,7 @@ def filter_rows(rows: DataFrame, column: str, operator: str, value: object) -> D
     return rows.where(predicate(rows, column, operator, value))
 
 
-def predicate(
-    rows: DataFrame, column: str, operator: str, value: object, *, search_as_text: bool = True
-) -> Column:
+def predicate(rows: DataFrame, column: str, operator: str, value: object, *, search_as_text: bool = True) -> Column:
     """A filter as a condition on ``rows``; raises ``FilterError`` if it doesn't fit them.
 
     ``contains`` searches for a Java regular expression, in the text form of the cell unless
@@ -83,7 +95,8 @@ def coerce(value: object, data_type: DataType) -> object:
     """``value`` as a literal for a column of ``data_type``.
 
     An integer column truncates numbers toward zero, so ``age >= 57.9`` keeps age 57, but it takes
-    only strings that spell an integer. Dates, times and decimals get the value unchanged.
+    only strings that spell an integer. Dates and times are given as ISO text, which no time zone
+    shifts on its way to Spark. Other types get the value unchanged.
     """
     unfit = FilterError("bad_value", f"{value!r} can't be compared with a {data_type.simpleString()} column")
     if value is None or isinstance(value, (list, tuple, dict)):
@@ -92,7 +105,12 @@ def coerce(value: object, data_type: DataType) -> object:
         return str(value)
     if isinstance(data_type, BooleanType):
         return value.lower() in TRUE_WORDS if isinstance(value, str) else bool(value)
-    if not isinstance(data_type, (IntegralType, FloatType, DoubleType)):
+    if isinstance(data_type, _TIME_TYPES):
+        try:
+            return str(datetime.fromisoformat(str(value)))
+        except ValueError:
+            raise unfit from None
+    if not isinstance(data_type, _NUMBER_TYPES):
         return value
     whole = isinstance(data_type, IntegralType)
     if isinstance(value, str):
@@ -145,6 +163,6 @@ def _is_of_kind(element: object, data_type: DataType) -> bool:
         return isinstance(element, str)
     if isinstance(data_type, BooleanType):
         return isinstance(element, bool)
-    if isinstance(data_type, (IntegralType, FloatType, DoubleType)):
+    if isinstance(data_type, _NUMBER_TYPES):
         return isinstance(element, (int, float, Decimal)) and not isinstance(element, bool)
     return not isinstance(element, (list, tuple, dict))
