@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame, rows_of
 from wardline.functions.csv_text import csv_line, csv_record
-from wardline.functions.numbers import finite, parse_integer, parse_number, rounded_mean
+from wardline.functions.numbers import finite, mean, parse_integer, parse_number, round_stably
 from wardline.functions.text import contains_keyword, labelled_value, preview, render, stage_prompt
 from wardline.functions.times import as_instant, period_start, seconds_between
 
@@ -44,9 +44,13 @@ def test_finite_keeps_extreme_numbers(spark):
     assert_maps(spark, "double", finite, cases)
 
 
+def test_the_mean_of_huge_numbers_is_finite(spark):
+    assert_rows(frame(spark, "x double", [(1.5e308,), (1.7e308,), (None,)]).agg(mean("x")), [(1.6e308,)])
+
+
 def test_a_half_rounds_the_same_whatever_the_last_bit_of_the_sum(spark):
     cases = {math.nextafter(73.65, 0): 36.83, math.nextafter(73.65, 99): 36.83, -73.65: -36.83, 73.6499: 36.82}
-    assert_maps(spark, "double", lambda total: rounded_mean(total, F.lit(2)), cases)
+    assert_maps(spark, "double", lambda total: round_stably(total / 2), cases)
 
 
 @pytest.mark.parametrize(

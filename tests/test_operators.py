@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame, plan_of, rows_of
+from wardline.functions.numbers import SUM_UNIT
 from wardline.operators.as_of import state_as_of
 from wardline.operators.bootstrap import bootstrap_share
 from wardline.operators.dedup import keep_any, keep_first, keep_last
@@ -18,6 +19,7 @@ from wardline.operators.joins import lookup_join
 from wardline.operators.neighbors import nearest_neighbors
 from wardline.operators.outcomes import outcome_label, summarize_scores
 from wardline.operators.ranking import balanced_sample, exact_medians, shuffled_positions, top_per_group
+from wardline.operators.scaling import z_scores
 from wardline.operators.summaries import MeasureStats
 from wardline.session import default_settings
 
@@ -71,7 +73,15 @@ def test_state_as_of(spark, period):
 
     sources = {MeasureStats(("x",)): frame(spark, "key bigint, time timestamp_ntz, x double", readings)}
     asked = frame(spark, "key bigint, time timestamp_ntz", moments)
-    assert_rows(state_as_of(sources, asked, "key", "time", period), expected)
+    known = state_as_of(sources, asked, "key", "time", period)
+    assert_rows(known.withColumn("x_sum", F.col("x_sum") * SUM_UNIT), expected)
+
+
+def test_huge_readings_overflow_neither_means_nor_z_scores(spark):
+    readings = frame(spark, "key bigint, x double, same double", [(1, 1e308, 0.1), (1, 1.4e308, 0.1), (2, None, 0.1)])
+    assert_rows(MeasureStats(("x",)).summarize(readings, ["key"]), [(1, 1.2e308, 1.4e308), (2, None, None)])
+    scaled = readings.select(z_scores(readings, ["x", "same"])).toDF("x", "same")
+    assert_rows(scaled, [(-1.0, 0.0), (1.0, 0.0), (0.0, 0.0)])
 
 
 @pytest.mark.parametrize("accuracy", [20, 10_000])

@@ -9,6 +9,9 @@ from wardline.functions.columns import as_column
 INTEGER_PATTERN = r"[+-]?+[0-9]++"
 NUMBER_PATTERN = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 
+# Counted in this unit, no sum of finite numbers overflows. A power of two changes no digit of it.
+SUM_UNIT = 2.0**64
+
 
 def finite(number: Column | str) -> Column:
     """The number, or null for NaN and the infinities."""
@@ -32,10 +35,15 @@ def parse_integer(text: Column | str) -> Column:
     return F.when(text.rlike(rf"\A{INTEGER_PATTERN}\z"), text.try_cast("bigint"))
 
 
-def rounded_mean(total: Column | str, count: Column | str, places: int = 2) -> Column:
-    """``total / count`` rounded to ``places``, with halves away from zero.
+def mean(number: Column | str) -> Column:
+    """The aggregate ``avg``, safe from a sum that overflows."""
+    return F.avg(as_column(number) / SUM_UNIT) * SUM_UNIT
+
+
+def round_stably(number: Column, places: int = 2) -> Column:
+    """A computed number rounded to ``places``, with halves away from zero.
 
     The last bits of a floating-point sum depend on the order of its terms. They are cut off first,
     so that an exact half rounds the same way under every partitioning and batching.
     """
-    return F.round(F.round(F.try_divide(total, count), places + 8), places)
+    return F.round(F.round(number, places + 8), places)

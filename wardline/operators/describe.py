@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, NumericType
 
 from wardline.functions.columns import named
+from wardline.functions.numbers import mean
 from wardline.operators.projection import require_columns
 
 
@@ -59,7 +60,7 @@ def profile(rows: DataFrame) -> DataFrame:
                 F.count_if(cell.isNull()).alias("null_count"),
                 F.min(number).alias("min_value"),
                 F.max(number).alias("max_value"),
-                F.avg(number).alias("mean_value"),
+                mean(number).alias("mean_value"),
             )
         )
     return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))

@@ -2,21 +2,40 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+# The squares of numbers beyond this size would overflow a variance.
+_HUGE = 1e100
+
 
 def z_scores(rows: DataFrame, columns: Sequence[str]) -> list[Column]:
     """Each column, centred on its mean in ``rows`` and divided by its population standard deviation.
 
-    Nulls and constant columns become 0. The statistics are computed right away, in one pass.
+    Nulls and constant columns become 0. The statistics are computed right away, in one pass, or in
+    two if a column holds huge numbers.
     """
     numbers = [F.col(name).cast("double") for name in columns]
-    moments = rows.agg(
-        *(F.struct(F.avg(number), F.stddev_pop(number), F.min(number) < F.max(number)) for number in numbers)
-    ).first()
+    moments = _moments(rows, numbers)
+    if any(found.is_huge for found in moments):
+        numbers = [number / found.largest if found.is_huge else number for number, found in zip(numbers, moments)]
+        moments = _moments(rows, numbers)
     zero = F.lit(0.0)
     return [
-        F.coalesce((number - mean) / deviation, zero) if varies and deviation else zero
-        for number, (mean, deviation, varies) in zip(numbers, moments)
+        F.coalesce((number - found.mean) / found.deviation, zero) if found.varies and found.deviation else zero
+        for number, found in zip(numbers, moments)
     ]
+
+
+def _moments(rows: DataFrame, numbers: Sequence[Column]) -> Row:
+    def describe(number: Column) -> Column:
+        largest = F.max(F.abs(number))
+        return F.struct(
+            F.avg(number).alias("mean"),
+            F.stddev_pop(number).alias("deviation"),
+            (F.min(number) < F.max(number)).alias("varies"),
+            largest.alias("largest"),
+            (largest > _HUGE).alias("is_huge"),
+        )
+
+    return rows.agg(*map(describe, numbers)).first()

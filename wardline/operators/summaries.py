@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import is_true
-from wardline.functions.numbers import rounded_mean
+from wardline.functions.numbers import SUM_UNIT, round_stably
 from wardline.functions.text import contains_keyword
 from wardline.operators.projection import to_numeric
 from wardline.schema import Layout
@@ -112,7 +112,10 @@ class KeywordTally(Summary):
 
 @dataclass(frozen=True)
 class MeasureStats(Summary):
-    """``<measure>_mean``, rounded to two places, and ``<measure>_max`` over the usable readings."""
+    """``<measure>_mean``, rounded to two places, and ``<measure>_max`` over the usable readings.
+
+    The state counts its sums in ``SUM_UNIT``.
+    """
 
     measures: tuple[str, ...]
     round_max: bool = False
@@ -130,7 +133,7 @@ class MeasureStats(Summary):
         for measure in self.measures:
             reading = F.col(measure)
             parts += [
-                reading.alias(f"{measure}_sum"),
+                (reading / SUM_UNIT).alias(f"{measure}_sum"),
                 F.isnotnull(reading).cast("bigint").alias(f"{measure}_count"),
                 reading.alias(f"{measure}_max"),
             ]
@@ -140,6 +143,6 @@ class MeasureStats(Summary):
         features = {}
         for measure in self.measures:
             highest = F.col(f"{measure}_max")
-            features[f"{measure}_mean"] = rounded_mean(f"{measure}_sum", f"{measure}_count")
+            features[f"{measure}_mean"] = round_stably(F.try_divide(f"{measure}_sum", f"{measure}_count") * SUM_UNIT)
             features[f"{measure}_max"] = F.round(highest, 2) if self.round_max else highest
         return features

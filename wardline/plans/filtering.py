@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.columns import share
 from wardline.functions.json_text import KEEP_NULLS
+from wardline.functions.numbers import mean
 from wardline.operators.filters import filter_rows
 from wardline.operators.saved_filters import FilterBatch, check_filters
 from wardline.plans.features import feature_table, read_features
@@ -57,7 +58,7 @@ def filter_cohort_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("stays"),
         F.count_if(DIED).alias("deaths"),
         share(F.count_if(DIED), F.count("*")).alias("mortality"),
-        F.avg(STAY_DAYS).alias("mean_days"),
+        mean(STAY_DAYS).alias("mean_days"),
     ]
 
     def summarize(batch: FilterBatch) -> DataFrame:
