@@ -1,4 +1,8 @@
-"""Serving and monitoring mortality predictions as requests and replies arrive."""
+"""Serving and monitoring mortality predictions as requests and replies arrive.
+
+The static table of stays is first cut down to those that a batch names. For a small batch that is
+a plain scan, whereas an outer join with the whole table would shuffle all of it every time.
+"""
 
 from datetime import timedelta
 
@@ -8,6 +12,7 @@ from pyspark.sql import functions as F
 from wardline.functions.columns import share
 from wardline.functions.times import as_instant, interval, seconds_between
 from wardline.models.calls import CallLimits, Model
+from wardline.operators.joins import lookup_ids
 from wardline.operators.outcomes import attach_truth, is_correct
 from wardline.operators.replies import join_factors, parse_replies
 from wardline.operators.stages import apply_stage
@@ -38,7 +43,8 @@ def serve_predictions(
 
     @on_cached_batch
     def answer(batch: DataFrame, label: str) -> None:
-        replies = parse_replies(apply_stage(with_context(batch, features), stage))
+        asked = with_context(batch, lookup_ids(features, batch, STAY))
+        replies = parse_replies(apply_stage(asked, stage))
         factors = join_factors().alias("key_factors")
         answers.write(replies.select("request_id", STAY, "predicted", factors, stage.name, stage.error), label)
 
@@ -60,7 +66,7 @@ def score_daily(replies: DataFrame, records: DataFrame, output: str, every: str
     @on_cached_batch
     def merge(batch: DataFrame, label: str) -> None:
         scored = F.col("actual") != UNKNOWN
-        counts = attach_truth(batch, records).select(
+        counts = attach_truth(batch, lookup_ids(records, batch, STAY)).select(
             *_DAY_KEY,
             F.lit(1).alias("replies"),
             (~F.col("parsed")).cast("int").alias("unparsed"),
