@@ -21,6 +21,8 @@ Params = Mapping[str, object]
 
 @dataclass(frozen=True)
 class Response:
+    """A service's answer, and the seconds that it asks a refused client to wait."""
+
     status: int
     body: bytes
     retry_after: float = 0.0
@@ -67,6 +69,7 @@ class HostedModel(ABC):
         raise RuntimeError(problem)
 
     def credentials(self, key: str) -> dict[str, str]:
+        """The headers that present the key."""
         return {"Authorization": f"Bearer {key}"}
 
     @abstractmethod

@@ -44,6 +44,7 @@ class FeatureSpec:
         return self.labs.feature_columns() + self.vitals.feature_columns()
 
     def outcome_flag(self) -> Column:
+        """The ``expired`` column of a record."""
         return died(self.mortality).alias(DIED)
 
 

@@ -29,6 +29,7 @@ from pyspark.sql.types import (
 from wardline.functions.columns import named
 from wardline.functions.numbers import INTEGER_PATTERN, NUMBER_PATTERN
 from wardline.functions.text import contains_keyword
+from wardline.operators.projection import one_row_per_hit
 
 COMPARISONS = {
     "==": comparisons.eq,
@@ -128,14 +129,6 @@ def keyword_rows(rows: DataFrame, column: str, keywords: tuple[str, ...]) -> Dat
     return one_row_per_hit(rows, found, "keyword")
 
 
-def one_row_per_hit(rows: DataFrame, hits: Column, name: str) -> DataFrame:
-    """Each row once per non-null element of the array ``hits``, which becomes column ``name``."""
-    # Built in a projection of its own, the array's elements share their common subexpressions.
-    # The outer form keeps Spark from copying the array into a filter on its size.
-    listed = rows.withColumn(name, hits)
-    return listed.withColumn(name, F.explode_outer(name)).where(F.isnotnull(name))
-
-
 def _as_double(value: str | int | float | Decimal) -> float:
     return float(Decimal(value) if isinstance(value, int) else value)
 

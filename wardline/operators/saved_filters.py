@@ -12,8 +12,8 @@ from decimal import Decimal, InvalidOperation
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.operators.filters import FilterError, one_row_per_hit, predicate
-from wardline.operators.projection import stack
+from wardline.operators.filters import FilterError, predicate
+from wardline.operators.projection import one_row_per_hit, stack
 from wardline.sources.tables import small_table
 
 # With more conditions than this, a scan's generated code grows too long for the JVM to compile.

@@ -77,6 +77,7 @@ class Summary(ABC):
         return self.state.merge(self.row_states(rows, keys), keys)
 
     def feature_columns(self) -> list[Column]:
+        """``features`` as named columns, ready to select."""
         return [value.alias(name) for name, value in self.features().items()]
 
     def summarize(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

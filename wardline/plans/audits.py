@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from wardline.operators.dedup import keep_any
 from wardline.operators.describe import shape
-from wardline.operators.filters import one_row_per_hit
 from wardline.operators.outcomes import died
-from wardline.operators.projection import missing_to_null, stack
+from wardline.operators.projection import missing_to_null, one_row_per_hit, stack
 from wardline.plans.features import read_features
 from wardline.schema import CLINICAL_TABLES, CREDIBLE_RANGES, EXPORT_FILES, MORTALITY, STAY, STAY_DAYS
 from wardline.sources.csv_files import load_export
