@@ -2,7 +2,8 @@
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaClass, JavaObject
@@ -65,6 +66,17 @@ class Location:
         system.deleteOnExit(path)
         return child
 
+    @contextmanager
+    def passing_child(self, prefix: str) -> Iterator["Location"]:
+        """Make a new folder in this one, which goes away with all that is in it when the block ends."""
+        child = self / f"{prefix}-{uuid.uuid4().hex}"
+        system, path = child.hadoop()
+        system.mkdirs(path)
+        try:
+            yield child
+        finally:
+            system.delete(path, True)
+
     def hadoop(self) -> tuple[JavaObject, JavaObject]:
         """Hadoop's ``FileSystem`` and ``Path`` for this location."""
         path = self._java("org.apache.hadoop.fs.Path")(self.path)

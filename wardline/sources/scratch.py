@@ -3,14 +3,20 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardline.session import default_settings
 from wardline.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Once a table is written nothing needs its shuffle files, which would stay until a garbage collection.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+Save = Callable[[DataFrame], DataFrame]
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,6 +52,20 @@ def materialize_each(spark: SparkSession, frames: Iterable[DataFrame]) -> DataFr
     return spark.read.parquet(path)
 
 
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Save]:
+    """A form of ``materialize`` whose tables are removed when the block ends."""
+    with _workspace(spark, shared_folder(spark)).passing_child("interim") as folder:
+
+        def save(rows: DataFrame) -> DataFrame:
+            path = (folder / uuid.uuid4().hex).path
+            with default_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+                rows.write.parquet(path)
+            return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+        yield save
+
+
 @cache
 def _workspace(spark: SparkSession, folder: str) -> Location:
     return Location(spark, folder).temporary_child()
