@@ -14,7 +14,7 @@ from wardline.sources.files import Location
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Once a table is written nothing needs its shuffle files, which would stay until a garbage collection.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Save = Callable[[DataFrame], DataFrame]
 
@@ -59,7 +59,7 @@ def interim_tables(spark: SparkSession) -> Iterator[Save]:
 
         def save(rows: DataFrame) -> DataFrame:
             path = (folder / uuid.uuid4().hex).path
-            with default_settings(rows.sparkSession, _FREE_SHUFFLE_FILES):
+            with default_settings(rows.sparkSession, FREE_SHUFFLE_FILES):
                 rows.write.parquet(path)
             return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
