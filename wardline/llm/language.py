@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions.columns import named
 from wardline.llm.batches import CharacterMap, Kernel, as_strings, code_points, map_texts, single_spaced, text_slices
 
 UNDETERMINED = "und"
@@ -93,6 +94,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str
     return map_texts(docs, start, {"lang_pred": "string", "score": "double"}, keep)
 
 
+def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+    """The rows, with all their columns, whose text is in one of the model's languages with at least this score."""
+    packed = docs.select("text", F.struct(*map(named, docs.drop("text").columns), F.lit(0)).alias("others"))
+    known = identify_languages(packed, model).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+    return known.select("text", "others.*").select(*map(named, docs.columns))
+
+
 def _fold(character: str) -> str:
     return character.lower()[0] if unicodedata.category(character)[0] in "LM" else " "
 

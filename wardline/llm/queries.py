@@ -3,22 +3,98 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.llm.bpe import encode_texts, word_tokenizer
+from wardline.llm.decontamination import contamination_report
 from wardline.llm.language import fit_language_model, identify_languages
 from wardline.llm.near_duplicates import find_near_duplicates
+from wardline.llm.personal_data import find_personal_data, fit_span_model
+from wardline.llm.personal_data_kinds import KINDS
+from wardline.llm.toxicity import learn_lexicon, score_toxicity
+from wardline.llm.vector_search import nearest_neighbours, plan_index
+from wardline.llm.web_archive import archive_pages, base32, page_id_of, read_archive, warc_field
+from wardline.sources.scratch import interim_tables, scratch_folder
 from wardline.sources.tables import read_table
 
+TOXIC_FROM = 0.7
+
+
+def toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, by a lexicon that has not seen the labels of the third marked ``held_out``."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", _in_fold(1, of=3).alias("held_out"))
+    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    with interim_tables(spark) as save:
+        lexicon = learn_lexicon(save(docs.where(~F.col("held_out")).join(labels, "doc_id").select("text", "toxic")))
+    scored = score_toxicity(docs, lexicon, keep=["doc_id", "held_out"])
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return scored.select("doc_id", "held_out", "score", predicted, F.array_join("hits.term", ",").alias("terms"))
+
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of near duplicates, by five-word shingles and a similarity of 0.75."""
     return find_near_duplicates(read_table(spark, folder, "documents"))
 
 
+def archived_pages(spark: SparkSession, folder: str, archive: str | None = None) -> DataFrame:
+    """Archive the web pages, and describe each record as it is read back."""
+    archive = archive or scratch_folder(spark, "web-archive")
+    archive_pages(read_table(spark, folder, "pages"), archive)
+    records = read_archive(spark, archive).withColumn("sha1", F.sha1("payload"))
+    return records.select(
+        page_id_of(warc_field("record", "WARC-Record-ID")).alias("page_id"),
+        F.length("payload").cast("long").alias("payload_bytes"),
+        base32(F.col("sha1")).alias("payload_digest"),
+        warc_field("record", "WARC-Type").alias("record_type"),
+        page_id_of(warc_field("record", "WARC-Refers-To")).alias("refers_to"),
+        F.length("record").cast("long").alias("record_bytes"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds an exact or edited copy of a benchmark item, and where."""
+    return contamination_report(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest neighbours, among all embeddings, of those whose id is divisible by 100."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors.where(F.col("vec_id") % 100 == 0), vectors, plan_index(vectors))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's spans of personal data as ``kind:start:end``, with counts and a digest of the certain ones."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = read_table(spark, folder, "documents")
+    return find_personal_data(docs, fit_span_model(docs)).select(
+        "doc_id",
+        *(count(kind.name) for kind in KINDS if kind.certain),
+        F.sha2(listed(F.filter("spans", lambda span: span["certain"])), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def language_id(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by a model that has not seen the quarter marked ``held_out``."""
     docs = read_table(spark, folder, "documents").withColumn("held_out", _in_fold(2, of=4))
     return identify_languages(docs, fit_language_model(docs.where(~F.col("held_out"))), keep=["doc_id", "held_out"])
 
 
+def token_digests(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Each document's number of tokens, with digests of its ids and of the text that they decode to."""
+    docs = read_table(spark, folder, "documents")
+    return encode_texts(docs, tokenizer_file or word_tokenizer(), keep=["doc_id"], with_decoded=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """A split by id that any other tool can repeat. Rows without an id are in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
