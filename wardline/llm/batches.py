@@ -38,14 +38,16 @@ def map_texts(
     kept = [name for name in (docs.columns if keep is None else keep) if name.lower() not in added]
     schema = StructType([*(docs.schema[name] for name in kept), *StructType.fromDDL(ddl(added))])
     names = schema.names
+    # mapInArrow would read a dot in a name as a path into a struct.
+    aliases = {name: f"kept{number}" for number, name in enumerate(kept)} | {"text": "text"}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kernel = None
         for rows, texts in text_slices(batches, slice_bytes):
             kernel = kernel or start()
-            yield pa.record_batch([*(rows[name] for name in kept), *kernel(texts)], names=names)
+            yield pa.record_batch([*(rows[aliases[name]] for name in kept), *kernel(texts)], names=names)
 
-    return docs.select(*map(named, dict.fromkeys([*kept, "text"]))).mapInArrow(run, schema)
+    return docs.select(*(named(name).alias(alias) for name, alias in aliases.items())).mapInArrow(run, schema)
 
 
 def even_runs(weights: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
