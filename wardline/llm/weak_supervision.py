@@ -12,20 +12,23 @@ def log_odds(chance):
     return np.log(chance / (1 - chance))
 
 
-def posterior(votes: np.ndarray, reliabilities: np.ndarray) -> np.ndarray:
+def posterior(votes: np.ndarray, reliabilities: np.ndarray, prior: float = PRIOR) -> np.ndarray:
     """The chance that each row of votes (1, -1, or 0 to abstain) is about a true span."""
-    return _logistic(log_odds(PRIOR) + votes @ log_odds(reliabilities))
+    return _logistic(log_odds(prior) + votes @ log_odds(reliabilities))
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """How often each labeler (column) is right when it votes, by expectation-maximisation.
 
     ``counts`` says how many spans got each row of votes. As in Dawid and Skene's model the labelers err
-    independently; none is taken to be worse than chance, or perfect.
+    independently; none is taken to be worse than chance, or perfect. The classes have even odds here, so
+    that only agreement counts: a labeler that votes alone is not blamed for what the corpus happens to hold.
     """
+    contested = np.count_nonzero(votes, axis=1) > 1
+    votes, counts = votes[contested], counts[contested]
     reliabilities = np.full(votes.shape[1], _PRIOR_RELIABILITY)
     while True:
-        true = posterior(votes, reliabilities)[:, None]
+        true = posterior(votes, reliabilities, prior=0.5)[:, None]
         right = counts @ ((votes > 0) * true + (votes < 0) * (1 - true)) + _PRIOR_VOTES * _PRIOR_RELIABILITY
         previous, reliabilities = reliabilities, np.clip(right / (counts @ (votes != 0) + _PRIOR_VOTES), 0.5, 0.99)
         if np.abs(reliabilities - previous).max() < 1e-7:
