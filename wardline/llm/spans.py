@@ -52,7 +52,7 @@ def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], C
         def kept(at: Column, stop: Column) -> Column:
             # In UTF-32 a position is an offset, while a string would be walked from its start for each span.
             start = F.coalesce(F.get(covered, at - 1), F.lit(0))
-            marked = F.concat(F.lit("﻿".encode("utf-32-be")), F.substr(wide, 4 * start + 1, 4 * (stop - start)))
+            marked = F.concat(F.lit("\ufeff".encode("utf-32-be")), F.substr(wide, 4 * start + 1, 4 * (stop - start)))
             return F.when(start <= stop, F.decode(marked, "UTF-32"))
 
         pieces = F.transform(ordered, lambda span, at: F.concat(kept(at, span["start"]), span["replacement"]))
