@@ -8,7 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.sources.versions import current_path, replacing
+from wardline.sources.versions import replacing
 
 # Each feature's name, with the never-null numbers or flags that stand for it.
 Terms = Mapping[str, Sequence[Column]]
@@ -56,7 +56,7 @@ def fit_and_save(train: DataFrame, terms: Terms, target: Column, family: str, fo
 
 def load_model(spark: SparkSession, terms: Terms, folder: str) -> LinearModel:
     """The model that ``fit_and_save`` last left in ``folder``, for the same ``terms``."""
-    saved = GeneralizedLinearRegressionModel.load(current_path(spark, folder))
+    saved = GeneralizedLinearRegressionModel.load(folder)
     if saved.numFeatures != sum(map(len, terms.values())):
         raise ValueError(f"The model in {folder} was fitted on other terms")
     weights = iter(saved.coefficients.toArray().round(_COEFFICIENT_DECIMALS).tolist())

@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -24,19 +24,21 @@ class Location:
         system, path = self.hadoop()
         return system.exists(path)
 
-    def size(self) -> int:
-        """The bytes in this file or folder."""
+    def largest_file(self) -> int:
+        """The bytes in this file, or in the largest file right inside this folder."""
         system, path = self.hadoop()
-        return system.getContentSummary(path).getLength()
+        return max((status.getLen() for status in system.listStatus(path)), default=0)
 
     def children(self, pattern: str) -> list[str]:
         """The names in this folder that match a glob pattern, in order."""
         return [match.getPath().getName() for match in self._glob(pattern)]
 
-    def last_child(self, pattern: str) -> str | None:
-        """The last of ``children``, if there is one, without fetching the others."""
-        matches = self._glob(pattern)
-        return matches[-1].getPath().getName() if matches else None
+    def move_to(self, target: "Location") -> None:
+        """Rename this file or folder. Never replaces anything."""
+        (system, source), (_, destination) = self.hadoop(), target.hadoop()
+        system.mkdirs(destination.getParent())
+        if system.exists(destination) or not system.rename(source, destination):
+            raise OSError(f"Could not move {self.path} to {target.path}")
 
     def read_text(self) -> str:
         system, path = self.hadoop()
@@ -58,6 +60,14 @@ class Location:
         if system.exists(path) or not system.rename(draft, path):
             raise FileExistsError(self.path)
 
+    def new_folder(self) -> Callable[[], object]:
+        """Make this folder, which must not exist yet, and return the function that removes it again."""
+        system, path = self.hadoop()
+        if system.exists(path):
+            raise FileExistsError(self.path)
+        system.mkdirs(path)
+        return lambda: system.delete(path, True)
+
     def temporary_child(self) -> "Location":
         """Make a new folder in this one, which goes away when the application ends."""
         child = self / f"wardline-{uuid.uuid4().hex}"
@@ -70,12 +80,11 @@ class Location:
     def passing_child(self, prefix: str) -> Iterator["Location"]:
         """Make a new folder in this one, which goes away with all that is in it when the block ends."""
         child = self / f"{prefix}-{uuid.uuid4().hex}"
-        system, path = child.hadoop()
-        system.mkdirs(path)
+        remove = child.new_folder()
         try:
             yield child
         finally:
-            system.delete(path, True)
+            remove()
 
     def hadoop(self) -> tuple[JavaObject, JavaObject]:
         """Hadoop's ``FileSystem`` and ``Path`` for this location."""

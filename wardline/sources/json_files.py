@@ -4,16 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wardline.functions.json_text import KEEP_NULLS
-from wardline.sources.versions import current_path, replacing
+from wardline.sources.versions import replacing
 
 
 def write_json(rows: DataFrame, folder: str) -> str:
-    """Replace the JSON output in ``folder``, writing nulls out, and return the path of the new files."""
+    """Replace the JSON output in ``folder``, writing nulls out, and return that folder."""
     with replacing(rows.sparkSession, folder) as path:
         rows.write.options(**KEEP_NULLS).json(path)
-    return path
+    return folder
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read JSON records. A line that doesn't fit ``schema`` fails the job."""
-    return spark.read.json(current_path(spark, path), schema=schema, mode="FAILFAST")
+    return spark.read.json(path, schema=schema, mode="FAILFAST")

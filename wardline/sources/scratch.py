@@ -5,7 +5,6 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,6 +17,8 @@ FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled":
 
 Save = Callable[[DataFrame], DataFrame]
 
+_WORKSPACES: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a single machine may leave it unnamed."""
@@ -31,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, kept until the application ends."""
-    return (_workspace(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex[:12]}").path
+    return (_workspace(spark) / f"{purpose}-{uuid.uuid4().hex[:12]}").path
 
 
 def materialize(rows: DataFrame, split_by: Sequence[str] = ()) -> DataFrame:
@@ -55,7 +56,7 @@ def materialize_each(spark: SparkSession, frames: Iterable[DataFrame]) -> DataFr
 @contextmanager
 def interim_tables(spark: SparkSession) -> Iterator[Save]:
     """A form of ``materialize`` whose tables are removed when the block ends."""
-    with _workspace(spark, shared_folder(spark)).passing_child("interim") as folder:
+    with _workspace(spark).passing_child("interim") as folder:
 
         def save(rows: DataFrame) -> DataFrame:
             path = (folder / uuid.uuid4().hex).path
@@ -66,6 +67,9 @@ def interim_tables(spark: SparkSession) -> Iterator[Save]:
         yield save
 
 
-@cache
-def _workspace(spark: SparkSession, folder: str) -> Location:
-    return Location(spark, folder).temporary_child()
+def _workspace(spark: SparkSession) -> Location:
+    """One folder for the application. Each batch of a stream comes with a new session object."""
+    place = spark.sparkContext.applicationId, shared_folder(spark)
+    if place not in _WORKSPACES:
+        _WORKSPACES[place] = Location(spark, place[1]).temporary_child().path
+    return Location(spark, _WORKSPACES[place])

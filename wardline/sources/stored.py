@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from wardline.functions.columns import quoted
 from wardline.operators.dedup import keep_last
 from wardline.operators.projection import stack
-from wardline.sources.scratch import materialize
+from wardline.sources.scratch import interim_tables
 from wardline.sources.versions import Version, VersionLog
 
 # This many parts of equal weight are rewritten as one, so reads open a logarithmic number of them.
@@ -22,13 +22,18 @@ class StoredTable:
     With a ``key`` of non-null columns, a written row replaces the stored row of that key. The table
     remembers its key, so readers need not give it. A write costs only as much as the rows it
     brings: other rows stay in the files that they are in.
+
+    A writer that runs for long should ``prune``. It then removes the parts that it has itself written
+    and compacted, one compaction later, so a reader has several writes' time to finish.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, folder: str, key: Sequence[str] = (), *, prune: bool = False):
         self.spark = spark
         self.folder = folder
         self.key = list(key)
         self._log = VersionLog(spark, folder)
+        self._prune = prune
+        self._own_parts: dict[str, Callable[[], object]] = {}
 
     def exists(self) -> bool:
         return self._log.latest().number > 0
@@ -64,6 +69,9 @@ class StoredTable:
             compacted = self._write_part(self._read(newest, schema, key).hint("rebalance"), latest)
             parts[compacted] = sum(parts.pop(part) for part in newest)
         self._log.commit(Version(latest.number + 1, parts, schema.jsonValue(), key), label or "write")
+        if len(parts) <= len(latest.parts):
+            for part in self._own_parts.keys() - parts.keys() - latest.parts.keys():
+                self._own_parts.pop(part)()
         return True
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None) -> bool:
@@ -76,9 +84,10 @@ class StoredTable:
         if not self.exists():
             return self.write(combine(changes), label)
         # Once written, the changes have a known size. If it is small, the table isn't shuffled.
-        changes = materialize(combine(changes))
-        stored = self.read().join(changes, self.key, "left_semi")
-        return self.write(combine(changes.unionByName(stored)), label)
+        with interim_tables(self.spark) as save:
+            changes = save(combine(changes))
+            stored = self.read().join(changes, self.key, "left_semi")
+            return self.write(combine(changes.unionByName(stored)), label)
 
     def missing(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Those of ``rows`` that no stored row equals in the columns ``by``."""
@@ -86,7 +95,10 @@ class StoredTable:
 
     def _write_part(self, rows: DataFrame, latest: Version) -> str:
         part = latest.next_part()
-        rows.write.parquet((self._log.folder / part).path)
+        remove = (self._log.folder / part).new_folder()
+        if self._prune:
+            self._own_parts[part] = remove
+        rows.write.parquet((self._log.folder / part).path, mode="append")
         return part
 
     def _read(self, parts: Sequence[str], schema: StructType, key: list[str]) -> DataFrame:

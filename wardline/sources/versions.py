@@ -1,16 +1,16 @@
-"""Outputs that change all at once.
+"""Outputs that a failed run can't spoil.
 
 Spark's overwrite mode deletes the old files before the new ones exist, so a failed run leaves
-nothing to read. Here each write goes to a new subfolder, a *part*, and then a small commit file
-names the parts that now make up the output::
+nothing to read. Here new files are written aside, and a small commit file then names the *parts*,
+the files or subfolders that now make up the output::
 
     features/
-        _commits/00000002.replace.json
+        _commits/00000002.json
         v00000001-5f0c9a1e/part-...
         v00000002-b7d2403c/part-...
 
-Readers follow the newest commit and never see half-written parts. Nothing is deleted: superseded
-parts are left to the owner's retention rules. An output has one writer at a time.
+What an earlier run wrote is never deleted: superseded parts are left to the owner's retention rules.
+An output has one writer at a time.
 """
 
 import json
@@ -18,24 +18,28 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import SparkSession
 
 from wardline.sources.files import Location
 
+# Readers pass over names that start with an underscore.
+_RETIRED = "_superseded"
+
 
 @dataclass(frozen=True)
 class Version:
-    """One state of an output. ``parts`` maps subfolders, oldest first, to how many writes each holds.
+    """One state of an output. ``parts`` maps names, oldest first, to how many writes each holds.
 
-    A Parquet table also has a ``schema``, and may have a ``key``.
+    A Parquet table also has a ``schema``, and may have a ``key``. ``label`` says what was brought in.
     """
 
     number: int = 0
     parts: dict[str, int] = field(default_factory=dict)
     schema: dict | None = None
     key: list[str] = field(default_factory=list)
+    label: str | None = None
 
     def next_part(self) -> str:
         """A subfolder name that no other attempt at the next version will use."""
@@ -43,52 +47,77 @@ class Version:
 
 
 class VersionLog:
-    """The commits of one output folder. Each has a label that says what it brought in."""
+    """The commits of one output folder. They are found by name, so their number never slows a write."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.folder = Location(spark, folder)
-        self._commits = self.folder / "_commits"
+        self._newest = Version()
 
     def latest(self) -> Version:
         """The newest version; number 0 if nothing is committed."""
-        name = self._commits.last_child("[0-9]*.json")
-        return Version(**json.loads((self._commits / name).read_text())) if name else Version()
+        number, step = self._newest.number, 1
+        while step:
+            if self._commit_file(number + step).exists():
+                number, step = number + step, 2 * step
+            else:
+                step //= 2
+        if number > self._newest.number:
+            self._newest = Version(**json.loads(self._commit_file(number).read_text()))
+        return self._newest
 
     def has(self, label: str) -> bool:
         """Whether any commit has this label."""
-        return self._commits.last_child(f"[0-9]*.{_checked(label)}.json") is not None
+        return self.latest().label == label or self._marker(label).exists()
 
     def superseded(self) -> list[str]:
         """The paths of the parts that no new reader or running write needs."""
-        latest = self.latest()
+        latest, retired = self.latest(), self.folder / _RETIRED
         outdated = (part for part in self.folder.children("v" + "[0-9]" * 8 + "-*") if part not in latest.parts)
-        return [(self.folder / part).path for part in outdated if int(part[1:9]) <= latest.number]
+        parts = [self.folder / part for part in outdated if int(part[1:9]) <= latest.number]
+        return [place.path for place in [*parts, *(retired / name for name in retired.children("*"))]]
 
     def commit(self, version: Version, label: str) -> None:
         """Make ``version`` current, unless another writer has committed since it was begun."""
-        if self.latest().number != version.number - 1:
+        previous = self.latest()
+        if previous.number != version.number - 1:
             raise FileExistsError(f"Another job is writing to {self.folder.path}")
-        name = f"{version.number:08d}.{_checked(label)}.json"
-        (self._commits / name).write_text(json.dumps(asdict(version)))
+        # A label gets its marker before its commit stops being the newest, so no stop can lose it.
+        if previous.label and not (marker := self._marker(previous.label)).exists():
+            marker.write_text("")
+        labelled = replace(version, label=_checked(label))
+        self._commit_file(version.number).write_text(json.dumps(asdict(labelled)))
+        self._newest = labelled
+
+    def _commit_file(self, number: int) -> Location:
+        return self.folder / f"_commits/{number:08d}.json"
+
+    def _marker(self, label: str) -> Location:
+        return self.folder / f"_commits/labels/{_checked(label)}"
 
 
 @contextmanager
 def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The path of a new part. If the block succeeds, that part becomes the folder's whole content."""
+    """A path to write to. If the block succeeds, what it wrote takes the place of the output in ``folder``.
+
+    The new files lie right in ``folder``, where any plain reader finds each row once. Those of the
+    earlier output move to ``_superseded``, and files that the library didn't write stay where they are.
+    """
     log = VersionLog(spark, folder)
-    latest = log.latest()
-    part = latest.next_part()
-    yield (log.folder / part).path
-    log.commit(Version(latest.number + 1, {part: 1}), "replace")
-
-
-def current_path(spark: SparkSession, path: str) -> str:
-    """Where the files of a replaced output are now. Any other path is returned as it is."""
-    log = VersionLog(spark, path)
-    parts = log.latest().parts
-    if len(parts) > 1:
-        raise ValueError(f"{path} holds a table in several parts; read it as a StoredTable")
-    return (log.folder / next(iter(parts))).path if parts else path
+    earlier = log.latest()
+    with log.folder.passing_child("_incoming") as incoming:
+        draft = incoming / "output"
+        yield draft.path
+        new = {name: 1 for name in draft.children("*") if name != "_SUCCESS"}
+        if taken := [name for name in log.folder.children("*") if name in new and name not in earlier.parts]:
+            raise FileExistsError(f"{folder} already holds {', '.join(taken)}")
+        # Until the swap is complete both sets are listed, so the next run can tidy up after a stop.
+        log.commit(Version(earlier.number + 1, {**earlier.parts, **new}), "swap")
+        for name in earlier.parts:
+            if (log.folder / name).exists():
+                (log.folder / name).move_to(log.folder / f"{_RETIRED}/{earlier.number:08d}/{name}")
+        for name in new:
+            (draft / name).move_to(log.folder / name)
+        log.commit(Version(earlier.number + 2, new), "replace")
 
 
 def start_run(spark: SparkSession, folder: str) -> int:
