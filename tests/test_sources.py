@@ -1,5 +1,8 @@
 """CSV files, versioned outputs, stored tables and scratch space."""
 
+import csv
+import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -14,6 +17,7 @@ from wardline.session import default_settings
 from wardline.sources import stored
 from wardline.sources.csv_files import read_csv, save_export, write_csv
 from wardline.sources.csv_inference import read_csv_inferred
+from wardline.sources.json_files import write_json
 from wardline.sources.publish import publish
 from wardline.sources.scratch import materialize, shared_folder
 from wardline.sources.stored import StoredTable
@@ -43,11 +47,56 @@ def test_csv_round_trip(spark, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path), dict(rows.dtypes)), rows_of(rows), tolerance=0)
 
 
-def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, line_end):
+    draw = random.Random(0)
+    texts = [
+        "".join(draw.choices(['"', ",", "\n", "\r\n", "\\", "é", " x"], k=draw.randrange(8))) for _ in range(3_000)
+    ]
+    texts[1_000] = "a field that runs through several blocks\n" * 400
+    rows = [(text, number, texts[-number]) for number, text in enumerate(texts)]
+    with open(tmp_path / "big.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("first", "row.number", "last"), *rows[:9], (), *rows[9:]])
+    with default_settings(
+        spark, {"spark.sql.files.maxPartitionBytes": "4k", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
+    ):
+        table = read_csv(
+            spark, str(tmp_path / "big.csv"), {"row.number": "bigint"}, split_bytes=4_000, order_as="order"
+        )
+    assert len(table.inputFiles()) > 20
+    assert table.orderBy("order").drop("order").collect() == [
+        (number, first or None, last or None) for first, number, last in rows
+    ]
+
+
+@pytest.mark.parametrize("lines", ['1,5" disk\n', '1,5" disk\n2,3" disk\n'])
+def test_stray_quotes_are_never_taken_for_field_borders(spark, tmp_path, lines):
+    (tmp_path / "in.csv").write_text("a,b\n" + lines)
+    with pytest.raises(Exception, match="can't be split"):
+        read_csv(spark, str(tmp_path), split_bytes=0)
+
+
+@pytest.mark.parametrize("write", [write_csv, write_json])
+def test_a_plain_reader_sees_only_the_last_finished_export(spark, tmp_path, write):
+    (tmp_path / "_notes.txt").write_text("someone else's file")
+    for value in ("old", "new"):
+        write(pairs(spark, (1, value), (2, value)), str(tmp_path))
+    with pytest.raises(Exception, match="the disk is full"):
+        write(spark.range(1).select(F.raise_error("the disk is full").cast("string").alias("value")), str(tmp_path))
+    for recursive in (False, True):
+        plain = spark.read.load(
+            str(tmp_path), write.__name__.removeprefix("write_"), header=True, recursiveFileLookup=recursive
+        )
+        assert_rows(plain.select("value"), [("new",), ("new",)])
+    assert (tmp_path / "_notes.txt").exists() and len(VersionLog(spark, str(tmp_path)).superseded()) == 1
+
+
+@pytest.mark.parametrize("split_bytes", [0, 1_000])
+def test_files_with_different_headers_are_not_mixed_up(spark, tmp_path, split_bytes):
     (tmp_path / "1.csv").write_text("a,b\n1,2\n")
     (tmp_path / "2.csv").write_text("b,a\n2,1\n")
     with pytest.raises(Exception, match="header"):
-        read_csv(spark, str(tmp_path)).collect()
+        read_csv(spark, str(tmp_path), split_bytes=split_bytes).collect()
 
 
 def test_types_follow_from_every_field(spark, tmp_path):
@@ -129,6 +178,18 @@ def test_compaction_keeps_the_rows_and_few_parts(spark, tmp_path, monkeypatch, k
     assert_rows(StoredTable(spark, str(tmp_path)).read(), dict(written).items() if key else written)
 
 
+def test_thirty_merges_leave_no_scratch_table_and_few_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "COMPACT_AFTER", 2)
+    StoredTable(spark, str(tmp_path), ["key"]).write(pairs(spark, (0, "of an earlier run")))
+    (earlier,), scratch = tmp_path.glob("v*"), Path(shared_folder(spark))
+    scratch_before, table = set(scratch.glob("*/*")), StoredTable(spark, str(tmp_path), ["key"], prune=True)
+    for number in range(1, 31):
+        table.merge(pairs(spark, (number, "new")), lambda rows: rows, f"batch-{number}")
+        assert len(list(tmp_path.glob("v*"))) <= 8
+    assert table.read().count() == 31 and earlier.exists() and set(scratch.glob("*/*")) == scratch_before
+    assert all(StoredTable(spark, str(tmp_path)).has_applied(f"batch-{number}") for number in range(1, 31))
+
+
 def test_replacing_deletes_nothing_and_spares_open_readers(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("someone else's file")
     table = StoredTable(spark, str(tmp_path))

@@ -14,7 +14,6 @@ from wardline.schema import CLINICAL_TABLES, CREDIBLE_RANGES, EXPORT_FILES, MORT
 from wardline.sources.csv_files import load_export
 from wardline.sources.csv_inference import read_csv_inferred
 from wardline.sources.tables import MissingInputError, Tables, load_dataset, load_tables, read_table, small_table
-from wardline.sources.versions import current_path
 
 # Units that slip into the exports: the measure that each affects, and how to convert from it.
 _OTHER_UNITS = {
@@ -55,7 +54,7 @@ def infer_export(spark: SparkSession, export: str, view_prefix: str = "export_")
         table.createOrReplaceTempView(view_prefix + name)
         return small_table(spark, [(name, *astuple(column)) for column in columns], _PROFILE_LAYOUT)
 
-    return stack(load_dataset(spark, current_path(spark, export), EXPORT_FILES, load).values())
+    return stack(load_dataset(spark, export, EXPORT_FILES, load).values())
 
 
 def result_keep_any(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,9 @@ from wardline.operators.describe import describe_schema, head, profile
 from wardline.operators.features import build_features
 from wardline.operators.outcomes import drop_outcomes
 from wardline.plans.deliveries import LiveFeatureTable
-from wardline.schema import FEATURE_LAYOUT, STAY
-from wardline.sources.csv_files import file_order, load_export, read_csv, write_csv
+from wardline.schema import LAYOUTS, STAY
+from wardline.sources.csv_files import load_export, read_csv, write_csv, written_layout
+from wardline.sources.csv_inference import infer_further_columns
 from wardline.sources.json_files import read_json, write_json
 from wardline.sources.publish import Published, announce, publish
 from wardline.sources.scratch import scratch_folder
@@ -39,10 +40,12 @@ def build_from_export(
     """Build the feature table from a folder of five CSV exports, and publish it as CSV.
 
     Where the outcome file doesn't number its rows, their stored order decides which is first.
+    Further columns of the three files that describe a stay, such as a site's severity scores, are
+    carried into the table with inferred types, so that filters compare them by value.
     """
-    tables = load_export(spark, export, line_breaks=line_breaks)
-    if "resultid" not in tables["apache_result"].columns:
-        tables["apache_result"] = tables["apache_result"].withColumn("resultid", file_order())
+    tables = load_export(spark, export, line_breaks=line_breaks, number_results=True)
+    for described in ("patient", "apache_result", "apache_vars"):
+        tables[described] = infer_further_columns(tables[described], LAYOUTS[described])
     features = build_features(tables)
     return announce(read_csv(spark, write_csv(features, output), dict(features.dtypes)), name)
 
@@ -52,9 +55,8 @@ def open_features(spark: SparkSession, folder: str, name: str = TABLE_NAME) -> D
 
     It may be a full build, in Parquet or CSV, or a live table.
     """
-    latest = VersionLog(spark, folder).latest()
-    if latest.parts and latest.schema is None:
-        table = read_csv(spark, folder, FEATURE_LAYOUT)
+    if VersionLog(spark, folder).latest().schema is None and (layout := written_layout(spark, folder)):
+        table = read_csv(spark, folder, layout)
     else:
         table = StoredTable(spark, folder).read()
         if "deliveries" in table.columns:
@@ -63,6 +65,11 @@ def open_features(spark: SparkSession, folder: str, name: str = TABLE_NAME) -> D
     return table
 
 
+def stored_or_built(spark: SparkSession, data_dir: str, features: str | None) -> DataFrame:
+    """The table stored in the folder ``features``, which spares the clinical tables; without one, a build."""
+    return open_features(spark, features) if features else read_features(spark, data_dir)
+
+
 def published_schema(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the feature table, then describe what clients find under its name."""
     feature_table(spark, data_dir, output)

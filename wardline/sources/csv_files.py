@@ -1,5 +1,7 @@
 """CSV files with a header, and folders of the five clinical exports."""
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,25 +11,41 @@ from wardline.functions.numbers import parse_number
 from wardline.operators.projection import available
 from wardline.schema import EXPORT_FILES, LAYOUTS, Layout
 from wardline.session import side_by_side
+from wardline.sources.csv_splits import read_in_blocks
+from wardline.sources.files import Location
 from wardline.sources.tables import Tables, load_dataset
-from wardline.sources.versions import current_path, replacing
+from wardline.sources.versions import replacing
+
+SPLIT_BYTES = 16 << 20
+_LAYOUT_FILE = "_layout.json"
 
 
 def read_csv(
-    spark: SparkSession, path: str, layout: Layout | None = None, *, line_breaks: bool = True
+    spark: SparkSession,
+    path: str,
+    layout: Layout | None = None,
+    *,
+    line_breaks: bool = True,
+    split_bytes: float = SPLIT_BYTES,
+    order_as: str | None = None,
 ) -> DataFrame:
     """Read a CSV file, or a folder of them. Only an empty field is null.
 
     Columns are found by their header, in any order. Those in ``layout`` come first, in its order
-    and with its types, and text that doesn't fit becomes null. The others stay text.
+    and with its types, and text that doesn't fit becomes null. The others stay text. Files without
+    a column ``order_as`` get one that sorts their rows as they are stored.
 
-    A file whose fields may hold line breaks can't be split, so each file is one task. For a huge
-    single file without such fields, pass ``line_breaks=False``.
+    Spark gives each file to one task if fields may hold line breaks. So where a file is larger than
+    ``split_bytes``, the files are first cut at record borders. ``line_breaks=False`` promises that
+    every line is a record, which saves that step.
     """
-    text = spark.read.options(**CSV_DIALECT).csv(
-        current_path(spark, path), header=True, multiLine=line_breaks, enforceSchema=False
-    )
-    return apply_layout(text, layout) if layout else text
+    text = spark.read.options(**CSV_DIALECT).csv(path, header=True, multiLine=line_breaks, enforceSchema=False)
+    columns, fields = text.columns, "*"
+    order = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    if line_breaks and Location(spark, path).largest_file() > split_bytes:
+        text, fields, order = read_in_blocks(spark, path, columns), "fields.*", F.col("position")
+    text = text.select(fields, *([order.alias(order_as)] if order_as and order_as not in columns else []))
+    return apply_layout(text, {name: kind for name, kind in layout.items() if name in columns}) if layout else text
 
 
 def apply_layout(text: DataFrame, layout: Layout) -> DataFrame:
@@ -44,21 +62,23 @@ def apply_layout(text: DataFrame, layout: Layout) -> DataFrame:
     return text.select(*declared, *(quoted(name) for name in text.columns if name not in layout))
 
 
-def file_order() -> Column:
-    """A value that sorts the rows of a file scan as they are stored."""
-    return F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-
-
 def save_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of CSV files, each with a header. Fails if ``path`` exists."""
     rows.write.options(**CSV_DIALECT).csv(path, header=True)
 
 
 def write_csv(rows: DataFrame, folder: str) -> str:
-    """Replace the CSV output in ``folder`` and return the path of the new files."""
+    """Replace the CSV output in ``folder``, noting its types beside it, and return that folder."""
     with replacing(rows.sparkSession, folder) as path:
         save_csv(rows, path)
-    return path
+        (Location(rows.sparkSession, path) / _LAYOUT_FILE).write_text(json.dumps(dict(rows.dtypes)))
+    return folder
+
+
+def written_layout(spark: SparkSession, folder: str) -> Layout | None:
+    """The columns and types of the CSV output in ``folder``, if ``write_csv`` left one there."""
+    note = Location(spark, folder) / _LAYOUT_FILE
+    return json.loads(note.read_text()) if note.exists() else None
 
 
 def save_export(spark: SparkSession, tables: Tables, folder: str) -> None:
@@ -66,10 +86,16 @@ def save_export(spark: SparkSession, tables: Tables, folder: str) -> None:
     side_by_side(spark, lambda name: save_csv(tables[name], f"{folder}/{EXPORT_FILES[name]}"), tables)
 
 
-def load_export(spark: SparkSession, folder: str, *, line_breaks: bool = True) -> dict[str, DataFrame]:
-    """The five clinical tables of a CSV export, typed. Raises if any file is missing."""
+def load_export(
+    spark: SparkSession, folder: str, *, line_breaks: bool = True, number_results: bool = False
+) -> dict[str, DataFrame]:
+    """The five clinical tables of a CSV export, typed. Raises if any file is missing.
+
+    With ``number_results``, the stored order of an outcome file stands in for a missing ``resultid``.
+    """
 
     def read(name: str, path: str) -> DataFrame:
-        return read_csv(spark, path, LAYOUTS[name], line_breaks=line_breaks)
+        order_as = "resultid" if number_results and name == "apache_result" else None
+        return read_csv(spark, path, LAYOUTS[name], line_breaks=line_breaks, order_as=order_as)
 
-    return load_dataset(spark, current_path(spark, folder), EXPORT_FILES, read)
+    return load_dataset(spark, folder, EXPORT_FILES, read)

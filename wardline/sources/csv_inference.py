@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from wardline.functions.columns import named
 from wardline.functions.numbers import NUMBER_PATTERN, parse_integer
+from wardline.schema import Layout
 from wardline.sources.csv_files import apply_layout, read_csv
 
 _INTEGER, _DECIMAL, _BOOLEAN, _TEXT = 1, 2, 4, 8
 _TYPE_OF_KINDS = {_INTEGER: "bigint", _DECIMAL: "double", _INTEGER | _DECIMAL: "double", _BOOLEAN: "boolean"}
-_GLANCE_ROWS = 1_000
 
 
 @dataclass(frozen=True)
@@ -34,9 +34,6 @@ def profile_columns(text: DataFrame) -> list[ColumnProfile]:
     """Infer the type of each text column from all of its fields, in one pass over the file."""
     fields = [named(name) for name in text.columns]
     kinds = [F.coalesce(F.bit_or(_kind(field)), F.lit(0)) for field in fields]
-    # One field of plain text settles its column, so where a glance finds one, the pass only counts.
-    glance = text.limit(_GLANCE_ROWS).agg(*kinds).first()
-    kinds = [F.lit(_TEXT) if seen & _TEXT else kind for kind, seen in zip(kinds, glance)]
     rows, found, filled = text.agg(F.count("*"), F.array(*kinds), F.array(*map(F.count, fields))).first()
     return [
         ColumnProfile(name, index + 1, _TYPE_OF_KINDS.get(found[index], "string"), rows, rows - filled[index])
@@ -53,6 +50,16 @@ def read_csv_inferred(
     return apply_layout(text, {column.column_name: column.data_type for column in profile}), profile
 
 
+def infer_further_columns(table: DataFrame, layout: Layout) -> DataFrame:
+    """Give a type to each text column of a CSV table that ``layout`` doesn't declare."""
+    further = table.drop(*layout)
+    if not further.columns:
+        return table
+    return table.withColumns(
+        {found.column_name: named(found.column_name).try_cast(found.data_type) for found in profile_columns(further)}
+    )
+
+
 def _kind(field: Column) -> Column:
     """The commonest cases come first, and need no cast: any 18 digits fit into 64 bits."""
     word = F.when(field.rlike(r"\A(?i:true|false)\z"), _BOOLEAN).otherwise(_TEXT)
