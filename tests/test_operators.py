@@ -24,6 +24,11 @@ from wardline.operators.summaries import MeasureStats
 from wardline.session import default_settings
 
 NO_SHORTCUTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+SMALL_SKEW = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+}
 
 
 def test_one_whole_row_survives_per_key(spark):
@@ -36,22 +41,32 @@ def test_one_whole_row_survives_per_key(spark):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_a_plain_join(spark, how):
+def test_a_lookup_equals_a_plain_join(spark, how):
     key = F.expr("CASE id % 5 WHEN 0 THEN 1 WHEN 1 THEN NULL WHEN 2 THEN -1 ELSE id END").cast("int")
     facts = spark.range(0, 600, numPartitions=6).select("id", key.alias("key"))
     lookup = frame(spark, "key bigint, value string", [(1, "hot"), (1, "twice"), (3, "cold"), (None, "never")])
     with default_settings(spark, NO_SHORTCUTS):
-        salted = lookup_join(facts, lookup, ["key"], how, hot_key_rows=20)
-        assert "_salt" in plan_of(salted)
-        assert_rows(salted, rows_of(facts.join(lookup, ["key"], how)))
+        assert_rows(lookup_join(facts, lookup, ["key"], how), rows_of(facts.join(lookup, ["key"], how)))
 
 
-def test_a_hot_key_is_spread_over_tasks(spark):
-    facts = spark.range(0, 3_200, numPartitions=16).select((F.col("id") < 0).cast("bigint").alias("key"))
-    with default_settings(spark, NO_SHORTCUTS):
-        joined = lookup_join(facts, spark.range(5).toDF("key"), ["key"], hot_key_rows=100)
-        sizes = [size for _, size in rows_of(joined.groupBy(F.spark_partition_id()).count())]
-    assert sum(sizes) == 3_200 and max(sizes) <= 1_600
+def test_a_hot_key_is_spread_over_tasks_even_beside_aggregates(spark):
+    facts = spark.range(0, 64_000, numPartitions=16).select(
+        (F.col("id") < 0).cast("bigint").alias("key"), F.hash("id").alias("x")
+    )
+    lookup = spark.range(50).groupBy((F.col("id") % 5).alias("key")).count()
+    with default_settings(spark, SMALL_SKEW):
+        joined = lookup_join(facts, lookup, ["key"])
+        sizes = [
+            size for _, size, _ in rows_of(joined.groupBy(F.spark_partition_id()).agg(F.count("count"), F.max("x")))
+        ]
+        regrouped = joined.groupBy("key").agg(F.max(F.col("x") + F.col("count")))
+        regrouped.collect()
+    assert sum(sizes) == 64_000 and max(sizes) <= 16_000 and "skew=true" in plan_of(regrouped)
+
+
+def test_planning_a_lookup_reads_no_row(spark):
+    unreadable = spark.range(1).select(F.raise_error("read too early").cast("bigint").alias("id"))
+    assert lookup_join(unreadable, spark.range(1), ["id"]).columns == ["id"]
 
 
 @pytest.mark.parametrize("period", [timedelta(minutes=7), timedelta(days=30)])

@@ -10,7 +10,6 @@ from wardline.functions.times import period_number
 from wardline.operators.joins import lookup_join
 from wardline.operators.projection import stack
 from wardline.operators.summaries import State, Summary
-from wardline.session import side_by_side
 from wardline.sources.scratch import materialize
 
 
@@ -33,16 +32,16 @@ def state_as_of(
     by_period, in_period = [key, "_period"], period_number(time, period)
 
     moments = moments.select(key, time).dropna().withColumns({"_period": in_period, "_asked": F.lit(True)})
-    # However often a key is asked about, this lists each period of the calendar at most once.
-    wanted = moments.groupBy(key).agg(F.max(time).alias("_last"), F.collect_set("_period").alias("_periods"))
-    instant = F.when(F.array_contains("_periods", F.col("_period")), F.col(time)).alias(time)
+    wanted = moments.select(by_period).distinct()
 
     def row_states(summary: Summary) -> DataFrame:
-        needed = lookup_join(sources[summary], wanted, [key], "inner").where(F.col(time) <= F.col("_last"))
-        return summary.row_states(needed.withColumn("_period", in_period), [*by_period, instant])
+        placed = lookup_join(
+            sources[summary].withColumn("_period", in_period), wanted.withColumn("_wanted", F.lit(True)), by_period
+        )
+        instant = F.when(F.col("_wanted"), F.col(time)).alias(time)
+        return summary.row_states(placed.dropna(subset=by_period), [*by_period, instant])
 
-    rows = stack([*side_by_side(moments.sparkSession, row_states, sources), moments])
-    steps = materialize(marked.merge(rows, [*by_period, time]))
+    steps = materialize(marked.merge(stack([*map(row_states, sources), moments]), [*by_period, time]))
 
     earlier = Window.partitionBy(key).orderBy("_period").rowsBetween(Window.unboundedPreceding, -1)
     carried_in = state.running(marked.merge(steps, by_period), earlier).where(asked).drop("_asked")

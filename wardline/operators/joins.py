@@ -3,7 +3,6 @@
 No side is broadcast by hint. Spark broadcasts what it measures to be small and shuffles the rest.
 """
 
-import math
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -11,13 +10,6 @@ from pyspark.sql import functions as F
 
 from wardline.functions.columns import named, quoted
 
-# A key with more rows than this is spread over several tasks.
-HOT_KEY_ROWS = 50_000
-# Keys beyond this many of the largest each hold under 0.1% of the rows, and join the ordinary way.
-MAX_HOT_KEYS = 1_000
-# Salts are hashed to tasks, so it takes several per task to load them evenly.
-_SALTS_PER_TASK = 4
-
 
 def enrich(base: DataFrame, sides: Iterable[DataFrame], key: str) -> DataFrame:
     """Attach tables with at most one row per key, keeping every base row and its column order.
@@ -38,37 +30,19 @@ def enrich(base: DataFrame, sides: Iterable[DataFrame], key: str) -> DataFrame:
     return base.select(*map(quoted, columns))
 
 
-def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    how: str = "left",
-    *,
-    counted: DataFrame | None = None,
-    hot_key_rows: int = HOT_KEY_ROWS,
-) -> DataFrame:
+def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join many rows per key to few (``left``, ``inner``, ``left_semi`` or ``left_anti``).
 
-    Counts the keys right away. The rows of a hot key are then salted with the number of the
-    partition that they come from, and its lookup rows are repeated once per salt. Spark's own skew
-    handling doesn't apply when the lookup side is an aggregate that is already partitioned by key.
-
-    ``counted`` is a table that is cheaper to count than ``facts`` and has the same hot keys.
+    Adaptive execution splits the rows of any number of hot keys over several tasks, going by the sizes
+    that the shuffle has measured. But it leaves alone a join that shares its partitioning with an
+    aggregate before or after it. Joining on the keys' hash as well gives this one a shuffle of its own.
     """
     if how not in ("left", "inner", "left_semi", "left_anti"):
         raise ValueError(f"A lookup can't be a {how} join")
-    counted = facts if counted is None else counted
-    key_hash = F.xxhash64(*(named(key).try_cast(facts.schema[key].dataType) for key in keys))
-    sizes = counted.groupBy(key_hash.alias("key_hash")).count()
-    hot = sizes.where(F.col("count") > hot_key_rows).orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    if not hot:
-        return facts.join(lookup, list(keys), how)
-    tasks = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ways = min(math.ceil(hot[0]["count"] / hot_key_rows), _SALTS_PER_TASK * tasks)
-    salts = F.when(key_hash.isin([row.key_hash for row in hot]), ways).otherwise(1)
-    spread = facts.withColumn("_salt", F.spark_partition_id() % salts)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    kinds = dict(facts.dtypes)
+    key_hash = F.hash(*(named(key).try_cast(kinds[key]) for key in keys))
+    facts, lookup = (side.withColumn("_key_hash", key_hash) for side in (facts, lookup))
+    return facts.join(lookup, [*keys, "_key_hash"], how).drop("_key_hash")
 
 
 def lookup_ids(records: DataFrame, ids: DataFrame, key: str) -> DataFrame:

@@ -38,13 +38,13 @@ def drop_outcomes(records: DataFrame, outcomes: Sequence[str] = OUTCOME_COLUMNS)
     return records.drop(*outcomes)
 
 
-def attach_truth(rows: DataFrame, records: DataFrame, *, counted: DataFrame | None = None) -> DataFrame:
+def attach_truth(rows: DataFrame, records: DataFrame) -> DataFrame:
     """Add ``actual``, the true label of each row's stay; ``UNKNOWN`` if there is no such record.
 
-    ``records`` has one row per stay. ``counted`` is passed on to ``lookup_join``.
+    ``records`` has one row per stay.
     """
     truth = records.select(STAY, outcome_label(records).alias("actual"))
-    return lookup_join(rows, truth, [STAY], counted=counted).fillna({"actual": UNKNOWN})
+    return lookup_join(rows, truth, [STAY]).fillna({"actual": UNKNOWN})
 
 
 def is_correct() -> Column:

@@ -11,9 +11,8 @@ from wardline.operators.joins import lookup_ids, lookup_join
 from wardline.operators.outcomes import outcome_label
 from wardline.operators.projection import stack
 from wardline.operators.ranking import balanced_sample
-from wardline.plans.features import HEAD_ROWS, read_features
+from wardline.plans.features import HEAD_ROWS, stored_or_built
 from wardline.schema import CLINICAL_TABLES, EXPIRED, EXPORT_FILES, MORTALITY, STAY, SURVIVED
-from wardline.session import side_by_side
 from wardline.sources.csv_files import load_export, save_export
 from wardline.sources.files import Location
 from wardline.sources.json_files import read_json, write_json
@@ -25,17 +24,18 @@ MANIFEST_FILE = "manifest.json"
 MANIFEST_IDS = "manifest_ids.json"
 
 
-def cohort_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The record of every stay that was ever requested, once."""
-    return lookup_ids(read_features(spark, data_dir), read_table(spark, data_dir, "prediction_requests"), STAY)
+def cohort_lookup(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
+    """The record of every stay that was ever requested, once. ``features`` may name a stored table."""
+    requests = read_table(spark, data_dir, "prediction_requests")
+    return lookup_ids(stored_or_built(spark, data_dir, features), requests, STAY)
 
 
-def stay_lookup_json(spark: SparkSession, data_dir: str) -> DataFrame:
+def stay_lookup_json(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Each request's answer as a JSON array: the stay's full record, or nothing if it is unknown."""
     requests = read_table(spark, data_dir, "prediction_requests").select("request_id", STAY)
-    features = read_features(spark, data_dir)
-    found = lookup_join(requests.distinct(), features.withColumn("found", F.lit(1)), [STAY], counted=requests)
-    payload = F.concat(F.lit("["), json_record(features.columns), F.lit("]"))
+    records = stored_or_built(spark, data_dir, features)
+    found = lookup_join(requests.distinct(), records.withColumn("found", F.lit(1)), [STAY])
+    payload = F.concat(F.lit("["), json_record(records.columns), F.lit("]"))
     return found.select(
         "request_id",
         STAY,
@@ -58,7 +58,7 @@ def cohort_manifest(spark: SparkSession, data_dir: str, output: str | None = Non
     tables = load_tables(spark, data_dir, ["prediction_requests", "patient"])
     requests = tables["prediction_requests"].select("cohort_id", STAY)
     known = tables["patient"].select(STAY, F.col(STAY).alias("known_id"))
-    members = lookup_join(requests.distinct(), known, [STAY], counted=requests)
+    members = lookup_join(requests.distinct(), known, [STAY])
     manifests = members.groupBy("cohort_id").agg(
         F.sort_array(F.collect_list("known_id")).alias("patient_ids"),
         F.count("known_id").alias("patient_count"),
@@ -75,12 +75,9 @@ def extract_cohort(tables: Tables, wanted: DataFrame, output: str) -> str:
     """
     spark = wanted.sparkSession
     cohort = materialize(lookup_ids(tables["patient"].select(STAY), wanted, STAY))
-
-    def cut(name: str) -> DataFrame:
-        return lookup_join(tables[name], cohort, [STAY], "left_semi").select(tables[name].columns)
-
+    cut = {name: tables[name].join(cohort, STAY, "left_semi").select(tables[name].columns) for name in CLINICAL_TABLES}
     with replacing(spark, output) as path:
-        save_export(spark, dict(zip(CLINICAL_TABLES, side_by_side(spark, cut, CLINICAL_TABLES))), path)
+        save_export(spark, cut, path)
         cohort.write.json(f"{path}/{MANIFEST_IDS}")
         manifest = {
             "patient_ids_file": MANIFEST_IDS,
@@ -88,7 +85,7 @@ def extract_cohort(tables: Tables, wanted: DataFrame, output: str) -> str:
             "files_extracted": list(EXPORT_FILES.values()),
         }
         (Location(spark, path) / MANIFEST_FILE).write_text(json.dumps(manifest, indent=2))
-    return path
+    return output
 
 
 def cohort_extract(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

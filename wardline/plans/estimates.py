@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from wardline.operators.describe import count_by
 from wardline.operators.features import stay_records
-from wardline.operators.joins import lookup_join
 from wardline.operators.outcomes import died
 from wardline.operators.projection import stack, to_numeric
 from wardline.schema import DIED, STAY, VITAL_SIGNS
@@ -13,8 +12,8 @@ from wardline.sources.tables import load_tables, read_table
 
 PERCENTILES = (5, 25, 50, 75, 95)
 
-# Ranks are off by at most one in this many values.
-_QUANTILE_ACCURACY = 1_000
+# With KLL sketches of this size, ranks are off by less than a tenth of a percent.
+_QUANTILE_SKETCH_SIZE = 4_096
 # Sketches of 2**14 ids are exact up to that many, and have a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
 
@@ -30,21 +29,22 @@ def approx_stays_per_lab(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_vitals_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Percentiles of each vital sign among stays that ended in death and those that didn't."""
+    """Percentiles of each vital sign among stays that ended in death and those that didn't.
+
+    Readings are reduced to a mergeable sketch per stay before they meet their stay's outcome.
+    """
     tables = load_tables(spark, data_dir, ["vitals", "patient", "apache_result"])
     outcomes = stay_records(tables).select(STAY, died().alias(DIED))
-    readings = lookup_join(to_numeric(tables["vitals"], VITAL_SIGNS), outcomes, [STAY], "inner")
-    ranks = [percentile / 100 for percentile in PERCENTILES]
-    sketches = (
-        F.struct(
-            F.lit(sign).alias("measure"),
-            F.count(sign).alias("value_count"),
-            F.percentile_approx(sign, ranks, _QUANTILE_ACCURACY).alias("estimates"),
-        )
+    readings = to_numeric(tables["vitals"], VITAL_SIGNS).groupBy(STAY)
+    stays = readings.agg(*(F.kll_sketch_agg_double(sign, _QUANTILE_SKETCH_SIZE).alias(sign) for sign in VITAL_SIGNS))
+    merged = (
+        F.struct(F.lit(sign).alias("measure"), F.kll_merge_agg_double(sign, _QUANTILE_SKETCH_SIZE).alias("sketch"))
         for sign in VITAL_SIGNS
     )
-    measures = readings.groupBy(DIED).agg(F.array(*sketches).alias("measures")).select(DIED, F.inline("measures"))
-    by_percentile = F.explode(F.map_from_arrays(F.lit(list(PERCENTILES)), "estimates"))
+    groups = stays.join(outcomes, STAY).groupBy(DIED).agg(F.array(*merged).alias("measures"))
+    measures = groups.select(DIED, F.inline("measures")).withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([percentile / 100 for percentile in PERCENTILES]))
+    by_percentile = F.explode(F.when(F.col("value_count") > 0, F.map_from_arrays(F.lit(list(PERCENTILES)), estimates)))
     return measures.select("*", by_percentile.alias("percentile", "estimate")).select(
         "measure", DIED, "percentile", "value_count", "estimate"
     )

@@ -12,12 +12,12 @@ from wardline.operators.retries import ask_log, ask_until_usable, first_replies
 from wardline.schema import EXPIRED, STAY, SURVIVED, UNKNOWN
 from wardline.sources.scratch import materialize, scratch_folder
 from wardline.sources.stored import StoredTable
-from wardline.sources.tables import load_tables, read_texts
+from wardline.sources.tables import load_tables, read_table
 
 
 def reply_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prediction and key factors of every reply, with a preview of its text."""
-    parsed = parse_replies(read_texts(spark, data_dir, "model_replies"))
+    parsed = parse_replies(read_table(spark, data_dir, "model_replies"))
     fields = ["reply_id", "parsed", "predicted", "key_factors"]
     distinct = parsed.select(*fields, preview("reply").alias("preview")).distinct()
     return distinct.select(*fields, join_factors().alias("factors_text"), "preview")
@@ -25,7 +25,7 @@ def reply_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reply_defect_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count how each model breaks the reply format, and write the defective replies aside."""
-    replies = read_texts(spark, data_dir, "model_replies")
+    replies = read_table(spark, data_dir, "model_replies")
     defective = F.col("verdict") != "ok"
     judged = parse_replies(replies).select(*replies.columns, verdict().alias("verdict"))
     # Only the texts that are set aside need to go through the shuffle.
@@ -38,7 +38,7 @@ def reply_defect_audit(spark: SparkSession, data_dir: str, output: str | None =
 
 def key_factor_ranking(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The ``n`` reasons that the models cite most often for each predicted outcome."""
-    usable = parse_replies(read_texts(spark, data_dir, "model_replies")).where(is_usable())
+    usable = parse_replies(read_table(spark, data_dir, "model_replies")).where(is_usable())
     factors = F.array_distinct(F.transform("key_factors", lambda factor: ascii_lower(F.trim(factor))))
     replies = usable.select("reply_id", "predicted", factors.alias("factors")).distinct()
     citations = replies.select("predicted", F.explode("factors").alias("factor")).where(F.col("factor") != "")
@@ -55,7 +55,7 @@ def votes(replies: DataFrame) -> DataFrame:
 
 def model_majority_vote(spark: SparkSession, data_dir: str) -> DataFrame:
     """One prediction per request: the label that more models voted for, ``UNKNOWN`` on a tie."""
-    ballots = votes(read_texts(spark, data_dir, "model_replies")).groupBy("request_id")
+    ballots = votes(read_table(spark, data_dir, "model_replies")).groupBy("request_id")
     counted = ballots.agg(
         F.count_if(F.col("vote") == EXPIRED).alias("expired_votes"),
         F.count_if(F.col("vote") == SURVIVED).alias("survived_votes"),
@@ -70,7 +70,7 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     Requests are first counted by their pattern of votes. Models are paired once per pattern, of
     which three models have at most 27, and never once per request.
     """
-    cast = votes(read_texts(spark, data_dir, "model_replies")).where(F.isnotnull("vote"))
+    cast = votes(read_table(spark, data_dir, "model_replies")).where(F.isnotnull("vote"))
     ballot = F.sort_array(F.collect_list(F.struct("model", (F.col("vote") == EXPIRED).alias("expired"))))
     patterns = cast.groupBy("request_id").agg(ballot.alias("ballot")).groupBy("ballot").count()
     later_voters = F.slice("ballot", F.col("index") + 2, F.size("ballot"))
@@ -89,7 +89,7 @@ def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that still have no usable prediction: the work list of the next run."""
     tables = load_tables(spark, data_dir, ["prediction_requests", "patient"])
     requests = tables["prediction_requests"].select("request_id", STAY)
-    replies = parse_replies(read_texts(spark, data_dir, "model_replies")).groupBy("request_id")
+    replies = parse_replies(read_table(spark, data_dir, "model_replies")).groupBy("request_id")
     history = replies.agg(
         F.bool_or(is_usable()).alias("answered"),
         F.count_distinct("reply_id").alias("attempts"),
@@ -97,14 +97,14 @@ def unanswered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     waiting = requests.distinct().join(history, "request_id", "left").where(~F.col("answered").eqNullSafe(True))
     known = tables["patient"].select(STAY, F.lit(True).alias("known_stay"))
-    listed = lookup_join(waiting, known, [STAY], counted=requests).fillna({"known_stay": False, "attempts": 0})
+    listed = lookup_join(waiting, known, [STAY]).fillna({"known_stay": False, "attempts": 0})
     return listed.select("request_id", STAY, "known_stay", "attempts", "last_replied_at")
 
 
 def replay_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """What asking up to three times gives, with the logged replies standing in for the models."""
     keys = ["request_id", "model"]
-    logged = first_replies(read_texts(spark, data_dir, "model_replies"), keys)
+    logged = first_replies(read_table(spark, data_dir, "model_replies"), keys)
     questions = logged.where(F.col("position") == 1).select(*keys)
     answers = ask_until_usable(questions, keys, ask_log(logged, keys)).answers
     return answers.select(*keys, F.col("attempts").alias("rounds"), "reply_id", "predicted")

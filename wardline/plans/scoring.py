@@ -16,13 +16,13 @@ from wardline.operators.replies import parse_replies
 from wardline.schema import EXPIRED, STAY, SURVIVED, UNKNOWN
 from wardline.sources.scratch import materialize, scratch_folder
 from wardline.sources.stored import StoredTable
-from wardline.sources.tables import load_tables, read_texts
+from wardline.sources.tables import load_tables, read_table
 
 
 def score_replies(replies: DataFrame, records: DataFrame) -> DataFrame:
     """Each distinct reply with its ``predicted`` and ``actual`` label and whether it is ``correct``."""
     answers = parse_replies(replies).select("reply_id", "model", STAY, "predicted").distinct()
-    scored = attach_truth(answers, records, counted=replies)
+    scored = attach_truth(answers, records)
     return scored.select(*answers.columns, "actual", is_correct().alias("correct"))
 
 
@@ -66,7 +66,7 @@ def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     def share_correct(among: Column) -> Column:
         return share(F.count_if(among & is_correct()), F.count_if(among))
 
-    by_model = attach_truth(answers, records, counted=replies).groupBy("model")
+    by_model = attach_truth(answers, records).groupBy("model")
     return by_model.agg(
         F.count("*").alias("answers"),
         F.count_if(actual == UNKNOWN).alias("unknown_truth"),
@@ -108,4 +108,4 @@ def accuracy_bootstrap_interval(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _replies_and_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     tables = load_tables(spark, data_dir, ["patient", "apache_result"])
-    return read_texts(spark, data_dir, "model_replies"), stay_records(tables)
+    return read_table(spark, data_dir, "model_replies"), stay_records(tables)

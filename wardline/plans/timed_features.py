@@ -5,13 +5,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions.times import interval
+from wardline.functions.times import interval, period_number
 from wardline.operators.as_of import state_as_of
 from wardline.operators.features import INTENSIVE_CARE
 from wardline.operators.joins import enrich, lookup_join
 from wardline.operators.projection import stack
 from wardline.schema import STAY
-from wardline.session import side_by_side
 from wardline.sources.scratch import materialize
 from wardline.sources.tables import load_tables
 
@@ -22,7 +21,7 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = INTENSIVE_CARE
     requests = tables["prediction_requests"].select("request_id", STAY, F.col("requested_at").alias("received_at"))
     known = state_as_of({spec.labs: tables["labs"], spec.vitals: tables["vitals"]}, requests, STAY, "received_at")
-    answered = lookup_join(requests.distinct(), known, [STAY, "received_at"], counted=requests)
+    answered = lookup_join(requests.distinct(), known, [STAY, "received_at"])
     return answered.select("request_id", STAY, *spec.measured())
 
 
@@ -35,9 +34,14 @@ def first_day_features(spark: SparkSession, data_dir: str, span: timedelta = tim
     limits = [first.alias("first_observed_at"), (first + interval(span)).alias("end")]
     days = materialize(stack(measurements).groupBy(STAY).agg(*limits))
 
+    # A first day touches two periods of its own length. Joining on them spreads a long stay over many tasks.
+    touched = F.sequence(period_number("first_observed_at", span), period_number("end", span))
+    ends = days.select(STAY, "end", F.explode(touched).alias("period"))
+
     def early(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, days, [STAY], "inner").where(F.col("observed_at") < F.col("end"))
+        placed = rows.withColumn("period", period_number("observed_at", span))
+        return placed.join(ends, [STAY, "period"]).where(F.col("observed_at") < F.col("end"))
 
-    merged = spec.state.merge(spec.row_states(*side_by_side(spark, early, measurements)), [STAY])
+    merged = spec.state.merge(spec.row_states(*map(early, measurements)), [STAY])
     stays = enrich(tables["patient"].select(STAY), [days, merged], STAY)
     return stays.select(STAY, "first_observed_at", *spec.measured())

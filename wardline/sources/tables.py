@@ -14,9 +14,6 @@ from wardline.sources.files import Location
 
 Tables = Mapping[str, DataFrame]
 
-_LEAST_TEXT_BYTES_PER_TASK = 200_000
-_BUSY_BYTES_PER_CORE = 8_000_000
-
 
 class MissingInputError(FileNotFoundError):
     """Some files of a data set are absent. ``missing`` maps each such table to its file."""
@@ -50,18 +47,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return load_tables(spark, folder, [name])[name]
 
 
-def read_texts(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """``read_table`` for texts that are costly to process.
-
-    Spark sizes tasks by compressed bytes, which leaves most cores idle on a small table of text.
-    Such a table is dealt out to them; a larger one is left as it is.
-    """
-    table = read_table(spark, folder, name)
-    size, cores = (Location(spark, folder) / f"{name}.parquet").size(), spark.sparkContext.defaultParallelism
-    tasks = min(cores, size // _LEAST_TEXT_BYTES_PER_TASK)
-    return table.repartition(tasks) if tasks > 1 and size < cores * _BUSY_BYTES_PER_CORE else table
-
-
 def small_table(spark: SparkSession, rows: Sequence[tuple], layout: Layout) -> DataFrame:
     """A few rows as a table. Sent as Arrow, it has a known size and needs no Python worker."""
     schema = StructType.fromDDL(ddl(layout))
