@@ -9,6 +9,7 @@ import json
 import math
 import random
 import re
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -141,3 +142,11 @@ def test_payloads_without_records_can_be_kept(spark):
     payloads = frame(spark, "payload string", [("[]",), ('{"age": 3}',)])
     kept = explode_records(payloads, LAYOUT, keep_empty=True)
     assert_rows(kept.select("payload", F.isnull("position"), "age"), [("[]", True, None), ('{"age": 3}', False, 3)])
+
+
+def test_a_cut_off_reply_that_repeats_the_id_is_read_in_linear_time(spark):
+    # A made-up reply of a model that is stuck in a loop.
+    stuck = frame(spark, "reply string", [("{" + '"patient_id": 1, ' * 60_000,)])
+    started = time.monotonic()
+    assert_rows(parse_replies(stuck).select("parsed", "predicted"), [(False, "UNKNOWN")])
+    assert time.monotonic() - started < 20

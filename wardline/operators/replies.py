@@ -10,7 +10,8 @@ from wardline.operators.projection import computed_once
 from wardline.schema import EXPIRED, STAY, SURVIVED, UNKNOWN
 
 # A reply's object: the first pair of braces, with none between them, that mentions "patient_id".
-OBJECT_PATTERN = r'\{[^{}]*"patient_id"[^{}]*\}'
+# The mention is checked by a lookahead, so a reply that repeats it without end is still read once.
+OBJECT_PATTERN = r'\{(?=[^{}]*?"patient_id")[^{}]*+\}'
 
 # The id is read as text, so that a quoted id and a bare one come out alike.
 _REPLY_FIELDS = {"patient_id": "string", "prediction": "variant", "key_factors": "variant"}
