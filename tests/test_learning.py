@@ -3,7 +3,6 @@
 import csv
 import io
 import json
-from collections import defaultdict
 
 import numpy as np
 import pandas as pd
@@ -158,15 +157,19 @@ def test_examples_are_the_nearest_fully_measured_stays(spark, data_dir, features
     assert_rows(similar_stay_examples(spark, data_dir), expected)
 
 
-def test_few_shot_prompts_add_the_examples_to_the_plain_prompt(spark, data_dir, features):
-    unknown = {stay for (stay,) in rows_of(features.where("actualicumortality IS NULL").select(STAY))}
-    plain = dict(rows_of(prediction_prompts(spark, data_dir).select(STAY, "prompt")))
-    examples = defaultdict(list)
-    for stay, _, neighbor, _, died in rows_of(similar_stay_examples(spark, data_dir)):
-        examples[stay].append((str(neighbor), "UNKNOWN" if neighbor in unknown else "EXPIRED" if died else "SURVIVED"))
+def test_every_prompt_gets_the_five_nearest_stays_with_a_known_outcome(spark, data_dir, features):
+    stays = features.toPandas()
+    points, ids = standardized(stays, EXAMPLE_FEATURES), stays[STAY].tolist()
+    known = stays.dropna(subset=["actualicumortality", *EXAMPLE_FEATURES])
+    outcomes = dict(zip(known[STAY], np.where(known["expired"], "EXPIRED", "SURVIVED")))
+    examples = {}
+    for own, point in zip(ids, points):
+        by_distance = sorted(zip(np.linalg.norm(points - point, axis=1).round(11), ids))
+        examples[own] = [(str(id_), outcomes[id_]) for _, id_ in by_distance if id_ in outcomes and id_ != own][:5]
 
+    plain = dict(rows_of(prediction_prompts(spark, data_dir).select(STAY, "prompt")))
     prompts = rows_of(few_shot_prompts(spark, data_dir))
-    assert len(prompts) == len(plain) > len(examples) > 0
+    assert len(prompts) == len(plain) > len(known) > 5
     for stay, count, prompt in prompts:
         question, _, table = prompt.partition(f"\n{EXAMPLES_HEADING}")
         shown = [(line[STAY], line["outcome"]) for line in csv.DictReader(io.StringIO(table, newline=""))]
@@ -187,3 +190,14 @@ def test_models_and_baselines_are_judged_on_the_same_replies(spark, data_dir):
 @pytest.mark.parametrize("query", [similar_stay_examples, stay_clusters, risk_key_factors])
 def test_no_stays_give_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()
+
+
+def test_no_lab_count_is_clipped(spark):
+    counts = spark.range(1).selectExpr("24323 AS lab_count")
+    assert_rows(counts.select(clinical_terms()["lab_count"][0]), [(np.log(24_324).item(),)])
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark):
+    points = spark.range(200).selectExpr("id", "array(sin(id), cos(3 * id)) AS point")
+    with pytest.raises(RuntimeError, match="settled"):
+        k_means(points, "id", 5, starts=2, iterations=1)

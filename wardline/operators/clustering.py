@@ -8,34 +8,38 @@ from pyspark.sql import functions as F
 
 from wardline.sources.tables import small_table
 
-_SEEDS = range(10)
 _ROWS_PER_TASK = 50_000
-_MAX_TASKS = 20_000
 
 
-def k_means(points: DataFrame, key: str, k: int, tolerance: float = 0.005) -> tuple[DataFrame, DataFrame]:
+def k_means(
+    points: DataFrame, key: str, k: int, tolerance: float = 0.005, starts: int = 10, iterations: int = 500
+) -> tuple[DataFrame, DataFrame]:
     """Cluster rows by ``point``, an array of doubles, until no centre moves by ``tolerance``.
 
     Returns each ``key`` with its ``cluster_id`` and ``distance`` from the cluster's mean, and each
-    cluster's ``centre`` and ``size``. Clusters are numbered from 1 by their lowest key.
+    cluster's ``centre`` and ``size``. Clusters are numbered from 1 by their lowest key. Raises
+    ``RuntimeError`` if none of the ``starts`` settles within ``iterations`` with every cluster in use.
     """
     # The random start depends on where each row lies, so the layout is made a function of the keys.
-    tasks = min(points.count() // _ROWS_PER_TASK + 1, _MAX_TASKS)
-    laid_out = points.repartition(tasks, key).sortWithinPartitions(key)
+    laid_out = points.repartition(points.count() // _ROWS_PER_TASK + 1, key).sortWithinPartitions(key)
     vector = array_to_vector("point")
     possible = len(points.select("point").distinct().take(k))
 
-    members, clusters = points.withColumn("prediction", F.lit(0)), []
-    for seed in _SEEDS:
+    members = points.withColumn("prediction", F.lit(0))
+    for seed in range(starts):
         if possible > 1:
-            learner = KMeans(k=possible, seed=seed, initSteps=2 + seed, tol=tolerance, maxIter=500)
+            learner = KMeans(k=possible, seed=seed, initSteps=2 + seed, tol=tolerance, maxIter=iterations + 1)
             model = learner.fit(laid_out.withColumn("features", vector))
+            if model.summary.numIter > iterations:
+                continue
             members = model.transform(points.withColumn("features", vector))
         centre = vector_to_array(Summarizer.mean(vector))
         clusters = members.groupBy("prediction").agg(centre, F.count("*"), F.min(key).alias("lowest")).collect()
         # A start can leave a cluster without members. It is rare, and another start cures it.
         if len(clusters) == possible:
             break
+    else:
+        raise RuntimeError(f"None of {starts} starts settled on {possible} clusters within {iterations} iterations")
 
     numbered = [(number, *row[:3]) for number, row in enumerate(sorted(clusters, key=lambda row: row.lowest), 1)]
     layout = {"cluster_id": "int", "prediction": "int", "centre": "array<double>", "size": "bigint"}

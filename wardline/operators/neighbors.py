@@ -11,17 +11,16 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.joins import lookup_join
 from wardline.operators.kd_tree import KdTree
+from wardline.operators.projection import stack
 from wardline.operators.ranking import top_per_group
 from wardline.sources.scratch import materialize
 
 CELL_SITES = 100_000
-# The cell borders come from a sample of at most about two million points.
-MAX_CELLS = 65_536
 _SAMPLE_PER_CELL = 32
 _BOX_POINTS = 192
 
@@ -31,16 +30,30 @@ _SLACK = 1e-9
 _FOUND = "point array<double>, neighbors array<bigint>, distances array<double>"
 
 
-def nearest_neighbors(points: DataFrame, key: str, k: int, cell_sites: int = CELL_SITES) -> DataFrame:
+def nearest_neighbors(
+    points: DataFrame,
+    key: str,
+    k: int,
+    cell_sites: int = CELL_SITES,
+    max_cells: int = 65_536,
+    eligible: Column | None = None,
+) -> DataFrame:
     """The ``k`` nearest other rows of each row: ``position``, ``neighbor_id`` and ``distance``.
 
     ``points`` has a unique bigint ``key`` and ``point``, an array of finite doubles. It is read
-    several times. Distances are Euclidean, and ties go to the lower id.
+    several times. Distances are Euclidean, and ties go to the lower id. If ``eligible`` is given, only
+    the rows that meet it can be neighbours.
+
+    A task holds a cell of about ``cell_sites`` distinct points, and the borders are drawn from a sample
+    of 32 points for each cell. More points than fit into ``max_cells`` cells raise ``ValueError``.
     """
     wanted = k + 1
-    lowest_ids = top_per_group(points, ["point"], [key], wanted)
+    offered = points if eligible is None else points.where(eligible)
+    lowest_ids = top_per_group(offered.select(key, "point"), ["point"], [key], wanted)
+    if eligible is not None:
+        lowest_ids = stack([lowest_ids, points.select("point")])
     sites = materialize(lowest_ids.groupBy("point").agg(F.collect_list(key).alias("ids")))
-    cells = _draw_cells(sites, cell_sites)
+    cells = _draw_cells(sites, cell_sites, max_cells)
 
     @F.arrow_udf("bigint")
     def cell_of(point: pa.Array) -> pa.Array:
@@ -91,11 +104,13 @@ def nearest_neighbors(points: DataFrame, key: str, k: int, cell_sites: int = CEL
     )
 
 
-def _draw_cells(sites: DataFrame, cell_sites: int) -> KdTree:
+def _draw_cells(sites: DataFrame, cell_sites: int, max_cells: int) -> KdTree:
     """Cell borders from a sample of the sites. They decide where work is done, not what is found."""
     count = sites.count()
     parallelism = min(sites.sparkSession.sparkContext.defaultParallelism, count // (8 * _BOX_POINTS))
-    cells = min(max(math.ceil(count / cell_sites), parallelism), MAX_CELLS)
+    cells = max(math.ceil(count / cell_sites), parallelism)
+    if cells > max_cells:
+        raise ValueError(f"{count} distinct points need {cells} cells; raise cell_sites or max_cells")
     fraction = min(cells * _SAMPLE_PER_CELL / max(count, 1), 1.0)
     sample = sites.select("point").sample(fraction, seed=0).toArrow()
     return KdTree(_matrix(sample["point"]), _SAMPLE_PER_CELL)
@@ -107,9 +122,8 @@ def _search(seekers: pa.Table, residents: pa.Table, wanted: int) -> pa.Table:
     distances = np.full((len(queries), wanted), np.inf)
     neighbors = np.zeros((len(queries), wanted), dtype=np.int64)
 
-    if len(seekers) and len(residents):
-        id_lists = residents["ids"].combine_chunks()
-        ids = id_lists.flatten().to_numpy()
+    id_lists = residents["ids"].combine_chunks()
+    if len(seekers) and len(ids := id_lists.flatten().to_numpy()):
         places = np.repeat(_matrix(residents["point"]), id_lists.value_lengths().to_numpy(), axis=0)
         boxes = KdTree(places, _BOX_POINTS)
         box_of = boxes.locate(places)

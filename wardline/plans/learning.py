@@ -16,14 +16,14 @@ from wardline.plans.features import read_features
 from wardline.plans.scoring import score_stays
 from wardline.schema import CREDIBLE_RANGES, CRITICAL_LABS, DIED, MORTALITY, STAY, STAY_DAYS
 from wardline.sources.scratch import materialize, scratch_folder
-from wardline.sources.tables import read_texts, small_table
+from wardline.sources.tables import read_table, small_table
 
 log = logging.getLogger(__name__)
 
 ODDS_FEATURES = ("age", "lab_count", "has_lactate", "heartrate_mean", "systemicsystolic_mean", "temperature_mean")
 
-_MAX_LAB_COUNT = 5_000
-_MAX_DAYS = 3_650
+# The exponential of anything larger overflows a double.
+_LARGEST_EXPONENT = 709.0
 
 
 def clinical_terms() -> dict[str, list[Column]]:
@@ -37,8 +37,7 @@ def clinical_terms() -> dict[str, list[Column]]:
         value = F.col(name)
         scaled = F.when(value.between(lowest, highest), (value - typical) / ((highest - lowest) / 10))
         terms[name] = [F.coalesce(scaled, F.lit(0.0)), scaled.isNull()]
-    labs_drawn = F.least(F.coalesce("lab_count", F.lit(0)), F.lit(_MAX_LAB_COUNT))
-    terms["lab_count"] = [F.log1p(labs_drawn), F.isnull("lab_count")]
+    terms["lab_count"] = [F.log1p(F.coalesce("lab_count", F.lit(0))), F.isnull("lab_count")]
     terms["gender"] = [F.lower(F.trim("gender")).eqNullSafe("female")]
     return terms | {f"has_{keyword}": [F.col(f"has_{keyword}")] for keyword in CRITICAL_LABS}
 
@@ -97,7 +96,7 @@ def models_against_baselines(spark: SparkSession, data_dir: str, output: str | N
     All three are judged on the same questions: the model's replies about held-out stays.
     """
     scored, _ = _learn_risk(spark, data_dir, output)
-    stays = score_stays(read_texts(spark, data_dir, "model_replies"), scored.where(F.col("data_role") == "test"))
+    stays = score_stays(read_table(spark, data_dir, "model_replies"), scored.where(F.col("data_role") == "test"))
 
     def accuracy_of(predicts_death: Column) -> Column:
         return share(F.sum(F.when(predicts_death == F.col(DIED), F.col("trials")).otherwise(0)), F.sum("trials"))
@@ -121,7 +120,7 @@ def length_of_stay_model(spark: SparkSession, data_dir: str, output: str | None
     train = stays.where(F.col("data_role") == "train")
     folder = output or scratch_folder(spark, "stay-model")
     model = fit_and_save(train, clinical_terms(), F.log(STAY_DAYS), "gaussian", folder)
-    days = F.least(F.exp(model.score()), F.lit(_MAX_DAYS)) if model else F.lit(None).cast("double")
+    days = F.exp(F.least(model.score(), F.lit(_LARGEST_EXPONENT))) if model else F.lit(None).cast("double")
     estimated = stays.select(STAY, "data_role", STAY_DAYS, days.alias("predicted_days"))
     log.info("Length of stay on the test stays: %s", length_quality(estimated))
     return estimated

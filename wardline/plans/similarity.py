@@ -1,6 +1,8 @@
 """Stays that resemble each other. Outcomes play no part in what counts as similar."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from wardline.operators.outcomes import drop_outcomes, outcome_label
 from wardline.operators.scaling import z_scores
 from wardline.plans.features import read_features
 from wardline.plans.prediction import INSTRUCTION
-from wardline.schema import DIED, STAY, UNKNOWN
+from wardline.schema import DIED, MORTALITY, STAY
 from wardline.sources.scratch import materialize, scratch_folder
 from wardline.sources.stored import StoredTable
 
@@ -32,14 +34,16 @@ def similar_stay_examples(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
 def few_shot_prompts(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Every stay's prediction prompt, followed by its ``k`` most similar stays and how they ended.
 
-    A stay's own outcome is never in its prompt. One that isn't fully measured gets no examples.
+    Examples are fully measured stays whose outcome is known, and never the stay itself. A measurement
+    that the stay being asked about lacks is taken to be the average.
     """
     stays = materialize(read_features(spark, data_dir))
     visible = drop_outcomes(stays).columns
     shown = [*visible, "outcome"]
-    labelled = stays.withColumn("outcome", outcome_label(stays, null_label=UNKNOWN))
-    in_order = F.sort_array(F.collect_list(F.struct("position", "line")))["line"]
-    similar = _neighbors_with(labelled, csv_values(shown).alias("line"), k).groupBy(STAY).agg(in_order.alias("lines"))
+    labelled = stays.withColumn("outcome", outcome_label(stays))
+    instructive = reduce(and_, map(F.isnotnull, [MORTALITY, *EXAMPLE_FEATURES]))
+    similar = _neighbors_with(labelled, csv_values(shown).alias("line"), k, instructive).groupBy(STAY)
+    similar = similar.agg(F.sort_array(F.collect_list(F.struct("position", "line")))["line"].alias("lines"))
 
     examples = F.concat(F.lit(EXAMPLES_HEADING), csv_header(shown), F.array_join("lines", ""))
     return enrich(stays, [similar], STAY).select(
@@ -52,7 +56,7 @@ def few_shot_prompts(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 def stay_clusters(spark: SparkSession, data_dir: str, output: str | None = None, k: int = 5) -> DataFrame:
     """Group the stays into ``k`` clinical profiles, and write each profile's centre and size."""
     stays = materialize(read_features(spark, data_dir).select(STAY, *PROFILE_FEATURES))
-    members, centres = k_means(_points(stays, PROFILE_FEATURES), STAY, k)
+    members, centres = k_means(_with_point(stays, PROFILE_FEATURES).select(STAY, "point"), STAY, k)
     coordinates = (F.get("centre", axis).alias(f"{name}_z") for axis, name in enumerate(PROFILE_FEATURES))
     StoredTable(spark, output or scratch_folder(spark, "profiles")).replace(
         centres.select("cluster_id", "size", *coordinates)
@@ -60,13 +64,12 @@ def stay_clusters(spark: SparkSession, data_dir: str, output: str | None = None,
     return members
 
 
-def _neighbors_with(stays: DataFrame, detail: Column, k: int) -> DataFrame:
-    """Each fully measured stay's nearest others, with one ``detail`` of each neighbour's record."""
-    measured = stays.dropna(subset=EXAMPLE_FEATURES)
-    neighbors = materialize(nearest_neighbors(_points(measured, EXAMPLE_FEATURES), STAY, k))
-    details = measured.select(F.col(STAY).alias("neighbor_id"), detail)
+def _neighbors_with(stays: DataFrame, detail: Column, k: int, eligible: Column | None = None) -> DataFrame:
+    """Each stay's nearest eligible others, with one ``detail`` of each neighbour's record."""
+    neighbors = materialize(nearest_neighbors(_with_point(stays, EXAMPLE_FEATURES), STAY, k, eligible=eligible))
+    details = stays.select(F.col(STAY).alias("neighbor_id"), detail)
     return lookup_join(neighbors, details, ["neighbor_id"]).select(*neighbors.columns, details.columns[-1])
 
 
-def _points(stays: DataFrame, features: Sequence[str]) -> DataFrame:
-    return stays.select(STAY, F.array(*z_scores(stays, features)).alias("point"))
+def _with_point(stays: DataFrame, features: Sequence[str]) -> DataFrame:
+    return stays.withColumn("point", F.array(*z_scores(stays, features)))
