@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from tests.support import Recorded, assert_rows, frame, records_of, rows_of
 from wardline.models import offline
+from wardline.models.calls import Briefed
+from wardline.models.identity import identity
 from wardline.operators.retries import ask_model, ask_until_usable
 from wardline.operators.stages import Stage
 from wardline.plans.prediction import (
     INSTRUCTION,
     predict_from_payloads,
     prediction_prompts,
+    run_payload_predictions,
     run_predictions,
     with_context,
 )
@@ -74,6 +77,22 @@ def test_later_runs_ask_only_about_unfinished_requests(requests, features, model
         assert not any(name in call["prompt"] for name in (*OUTCOME_COLUMNS, "actual"))
 
 
+def test_no_answer_is_reused_after_a_change_of_model_wording_or_record(requests, features, model, tmp_path):
+    def run(chosen, records=features):
+        scored = run_predictions(requests.where("request_id = 1"), records, chosen, str(tmp_path / "out"))
+        return tuple(scored.select("predicted", "run").first())
+
+    assert run(model) == run(model) == ("EXPIRED", 1)
+    assert run(lambda *_: '{"patient_id": 1, "prediction": "SURVIVED"}') == ("SURVIVED", 3)
+    assert run(lambda *_: '{"patient_id": 1, "prediction": "EXPIRED"}') == ("EXPIRED", 4)
+    assert run(Briefed(model, "Guess.", "Oracle", {"seed": 1})) == ("EXPIRED", 5)
+    assert run(Briefed(model, "Guess.", "Oracle", {"seed": 1}), features.drop("age", "has_lactate")) == ("SURVIVED", 6)
+    last = model.calls()[-1]
+    assert (last["prompt"][:8], last["mission"], last["params"]) == (
+        "Guess.\n\n", "Oracle", {"max_tokens": 1_000, "seed": 1}
+    )
+
+
 def test_a_stop_loses_only_the_uncommitted_portion(spark, features, model, tmp_path, monkeypatch):
     requests = spark.range(40).select(F.col("id").alias("request_id"), F.lit(1).cast("bigint").alias(STAY))
     commit = VersionLog.commit
@@ -110,6 +129,7 @@ def test_a_failed_call_stops_no_other_and_can_be_retried(spark, requests, featur
             raise ConnectionError("lost")
         return "I would rather not say." if "\n3," in prompt else offline.MORTALITY_RULE(prompt, mission, params)
 
+    flaky.identity = identity(model)
     output, known = str(tmp_path / "out"), requests.where("request_id <= 3")
     first = run_predictions(known, features, flaky, output)
     assert_rows(first.select("request_id", "predicted"), [(1, "EXPIRED"), (2, "UNKNOWN"), (3, "UNKNOWN")])
@@ -134,6 +154,27 @@ def test_only_cleaned_payloads_reach_the_model(spark, model):
     assert len(model.calls()) == 1
 
 
+def test_payload_predictions_are_saved_and_read_without_further_calls(spark, tmp_path):
+    model = Recorded(offline.WarningSigns(needs_age=True), tmp_path / "calls")
+    texts = [
+        '{"patientunitstayid": 7, "age": 80, "expired": false}',
+        '{"patientunitstayid": 7, "age": "", "expired": true}',
+        "[]",
+    ]
+    scored = run_payload_predictions(
+        frame(spark, "record_payloads", [(n, 7, text) for n, text in enumerate(texts)]), model, str(tmp_path / "out")
+    )
+    expected = [
+        (0, 7, "answered", "SURVIVED", ["age"], "SURVIVED", True),
+        (1, 7, "failed", "UNKNOWN", [], "EXPIRED", False),
+        (2, 7, "no_record", "UNKNOWN", [], "UNKNOWN", True),
+    ]
+    assert_rows(scored.drop("reply"), expected)
+    errors = StoredTable(spark, str(tmp_path / "out/replies")).read().select("reply_error").dropna()
+    assert rows_of(errors) == [("ValueError: the record has no age",)]
+    assert scored.count() == 3 and len(model.calls()) == 2
+
+
 def test_each_attempt_asks_only_the_unresolved_questions(spark, tmp_path):
     log = Recorded(None, tmp_path / "calls")
 

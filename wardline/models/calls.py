@@ -5,7 +5,7 @@ import threading
 import time
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 Model = Callable[[str, str, Mapping[str, object]], str | bytes]
 Outcome = tuple[str | bytes | None, str | None]
@@ -19,6 +19,19 @@ class ModelBusyError(Exception):
         self.retry_after = retry_after
 
 
+@dataclass(frozen=True)
+class Briefed:
+    """A model with the user's own wording and parameters, which take the place of a job's."""
+
+    model: Model
+    instruction: str | None = None
+    mission: str | None = None
+    params: Mapping[str, object] = field(default_factory=dict)
+
+    def __call__(self, prompt: str, mission: str, params: Mapping[str, object]) -> str | bytes:
+        return self.model(prompt, mission, params)
+
+
 @dataclass(frozen=True)
 class CallLimits:
     """How hard a stage may press its model.

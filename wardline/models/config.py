@@ -13,6 +13,11 @@
 
     [planner]
     callable = "my_package.models:planner"
+    instruction = "Plan a week of meals."
+    mission = "You are a dietitian who cooks on a budget."
+    params = { max_tokens = 4000 }
+
+Any role may set ``instruction``, ``mission`` and ``params``; what it leaves out stays as the job has it.
 """
 
 import pkgutil
@@ -21,7 +26,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from wardline.models import offline
-from wardline.models.calls import CallLimits, Model
+from wardline.models.calls import Briefed, CallLimits, Model
 from wardline.models.hosted import FORMATS
 
 
@@ -51,13 +56,22 @@ OFFLINE = ModelChoice(
 def parse_models(toml_text: str) -> ModelChoice:
     """The models that a configuration names. A role that it leaves out has no model."""
     sections = tomllib.loads(toml_text)
+    return choose_models(sections, sections.pop("limits", {}))
+
+
+def choose_models(roles: Mapping[str, Mapping], limits: Mapping) -> ModelChoice:
+    """``parse_models`` for settings that are already parsed."""
     try:
-        limits = CallLimits(**sections.pop("limits", {}))
-        return ModelChoice({role: _model(role, **settings) for role, settings in sections.items()}, limits)
+        return ModelChoice({role: _briefed(role, **settings) for role, settings in roles.items()}, CallLimits(**limits))
     except TypeError as error:
         raise ValueError(f"The model configuration has a wrong or missing setting: {error}") from None
 
 
+def _briefed(role: str, **settings) -> Model:
+    briefing = {name: settings.pop(name) for name in ("instruction", "mission", "params") if name in settings}
+    return Briefed(_model(role, **settings), **briefing) if briefing else _model(role, **settings)
+
+
 def _model(role: str, **settings) -> Model:
     if "callable" in settings:
         return pkgutil.resolve_name(settings["callable"])

@@ -51,6 +51,10 @@ class HostedModel(ABC):
     timeout_seconds: float = 120.0
     send: Callable[[str, Mapping[str, str], bytes, float], Response] = post
 
+    @property
+    def identity(self) -> str:
+        return f"{self.model} at {self.url}"
+
     def __call__(self, prompt: str, mission: str, params: Params) -> str | bytes:
         key = os.environ.get(self.key_variable, "").strip()
         if not key or not key.isprintable():

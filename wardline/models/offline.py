@@ -45,29 +45,47 @@ def _at_least(field: str | None, threshold: float) -> bool:
     return bool(field and _NUMBER.fullmatch(field)) and threshold <= float(field) < math.inf
 
 
-def _two_of_three_signs(prompt: str) -> str:
-    """Read the CSV record after the instruction, and predict death on two of three warning signs."""
-    _, _, table = prompt.partition("\n\n")
-    csv.field_size_limit(max(csv.field_size_limit(), len(table)))
-    lines = csv.reader(io.StringIO(table, newline=""))
-    record = dict(zip(next(lines, []), next(lines, [])))
-    signs = {
-        "age": _at_least(record.get("age"), 75),
-        "has_lactate": record.get("has_lactate", "").lower() == "true",
-        "heartrate_max": _at_least(record.get("heartrate_max"), 130),
-    }
-    factors = [name for name, present in signs.items() if present]
-    stay = record.get(STAY, "")
-    return json.dumps(
-        {
-            "patient_id": int(stay) if _INTEGER.fullmatch(stay) else None,
-            "prediction": EXPIRED if len(factors) >= 2 else SURVIVED,
-            "key_factors": factors,
+@dataclass(frozen=True)
+class WarningSigns:
+    """Reads the CSV record after the instruction, and predicts death on ``min_checks`` of three signs.
+
+    That parameter is 2 unless it is given. With ``needs_age``, a record without an age is refused.
+    """
+
+    needs_age: bool = False
+
+    def __call__(self, prompt: str, mission: str, params: Mapping[str, object]) -> str:
+        _, _, table = prompt.partition("\n\n")
+        csv.field_size_limit(max(csv.field_size_limit(), len(table)))
+        lines = csv.reader(io.StringIO(table, newline=""))
+        record = dict(zip(next(lines, []), next(lines, [])))
+        if self.needs_age and not record.get("age"):
+            raise ValueError("the record has no age")
+        signs = {
+            "age": _at_least(record.get("age"), 75),
+            "has_lactate": record.get("has_lactate", "").lower() == "true",
+            "heartrate_max": _at_least(record.get("heartrate_max"), 130),
         }
-    )
+        factors = [name for name, present in signs.items() if present]
+        stay = record.get(STAY, "")
+        return json.dumps(
+            {
+                "patient_id": int(stay) if _INTEGER.fullmatch(stay) else None,
+                "prediction": EXPIRED if len(factors) >= params.get("min_checks", 2) else SURVIVED,
+                "key_factors": factors,
+            }
+        )
+
+
+class Echo(OfflineModel):
+    """Shows what a real model would be sent: the mission, the token limit and the prompt."""
+
+    def __call__(self, prompt: str, mission: str, params: Mapping[str, object]) -> str:
+        return f"{mission}|{params.get('max_tokens', '')}|{super().__call__(prompt, mission, params)}"
 
 
 TEXT = OfflineModel(_reversed_words, max_prompt_length=8_000)
 IMAGE = OfflineModel(_digest, max_prompt_length=4_000)
 SPEECH = OfflineModel(str.encode, max_prompt_length=8_000)
-MORTALITY_RULE = OfflineModel(_two_of_three_signs)
+ECHO = Echo(str, max_prompt_length=8_000)
+MORTALITY_RULE = WarningSigns()

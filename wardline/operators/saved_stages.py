@@ -3,6 +3,7 @@
 import json
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,30 +19,39 @@ def run_saved_stages(inputs: DataFrame, key: str, stages: Sequence[Stage], folde
     """Run stages one after another, saving each to ``folder/<name>`` before the next reads it.
 
     ``key`` is unique in ``inputs``. A stage is called only for the keys that have an input and no
-    saved output, so running again resumes the job and retries its failures. Returns, for each
-    stage, its saved outputs and this run's failures: ``key``, ``output``, ``media_type``, ``error``
-    and the ``run`` that made the call. The errors of earlier runs stay in the stage's table.
+    output saved for the same prompt, model, mission and parameters. So running again resumes the job,
+    retries its failures and redoes what has changed. Returns, for each stage, its valid outputs and
+    this run's failures: ``key``, ``digest``, ``output``, ``media_type``, ``error`` and the ``run`` that
+    made the call. Outdated outputs and the errors of earlier runs stay in the stage's table.
     """
     run = start_run(inputs.sparkSession, folder)
     succeeded = F.isnull("error")
     calls: dict[str, DataFrame] = {}
+
+    def texts(source: str) -> DataFrame:
+        if source in calls:
+            return calls[source].where(succeeded).select(key, F.col("output").alias(source))
+        return inputs.select(key, source).where(F.isnotnull(source))
+
     for stage in stages:
         table = StoredTable(inputs.sparkSession, f"{folder}/{stage.name}")
-        if stage.source in calls:
-            pending = calls[stage.source].where(succeeded).select(key, F.col("output").alias(stage.source))
-        else:
-            pending = inputs.select(key, stage.source).where(F.isnotnull(stage.source))
-        if table.exists():
-            pending = pending.join(table.read().where(succeeded), key, "left_anti")
+        wanted = reduce(lambda left, right: left.join(right, key), map(texts, dict.fromkeys(stage.sources)))
+        pending = wanted = wanted.withColumn("digest", stage.digest())
+        if resumed := table.exists():
+            pending = wanted.join(table.read().where(succeeded), [key, "digest"], "left_anti")
         made = apply_stage(pending, stage).select(
             key,
+            "digest",
             F.col(stage.name).alias("output"),
             F.lit(stage.media_type).alias("media_type"),
             F.col(stage.error).alias("error"),
             F.lit(run).alias("run"),
         )
         table.write(made.where(F.isnotnull("output") | ~succeeded))
-        calls[stage.name] = table.read().where(succeeded | (F.col("run") == run))
+        saved = table.read().where(succeeded | (F.col("run") == run))
+        if resumed:
+            saved = saved.join(materialize(wanted.select(key, "digest")), [key, "digest"], "left_semi")
+        calls[stage.name] = saved
     return calls
 
 

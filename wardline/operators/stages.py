@@ -1,5 +1,6 @@
 """Model stages: a text, image or speech model applied to every row of a table."""
 
+import json
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -8,8 +9,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions.columns import named
 from wardline.functions.text import stage_prompt
-from wardline.models.calls import Caller, CallLimits, Model
+from wardline.models.calls import Briefed, Caller, CallLimits, Model
+from wardline.models.identity import identity
 from wardline.operators.projection import computed_once
 
 TEXT = "text/plain"
@@ -26,11 +29,13 @@ class Stage:
     The prompt is ``instruction``, a blank line and the source text. ``pre_process`` may rewrite
     that text on its way to the model; the source column stays as it is. ``mission`` and ``params``
     are handed to the model beside the prompt. A ``media_type`` other than text gives bytes.
+
+    Several sources are joined by blank lines. What a ``Briefed`` model sets overrides the stage's own.
     """
 
     name: str
     model: Model
-    source: str
+    source: str | tuple[str, ...]
     instruction: str = ""
     mission: str = ""
     params: Mapping[str, object] = field(default_factory=dict)
@@ -38,6 +43,22 @@ class Stage:
     pre_process: Callable[[Column], Column] | None = None
     limits: CallLimits = CallLimits()
 
+    def __post_init__(self):
+        if isinstance(own := self.model, Briefed):
+            for name, value in (vars(own) | {"params": {**self.params, **own.params}}).items():
+                if value is not None:
+                    object.__setattr__(self, name, value)
+
+    @property
+    def sources(self) -> tuple[str, ...]:
+        return (self.source,) if isinstance(self.source, str) else self.source
+
+    @property
+    def settings(self) -> str:
+        """All that decides an answer besides the prompt, as JSON."""
+        settings = {"model": identity(self.model), "mission": self.mission, "params": dict(self.params)}
+        return json.dumps(settings, sort_keys=True, default=str)
+
     @property
     def error(self) -> str:
         """The name of the column that holds the error of a failed call."""
@@ -45,27 +66,31 @@ class Stage:
 
     def prompt(self) -> Column:
         """The prompt of each row; null, which makes no call, where there is no input."""
-        text = F.col(self.source)
+        text = reduce(lambda upper, lower: F.concat(upper, F.lit("\n\n"), lower), map(F.col, self.sources))
         return stage_prompt(self.instruction, self.pre_process(text) if self.pre_process else text)
 
+    def digest(self) -> Column:
+        """The SHA-256 of the settings and each row's prompt. A stored answer is good only for the same digest."""
+        return F.sha2(F.concat_ws("\n", F.lit(self.settings), self.prompt()), 256)
+
 
 def apply_stage(rows: DataFrame, stage: Stage) -> DataFrame:
     """Add the stage's output and error columns. Only the prompt leaves the JVM.
 
     Spark calls the model again for every action on the result, so write it before using it twice.
     """
-    if stage.limits.tasks:
-        rows = rows.repartition(stage.limits.tasks)
-    # Spark fails to plan a non-deterministic Python call whose argument holds lambda functions, as
-    # a hook's may. Such a prompt has to be a finished column first.
-    with_column = computed_once if stage.pre_process else DataFrame.withColumn
-    called = with_column(rows, "_call", stage.prompt()).withColumn("_call", _model_function(stage)(F.col("_call")))
-    return called.withColumns({stage.name: F.col("_call.output"), stage.error: F.col("_call.error")}).drop("_call")
+    return run_stages(rows, [stage])
 
 
 def run_stages(rows: DataFrame, stages: Sequence[Stage]) -> DataFrame:
-    """Apply stages in order, in one pass. Stages that name the same source branch from it."""
-    return reduce(apply_stage, stages, rows)
+    """Apply stages in order, in one pass. Stages that name the same source branch from it.
+
+    Where limits set a number of tasks, the rows are dealt out once, by their first column, which should
+    be their id. A model may answer differently when a task runs again, and no row's place depends on that.
+    """
+    if tasks := min((stage.limits.tasks for stage in stages if stage.limits.tasks), default=None):
+        rows = rows.repartition(tasks, named(rows.columns[0]))
+    return reduce(_with_call, stages, rows)
 
 
 def failed_stages(stages: Sequence[Stage]) -> Column:
@@ -73,6 +98,14 @@ def failed_stages(stages: Sequence[Stage]) -> Column:
     return F.array_compact(F.array(*(F.when(F.isnotnull(stage.error), stage.name) for stage in stages)))
 
 
+def _with_call(rows: DataFrame, stage: Stage) -> DataFrame:
+    # Spark fails to plan a non-deterministic Python call whose argument holds lambda functions, as
+    # a hook's may. Such a prompt has to be a finished column first.
+    with_column = computed_once if stage.pre_process else DataFrame.withColumn
+    called = with_column(rows, "_call", stage.prompt()).withColumn("_call", _model_function(stage)(F.col("_call")))
+    return called.withColumns({stage.name: F.col("_call.output"), stage.error: F.col("_call.error")}).drop("_call")
+
+
 def _model_function(stage: Stage) -> Callable[[Column], Column]:
     model, mission, params, limits = stage.model, stage.mission, dict(stage.params), stage.limits
     is_text = stage.media_type.startswith("text/")

@@ -20,7 +20,7 @@ from wardline.plans.features import read_features
 from wardline.schema import STAY, UNKNOWN
 from wardline.sources.scratch import materialize, scratch_folder
 from wardline.sources.stored import StoredTable
-from wardline.sources.tables import read_table, read_texts
+from wardline.sources.tables import read_table
 from wardline.sources.versions import start_run
 
 INSTRUCTION = 'Predict mortality. Reply as {"patient_id": 0, "prediction": "", "key_factors": []}'
@@ -36,7 +36,7 @@ def prediction_stage(model: Model, limits: CallLimits = CallLimits()) -> Stage:
     return Stage("reply", model, "context", INSTRUCTION, MISSION, {"max_tokens": 1_000}, limits=limits)
 
 
-def with_context(requests: DataFrame, features: DataFrame, *, counted: DataFrame | None = None) -> DataFrame:
+def with_context(requests: DataFrame, features: DataFrame) -> DataFrame:
     """Add each request's ``context``, its stay's record as outcome-free CSV, and the ``actual`` label.
 
     An unknown stay has a null context, so no model is asked about it.
@@ -44,7 +44,7 @@ def with_context(requests: DataFrame, features: DataFrame, *, counted: DataFrame
     require_columns(features, [STAY])
     visible = drop_outcomes(features).columns
     records = drop_outcomes(features.withColumn("actual", outcome_label(features)))
-    return lookup_join(requests, records, [STAY], counted=counted).select(
+    return lookup_join(requests, records, [STAY]).select(
         *requests.columns,
         F.when(F.isnotnull("actual"), csv_record(visible)).alias("context"),
         F.coalesce("actual", F.lit(UNKNOWN)).alias("actual"),
@@ -73,18 +73,19 @@ def run_predictions(
     Raw replies go to ``output/replies`` and scored rows to ``output/scored``, both with the number
     of their ``run``. A long run should store its replies in several ``commits``, as a stop loses
     only the calls since the last one. A failed call is stored with its error and scored as
-    ``UNKNOWN``; a run with ``retry_failed`` asks again.
+    ``UNKNOWN``; a run with ``retry_failed`` asks again. A reply to another prompt, or from another
+    model, mission or set of parameters, doesn't count: that request is asked again.
     """
     spark = requests.sparkSession
     replies = StoredTable(spark, f"{output}/replies", ["request_id"])
     scored = StoredTable(spark, f"{output}/scored", ["request_id"])
     stage = prediction_stage(model, limits)
 
-    pending = requests.select("request_id", STAY).distinct()
+    asked = with_context(requests.select("request_id", STAY).distinct(), features).withColumn("digest", stage.digest())
     if replies.exists():
         finished = replies.read().where(F.isnull(stage.error)) if retry_failed else replies.read()
-        pending = pending.join(finished, "request_id", "left_anti")
-    asked = with_context(pending, features, counted=requests).withColumn("run", F.lit(start_run(spark, output)))
+        asked = asked.join(finished, ["request_id", "digest"], "left_anti").select(asked.columns)
+    asked = asked.withColumn("run", F.lit(start_run(spark, output)))
     for portion in _portions(asked, commits):
         replies.write(apply_stage(portion, stage).drop("context"))
 
@@ -112,6 +113,26 @@ def predict_from_payloads(
     )
 
 
+def run_payload_predictions(
+    payloads: DataFrame, model: Model, output: str, limits: CallLimits = CallLimits()
+) -> DataFrame:
+    """Predict from fetched JSON and save the results, so that reading them costs no further call.
+
+    Raw replies and the errors of failed calls go to ``output/replies``. The scored rows, which are
+    returned, go to ``output/scored``, with the ``status`` ``answered``, ``failed`` or ``no_record``.
+    """
+    spark = payloads.sparkSession
+    asked = predict_from_payloads(payloads, model, limits=limits)
+    replies = StoredTable(spark, f"{output}/replies").replace(
+        asked.select("payload_id", "patient_id", "reply", "reply_error", "actual")
+    )
+    status = F.when(F.isnotnull("reply"), "answered").when(F.isnotnull("reply_error"), "failed").otherwise("no_record")
+    scored = parse_replies(replies).withColumns({"status": status, "correct": is_correct()})
+    return StoredTable(spark, f"{output}/scored").replace(
+        scored.select("payload_id", "patient_id", "status", "reply", "predicted", "key_factors", "actual", "correct")
+    )
+
+
 def mortality_prediction_run(
     spark: SparkSession, data_dir: str, output: str | None = None, model: Model = offline.MORTALITY_RULE
 ) -> DataFrame:
@@ -123,10 +144,18 @@ def mortality_prediction_run(
 
 def payload_prediction_run(spark: SparkSession, data_dir: str, model: Model = offline.MORTALITY_RULE) -> DataFrame:
     """Predict the outcome of the stay that each raw response was fetched for."""
-    scored = predict_from_payloads(read_texts(spark, data_dir, "record_payloads"), model)
+    scored = predict_from_payloads(read_table(spark, data_dir, "record_payloads"), model)
     return scored.select("payload_id", "predicted", "actual", "correct")
 
 
+def payload_prediction_job(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: Model = offline.WarningSigns(needs_age=True)
+) -> DataFrame:
+    """Predict from every raw response, and return the replies, key factors and verdicts as they were saved."""
+    payloads = read_table(spark, data_dir, "record_payloads")
+    return run_payload_predictions(payloads, model, output or scratch_folder(spark, "payload-predictions"))
+
+
 def prediction_prompts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write every stay as a ready prompt, for batch submission to a model."""
     records = drop_outcomes(read_features(spark, data_dir))
