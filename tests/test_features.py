@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame, plan_of, rows_of
 from wardline.operators.features import INTENSIVE_CARE, build_features
+from wardline.operators.filters import filter_rows
 from wardline.operators.summaries import KeywordTally, MeasureStats
 from wardline.plans.deliveries import CurrentPredictions, LiveFeatureTable
 from wardline.plans.features import build_from_export, feature_table, leak_free_json_export, open_features
@@ -134,6 +135,29 @@ def test_deliveries_add_up_to_a_full_build_and_are_merged_once(spark, tables, fe
     assert_rows(receipts, [(1, 2, at("04-01 00:00")), (3, 1, at("01-02 00:00")), (4, 0, None)])
 
 
+def test_outcomes_that_arrive_after_admission_update_their_stays(spark, tables, features, tmp_path):
+    live, results = LiveFeatureTable(spark, str(tmp_path)), tables["apache_result"]
+    live.admit({**tables, "apache_result": results.where("resultid % 3 = 0")})
+    live.merge_delivery(tables["labs"], tables["vitals"], "all")
+    live.admit({**tables, "patient": tables["patient"].limit(0), "apache_result": results.where("resultid % 3 != 0")})
+    assert_rows(live.features(), rows_of(features), tolerance=0)
+
+
+def test_further_export_columns_are_compared_by_value_after_reopening(spark, tmp_path):
+    files = {
+        "patient.csv": f"{STAY},ward\n1,007\n2,W2\n",
+        "apachePatientResult.csv": f"{STAY},actualicumortality\n1,ALIVE\n",
+        "apacheApsVar.csv": f"{STAY},apachescore\n1,9\n2,120\n",
+        "lab.csv": f"{STAY},labname\n",
+        "vitalPeriodic.csv": f"{STAY},heartrate\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text)
+    build_from_export(spark, str(tmp_path), str(tmp_path / "out"))
+    severe = filter_rows(open_features(spark, str(tmp_path / "out")), "apachescore", ">", "50")
+    assert_rows(severe.select(STAY, "ward", "apachescore"), [(2, "W2", 120)])
+
+
 def test_only_a_later_usable_reply_replaces_a_prediction(spark, tmp_path):
     def reply(reply_id, stay, label, day):
         # A made-up model reply.

@@ -80,6 +80,8 @@ def test_vitals_windows(spark, feed):
     )
     windows = job.send(
         vitals=[
+            resent,
+            reading(3, None, "1", "03-10 03:00", "03-10 03:00"),
             reading(6, 1, "71", "03-10 05:00", "03-11 05:00"),
             reading(7, 1, "1", "03-10 05:00", "03-11 05:00:01"),
             reading(8, 1, "110", "03-20 11:59", "03-20 12:00"),
@@ -121,29 +123,46 @@ def test_daily_scores_count_each_reply_once(features, feed):
     assert_rows(days, [("m", at("01-01").date(), 2, 1, 2, 1, 0.5), ("m", at("04-01").date(), 1, 1, 0, 0, None)])
 
 
-def test_requests_are_settled_once_both_streams_pass_their_deadline(feed):
-    def request(request_id, time):
-        return request_id, 1, 1, at(f"03-10 {time}")
+def request(request_id, time):
+    return request_id, 1, 1, at(f"03-10 {time}")
+
 
-    def reply(reply_id, request_id, time):
-        return reply_id, request_id, 1, "m", None, at(f"03-10 {time}")
+def reply(reply_id, request_id, time):
+    return reply_id, request_id, 1, "m", None, at(f"03-10 {time}")
 
-    job = feed(match_replies)
+
+def test_every_request_is_settled_however_late_it_or_its_reply_lands(feed):
+    job, timed_out = feed(match_replies), (None, None, None, True)
     early = job.send(
         prediction_requests=[request(id_, "01:55") for id_ in (1, 1, 2, 3)],
         model_replies=[reply(1, 3, "01:54:59"), reply(9, 1, "01:55:01.5"), reply(3, 404, "01:55:01.5")],
     )
-    assert early.isEmpty()
-    settled = job.send(
+    assert_rows(early, [(1, 9, "m", 1.5, False), (2, *timed_out), (3, *timed_out)])
+    job.crash_after_writing_first_batch()
+    job.send(
         prediction_requests=[request(1, "01:55"), request(4, "09:00")],
-        model_replies=[
-            reply(2, 1, "01:55:01.5"),
-            reply(4, 2, "02:05"),
-            reply(5, 3, "02:05:00.000001"),
-            reply(6, 4, "09:00"),
-        ],
+        model_replies=[reply(2, 1, "01:55:01.5"), reply(5, 3, "02:05:00.000001"), reply(6, 4, "09:00")],
+    )
+    settled = job.send(
+        prediction_requests=[request(404, "01:55"), request(5, "23:00")], model_replies=[reply(4, 2, "02:05")]
+    )
+    answered = [(1, 2, "m", 1.5, False), (2, 4, "m", 600.0, False), (4, 6, "m", 0.0, False), (404, 3, "m", 1.5, False)]
+    assert_rows(settled, [*answered, (3, *timed_out), (5, *timed_out)])
+
+
+def test_a_running_job_leaves_requests_open_until_their_deadline(spark, tmp_path):
+    landed = {
+        "prediction_requests": [request(1, "01:00"), request(2, "01:05")],
+        "model_replies": [reply(1, 9, "01:11")],
+    }
+    for name, rows in landed.items():
+        frame(spark, name, rows).write.parquet(str(tmp_path / name))
+    job = match_replies(
+        *(read_stream(spark, str(tmp_path / name), name) for name in landed), str(tmp_path / "out"), "1 second"
     )
-    assert_rows(settled, [(1, 2, "m", 1.5, False), (2, 4, "m", 600.0, False), (3, None, None, None, True)])
+    job.query.processAllAvailable()
+    job.query.stop()
+    assert_rows(job.read().select("request_id", "timed_out"), [(1, True), (2, None)])
 
 
 def test_the_newest_record_wins_whole_in_any_order(spark, feed):

@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.operators.dedup import keep_last
+from wardline.operators.dedup import keep_first, keep_last
 from wardline.operators.features import INTENSIVE_CARE, FeatureSpec, stay_records
+from wardline.operators.projection import missing_to_null
 from wardline.operators.replies import is_usable, parse_replies
 from wardline.operators.summaries import State
 from wardline.schema import STAY
-from wardline.sources.scratch import materialize
+from wardline.sources.scratch import interim_tables
 from wardline.sources.stored import StoredTable
 from wardline.sources.tables import Tables
 
 _RECEIPT = State(maxima={"last_received_at": "timestamp_ntz"})
+_OUTCOME_ORDER = "outcome_order"
 
 
 class LiveFeatureTable:
@@ -23,15 +25,26 @@ class LiveFeatureTable:
     than their measurements: rows of unknown stays are ignored.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, spec: FeatureSpec = INTENSIVE_CARE):
-        self._table = StoredTable(spark, folder, [spec.key])
+    def __init__(self, spark: SparkSession, folder: str, spec: FeatureSpec = INTENSIVE_CARE, *, prune: bool = False):
+        self._table = StoredTable(spark, folder, [spec.key], prune=prune)
         self._spec = spec
         self._state = spec.state + _RECEIPT
 
     def admit(self, tables: Tables) -> None:
-        """Add the stays of ``patient`` that the table lacks, as yet without measurements."""
-        new = self._table.missing(stay_records(tables, self._spec), [self._spec.key])
-        self._table.write(new.withColumns({**self._state.blank(), "deliveries": F.lit(0).cast("bigint")}))
+        """Add the stays of ``patient`` that the table lacks, as yet without measurements.
+
+        A stay that is already held takes its outcome from these tables if they have an earlier row for it.
+        """
+        key, order = self._spec.key, self._spec.result_order
+        results = tables["apache_result"].withColumn(_OUTCOME_ORDER, F.col(order))
+        new = self._table.missing(stay_records({**tables, "apache_result": results}, self._spec), [key])
+        rows = new.withColumns({**self._state.blank(), "deliveries": F.lit(0).cast("bigint")})
+        if self._table.exists():
+            first = missing_to_null(keep_first(results, [key], [order]).drop(order))
+            held = self._table.read().withColumnRenamed(_OUTCOME_ORDER, "_held").drop(*first.drop(key).columns)
+            overtaken = held.join(first, key).where(F.isnull("_held") | (F.col(_OUTCOME_ORDER) < F.col("_held")))
+            rows = rows.unionByName(overtaken.drop("_held"))
+        self._table.write(rows)
 
     def merge_delivery(self, labs: DataFrame, vitals: DataFrame, label: str) -> bool:
         """Merge a delivery into the stays that it names. False if ``label`` was merged before."""
@@ -47,16 +60,18 @@ class LiveFeatureTable:
             return False
         key = self._spec.key
         # Once written, the changes have a known size. If it is small, the table isn't shuffled.
-        changes = materialize(self._state.merge(row_states, [key]))
-        added = changes.select(key, F.struct(*self._state.columns).alias("_added"))
-        stored = self._table.read()
-        merged = {**self._state.plus(F.col("_added")), "deliveries": F.col("deliveries") + 1}
-        return self._table.write(stored.join(added, key).withColumns(merged).select(stored.columns), label)
+        with interim_tables(row_states.sparkSession) as save:
+            added = save(self._state.merge(row_states, [key])).select(
+                key, F.struct(*self._state.columns).alias("_added")
+            )
+            stored = self._table.read()
+            merged = {**self._state.plus(F.col("_added")), "deliveries": F.col("deliveries") + 1}
+            return self._table.write(stored.join(added, key).withColumns(merged).select(stored.columns), label)
 
     def read(self) -> DataFrame:
         """The features, and each stay's number of ``deliveries`` and ``last_received_at``."""
         stored = self._table.read()
-        record = stored.drop(*self._state.columns, "deliveries").columns
+        record = stored.drop(*self._state.columns, _OUTCOME_ORDER, "deliveries").columns
         return stored.select(
             *record, *self._spec.measured(), self._spec.outcome_flag(), "deliveries", "last_received_at"
         )

@@ -5,17 +5,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions.times import interval, period_start
+from wardline.functions.times import interval, period_number, period_start
 from wardline.operators.features import INTENSIVE_CARE
-from wardline.operators.projection import stack
 from wardline.operators.summaries import State
 from wardline.plans.deliveries import LiveFeatureTable
 from wardline.plans.features import TABLE_NAME
 from wardline.schema import STAY
 from wardline.sources.stored import StoredTable
 from wardline.sources.tables import Tables
-from wardline.streaming.runtime import StreamJob, for_each_batch, update_table
+from wardline.streaming.runtime import StreamJob, for_each_batch, on_cached_batch, update_table
 
+_WINDOW_KEY = (STAY, "window_start")
 _WINDOW_STATE = State(sums={"readings": "bigint"}) + INTENSIVE_CARE.vitals.state
 
 
@@ -26,7 +26,7 @@ def keep_features_live(
 
     The stored table is the only state, so no row is ever too late to count.
     """
-    live = LiveFeatureTable(labs.sparkSession, output)
+    live = LiveFeatureTable(labs.sparkSession, output, prune=True)
     live.admit(tables)
     live.features().createOrReplaceTempView(name)
 
@@ -42,7 +42,7 @@ def track_labs(labs: DataFrame, output: str, every: str | None = None) -> Stream
     tally = INTENSIVE_CARE.labs
     state = tally.state + State(maxima={"last_observed_at": "timestamp_ntz"})
     rows = tally.row_states(labs.where(F.isnotnull(STAY)), [STAY, F.col("observed_at").alias("last_observed_at")])
-    table = StoredTable(labs.sparkSession, output, [STAY])
+    table = StoredTable(labs.sparkSession, output, [STAY], prune=True)
     return StreamJob(update_table(state.merge(rows, [STAY]), table, every), table.read)
 
 
@@ -52,43 +52,46 @@ def summarize_vitals(
     every: str | None = None,
     window: timedelta = timedelta(hours=6),
     max_delay: timedelta = timedelta(hours=24),
-    disorder: timedelta = timedelta(hours=1),
 ) -> StreamJob:
     """Keep each stay's vital signs per ``window`` in ``output/windows``, counting resent rows once.
 
     Rows without a stay or a time, or received more than ``max_delay`` after they were observed, go
-    to ``output/set_aside`` with the reason. All others count.
+    to ``output/set_aside`` with the reason, also once. All others count.
 
-    Copies share their time of receipt, and the stream is in that order, give or take ``disorder``.
-    So only the ids of the last stretch are carried from batch to batch. A state store would take an
-    entry for every reading, at several times the cost, and send all copies of a row to one task.
+    Every id is remembered, in whatever order rows land. Copies share their time of receipt, so a batch
+    reads only the stored ids of its own stretch of time. A state store would take an entry for every
+    reading, at several times the cost, and send all copies of a row to one task.
     """
-    windows, set_aside, recent = (
-        StoredTable(vitals.sparkSession, f"{output}/{name}") for name in ("windows", "set_aside", "recent_ids")
-    )
+    spark = vitals.sparkSession
+    windows = StoredTable(spark, f"{output}/windows", _WINDOW_KEY, prune=True)
+    set_aside, seen = (StoredTable(spark, f"{output}/{name}", prune=True) for name in ("set_aside", "seen_ids"))
     reason = (
         F.when(F.isnull(STAY), "no_stay")
         .when(F.isnull("observed_at"), "no_time")
         .when(F.col("received_at") > F.col("observed_at") + interval(max_delay), "late")
     )
     placed = [STAY, period_start("observed_at", window).alias("window_start"), F.lit(1).alias("readings")]
+    hour = period_number("received_at", timedelta(hours=1)).alias("hour")
 
-    def add(batch: DataFrame, label: str) -> None:
-        set_aside.write(batch.where(F.isnotnull("reason")), label)
-        counted = batch.where(F.isnull("reason"))
-        new = INTENSIVE_CARE.vitals.row_states(recent.missing(counted.distinct(), ["vitalid"]), placed)
-        windows.write(_WINDOW_STATE.merge(new, [STAY, "window_start"]), label)
-
+    @on_cached_batch
+    def add(new: DataFrame, label: str) -> None:
+        set_aside.write(new.withColumn("reason", reason).dropna(subset="reason"), label)
+        states = INTENSIVE_CARE.vitals.row_states(new.where(reason.isNull()), placed)
+        windows.merge(states, lambda rows: _WINDOW_STATE.merge(rows, _WINDOW_KEY), label)
         # The ids come last, so that a batch that is replayed doesn't take its own rows for copies.
-        seen = stack([counted, recent.read()] if recent.exists() else [counted]).select("vitalid", "received_at")
-        horizon = seen.agg(F.max("received_at") - interval(disorder)).scalar()
-        recent.replace(seen.where(F.col("received_at") >= horizon).distinct())
+        seen.write(new.select("vitalid", hour), label)
+
+    def add_unseen(batch: DataFrame, label: str) -> None:
+        new = batch.distinct()
+        if seen.exists():
+            first, last = batch.select(hour).agg(F.min("hour"), F.max("hour")).first()
+            new = new.join(seen.read().where(F.col("hour").between(first, last)), "vitalid", "left_anti")
+        add(new, label)
 
-    query = for_each_batch(vitals.withColumn("reason", reason), add, output, every)
-    return StreamJob(query, lambda: read_vitals_windows(vitals.sparkSession, output))
+    return StreamJob(for_each_batch(vitals, add_unseen, output, every), lambda: read_vitals_windows(spark, output))
 
 
 def read_vitals_windows(spark: SparkSession, output: str) -> DataFrame:
-    """The readings, means and maxima of each window, merged over the batches that added to it."""
-    windows = _WINDOW_STATE.merge(StoredTable(spark, f"{output}/windows").read(), [STAY, "window_start"])
-    return windows.select(STAY, "window_start", "readings", *INTENSIVE_CARE.vitals.feature_columns())
+    """The readings, means and maxima of each window."""
+    windows = StoredTable(spark, f"{output}/windows").read()
+    return windows.select(*_WINDOW_KEY, "readings", *INTENSIVE_CARE.vitals.feature_columns())

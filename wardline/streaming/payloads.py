@@ -16,8 +16,8 @@ def take_in_payloads(payloads: DataFrame, output: str, every: str | None = None)
     That is its first record in the highest ``payload_id``, in whatever order payloads arrive.
     Payloads without records go to ``output/set_aside``.
     """
-    records = StoredTable(payloads.sparkSession, f"{output}/records", [STAY])
-    set_aside = StoredTable(payloads.sparkSession, f"{output}/set_aside")
+    records = StoredTable(payloads.sparkSession, f"{output}/records", [STAY], prune=True)
+    set_aside = StoredTable(payloads.sparkSession, f"{output}/set_aside", prune=True)
     unusable = F.isnull("position")
 
     def newest(rows: DataFrame) -> DataFrame:

@@ -6,21 +6,23 @@ a plain scan, whereas an outer join with the whole table would shuffle all of it
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import share
-from wardline.functions.times import as_instant, interval, seconds_between
+from wardline.functions.times import as_instant
 from wardline.models.calls import CallLimits, Model
-from wardline.operators.joins import lookup_ids
+from wardline.operators.joins import lookup_ids, lookup_join
 from wardline.operators.outcomes import attach_truth, is_correct
+from wardline.operators.projection import stack
 from wardline.operators.replies import join_factors, parse_replies
 from wardline.operators.stages import apply_stage
 from wardline.operators.summaries import State
 from wardline.plans.prediction import prediction_stage, with_context
 from wardline.schema import STAY, UNKNOWN
+from wardline.sources.scratch import interim_tables
 from wardline.sources.stored import StoredTable
-from wardline.streaming.runtime import StreamJob, append_to_files, first_sightings, for_each_batch, on_cached_batch
+from wardline.streaming.runtime import StreamJob, first_sightings, for_each_batch, on_cached_batch
 
 _DAY_KEY = ("model", "reply_date")
 _DAY_COUNTS = State(sums=dict.fromkeys(("replies", "unparsed", "scored", "correct"), "bigint"))
@@ -39,7 +41,7 @@ def serve_predictions(
     ``features`` is read for every batch, so it should be a stored table rather than a plan.
     """
     stage = prediction_stage(model, limits)
-    answers = StoredTable(requests.sparkSession, output)
+    answers = StoredTable(requests.sparkSession, output, prune=True)
 
     @on_cached_batch
     def answer(batch: DataFrame, label: str) -> None:
@@ -57,7 +59,7 @@ def score_daily(replies: DataFrame, records: DataFrame, output: str, every: str
 
     ``records`` holds the stays' outcomes and is read for every batch.
     """
-    days = StoredTable(replies.sparkSession, output, _DAY_KEY)
+    days = StoredTable(replies.sparkSession, output, _DAY_KEY, prune=True)
 
     def add_up(counts: DataFrame) -> DataFrame:
         totals = _DAY_COUNTS.merge(counts, _DAY_KEY)
@@ -86,45 +88,56 @@ def match_replies(
     output: str,
     every: str | None = None,
     timeout: timedelta = timedelta(minutes=10),
-    disorder: timedelta = timedelta(minutes=1),
-    spread: int = 4,
 ) -> StreamJob:
-    """Store each request's earliest reply within ``timeout`` and its wait, or that it timed out.
+    """Keep one row per request in ``output/waits``: its earliest reply within ``timeout``, or that it timed out.
 
-    A request is settled, once and for all, when both streams have moved past its deadline. Each
-    stream must be in order of time, give or take ``disorder``. The replies to one request are held
-    by up to ``spread`` tasks, so that a flood of them doesn't land on one.
+    A request without a reply is open, with ``timed_out`` null, until the replies have moved past its
+    deadline or the job has ended and been waited for. No row is ever too late: a late request finds its
+    replies in ``output/replies``, and a reply in time that lands late corrects its request's row.
     """
-    lateness = f"{disorder.total_seconds()} seconds"
-    asked = (
-        requests.select("request_id", "requested_at", as_instant("requested_at").alias("asked"))
-        .withWatermark("asked", lateness)
-        .groupBy("request_id", "asked")
-        .agg(F.min("requested_at").alias("requested_at"))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(spread - 1))))
-    )
-    answered = replies.select(
-        F.col("request_id").alias("replies_to"),
-        F.pmod(F.hash("reply_id"), spread).alias("reply_salt"),
-        as_instant("replied_at").alias("answered"),
-        "replied_at",
-        "reply_id",
-        "model",
-    ).withWatermark("answered", lateness)
-    in_time = [
-        F.col("request_id") == F.col("replies_to"),
-        F.col("salt") == F.col("reply_salt"),
-        F.col("answered") >= F.col("asked"),
-        F.col("answered") <= F.col("asked") + interval(timeout),
-    ]
-    wait = seconds_between("requested_at", "replied_at").cast("double").alias("wait_seconds")
-    candidates = asked.join(answered, in_time, "left").select(
-        "request_id", "asked", F.when(F.isnotnull("reply_id"), F.struct(wait, "reply_id", "model")).alias("reply")
-    )
-    settled = (
-        candidates.groupBy("request_id", "asked")
-        .agg(F.min("reply").alias("reply"))
-        .withColumn("timed_out", F.isnull("reply"))
-        .select("request_id", "reply.reply_id", "reply.model", "reply.wait_seconds", "timed_out")
-    )
-    return append_to_files(settled, output, every)
+    spark = requests.sparkSession
+    waits = StoredTable(spark, f"{output}/waits", ["request_id"], prune=True)
+    heard = StoredTable(spark, f"{output}/replies", prune=True)
+    asked = requests.select("request_id", _microseconds("requested_at").alias("asked"))
+    answered = replies.select("request_id", _microseconds("replied_at").alias("answered"), "reply_id", "model")
+    deadline = F.col("asked") + timeout // timedelta(microseconds=1)
+
+    def match(batch: DataFrame, label: str) -> None:
+        heard.write(batch.dropna(subset="answered").select(answered.columns), label)
+        concerned = batch.dropna(subset="asked").select(*asked.columns, F.lit(True).alias("arrived"))
+        if waits.exists():
+            named = lookup_ids(stored := waits.read(), batch, "request_id")
+            concerned = stack([concerned, named, stored.where(F.isnull("timed_out"))])
+        with interim_tables(spark) as save:
+            concerned = save(concerned)
+            (earliest,) = concerned.agg(F.min("asked")).first()
+            since = heard.read().where(F.col("answered") >= earliest)
+            in_time = F.when(
+                F.col("answered").between(F.col("asked"), deadline), F.struct("answered", "reply_id", "model")
+            )
+            open_ = concerned.select(asked.columns).distinct()
+            best = lookup_join(since, open_, ["request_id"], "inner").groupBy("request_id").agg(
+                F.min(in_time).alias("best")
+            )
+            clock = since.agg(F.max("answered")).scalar()
+            results = open_.join(best, "request_id", "left").select(
+                *asked.columns,
+                "best.reply_id",
+                "best.model",
+                ((F.col("best.answered") - F.col("asked")) / 1e6).alias("wait_seconds"),
+                F.when(F.isnotnull("best"), False).when(deadline < clock, True).alias("timed_out"),
+            )
+            if waits.exists():
+                results = results.subtract(concerned.where(F.isnull("arrived")).select(results.columns))
+            waits.write(results, label)
+
+    def time_out_the_rest() -> None:
+        if waits.exists():
+            waits.write(waits.read().where(F.isnull("timed_out")).withColumn("timed_out", F.lit(True)))
+
+    query = for_each_batch(stack([asked, answered]), match, output, every)
+    return StreamJob(query, lambda: waits.read().drop("asked"), time_out_the_rest)
+
+
+def _microseconds(time: str) -> Column:
+    return F.unix_micros(as_instant(time))

@@ -27,14 +27,20 @@ STATE_ON_DISK = {
 
 @dataclass(frozen=True)
 class StreamJob:
-    """The running query of a job. ``read`` gives its main table as it stands."""
+    """The running query of a job. ``read`` gives its main table as it stands.
+
+    ``finish`` does what can only be done once no more input is coming.
+    """
 
     query: StreamingQuery
     read: Callable[[], DataFrame]
+    finish: Callable[[], object] | None = None
 
     def wait(self) -> "StreamJob":
         """Block until the query has ended, and raise its error if it failed."""
         self.query.awaitTermination()
+        if self.finish:
+            self.finish()
         return self
 
 
