@@ -18,6 +18,8 @@ from wardline.plans import (
     features_sql,
     filtering,
     filtering_sql,
+    flows,
+    flows_sql,
     measurements,
     measurements_sql,
     nutrition,
@@ -32,6 +34,8 @@ from wardline.plans import (
     scoring_sql,
     timed_features,
     timed_features_sql,
+    trust,
+    trust_sql,
 )
 from wardline.recipes import model_calls, model_calls_sql, screens, screens_sql, tables, tables_sql, texts, texts_sql
 
@@ -55,6 +59,7 @@ RESTATED = {
     features.leak_free_json_export: features_sql.LEAK_FREE_RECORDS,
     features.published_schema: features_sql.PUBLISHED_SCHEMA,
     filtering.filter_chain_cohort: filtering_sql.STUDY_COHORT,
+    flows.configured_flow_run: flows_sql.CASE_REVIEW,
     measurements.critical_lab_rows: measurements_sql.CRITICAL_LAB_ROWS,
     measurements.critical_lab_values: measurements_sql.CRITICAL_LAB_VALUES,
     measurements.early_morning_draws: measurements_sql.EARLY_MORNING_DRAWS,
@@ -135,6 +140,7 @@ RESTATED = {
     texts.title_prompts: texts_sql.TITLE_PROMPTS,
     timed_features.first_day_features: timed_features_sql.FIRST_DAY_FEATURES,
     timed_features.point_in_time_features: timed_features_sql.POINT_IN_TIME_FEATURES,
+    trust.key_factor_fact_check: trust_sql.CHECKED_CLAIMS,
 }
 
 

@@ -8,6 +8,7 @@ import pytest
 
 from tests.support import read_records
 from wardline.cli import main
+from wardline.plans.flows import CASE_REVIEW
 from wardline.schema import LAYOUTS
 from wardline.sources.stored import StoredTable
 
@@ -102,3 +103,22 @@ def test_a_stream_catches_up_and_stops(spark, run, places, tmp_path, line):
     run(*(places.get(word, word) for word in line.split()), tmp_path)
     assert not spark.streams.active
     assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("part-*.parquet")) > 0
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        "answer DATA FEATURES",
+        "predict-payloads --offline DATA",
+        "refresh --offline FEATURES",
+        "merge-outcomes DATA 1",
+        "report --features FEATURES cohort_lookup DATA",
+    ],
+)
+def test_a_job_saves_its_results_and_reports(run, places, tmp_path, line):
+    assert run(*(places.get(word, word) for word in line.split()), tmp_path) and any(tmp_path.rglob("part-*"))
+
+
+def test_a_flow_comes_from_a_file(spark, run, data_dir, tmp_path):
+    run("run-flow", f"{data_dir}/topic_briefs.parquet", CASE_REVIEW, tmp_path)
+    assert not StoredTable(spark, str(tmp_path / "review")).read().isEmpty()

@@ -3,6 +3,7 @@
 import json
 import math
 import re
+import shutil
 from collections import Counter
 from datetime import date
 from fractions import Fraction
@@ -15,9 +16,12 @@ from tests.support import assert_rows, at, frame, plan_of, read_records, records
 from wardline.operators import saved_filters
 from wardline.operators.filters import FilterError, filter_rows
 from wardline.operators.saved_filters import check_filters, json_value
+from wardline.plans.answers import published_table_answers
+from wardline.plans.cohorts import cohort_lookup, stay_lookup_json
 from wardline.plans.filtering import filter_cohort_outcomes, filter_request_answers, filter_request_validation
 from wardline.schema import FEATURE_LAYOUT, STAY
 from wardline.sources.json_files import read_json
+from wardline.sources.stored import StoredTable
 from wardline.sources.scratch import materialize_each
 
 ORDERINGS = {"==": eq, "!=": ne, ">": gt, "<": lt, ">=": ge, "<=": le}
@@ -172,8 +176,36 @@ def test_saved_filters_are_validated(spark, data_dir, brute_force):
 def test_saved_filters_are_answered_and_written(spark, data_dir, features, brute_force, tmp_path):
     matches = [(id_, row) for id_, (_, rows) in brute_force.items() for row in rows]
     assert_rows(filter_request_answers(spark, data_dir, str(tmp_path)), [(id_, row[STAY]) for id_, row in matches])
-    written = read_json(spark, str(tmp_path), f"{features.schema.toDDL()}, filter_id bigint")
-    assert_rows(written, [(*row.values(), id_) for id_, row in matches])
+    written = read_json(
+        spark, str(tmp_path), f"call_id bigint, status string, records array<{features.schema.simpleString()}>"
+    )
+    assert_rows(written.selectExpr("inline(records)", "call_id"), [(*row.values(), id_) for id_, row in matches])
+    empty = [(id_, "empty") for id_, (status, rows) in brute_force.items() if status == "ok" and not rows]
+    assert empty
+    assert_rows(written.where("size(records) = 0").drop("records"), empty)
+
+
+def test_every_call_is_answered_from_the_stored_table_alone(spark, data_dir, features, brute_force, tmp_path):
+    for name in ("filter_requests", "prediction_requests"):
+        shutil.copy(f"{data_dir}/{name}.parquet", tmp_path)
+    stored, nothing = str(tmp_path / "features"), [None] * len(features.columns)
+    with pytest.raises(FileNotFoundError):
+        published_table_answers(spark, str(tmp_path), features=stored)
+    StoredTable(spark, stored).replace(features)
+
+    records = {row[STAY]: [row] for row in features.toArrow().to_pylist()}
+    calls = {("filter", id_): answer for id_, answer in brute_force.items()}
+    calls |= {
+        ("lookup", row["request_id"]): ("ok", records.get(row[STAY], []))
+        for row in read_records(data_dir, "prediction_requests")
+    }
+    expected = [(*call, "ok", *row.values()) for call, (_, rows) in calls.items() for row in rows]
+    expected += [
+        (*call, "empty" if status == "ok" else status, *nothing) for call, (status, rows) in calls.items() if not rows
+    ]
+    assert_rows(published_table_answers(spark, str(tmp_path), features=stored), expected)
+    for job in (cohort_lookup, stay_lookup_json, filter_request_validation):
+        assert_rows(job(spark, str(tmp_path), features=stored), job(spark, data_dir).collect())
 
 
 def test_cohort_outcomes(spark, data_dir, brute_force):

@@ -5,13 +5,14 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Recorded, assert_rows, frame, rows_of
+from tests.support import Recorded, assert_rows, frame, plan_of, rows_of
 from wardline.models import offline
 from wardline.models.calls import CallLimits
 from wardline.operators.saved_stages import run_cached_stage
 from wardline.operators.stages import Stage, apply_stage, run_stages
 from wardline.plans.blog import BlogModels, run_blog_media
-from wardline.plans.nutrition import assessment_stage, run_nutrition_plans
+from wardline.plans.flows import parse_flow, run_flow
+from wardline.plans.nutrition import assessment_stage, plan_meals, run_nutrition_plans
 from wardline.sources.stored import StoredTable
 
 DOWN = replace(offline.TEXT, max_prompt_length=0)
@@ -94,3 +95,32 @@ def test_the_cache_pays_once_per_prompt_model_and_parameters(texts, tmp_path):
     assert new_calls(stage, "first") == 0
     assert new_calls(stage, "second") == 2
     assert new_calls(replace(stage, params={"max_tokens": 5}), "first") == 2
+
+
+def test_rows_are_dealt_out_once_and_by_key_before_the_first_call(spark):
+    limits, notes = CallLimits(tasks=3), spark.range(9).withColumn("text", F.lit("soup"))
+    plan = plan_of(plan_meals(notes, offline.TEXT, offline.TEXT, limits))
+    assert plan.count("Exchange") == 1 and "EvalPython" not in plan[plan.index("Exchange hashpartitioning(id") :]
+
+
+FLOW = """
+models = { echo.callable = "wardline.models.offline:ECHO", voice.callable = "wardline.models.offline:SPEECH" }
+tasks.spoken = { model = "voice", kind = "speech", inputs = ["draft", "text"] }
+tasks.draft = { model = "echo", inputs = ["text"], mission = "%s" }
+"""
+
+
+def test_a_changed_task_is_redone_with_the_tasks_that_depend_on_it(spark, tmp_path):
+    notes, definition = frame(spark, "case_notes", [(1, "soup"), (2, None)]), tmp_path / "flow.toml"
+    for mission, run in [("Cook", 1), ("Cook", 1), ("Critic", 3)]:
+        definition.write_text(FLOW % mission)
+        made = run_flow(notes, definition, str(tmp_path / "out"))
+        assert_rows(made["spoken"].select("id", "output", "run"), [(1, f"{mission}||soup\n\nsoup".encode(), run)])
+
+
+@pytest.mark.parametrize(
+    "change", [('["text"]', '["draft"]'), ('["text"]', '["note"]'), ('["text"]', '["spoken"]'), ("mission", "misson")]
+)
+def test_a_flow_with_a_cycle_or_an_unknown_name_is_refused(change):
+    with pytest.raises(ValueError):
+        parse_flow(FLOW.replace(*change))

@@ -4,7 +4,7 @@ import argparse
 import logging
 import sys
 from argparse import Namespace
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from inspect import signature
 from pathlib import Path
 
@@ -17,12 +17,14 @@ from wardline.operators.filters import filter_rows
 from wardline.operators.outcomes import summarize_scores
 from wardline.operators.saved_filters import json_value
 from wardline.plans import (
+    answers,
     audits,
     blog,
     cohorts,
     estimates,
     features,
     filtering,
+    flows,
     learning,
     measurements,
     nutrition,
@@ -32,14 +34,15 @@ from wardline.plans import (
     scoring,
     similarity,
     timed_features,
+    trust,
+    upkeep,
 )
 from wardline.plans.deliveries import CurrentPredictions, LiveFeatureTable
 from wardline.schema import STAY
 from wardline.session import build_session
 from wardline.sources.json_files import write_json
-from wardline.sources.stored import StoredTable
-from wardline.sources.tables import load_tables, read_table, read_texts
-from wardline.sources.versions import VersionLog, current_path
+from wardline.sources.tables import load_tables, read_table
+from wardline.sources.versions import VersionLog, replacing
 from wardline.streaming.measurements import keep_features_live, summarize_vitals, track_labs
 from wardline.streaming.nutrition import serve_meal_plans
 from wardline.streaming.payloads import take_in_payloads
@@ -51,6 +54,7 @@ log = logging.getLogger(__name__)
 REPORTS = {
     report.__name__: report
     for report in (
+        answers.published_table_answers,
         audits.all_stay_ids,
         audits.implausible_features,
         audits.input_key_audit,
@@ -102,6 +106,8 @@ REPORTS = {
         similarity.stay_clusters,
         timed_features.first_day_features,
         timed_features.point_in_time_features,
+        trust.key_factor_fact_check,
+        trust.site_feature_drift,
     )
 }
 
@@ -114,11 +120,15 @@ ARGUMENTS = {
     "name": {"choices": REPORTS, "metavar": "name", "help": ", ".join(REPORTS)},
     "label": {"help": "name of the delivery; one that is already merged is skipped"},
     "csv": {"help": "CSV file, or folder of them"},
+    "flow": {"type": Path, "help": "TOML file that defines the tasks and their models"},
+    "texts": {"help": "Parquet table with the columns id and text"},
+    "delivery": {"type": int, "help": "number of the delivery; one that is already merged is skipped"},
+    "--features": {"help": "use the feature table stored in this folder, if the report can"},
     "column": {},
     "operator": {"help": "==, !=, >, <, >=, <=, contains or in"},
     "value": {"help": "JSON, or else plain text"},
     "-n": {"type": int, "default": features.HEAD_ROWS},
-    "--no-line-breaks": {"action": "store_true", "help": "no field holds a line break, so big files may be split"},
+    "--no-line-breaks": {"action": "store_true", "help": "no field holds a line break, which saves a pass"},
     "--commits": {"type": int, "default": 1, "help": "store the replies in this many steps"},
     "--retry-failed": {"action": "store_true", "help": "ask again where an earlier call failed"},
     "--voice": {"default": blog.BlogModels.voice},
@@ -184,7 +194,7 @@ def merge_delivery(spark: SparkSession, args: Namespace) -> None:
 @command("data", "label", "output")
 def merge_replies(spark: SparkSession, args: Namespace) -> None:
     """Merge a batch of model replies into the table of current predictions."""
-    CurrentPredictions(spark, args.output).merge_replies(read_texts(spark, args.data, "model_replies"), args.label)
+    CurrentPredictions(spark, args.output).merge_replies(read_table(spark, args.data, "model_replies"), args.label)
 
 
 @command("features")
@@ -224,10 +234,50 @@ def predict(spark: SparkSession, args: Namespace) -> None:
     _print(summarize_scores(scored))
 
 
+@command("data", "features", "output")
+def answer(spark: SparkSession, args: Namespace) -> None:
+    """Answer all saved filters and lookups from a stored feature table."""
+    calls = load_tables(spark, args.data, ["filter_requests", "prediction_requests"])
+    _print(answers.answer_calls(spark, args.features, *calls.values(), args.output).groupBy("kind", "status").count())
+
+
+@command("data", "output", "models")
+def predict_payloads(spark: SparkSession, args: Namespace) -> None:
+    """Predict from fetched JSON responses, and save the replies and verdicts."""
+    models, fetched = _models(args), read_table(spark, args.data, "record_payloads")
+    _print(
+        summarize_scores(prediction.run_payload_predictions(fetched, models["predictor"], args.output, models.limits))
+    )
+
+
+@command("features", "output", "models")
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Ask again wherever a stay's record or the model's settings have changed."""
+    models, table = _models(args), features.open_features(spark, args.features)
+    history = upkeep.refresh_predictions(table, models["predictor"], args.output, models.limits)
+    _print(history.groupBy("run", "flipped").count().orderBy("run", "flipped"))
+
+
+@command("data", "delivery", "output")
+def merge_outcomes(spark: SparkSession, args: Namespace) -> None:
+    """Store a delivery's replies, and score all stored ones against its outcomes."""
+    tables = load_tables(spark, args.data, ["model_replies", "patient", "apache_result"])
+    board = upkeep.Scoreboard(spark, args.output)
+    board.admit(tables["model_replies"], tables["patient"])
+    board.merge_outcomes(tables["apache_result"], args.delivery)
+    _print(board.standings.read().orderBy("delivery", "model"))
+
+
+@command("texts", "flow", "output")
+def run_flow(spark: SparkSession, args: Namespace) -> None:
+    """Run your own graph of model tasks over a table of texts."""
+    _log_failures(flows.run_flow(spark.read.parquet(args.texts), args.flow, args.output))
+
+
 @command("data", "output", "models")
 def plan_meals(spark: SparkSession, args: Namespace) -> None:
     """Write an assessment and a meal plan for each case note."""
-    models, notes = _models(args), read_texts(spark, args.data, "case_notes")
+    models, notes = _models(args), read_table(spark, args.data, "case_notes")
     planned = nutrition.run_nutrition_plans(notes, models["assessor"], models["planner"], args.output, models.limits)
     _print(planned.groupBy("failed_stage").count())
 
@@ -237,19 +287,21 @@ def make_media(spark: SparkSession, args: Namespace) -> None:
     """Make the blog posts, header images and voice-overs that the output doesn't hold yet."""
     models = _models(args)
     cast = [models[role] for role in ("writer", "describer", "painter", "speaker")]
-    briefs = read_texts(spark, args.data, "topic_briefs")
-    made = blog.run_blog_media(briefs, blog.BlogModels(*cast, args.voice, models.limits), args.output)
-    for stage, calls in made.items():
-        log.info("%s: %d of %d calls failed", stage, calls.dropna(subset="error").count(), calls.count())
+    briefs = read_table(spark, args.data, "topic_briefs")
+    _log_failures(blog.run_blog_media(briefs, blog.BlogModels(*cast, args.voice, models.limits), args.output))
 
 
-@command("name", "data", "output")
+@command("name", "data", "output", "--features")
 def report(spark: SparkSession, args: Namespace) -> None:
     """Write a report as Parquet to <output>/report, and whatever else it saves to <output>/saved."""
     run = REPORTS[args.name]
-    saved = {"output": f"{args.output}/saved"} if "output" in signature(run).parameters else {}
-    StoredTable(spark, f"{args.output}/report").replace(run(spark, args.data, **saved))
-    print(current_path(spark, f"{args.output}/report"))
+    offered = {"output": f"{args.output}/saved", "features": args.features}
+    rows = run(
+        spark, args.data, **{name: value for name, value in offered.items() if name in signature(run).parameters}
+    )
+    with replacing(spark, f"{args.output}/report") as path:
+        rows.write.parquet(path)
+    print(f"{args.output}/report")
 
 
 @command("output")
@@ -350,6 +402,11 @@ def _streams(spark: SparkSession, args: Namespace, *tables: str) -> list[DataFra
     return [read_stream(spark, f"{args.landing}/{table}", table, args.files_per_batch) for table in tables]
 
 
+def _log_failures(made: Mapping[str, DataFrame]) -> None:
+    for stage, calls in made.items():
+        log.info("%s: %d of %d calls failed", stage, calls.dropna(subset="error").count(), calls.count())
+
+
 def _print(summary: DataFrame) -> None:
     """Print a small table as one JSON object per line."""
     for (line,) in summary.select(json_record(summary.columns)).collect():

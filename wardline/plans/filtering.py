@@ -1,20 +1,20 @@
-"""Typed filters on the feature table: saved ones in batches, and a chain for a study cohort."""
+"""Typed filters on the feature table: saved ones in batches, and a chain for a study cohort.
 
-from collections.abc import Iterator
+``features`` names the folder of a stored feature table. Without it, the table is built first.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import share
-from wardline.functions.json_text import KEEP_NULLS
 from wardline.functions.numbers import mean
 from wardline.operators.filters import filter_rows
 from wardline.operators.saved_filters import FilterBatch, check_filters
-from wardline.plans.features import feature_table, read_features
+from wardline.plans.answers import filter_answers, write_answers
+from wardline.plans.features import feature_table, open_features, read_features
 from wardline.schema import DIED, STAY, STAY_DAYS
 from wardline.sources.scratch import materialize_each, scratch_folder
 from wardline.sources.tables import read_table
-from wardline.sources.versions import replacing
 
 # Older patients with a fast heart, in the loose types in which a study's form delivers its values.
 STUDY_FILTERS = (
@@ -26,34 +26,30 @@ STUDY_FILTERS = (
 )
 
 
-def filter_request_answers(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The stays that each saved filter selects. Their records are written as JSON, in a folder per filter."""
-    features, batches = _saved_filters(spark, data_dir)
+def filter_request_answers(
+    spark: SparkSession, data_dir: str, output: str | None = None, features: str | None = None
+) -> DataFrame:
+    """The stays that each saved filter selects, read back from the answers that are written as JSON."""
+    table, requests = _table_and_filters(spark, data_dir, features)
+    answers = write_answers(spark, filter_answers(table, requests), output or scratch_folder(spark, "answers"))
+    return answers.select(F.col("call_id").alias("filter_id"), F.explode(F.col("records")[STAY]).alias(STAY))
 
-    def answer(batch: FilterBatch, path: str) -> DataFrame:
-        matches = batch.matches(features)
-        matches.write.options(**KEEP_NULLS).partitionBy("filter_id").json(path, mode="append")
-        return matches.select("filter_id", STAY)
 
-    with replacing(spark, output or scratch_folder(spark, "answers")) as path:
-        return materialize_each(spark, (answer(batch, path) for batch in batches))
-
-
-def filter_request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_request_validation(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Whether each saved filter was accepted, or the check it failed, and how many stays it found."""
-    features, batches = _saved_filters(spark, data_dir)
+    table, requests = _table_and_filters(spark, data_dir, features)
     match_count = F.when(F.col("status") == "ok", F.coalesce("count", F.lit(0))).alias("match_count")
 
     def validate(batch: FilterBatch) -> DataFrame:
-        counts = batch.matches(features).groupBy("filter_id").count()
+        counts = batch.matches(table).groupBy("filter_id").count()
         return batch.statuses(spark).join(counts, "filter_id", "left").select("filter_id", "status", match_count)
 
-    return materialize_each(spark, map(validate, batches))
+    return materialize_each(spark, map(validate, check_filters(table, requests)))
 
 
-def filter_cohort_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_cohort_outcomes(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
     """Size, mortality and mean length of stay of the cohort that each accepted filter selects."""
-    features, batches = _saved_filters(spark, data_dir)
+    table, requests = _table_and_filters(spark, data_dir, features)
     figures = [
         F.count("*").alias("stays"),
         F.count_if(DIED).alias("deaths"),
@@ -62,11 +58,11 @@ def filter_cohort_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
 
     def summarize(batch: FilterBatch) -> DataFrame:
-        outcomes = batch.matches(features).groupBy("filter_id").agg(*figures)
+        outcomes = batch.matches(table).groupBy("filter_id").agg(*figures)
         accepted = batch.statuses(spark).where(F.col("status") == "ok").select("filter_id")
         return accepted.join(outcomes, "filter_id", "left").fillna({"stays": 0, "deaths": 0})
 
-    return materialize_each(spark, map(summarize, batches))
+    return materialize_each(spark, map(summarize, check_filters(table, requests)))
 
 
 def filter_chain_cohort(spark: SparkSession, data_dir: str, filters: tuple = STUDY_FILTERS) -> DataFrame:
@@ -77,7 +73,6 @@ def filter_chain_cohort(spark: SparkSession, data_dir: str, filters: tuple = STU
     return cohort
 
 
-def _saved_filters(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Iterator[FilterBatch]]:
+def _table_and_filters(spark: SparkSession, data_dir: str, features: str | None) -> tuple[DataFrame, DataFrame]:
     requests = read_table(spark, data_dir, "filter_requests")
-    features = feature_table(spark, data_dir)
-    return features, check_filters(features, requests)
+    return open_features(spark, features) if features else feature_table(spark, data_dir), requests
