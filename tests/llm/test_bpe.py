@@ -17,9 +17,28 @@ from wardline.llm.bpe import Codec, decode_ids, encode_texts, word_tokenizer
 
 BYTE_TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 ODD_TEXTS = [
-    *("", " ", "\n\t\x0b\x0c\r", "a\x1cb\x85c\xa0d\u2003e\u200bf\0", "It's THEY'RE 'S 2024, isn't it?!", "e\u0301 \u0301é"),
-    *("ΟΔΟΣ İstanbul ǅ ß ﬁ", "日本語のテキスト 👩\u200d👩\u200d👧 \U0001f600", "a</w> </w>", "x<|endoftext|><|startoftext|>y <|ENDOFTEXT|>"),
-    *("<|endoftext|>", "a" * 64, "a" * 65, "ab" * 5_000, "=" * 777, "".join(random.Random(0).choices("etaoinshr", k=30_000))),
+    *(
+        "",
+        " ",
+        "\n\t\x0b\x0c\r",
+        "a\x1cb\x85c\xa0d\u2003e\u200bf\0",
+        "It's THEY'RE 'S 2024, isn't it?!",
+        "e\u0301 \u0301é",
+    ),
+    *(
+        "ΟΔΟΣ İstanbul ǅ ß ﬁ",
+        "日本語のテキスト 👩\u200d👩\u200d👧 \U0001f600",
+        "a</w> </w>",
+        "x<|endoftext|><|startoftext|>y <|ENDOFTEXT|>",
+    ),
+    *(
+        "<|endoftext|>",
+        "a" * 64,
+        "a" * 65,
+        "ab" * 5_000,
+        "=" * 777,
+        "".join(random.Random(0).choices("etaoinshr", k=30_000)),
+    ),
 ]
 
 
@@ -68,6 +87,8 @@ def test_an_empty_table(spark):
 
 
 def test_other_kinds_of_tokenizer_are_refused(spark, tmp_path):
-    (tmp_path / "other.json").write_text(json.dumps({**json.loads(Path(BYTE_TOKENIZER).read_text()), "pre_tokenizer": None}))
+    (tmp_path / "other.json").write_text(
+        json.dumps({**json.loads(Path(BYTE_TOKENIZER).read_text()), "pre_tokenizer": None})
+    )
     with pytest.raises(ValueError, match="byte-level"):
         encode_texts(documents(spark, []), str(tmp_path / "other.json"))

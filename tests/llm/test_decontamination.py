@@ -62,12 +62,26 @@ def test_odd_rows(spark):
     shouted = "!! ".join(ITEMS[0].upper().split())
     long = f"😀 {prose('long', 150_000)}\n{shouted} | {shouted}"
     halves = ITEMS[5].split()[:20], ITEMS[5].split()[20:40]
-    rows = [(1, None), (2, ""), (3, long), (3, long), (None, ITEMS[1]), (None, "to be"), *enumerate(map(" ".join, halves), 4)]
+    rows = [
+        (1, None),
+        (2, ""),
+        (3, long),
+        (3, long),
+        (None, ITEMS[1]),
+        (None, "to be"),
+        *enumerate(map(" ".join, halves), 4),
+    ]
     docs = with_clashing_columns(frame(spark, "doc_id long, text string", rows))
-    tests = items(spark, [(9, ITEMS[0]), (8, ITEMS[0]), (8, ITEMS[0]), (None, ITEMS[1]), (5, ITEMS[5]), (6, None), (7, "to be")])
+    tests = items(
+        spark, [(9, ITEMS[0]), (8, ITEMS[0]), (8, ITEMS[0]), (None, ITEMS[1]), (5, ITEMS[5]), (6, None), (7, "to be")]
+    )
 
     report = records_of(contamination_report(docs, tests).where("contaminated").orderBy("doc_id"))
-    assert [(row["doc_id"], row["item_id"], row["n_items"], row["score"]) for row in report] == [(None, None, 1, 1), (3, 8, 2, 1), (3, 8, 2, 1)]
+    assert [(row["doc_id"], row["item_id"], row["n_items"], row["score"]) for row in report] == [
+        (None, None, 1, 1),
+        (3, 8, 2, 1),
+        (3, 8, 2, 1),
+    ]
     assert (report[1]["start"], report[1]["end"]) == (long.index(shouted), long.index(shouted) + len(shouted))
     kept = drop_contaminated(docs, tests)
     assert kept.columns == docs.columns and rows_of(kept.select("doc_id")) == [(1,), (2,), (4,), (5,), (None,)]
@@ -75,4 +89,6 @@ def test_odd_rows(spark):
 
 def test_empty_tables(spark):
     assert contamination_report(documents(spark, []), items(spark, enumerate(ITEMS))).count() == 0
-    assert rows_of(contamination_report(documents(spark, ITEMS[:1]), items(spark, []))) == [(0, False, 0.0, 0, None, None, None)]
+    assert rows_of(contamination_report(documents(spark, ITEMS[:1]), items(spark, []))) == [
+        (0, False, 0.0, 0, None, None, None)
+    ]

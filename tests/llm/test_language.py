@@ -26,7 +26,9 @@ def test_posteriors_equal_naive_bayes_without_hashing(spark, model):
     def ngrams(text: str) -> list[str]:
         return [f" {text} "[start : start + n] for n in range(1, 5) for start in range(len(text) + 3 - n)]
 
-    counts = {lang: Counter(gram for text, own in TRAINING if own == lang for gram in ngrams(text)) for lang in SYLLABLES}
+    counts = {
+        lang: Counter(gram for text, own in TRAINING if own == lang for gram in ngrams(text)) for lang in SYLLABLES
+    }
 
     def expected(text: str) -> tuple[str, float]:
         odds = {
@@ -46,7 +48,14 @@ def test_odd_rows(spark, model):
     rows = [(1, None), (2, ""), (3, "12 + 3 \0 😀"), (None, "nesk"), (5, long), (5, long), (6, "文")]
     docs = with_clashing_columns(frame(spark, "doc_id long, text string", rows))
     found = identify_languages(docs, model).select("doc_id", "lang_pred", F.round("score", 1))
-    assert [row[:2] for row in rows_of(found) if row[2] != 0.5] == [(1, "und"), (2, "und"), (3, "und"), (5, "south"), (5, "south"), (None, "north")]
+    assert [row[:2] for row in rows_of(found) if row[2] != 0.5] == [
+        (1, "und"),
+        (2, "und"),
+        (3, "und"),
+        (5, "south"),
+        (5, "south"),
+        (None, "north"),
+    ]
 
     kept = drop_unidentified(docs, model, min_score=0.9)
     assert kept.columns == docs.columns

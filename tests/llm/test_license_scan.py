@@ -46,7 +46,12 @@ def test_own_notices_win_and_other_files_inherit_from_the_nearest_licence_file(s
         ("repo/src/license_check.py", "if driver.has_license(): pass", "MIT", "repo/LICENSE"),
         ("repo/src/c.c", GPL_HEADER, "GPL-2.0", "repo/src/c.c"),
         ("repo/src/d.rs", "// SPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause", "repo/src/d.rs"),
-        ("repo/vendor/COPYING.txt", "This code is licenced under the Apache Licence, version 2.", "Apache-2.0", "repo/vendor/COPYING.txt"),
+        (
+            "repo/vendor/COPYING.txt",
+            "This code is licenced under the Apache Licence, version 2.",
+            "Apache-2.0",
+            "repo/vendor/COPYING.txt",
+        ),
         ("repo/vendor/lib/e.py", "", "Apache-2.0", "repo/vendor/COPYING.txt"),
         ("repo/vendored/f.py", "", "MIT", "repo/LICENSE"),
         ("repo/secret/LICENSE.md", "Ask our lawyers.", UNRECOGNISED, "repo/secret/LICENSE.md"),
@@ -54,7 +59,12 @@ def test_own_notices_win_and_other_files_inherit_from_the_nearest_licence_file(s
         ("dual/LICENSE-MIT", "Licensed under the MIT License.", "MIT", "dual/LICENSE-MIT"),
         ("dual/LICENSE-ISC", "Licensed under the ISC License.", "ISC", "dual/LICENSE-ISC"),
         ("dual/h.py", "", "ISC", "dual/LICENSE-ISC"),
-        ("other/i.txt", f"{prose(0, 200_000)}\nLicensed under CC BY-NC 4.0.\n{prose(1, 9)}", "CC-BY-NC-4.0", "other/i.txt"),
+        (
+            "other/i.txt",
+            f"{prose(0, 200_000)}\nLicensed under CC BY-NC 4.0.\n{prose(1, 9)}",
+            "CC-BY-NC-4.0",
+            "other/i.txt",
+        ),
         ("other/j.txt", "Copyright 2024 Someone. All rights reserved.", PROPRIETARY, "other/j.txt"),
         ("other/k.txt", "The fishing license is sold under the bridge.", None, None),
         (None, "Released under the MIT license", "MIT", None),
@@ -76,13 +86,21 @@ def test_cosines_equal_those_of_dense_vectors(spark):
 
     def vector(text: str) -> dict:
         holders = Counter(term for _, template in templates for term in terms(template))
-        weights = {term: (1 + math.log(n)) * (1 + math.log(5 / (1 + holders.get(term, 4)))) for term, n in terms(text).items()}
+        weights = {
+            term: (1 + math.log(n)) * (1 + math.log(5 / (1 + holders.get(term, 4)))) for term, n in terms(text).items()
+        }
         return {term: weight / math.hypot(*weights.values()) for term, weight in weights.items()}
 
-    cosines = [(p, name, sum(w * vector(t).get(term, 0) for term, w in vector(p).items())) for p in passages for name, t in templates]
+    cosines = [
+        (p, name, sum(w * vector(t).get(term, 0) for term, w in vector(p).items()))
+        for p in passages
+        for name, t in templates
+    ]
     table = frame(spark, "passage string", zip(passages * 2))
     with interim_tables(spark) as save:
-        found = match_templates(table, templates, save).join(table.distinct().withColumn("key", F.xxhash64("passage")), "key")
+        found = match_templates(table, templates, save).join(
+            table.distinct().withColumn("key", F.xxhash64("passage")), "key"
+        )
         assert_rows(found.select("passage", "license", "cosine"), [row for row in cosines if row[2]], tolerance=1e-8)
 
 

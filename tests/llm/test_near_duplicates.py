@@ -40,8 +40,15 @@ def smallest_reachable(nodes, links) -> dict:
 
 def brute_force(texts: list[str | None]) -> list[tuple]:
     sets = list(map(shingles, texts))
-    links = [(a, b) for (a, x), (b, y) in combinations(enumerate(sets), 2) if x and 175 * len(x & y) >= 75 * (len(x) + len(y))]
-    return [(node, len(sets[node]), root, node == root) for node, root in smallest_reachable(range(len(sets)), links).items()]
+    links = [
+        (a, b)
+        for (a, x), (b, y) in combinations(enumerate(sets), 2)
+        if x and 175 * len(x & y) >= 75 * (len(x) + len(y))
+    ]
+    return [
+        (node, len(sets[node]), root, node == root)
+        for node, root in smallest_reachable(range(len(sets)), links).items()
+    ]
 
 
 def test_groups_equal_those_of_all_pairs_even_in_tiny_tiles(spark):
@@ -59,7 +66,9 @@ def test_groups_equal_those_of_all_pairs_even_in_tiny_tiles(spark):
     ]
     random.Random(1).shuffle(texts)
     with default_settings(spark, SPREAD_OUT):
-        found = find_near_duplicates(with_clashing_columns(documents(spark, texts)), tile_sketches=16, tile_shingles=1_000)
+        found = find_near_duplicates(
+            with_clashing_columns(documents(spark, texts)), tile_sketches=16, tile_shingles=1_000
+        )
     assert_rows(found, brute_force(texts))
 
 
@@ -87,7 +96,11 @@ def test_odd_sketches_estimate_high_similarities_closely():
     assert bits[truth >= 0.75].max() <= rule.max_odd_bits < bits[-1]
 
 
-@given(st.lists(st.lists(st.sampled_from([b" ", b"\n", b"\0", b"a", b"abcdefg", b"\xc3\xa9" * 20])).map(b"".join), min_size=1))
+@given(
+    st.lists(
+        st.lists(st.sampled_from([b" ", b"\n", b"\0", b"a", b"abcdefg", b"\xc3\xa9" * 20])).map(b"".join), min_size=1
+    )
+)
 def test_words_hash_alike_exactly_when_they_are_equal(texts):
     hashes, offsets = word_hashes(texts)
     words = [word for text in texts for word in text.split()]
@@ -107,7 +120,13 @@ def test_components_settle_across_partitions(spark, shape):
 
 def test_a_hot_group_is_cut_into_small_tiles_in_which_all_pairs_meet_once(spark):
     members = spark.range(300).withColumns(
-        {"group": F.col("id") < 290, "weight": F.lit(1), "is_probe": F.col("id") % 3 == 0, "is_target": F.lit(True), "value": F.col("id")}
+        {
+            "group": F.col("id") < 290,
+            "weight": F.lit(1),
+            "is_probe": F.col("id") % 3 == 0,
+            "is_target": F.lit(True),
+            "value": F.col("id"),
+        }
     )
     with interim_tables(spark) as save:
         found = rows_of(tiles(members, 20, save))

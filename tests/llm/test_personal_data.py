@@ -29,7 +29,12 @@ PLAIN_RULES = {
 
 
 def plain_spans(text: str) -> list[tuple]:
-    return [(kind, *found.span()) for kind, (pattern, valid) in PLAIN_RULES.items() for found in re.finditer(pattern, text) if valid(found[0])]
+    return [
+        (kind, *found.span())
+        for kind, (pattern, valid) in PLAIN_RULES.items()
+        for found in re.finditer(pattern, text)
+        if valid(found[0])
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -42,10 +47,23 @@ def spans_of(spark, texts, model) -> list[list[dict]]:
 
 
 def test_certain_spans_equal_those_of_the_plain_patterns(spark, prior):
-    pieces = [*"a_@@..  -+(é😀\n01", "255", "256", "0007", "x.y", "a@b.c", "1.2.3.4", "4111 1111 1111 1111", "+49 30 1234567"]
+    pieces = [
+        *"a_@@..  -+(é😀\n01",
+        "255",
+        "256",
+        "0007",
+        "x.y",
+        "a@b.c",
+        "1.2.3.4",
+        "4111 1111 1111 1111",
+        "+49 30 1234567",
+    ]
     chance = random.Random(0)
     texts = ["".join(chance.choices(pieces, k=chance.randrange(40))) for _ in range(1_500)]
-    found = [[(span["kind"], span["start"], span["end"]) for span in spans if span["certain"]] for spans in spans_of(spark, texts, prior)]
+    found = [
+        [(span["kind"], span["start"], span["end"]) for span in spans if span["certain"]]
+        for spans in spans_of(spark, texts, prior)
+    ]
     assert found == list(map(plain_spans, texts))
     assert {span[0] for spans in found for span in spans} == set(PLAIN_RULES)
 
@@ -71,7 +89,8 @@ def test_reliabilities_are_recovered_without_labels():
     chance, reliabilities = np.random.default_rng(0), np.array([0.95, 0.8, 0.6])
     truth = np.where(chance.random((20_000, 1)) < 0.3, 1, -1)
     votes = np.where(chance.random((20_000, 3)) < reliabilities, truth, -truth) * (chance.random((20_000, 3)) < 0.8)
-    assert estimate_reliabilities(*np.unique(votes, axis=0, return_counts=True)) == pytest.approx(reliabilities, abs=0.02)
+    patterns, counts = np.unique(votes, axis=0, return_counts=True)
+    assert estimate_reliabilities(patterns, counts) == pytest.approx(reliabilities, abs=0.02)
 
 
 def test_the_classifier_finds_names_on_which_all_labelers_abstain(spark, prior):
@@ -87,7 +106,10 @@ def test_odd_rows_in_a_plan_without_python(spark, prior, tmp_path):
     endless = ["7" * 300_000, "a" * 300_000 + "@", "1 " * 200_000, "Aa" * 200_000]
     rows = [(1, None, None), (2, "", ""), *[(None, "x@y.z", "[EMAIL]")] * 2, *((3, text, text) for text in endless)]
     rows += [(4, "é a@b.cd " * 30_000, "é [EMAIL] " * 30_000), (5, "a@b" + ".c" * 100_000, "[EMAIL]")]
-    with_clashing_columns(frame(spark, "doc_id long, text string, expected string", rows)).write.parquet(str(tmp_path / "docs"))
+    docs = with_clashing_columns(frame(spark, "doc_id long, text string, expected string", rows))
+    docs.write.parquet(str(tmp_path / "docs"))
     redacted = redact_personal_data(spark.read.parquet(str(tmp_path / "docs")), prior)
-    assert_rows(redacted.select("doc_id", "text", "spans"), [(doc_id, expected, "mine") for doc_id, _, expected in rows])
+    assert_rows(
+        redacted.select("doc_id", "text", "spans"), [(doc_id, expected, "mine") for doc_id, _, expected in rows]
+    )
     assert not runs_python(redacted) and spans_of(spark, [], prior) == []

@@ -15,7 +15,16 @@ from wardline.sources.scratch import materialize
 from wardline.sources.tables import read_table
 
 ORIGINAL, ITEM = prose("original", 200), prose("item", 30)
-TEXTS = [ORIGINAL, ORIGINAL, edited(ORIGINAL, 0, 2), None, "1 + 1", f"{prose(5, 50)} {edited(ITEM, 0, 3)}", "é, write to ann@mail.example at 10.0.0.1", prose(7, 50_000)]
+TEXTS = [
+    ORIGINAL,
+    ORIGINAL,
+    edited(ORIGINAL, 0, 2),
+    None,
+    "1 + 1",
+    f"{prose(5, 50)} {edited(ITEM, 0, 3)}",
+    "é, write to ann@mail.example at 10.0.0.1",
+    prose(7, 50_000),
+]
 
 
 def write_corpus(spark, folder, texts) -> str:
@@ -46,9 +55,14 @@ def test_each_stage_takes_effect(spark, corpus):
     assert kept == [[0, 1, 2, 5, 6, 7, 7], [0, 5, 6, 7], [0, 6, 7], [0, 6, 7]]
 
     final = {0: ORIGINAL, 6: "é, write to [EMAIL] at [IP]", 7: TEXTS[7]}
-    assert_rows(docs.select("doc_id", "text", "n_chars", "score"), [(n, text, len(text), "mine") for n, text in final.items()])
+    assert_rows(
+        docs.select("doc_id", "text", "n_chars", "score"), [(n, text, len(text), "mine") for n, text in final.items()]
+    )
     library = Tokenizer.from_file(word_tokenizer())
-    assert_rows(encode(spark, docs, corpus).select("doc_id", "ids"), [(n, library.encode(text).ids) for n, text in final.items()])
+    assert_rows(
+        encode(spark, docs, corpus).select("doc_id", "ids"),
+        [(n, library.encode(text).ids) for n, text in final.items()],
+    )
 
 
 def test_an_empty_corpus_runs_through(spark, tmp_path):
@@ -58,7 +72,10 @@ def test_an_empty_corpus_runs_through(spark, tmp_path):
 def test_token_digests(spark, corpus):
     library = Tokenizer.from_file(word_tokenizer())
     encoded = [library.encode(text or "", add_special_tokens=False).ids for text in TEXTS]
-    expected = [(n, len(ids), sha256(" ".join(map(str, ids))), sha256(library.decode(ids, False))) for n, ids in enumerate(encoded)]
+    expected = [
+        (n, len(ids), sha256(" ".join(map(str, ids))), sha256(library.decode(ids, False)))
+        for n, ids in enumerate(encoded)
+    ]
     assert_rows(queries.token_digests(spark, corpus), expected)
 
 

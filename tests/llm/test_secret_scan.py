@@ -31,7 +31,11 @@ def labelled_files(spark, seed: int):
             ("src/app.py", f"new {''.join(words).title()}FactoryProvider()", False),
         ][number % 6]
 
-    rows = [(n, path, f"{prose(n, 3)}\n{text}\n{prose(-n, 3)}", secret) for n in range(300) for path, text, secret in [line(n)]]
+    rows = [
+        (n, path, f"{prose(n, 3)}\n{text}\n{prose(-n, 3)}", secret)
+        for n in range(300)
+        for path, text, secret in [line(n)]
+    ]
     return with_clashing_columns(frame(spark, f"{FILES}, is_secret boolean", rows))
 
 
@@ -42,22 +46,35 @@ def forest(spark):
 
 def test_held_out_false_positives_go_and_secrets_stay(spark, forest):
     files = labelled_files(spark, 1)
-    found, truth = (dict(table.select("doc_id", "is_secret").collect()) for table in (scan_secrets(files, forest), files))
+    found, truth = (
+        dict(table.select("doc_id", "is_secret").collect()) for table in (scan_secrets(files, forest), files)
+    )
     assert found.keys() == truth.keys()
     assert sum(found[doc_id] == is_secret for doc_id, is_secret in truth.items()) >= 0.98 * len(truth)
 
 
 def test_features(spark):
-    finding = frame(spark, "value string, path string, before string, after string", [("userKey42x", "a/tests/b", 'x\nauthToken = "', '"')])
+    finding = frame(
+        spark,
+        "value string, path string, before string, after string",
+        [("userKey42x", "a/tests/b", 'x\nauthToken = "', '"')],
+    )
     (found,) = records_of(finding.withColumns(candidate_features()))
     expected = {"length": 10, "case_transitions": 0.2, "digit_transitions": 0.2, "dictionary_coverage": 0.7}
     assert {name: found[name] for name in expected} == pytest.approx(expected)
-    assert {name for name, value in found.items() if value is True} == {"example_path", "assigned", "quoted", "after_secret_word"}
+    assert {name for name, value in found.items() if value is True} == {
+        "example_path",
+        "assigned",
+        "quoted",
+        "after_secret_word",
+    }
 
 
 def test_the_trees_learn_what_no_single_split_can(spark):
     x, y = F.col("id") % 10, F.floor(F.col("id") / 10) % 10
-    examples = spark.range(2_000).select(F.array(x, y).cast("array<double>").alias("features"), ((x < 3) != (y < 6)).cast("double").alias("label"))
+    examples = spark.range(2_000).select(
+        F.array(x, y).cast("array<double>").alias("features"), ((x < 3) != (y < 6)).cast("double").alias("label")
+    )
     chance = grow_forest(examples, trees=15, depth=8).chance(F.col("features"))
     assert examples.where(F.round(chance) != F.col("label")).count() == 0
 
@@ -65,15 +82,29 @@ def test_the_trees_learn_what_no_single_split_can(spark):
 def test_odd_rows_in_a_plan_without_python(spark, forest, tmp_path):
     key = "q8Zr2LmX0vB7nT4kW9sD"
     long = f"😀 {prose(0, 200_000)} apiKey = \"{key}\""
-    rows = [(1, "a", None), (2, "b", ""), (None, None, f"apiKey={key}"), *[(4, "src/app.py", long)] * 2, (5, "c", "X" * 200_000)]
+    rows = [
+        (1, "a", None),
+        (2, "b", ""),
+        (None, None, f"apiKey={key}"),
+        *[(4, "src/app.py", long)] * 2,
+        (5, "c", "X" * 200_000),
+    ]
     with_clashing_columns(frame(spark, FILES, rows)).write.parquet(str(tmp_path / "files"))
     found = scan_secrets(spark.read.parquet(str(tmp_path / "files")), forest)
     digest, start = hashlib.sha256(key.encode()).hexdigest(), long.index(key)
-    assert_rows(found.where("is_secret").select("doc_id", "start", "end", "sha256"), [(None, 7, 27, digest), *[(4, start, start + 20, digest)] * 2])
+    assert_rows(
+        found.where("is_secret").select("doc_id", "start", "end", "sha256"),
+        [(None, 7, 27, digest), *[(4, start, start + 20, digest)] * 2],
+    )
     assert not runs_python(found)
 
 
 def test_empty_tables(spark, forest):
     assert scan_secrets(frame(spark, FILES, []), forest).count() == 0
-    untrained = fit_secret_forest(find_candidates(labelled_files(spark, 0)).withColumn("is_secret", F.lit(None).cast("boolean")))
-    assert_rows(scan_secrets(frame(spark, FILES, [(1, "a", "key=changeme")]), untrained).select("score", "is_secret"), [(0.5, True)])
+    untrained = fit_secret_forest(
+        find_candidates(labelled_files(spark, 0)).withColumn("is_secret", F.lit(None).cast("boolean"))
+    )
+    assert_rows(
+        scan_secrets(frame(spark, FILES, [(1, "a", "key=changeme")]), untrained).select("score", "is_secret"),
+        [(0.5, True)],
+    )

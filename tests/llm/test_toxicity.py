@@ -40,20 +40,29 @@ def test_disguises_are_folded_and_exceptions_spared(spark):
 
 def test_scores_equal_a_plain_count_of_words(spark):
     lexicon, chance = Lexicon({"kalo": 3.0, "mine*": 0.5, "pura sute": 9.0}, ["kalo dafe"], bias=-2.0), random.Random(0)
-    texts = [" ".join(chance.choices("kalo dafe mine minelo pura sute wiwi vovo".split(), k=size)) for size in range(40)]
+    texts = [
+        " ".join(chance.choices("kalo dafe mine minelo pura sute wiwi vovo".split(), k=size)) for size in range(40)
+    ]
 
     def expected(words: list[str]) -> float:
         pairs = list(zip(words, [*words[1:], ""]))
-        weight = sum(3 * (a == "kalo" and b != "dafe") + 0.5 * a.startswith("mine") + 9 * ((a, b) == ("pura", "sute")) for a, b in pairs)
+        weight = sum(
+            3 * (a == "kalo" and b != "dafe") + 0.5 * a.startswith("mine") + 9 * ((a, b) == ("pura", "sute"))
+            for a, b in pairs
+        )
         return 1 / (1 + math.exp(2 - weight * 100 / (len(words) + 100)))
 
-    assert [row["score"] for row in scored(spark, texts, lexicon)] == pytest.approx([expected(text.split()) for text in texts])
+    assert [row["score"] for row in scored(spark, texts, lexicon)] == pytest.approx(
+        [expected(text.split()) for text in texts]
+    )
 
 
 def test_odd_rows(spark):
     long = prose(0, 200_000) + " idiot"
     rows = [(1, None), (2, ""), (None, "stupid idiot"), (4, long), (4, long)]
-    found = records_of(score_toxicity(with_clashing_columns(frame(spark, "doc_id long, text string", rows))).orderBy("doc_id"))
+    found = records_of(
+        score_toxicity(with_clashing_columns(frame(spark, "doc_id long, text string", rows))).orderBy("doc_id")
+    )
     assert [(row["doc_id"], row["n_words"], len(row["hits"]), row["score"] > 0.7) for row in found] == [
         (None, 2, 2, True), (1, 0, 0, False), (2, 0, 0, False), (4, 200_001, 1, False), (4, 200_001, 1, False)
     ]
@@ -72,7 +81,9 @@ def test_labels_without_any_hit_move_only_the_bias(spark):
 
 
 def test_a_stem_is_learned_and_found_with_new_endings(spark):
-    rows = [(prose(n, 60) + f" zorg{prose(n, 1)} zorg{prose(-n, 1)}" * (n % 5 == 0), int(n % 5 == 0)) for n in range(1, 200)]
+    rows = [
+        (prose(n, 60) + f" zorg{prose(n, 1)} zorg{prose(-n, 1)}" * (n % 5 == 0), int(n % 5 == 0)) for n in range(1, 200)
+    ]
     lexicon = learn_lexicon(with_clashing_columns(frame(spark, "text string, toxic int", rows)))
     toxic, clean = scored(spark, [prose("new", 50) + " zorgish Z0RGLY", prose("new", 50)], lexicon)
     assert toxic["score"] > 0.9 and clean["score"] < 0.05

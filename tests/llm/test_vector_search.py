@@ -18,7 +18,8 @@ def table(spark, rows):
 
 def clustered(count: int, spread: float) -> np.ndarray:
     chance = np.random.default_rng(1)
-    return (chance.normal(size=(40, 24))[np.arange(count) % 40] + spread * chance.normal(size=(count, 24))).astype(np.float32).astype(float)
+    points = chance.normal(size=(40, 24))[np.arange(count) % 40] + spread * chance.normal(size=(count, 24))
+    return points.astype(np.float32).astype(float)
 
 
 @pytest.mark.parametrize("spread", [0.1, 10], ids=["clusters", "noise"])
@@ -26,7 +27,9 @@ def test_recall_over_many_shards_with_a_third_of_the_rows_equal(spark, spread):
     points = clustered(1_500, spread)
     points[::3] = points[0]
     vectors = table(spark, enumerate(points.tolist()))
-    found = nearest_neighbours(vectors.where("vec_id % 25 = 0"), vectors, plan_index(vectors, sample_rows=800), shard_values=3_000)
+    found = nearest_neighbours(
+        vectors.where("vec_id % 25 = 0"), vectors, plan_index(vectors, sample_rows=800), shard_values=3_000
+    )
     exact = {}
     for query in range(0, len(points), 25):
         apart = np.linalg.norm(points - points[query], axis=1)
@@ -50,7 +53,15 @@ def test_probing_more_buckets_finds_more_and_spares_most_rows():
 
 def test_odd_rows_and_fewer_candidates_than_wanted(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0]]
-    rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (2, [1.0, 1.0]), (1, [1.0, -1.0]), (3, [2.0**100, 0.0]), (None, [1.0, 0.0]), (4, [1.0] * 3_000)]
+    rows = [
+        (0, [1.0, 0.0]),
+        (0, [1.0, 0.0]),
+        (2, [1.0, 1.0]),
+        (1, [1.0, -1.0]),
+        (3, [2.0**100, 0.0]),
+        (None, [1.0, 0.0]),
+        (4, [1.0] * 3_000),
+    ]
     vectors = table(spark, [*rows, *((100 * number, vector) for number, vector in enumerate(unusable, 1))])
     found = nearest_neighbours(vectors.where("vec_id % 100 = 0"), vectors, IndexPlan(width=0.01))
     assert_rows(found, [(0, 1, 1, 1.0), (0, 2, 2, 1.0), (0, 3, 3, 2.0**100)])

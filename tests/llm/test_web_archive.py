@@ -32,7 +32,13 @@ def test_each_page_is_described_as_it_is_read_back(spark, tmp_path):
     pages(spark).write.parquet(str(tmp_path / "pages.parquet"))
     refers_to = {10: 9, None: 9, 3: -4}
     expected = [
-        (page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), "revisit" if page_id in refers_to else "response", refers_to.get(page_id))
+        (
+            page_id,
+            len(payload),
+            base64.b32encode(hashlib.sha1(payload).digest()).decode(),
+            "revisit" if page_id in refers_to else "response",
+            refers_to.get(page_id),
+        )
         for page_id, payload in ((page_id, (html or "").encode()) for page_id, _, html in PAGES)
     ]
     assert_rows(queries.archived_pages(spark, str(tmp_path), str(tmp_path / "archive")).drop("record_bytes"), expected)
@@ -41,7 +47,10 @@ def test_each_page_is_described_as_it_is_read_back(spark, tmp_path):
 
 def test_small_payloads_can_stay_responses(spark, tmp_path):
     archive_pages(pages(spark, PAGES[:4]), str(tmp_path), min_revisit_bytes=1)
-    assert rows_of(read_archive(spark, str(tmp_path)).select(warc_field("head", "warc-type"))) == [*[("response",)] * 3, ("revisit",)]
+    assert rows_of(read_archive(spark, str(tmp_path)).select(warc_field("head", "warc-type"))) == [
+        *[("response",)] * 3,
+        ("revisit",),
+    ]
 
 
 def test_records_survive_files_and_a_second_archive_byte_for_byte(spark, tmp_path):
@@ -56,7 +65,9 @@ def test_records_survive_files_and_a_second_archive_byte_for_byte(spark, tmp_pat
     archive_records(with_clashing_columns(frame(spark, "record binary", junk)), second)
     assert_rows(read_archive(spark, second).select("record"), [*rows_of(records), (b"",), *junk[1:]])
     payloads = pq.read_table(f"{second}/payloads")["payload"].to_pylist()
-    assert sorted(payloads) == sorted([b"", TRICKY.encode(), PAGES[-1][2].encode(), bytes(range(256)), b"no record \xff"])
+    assert sorted(payloads) == sorted(
+        [b"", TRICKY.encode(), PAGES[-1][2].encode(), bytes(range(256)), b"no record \xff"]
+    )
 
 
 def test_a_damaged_payload_is_noticed(spark, tmp_path):

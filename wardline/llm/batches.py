@@ -16,7 +16,9 @@ Kernel = Callable[[pa.Array], Sequence[pa.Array]]
 SLICE_BYTES = 1 << 19
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+def text_slices(batches: Iterator[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[
+    tuple[pa.RecordBatch, pa.Array]
+]:
     """Runs of whole rows with about ``size`` bytes of text, and their texts with null read as empty."""
     for batch in batches:
         texts = batch["text"].fill_null("")

@@ -20,7 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wardline.llm.batches import Kernel, as_lists, as_strings, code_points, even_runs, list_offsets, map_texts, offsets_of
+from wardline.llm.batches import (
+    Kernel,
+    as_lists,
+    as_strings,
+    code_points,
+    even_runs,
+    list_offsets,
+    map_texts,
+    offsets_of,
+)
 
 # Longer fragments are merged with a heap, as merging in step takes a pass for each merge.
 _LONG_FRAGMENT = 64
@@ -55,7 +64,9 @@ def encode_texts(
 
         return encode
 
-    return map_texts(docs, start, {"ids": "array<int>", **({"decoded": "string"} if with_decoded else {})}, keep, _SLICE_BYTES)
+    return map_texts(
+        docs, start, {"ids": "array<int>", **({"decoded": "string"} if with_decoded else {})}, keep, _SLICE_BYTES
+    )
 
 
 def decode_ids(rows: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -75,7 +86,9 @@ class Codec:
     def __init__(self, definition: str):
         spec = _supported(json.loads(definition))
         model, vocabulary = spec["model"], spec["model"]["vocab"]
-        front = Tokenizer.from_str(json.dumps({**spec, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}))
+        front = Tokenizer.from_str(
+            json.dumps({**spec, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}})
+        )
         self._normalize = front.normalizer.normalize_str if front.normalizer else str
         self._split = front.pre_tokenizer.pre_tokenize_str
         self._drops_white_space = len(self._split(self._normalize("a \t\n\v\f\rb"))) == 2
@@ -86,7 +99,9 @@ class Codec:
         alphabet, suffix = _byte_alphabet(), model.get("end_of_word_suffix") or ""
         self._byte_of = np.zeros(ord(max(alphabet)) + 1, np.uint8)
         self._byte_of[code_points(alphabet)] = np.arange(256)
-        self._inner_ids, self._final_ids = (np.array([vocabulary[byte + end] for byte in alphabet]) for end in ("", suffix))
+        self._inner_ids, self._final_ids = (
+            np.array([vocabulary[byte + end] for byte in alphabet]) for end in ("", suffix)
+        )
         self._joinable = np.zeros((256, 256), bool)
         spelled, opens = self._bytes([token.removesuffix(suffix) for token in vocabulary if token not in self._special])
         self._joinable[spelled[:-1][~opens[1:]], spelled[1:][~opens[1:]]] = True
@@ -95,11 +110,14 @@ class Codec:
         tokens = {number: token for token, number in {**vocabulary, **self._special}.items()}
         self._joins_bytes = spec["decoder"] is not None
         spell = self._token_bytes if self._joins_bytes else str.encode
-        self._tokens = pa.array([spell(tokens[n]) if n in tokens else None for n in range(max(tokens) + 1)], pa.binary())
+        self._tokens = pa.array(
+            [spell(tokens[n]) if n in tokens else None for n in range(max(tokens) + 1)], pa.binary()
+        )
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each of some non-null texts."""
-        parts = pc.ascii_split_whitespace(texts) if self._drops_white_space else as_lists(texts, np.arange(len(texts) + 1))
+        whole = as_lists(texts, np.arange(len(texts) + 1))
+        parts = pc.ascii_split_whitespace(texts) if self._drops_white_space else whole
         coded = parts.flatten().dictionary_encode()
         runs = even_runs(pc.binary_length(coded.dictionary).to_numpy(), _RUN_BYTES)
         ids = pa.concat_arrays([self._encode_parts(as_strings(coded.dictionary[start:stop])) for start, stop in runs])

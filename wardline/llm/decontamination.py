@@ -61,7 +61,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, leak: Leak = Leak(), block_cha
     items = items.select("item_id", "text").where("text IS NOT NULL").distinct()
     blocks = math.ceil((items.agg(F.sum(F.length("text") + 1)).first()[0] or 1) / block_characters)
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    found = materialize_each(docs.sparkSession, (_block_leaks(docs, items.where(block == n), leak) for n in range(blocks)))
+    found = materialize_each(
+        docs.sparkSession, (_block_leaks(docs, items.where(block == n), leak) for n in range(blocks))
+    )
     best = F.max_by(F.struct("score", "start", "end"), F.struct("score", -F.col("end"), "start"))
     key = ["doc_id", "text_hash", "item_id"]
     return found.groupBy(key).agg(best.alias("best")).select(*key, "best.*")
@@ -91,7 +93,9 @@ def contamination_report(docs: DataFrame, items: DataFrame, leak: Leak = Leak())
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, leak: Leak = Leak()) -> DataFrame:
     """The rows of ``docs``, with all their columns, that hold a copy of no item."""
-    leaks = materialize(find_leaks(docs, items, leak).select(F.col("doc_id").alias("leaked_id"), "text_hash").distinct())
+    leaks = materialize(
+        find_leaks(docs, items, leak).select(F.col("doc_id").alias("leaked_id"), "text_hash").distinct()
+    )
     return docs.join(leaks, _same_document(docs["doc_id"], F.xxhash64(docs["text"]), leaks), "left_anti")
 
 
@@ -126,7 +130,9 @@ def _block_leaks(docs: DataFrame, items: DataFrame, leak: Leak) -> DataFrame:
     seeds = at[frequency <= by_rarity[last_seed[item]]]
     seeds = seeds[np.argsort(words.ngrams[seeds])]
     item_ids = block["item_id"].combine_chunks()
-    index = docs.sparkSession.sparkContext.broadcast((words.ngrams[seeds], seeds, words.hashes, words.offsets, item_ids))
+    index = docs.sparkSession.sparkContext.broadcast(
+        (words.ngrams[seeds], seeds, words.hashes, words.offsets, item_ids)
+    )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         *tables, ids = index.value
@@ -134,7 +140,9 @@ def _block_leaks(docs: DataFrame, items: DataFrame, leak: Leak) -> DataFrame:
         for rows, texts in text_slices(batches):
             if found := list(aligner.leaks(_Words(texts, plain, leak.seed_words))):
                 row, leaked, *measures = map(pa.array, zip(*found))
-                yield pa.record_batch([rows["doc_id"].take(row), rows["text_hash"].take(row), ids.take(leaked), *measures], names)
+                yield pa.record_batch(
+                    [rows["doc_id"].take(row), rows["text_hash"].take(row), ids.take(leaked), *measures], names
+                )
 
     passage = StructType.fromDDL("score double, start long, end long")
     schema = StructType([docs.schema["doc_id"], docs.schema["text_hash"], items.schema["item_id"], *passage])
@@ -153,7 +161,8 @@ def _corpus_counts(docs: DataFrame, ngrams: np.ndarray, leak: Leak) -> np.ndarra
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"ngram": seen, "n": counts[seen]})
 
-    totals = docs.select("text").mapInArrow(count, "ngram long, n long").groupBy("ngram").agg(F.sum("n").alias("n")).toArrow()
+    by_task = docs.select("text").mapInArrow(count, "ngram long, n long")
+    totals = by_task.groupBy("ngram").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(len(ngrams), np.int64)
     counts[totals["ngram"].to_numpy()] = totals["n"].to_numpy()
     return counts
@@ -182,7 +191,9 @@ class _Words:
 
     def characters(self, text: int, start: int, stop: int) -> tuple[int, int]:
         """Where the words from ``start`` to ``stop`` lie in their text."""
-        words = list(islice(re.finditer("[^ ]+", self._plain[text]), start - self.offsets[text], stop - self.offsets[text]))
+        words = list(
+            islice(re.finditer("[^ ]+", self._plain[text]), start - self.offsets[text], stop - self.offsets[text])
+        )
         return words[0].start(), words[-1].end()
 
 
@@ -222,7 +233,9 @@ class _Aligner:
             points, item_end, end = align(item, passage)
             if points >= needed:
                 length = align(item[:item_end][::-1], passage[:end][::-1])[2]
-                yield text, number, points / (MATCH * len(item)), *words.characters(text, start + end - length, start + end)
+                yield text, number, points / (MATCH * len(item)), *words.characters(
+                    text, start + end - length, start + end
+                )
 
     def _passages(self, words: _Words) -> Iterator[tuple[int, int, int, int]]:
         """Where an item would lie according to each seed, with its length to spare on both sides; overlaps merged."""
@@ -236,4 +249,6 @@ class _Aligner:
             stop = np.minimum(origin + 2 * size, words.offsets[text + 1])
             text, item, start, stop = np.stack([text, item, start, stop])[:, np.lexsort([origin, text, item])]
             opens = np.flatnonzero(np.r_[True, (item[1:] != item[:-1]) | (start[1:] >= stop[:-1])])
-            yield from zip(*(part.tolist() for part in (text[opens], item[opens], start[opens], np.maximum.reduceat(stop, opens))))
+            yield from zip(
+                *(part.tolist() for part in (text[opens], item[opens], start[opens], np.maximum.reduceat(stop, opens)))
+            )

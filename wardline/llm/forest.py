@@ -36,7 +36,10 @@ class Forest:
 
             return F.aggregate(constant(list(self.roots), "array<int>"), F.lit(0.0), add_tree) / len(self.roots)
 
-        return let(constant(list(self.nodes), _NODES), lambda nodes: let(features, lambda values: mean_of_leaves(nodes, values)))
+        return let(
+            constant(list(self.nodes), _NODES),
+            lambda nodes: let(features, lambda values: mean_of_leaves(nodes, values)),
+        )
 
 
 def grow_forest(examples: DataFrame, trees: int, depth: int) -> Forest:
@@ -46,7 +49,9 @@ def grow_forest(examples: DataFrame, trees: int, depth: int) -> Forest:
     """
     if examples.isEmpty():
         return Forest([_leaf(0, 0.5)], [0], 0)
-    learner = RandomForestRegressor(numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", minInstancesPerNode=2, seed=0)
+    learner = RandomForestRegressor(
+        numTrees=trees, maxDepth=depth, featureSubsetStrategy="onethird", minInstancesPerNode=2, seed=0
+    )
     model = learner.fit(examples.select(array_to_vector("features").alias("features"), "label"))
 
     # The description lists each tree in preorder: a test, its low branch, "Else", its high branch.

@@ -97,7 +97,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """The rows, with all their columns, whose text is in one of the model's languages with at least this score."""
     packed = docs.select("text", F.struct(*map(named, docs.drop("text").columns), F.lit(0)).alias("others"))
-    known = identify_languages(packed, model).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+    known = identify_languages(packed, model).where(
+        (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
+    )
     return known.select("text", "others.*").select(*map(named, docs.columns))
 
 

@@ -18,7 +18,9 @@ UNRECOGNISED = "NOASSERTION"
 
 _LICENSE_FILE = r"(?i)^(?:(?:un)?licen[cs]e|copying)(?:[-_][\w.-]*+|\.lesser)?(?:\.(?:md|rst|txt))?$(?<!\.py|\.js|\.go)"
 # Nearly every line of a notice holds one of these.
-_LEGAL_WORDS = ("licen", "copyright", "rights reserved", "public domain", "permission", "distribut", "warrant", "cc by", "gpl")
+_LEGAL_WORDS = (
+    "licen", "copyright", "rights reserved", "public domain", "permission", "distribut", "warrant", "cc by", "gpl"
+)
 _LINES_BRIDGED = 3
 
 
@@ -52,7 +54,9 @@ def scan_licenses(files: DataFrame, templates: Sequence[Template] = TEMPLATES, m
 
         itself = F.when(F.col("license").isNotNull(), F.struct("license", "cosine", F.col("path").alias("declared_in")))
         resolved = labelled.join(_nearest_declarations(labelled, save), "directory", "left").select(
-            "doc_id", "path", F.coalesce(itself, "above").alias("found"), (itself.isNull() & F.col("above").isNotNull()).alias("inherited")
+            "doc_id", "path", F.coalesce(itself, "above").alias("found"), (
+                itself.isNull() & F.col("above").isNotNull()
+            ).alias("inherited")
         )
         return materialize(resolved.select("doc_id", "path", "found.*", "inherited"))
 
@@ -63,13 +67,18 @@ def match_templates(passages: DataFrame, templates: Sequence[Template], save: Sa
     Terms are words and word pairs. They are rare or common among the templates, as that is what tells
     licences apart, and a term of no template weighs as little as one of all. Only the templates are broadcast.
     """
-    listed = constant([{"license": name, "passage": text} for name, text in templates], "array<struct<license: string, passage: string>>")
+    listed = constant(
+        [{"license": name, "passage": text} for name, text in templates],
+        "array<struct<license: string, passage: string>>",
+    )
     known = passages.sparkSession.range(1, numPartitions=1).select(F.posexplode(listed).alias("template", "row"))
     known = _term_frequencies(known.select("template", "row.*"), "template", "license")
     idf = known.groupBy("term").agg((1 + F.log((1 + len(templates)) / (1 + F.count("*")))).alias("idf"))
     weighted = known.join(F.broadcast(idf), "term").withColumn("weight", F.col("tf") * F.col("idf"))
     postings = weighted.join(F.broadcast(_norms(weighted, "template")), "template")
-    postings = save(postings.select("term", "idf", "template", "license", (F.col("weight") / F.col("norm")).alias("unit")))
+    postings = save(
+        postings.select("term", "idf", "template", "license", (F.col("weight") / F.col("norm")).alias("unit"))
+    )
 
     terms = _term_frequencies(passages.select("passage").distinct().withColumn("key", F.xxhash64("passage")), "key")
     vectors = terms.join(F.broadcast(postings.select("term", "idf").distinct()), "term", "left")
@@ -88,15 +97,22 @@ def _passages(text: Column, declares: Column) -> Column:
     def lines_and_blocks(lines: Column, legal: Column) -> Column:
         def in_block(line: Column, at: Column) -> Column:
             def near(direction: int) -> Column:
-                return F.exists(F.sequence(at, at + direction * _LINES_BRIDGED), lambda other: is_true(F.get(legal, other)))
+                return F.exists(
+                    F.sequence(at, at + direction * _LINES_BRIDGED), lambda other: is_true(F.get(legal, other))
+                )
 
             return F.when(near(-1) & near(1), line).otherwise("\n")
 
-        blocks = F.transform(F.split(F.array_join(F.transform(lines, in_block), " "), "\n"), lambda block: F.trim(block))
+        blocks = F.transform(
+            F.split(F.array_join(F.transform(lines, in_block), " "), "\n"), lambda block: F.trim(block)
+        )
         return F.concat(F.filter(lines, lambda _, at: legal[at]), F.array_remove(blocks, ""))
 
     def of_lowered(lowered: Column) -> Column:
-        notices = let(F.split(lowered, r"\R"), lambda lines: let(F.transform(lines, is_legal), lambda legal: lines_and_blocks(lines, legal)))
+        notices = let(
+            F.split(lowered, r"\R"),
+            lambda lines: let(F.transform(lines, is_legal), lambda legal: lines_and_blocks(lines, legal)),
+        )
         notices = F.when(is_legal(lowered), notices).otherwise(F.array())
         return F.array_distinct(F.array_compact(F.array_append(notices, F.when(declares, lowered))))
 
@@ -107,10 +123,15 @@ def _term_frequencies(rows: DataFrame, *key: str) -> DataFrame:
     plain = F.regexp_replace(F.replace(F.lower("passage"), F.lit("licence"), F.lit("license")), r"(?<=[0-9])\.0\b", "")
 
     def with_pairs(words: Column) -> Column:
-        return F.concat(words, F.array_compact(F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))))
+        return F.concat(
+            words,
+            F.array_compact(F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1)))),
+        )
 
     terms = let(F.regexp_extract_all(plain, F.lit(r"\p{L}++|[0-9]++(?:\.[0-9]++)?"), 0), with_pairs)
-    return rows.select(*key, F.explode(terms).alias("term")).groupBy(*key, "term").agg((1 + F.log(F.count("*"))).alias("tf"))
+    return rows.select(*key, F.explode(terms).alias("term")).groupBy(*key, "term").agg(
+        (1 + F.log(F.count("*"))).alias("tf")
+    )
 
 
 def _norms(vectors: DataFrame, key: str) -> DataFrame:
@@ -119,7 +140,9 @@ def _norms(vectors: DataFrame, key: str) -> DataFrame:
 
 def _best(*columns: str | Column) -> Column:
     """The aggregate that picks a recognised grant over anything else, then the best cosine."""
-    return F.min_by(F.struct(*columns), F.struct(F.isnull("cosine"), F.col("license") == PROPRIETARY, -F.col("cosine"), *columns))
+    return F.min_by(
+        F.struct(*columns), F.struct(F.isnull("cosine"), F.col("license") == PROPRIETARY, -F.col("cosine"), *columns)
+    )
 
 
 def _own_licenses(passages: DataFrame, templates: Sequence[Template], min_cosine: float, save: Save) -> DataFrame:
@@ -136,4 +159,8 @@ def _nearest_declarations(labelled: DataFrame, save: Save) -> DataFrame:
     declared = save(declared.agg(_best("license", "cosine", F.col("path").alias("declared_in")).alias("above")))
     ancestors = F.transform(F.sequence(F.lit(0), F.size("directory")), lambda depth: F.slice("directory", 1, depth))
     lineage = labelled.select("directory").dropna().distinct().withColumn("ancestor", F.explode(ancestors))
-    return save(lineage.join(declared, "ancestor").groupBy("directory").agg(F.max_by("above", F.size("ancestor")).alias("above")))
+    return save(
+        lineage.join(declared, "ancestor").groupBy("directory").agg(
+            F.max_by("above", F.size("ancestor")).alias("above")
+        )
+    )

@@ -60,7 +60,9 @@ def find_near_duplicates(
         links = _confirm_candidates(candidates, placed, sets, rule, tile_shingles, save)
         components = connected_components(classes.union(links), save).toDF("doc_id", "root")
 
-        roots = distinct.join(components, "doc_id", "left").select("fingerprint", F.coalesce("root", "doc_id").alias("root"))
+        roots = distinct.join(components, "doc_id", "left").select(
+            "fingerprint", F.coalesce("root", "doc_id").alias("root")
+        )
         found = signed.join(roots, "fingerprint", "left").groupBy("doc_id").agg(
             F.max("n_shingles").alias("n_shingles"), F.min(F.coalesce("root", "doc_id")).alias("component_id")
         )

@@ -99,7 +99,10 @@ class Resemblance:
         return [
             pa.array([len(found) for found in sets], pa.int64()),
             pa.array([xxhash.xxh3_128_digest(found.tobytes()) for found in sets], pa.binary()),
-            *(as_lists(rows.view(np.int64).ravel(), np.arange(len(sets) + 1) * rows.shape[1]) for rows in (buckets, sketches)),
+            *(
+                as_lists(rows.view(np.int64).ravel(), np.arange(len(sets) + 1) * rows.shape[1])
+                for rows in (buckets, sketches)
+            ),
         ]
 
     def _minima(self, sets: list[np.ndarray]) -> np.ndarray:

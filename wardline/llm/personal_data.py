@@ -49,8 +49,12 @@ def fit_span_model(docs: DataFrame, max_examples: int = 20_000) -> SpanModel:
 
     reliabilities, weights = {}, {}
     for kind in KINDS:
-        trust = estimate_reliabilities(matrix(patterns, kind, "votes", len(LABELERS)), matrix(patterns, kind, "n", 1).ravel())
-        votes, features = matrix(examples, kind, "votes", len(LABELERS)), matrix(examples, kind, "features", _FEATURES_PER_SPAN)
+        trust = estimate_reliabilities(
+            matrix(patterns, kind, "votes", len(LABELERS)), matrix(patterns, kind, "n", 1).ravel()
+        )
+        votes, features = matrix(examples, kind, "votes", len(LABELERS)), matrix(
+            examples, kind, "features", _FEATURES_PER_SPAN
+        )
         reliabilities[kind.name] = trust.tolist()
         weights[kind.name] = fit_span_weights(votes, features, trust, _HASHED_FEATURES).round(4).tolist()
     return SpanModel(reliabilities, weights)
@@ -83,9 +87,15 @@ def _tag(span: Column) -> Column:
 def _accepted(text: Column, model: SpanModel) -> Column:
     def judged(span: Column, weights: Column) -> Column:
         voted = sum((span["votes"][at] * weights[1 + at] for at in range(len(LABELERS))), weights[0])
-        evidence = F.aggregate(span["features"], voted, lambda total, feature: total + weights[1 + len(LABELERS) + feature])
+        evidence = F.aggregate(
+            span["features"], voted, lambda total, feature: total + weights[1 + len(LABELERS) + feature]
+        )
         probability = (1 / (1 + F.exp(-evidence))).alias("probability")
-        return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")), probability, span["certain"].alias("certain"))
+        return F.struct(
+            *(span[name].alias(name) for name in ("kind", "start", "end")),
+            probability,
+            span["certain"].alias("certain"),
+        )
 
     by_kind = constant(dict(model.weights), "map<string, array<double>>")
     spans = F.transform(_candidates(text), _described)
@@ -99,16 +109,28 @@ def _candidates(text: Column) -> Column:
 
     def of_kind(kind: Kind, worth_scanning: Column) -> Column:
         def voted(span: Column) -> Column:
-            votes = F.array(kind.regex.vote(span["value"]), kind.gazetteer.vote(span["value"]), kind.context.vote(span["before"]))
-            return F.struct(F.lit(kind.name).alias("kind"), F.lit(kind.certain).alias("certain"), span.alias("span"), votes.alias("votes"))
+            votes = F.array(
+                kind.regex.vote(span["value"]), kind.gazetteer.vote(span["value"]), kind.context.vote(span["before"])
+            )
+            return F.struct(
+                F.lit(kind.name).alias("kind"),
+                F.lit(kind.certain).alias("certain"),
+                span.alias("span"),
+                votes.alias("votes"),
+            )
 
         spans = find_spans(worth_scanning, kind.pattern)
         return F.transform(F.filter(spans, lambda span: kind.admits(span["value"])) if kind.admits else spans, voted)
 
     def triggered(whole: Column) -> Column:
-        return F.array(*(F.when(whole.rlike(trigger), whole).otherwise("") if trigger else whole for trigger in triggers))
+        return F.array(
+            *(F.when(whole.rlike(trigger), whole).otherwise("") if trigger else whole for trigger in triggers)
+        )
 
-    return let(let(text, triggered), lambda texts: F.concat(*(of_kind(kind, texts[triggers.index(kind.trigger)]) for kind in KINDS)))
+    return let(
+        let(text, triggered),
+        lambda texts: F.concat(*(of_kind(kind, texts[triggers.index(kind.trigger)]) for kind in KINDS)),
+    )
 
 
 def _described(candidate: Column) -> Column:

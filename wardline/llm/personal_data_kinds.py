@@ -62,7 +62,9 @@ def _is_card(value: Column) -> Column:
             digit = F.substr(backwards, place, F.lit(1))
             return F.when(place % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
 
-        total = F.aggregate(F.sequence(F.lit(1), F.length(backwards)), F.lit(0), lambda total, place: total + worth(place))
+        total = F.aggregate(
+            F.sequence(F.lit(1), F.length(backwards)), F.lit(0), lambda total, place: total + worth(place)
+        )
         return F.when(F.length(backwards).between(13, 19), total % 10 == 0).otherwise(False)
 
     return let(F.reverse(_digits(value)), passes_luhn)
@@ -154,14 +156,18 @@ KINDS = (
         rf"(?=[0-9])(?<![\w.-])[0-9]{{1,5}},?(?: {_CAPITALISED}){{2,4}}",
         regex=Labeler(con="^(?:0|(?:19|20)[0-9]{2},)"),
         gazetteer=Labeler(any_word(_STREET_WORDS)),
-        context=Labeler(any_word("address adresse deliver dirección habite lives resides vive wohnt"), any_word("chapter copyright")),
+        context=Labeler(
+            any_word("address adresse deliver dirección habite lives resides vive wohnt"), any_word("chapter copyright")
+        ),
     ),
     Kind(
         "birth_date",
         r"(?=[0-9])(?<![\w./-])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})(?![\w/-])",
         regex=Labeler(con="^(?!.*(?:19|20)[0-9]{2})"),
         gazetteer=Labeler(con="^(?:1900-01-01|1970-01-01|9999-12-31)$"),
-        context=Labeler(any_word("birth birthday born dob geboren nacida nacido naissance"), any_word("published released updated")),
+        context=Labeler(
+            any_word("birth birthday born dob geboren nacida nacido naissance"), any_word("published released updated")
+        ),
     ),
     Kind(
         "local_number",
@@ -176,7 +182,9 @@ KINDS = (
         rf"{_CAPITALISED}(?: \p{{Lu}}\.)?(?: {_CAPITALISED}){{1,2}}(?!\p{{L}})",
         regex=Labeler(con=r"^(\S+) \1|\p{L}{20}"),
         gazetteer=Labeler(any_word(_NAMES), any_word(_NOT_PEOPLE)),
-        context=Labeler(any_word(f"{_TITLES} author contact dear name named nom nombre patient regards signed") + r"(?: is)?\W*$"),
+        context=Labeler(
+            any_word(f"{_TITLES} author contact dear name named nom nombre patient regards signed") + r"(?: is)?\W*$"
+        ),
         trigger=None,
     ),
     Kind(

@@ -32,7 +32,9 @@ _DICTIONARY = sorted(
     reverse=True,
 )
 _SECRET_WORDS = any_word("apikey auth authorization bearer credential credentials key passwd password pwd secret token")
-_DIGEST_WORDS = any_word("checksum commit digest etag hash id integrity md5 revision sha sha1 sha256 trace uuid version")
+_DIGEST_WORDS = any_word(
+    "checksum commit digest etag hash id integrity md5 revision sha sha1 sha256 trace uuid version"
+)
 _EXAMPLE_WORDS = any_word("dummy example fake mock placeholder sample")
 _EXAMPLE_PATHS = any_word("doc docs example examples fixture fixtures lock mock sample samples test tests")
 _SETTINGS_PATHS = any_word("conf config credentials deploy env ini properties secrets settings toml yaml yml")
@@ -68,7 +70,9 @@ def scan_secrets(files: DataFrame, forest: Forest, threshold: float = 0.5) -> Da
     Null and empty texts have no candidates, a null path counts as empty, a score at the threshold is a
     secret, and repeated rows repeat their findings.
     """
-    scored = find_candidates(files.select("doc_id", "path", "text")).withColumn("score", forest.chance(_feature_array()))
+    scored = find_candidates(files.select("doc_id", "path", "text")).withColumn(
+        "score", forest.chance(_feature_array())
+    )
     verdict = (F.col("score") >= threshold).alias("is_secret")
     return scored.select("doc_id", "path", "start", "end", F.sha2("value", 256).alias("sha256"), "score", verdict)
 

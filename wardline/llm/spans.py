@@ -59,7 +59,9 @@ def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], C
         return F.concat_ws("", pieces, kept(F.size(ordered), F.length(text)))
 
     def by_position(span: Column) -> Column:
-        return F.struct(span["start"].alias("start"), (-span["end"]).alias("minus_end"), replacement(span).alias("replacement"))
+        return F.struct(
+            span["start"].alias("start"), (-span["end"]).alias("minus_end"), replacement(span).alias("replacement")
+        )
 
     replaced = let(
         F.sort_array(F.transform(spans, by_position)),

@@ -40,7 +40,9 @@ class Hasher:
     def keys(self, vectors: np.ndarray) -> np.ndarray:
         """The bucket of each vector (column) in each table (row)."""
         tables = zip(self._directions, self._shifts, self._steps, self._origins)
-        return np.stack([_slots(vectors @ lines.T + shifts) @ steps + origin for lines, shifts, steps, origin in tables])
+        return np.stack(
+            [_slots(vectors @ lines.T + shifts) @ steps + origin for lines, shifts, steps, origin in tables]
+        )
 
     def probe_sequence(self, query: np.ndarray) -> np.ndarray:
         """The buckets of all tables around a query, the likeliest to hold a neighbour first.

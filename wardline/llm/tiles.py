@@ -26,7 +26,9 @@ def tiles(members: DataFrame, capacity: int, save: Save) -> DataFrame:
         return F.struct(row.alias("row"), column.alias("column"), F.lit(as_probe).alias("as_probe"))
 
     # With the sizes written first, the join stands alone and Spark can split a hot group's rows.
-    sizes = members.groupBy("group").agg(slice_count("is_probe").alias("rows"), slice_count("is_target").alias("columns"))
+    sizes = members.groupBy("group").agg(
+        slice_count("is_probe").alias("rows"), slice_count("is_target").alias("columns")
+    )
     placed = members.join(save(sizes.dropna(subset=["rows", "columns"])), "group").select(
         "group",
         "value",

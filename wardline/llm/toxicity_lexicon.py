@@ -31,7 +31,10 @@ _INSULTS = """
     asshole* bastard* bitch* cretin* dumbass* fuck* idiot* imbecile* jackass* loser losers moron* scum scumbag*
     stupid worthless
 """.split()
-_RUDE = [*"clown clowns crap disgusting dumb fool fools garbage jerk jerks pathetic shit* trash ugly".split(), "shut up"]
+_RUDE = [
+    *"clown clowns crap disgusting dumb fool fools garbage jerk jerks pathetic shit* trash ugly".split(),
+    "shut up",
+]
 # Harmless phrases that hold one of those terms.
 _HARMLESS = [
     "circus clown",
@@ -49,4 +52,6 @@ _HARMLESS = [
     "ugly duckling",
 ]
 
-ENGLISH = Lexicon({**dict.fromkeys(_THREATS, 10.0), **dict.fromkeys(_INSULTS, 7.0), **dict.fromkeys(_RUDE, 5.0)}, _HARMLESS)
+ENGLISH = Lexicon(
+    {**dict.fromkeys(_THREATS, 10.0), **dict.fromkeys(_INSULTS, 7.0), **dict.fromkeys(_RUDE, 5.0)}, _HARMLESS
+)

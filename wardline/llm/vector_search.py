@@ -61,7 +61,9 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return vectors.where(usable).select(F.col("vec_id").cast("long").alias("vec_id"), "embedding")
 
 
-def _search(queries: DataFrame, vectors: DataFrame, plan: IndexPlan | None, k: int, capacity: int, save: Save) -> DataFrame:
+def _search(
+    queries: DataFrame, vectors: DataFrame, plan: IndexPlan | None, k: int, capacity: int, save: Save
+) -> DataFrame:
     rows = queries.withColumn("is_probe", F.lit(True)).union(vectors.withColumn("is_probe", F.lit(False)))
     members = rows.select(
         F.size("embedding").alias("group"),
@@ -71,7 +73,9 @@ def _search(queries: DataFrame, vectors: DataFrame, plan: IndexPlan | None, k: i
         (~F.col("is_probe")).alias("is_target"),
         F.struct("vec_id", "embedding").alias("value"),
     )
-    best = tiles(members, capacity, save).mapInArrow(partial(_search_shards, plan, k), "query_id long, vec_id long, score double")
+    best = tiles(members, capacity, save).mapInArrow(
+        partial(_search_shards, plan, k), "query_id long, vec_id long, score double"
+    )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return best.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -90,7 +94,9 @@ def _search_shards(plan: IndexPlan | None, k: int, batches: Iterator[pa.RecordBa
                 close = np.flatnonzero(apart <= np.partition(apart, k)[k]) if len(apart) > k else np.arange(len(apart))
                 best = close[np.argsort(apart[close], kind="stable")[:k]]
                 found.append((np.full(len(best), query_id), ids[rows[best]], apart[best]))
-            yield pa.record_batch([np.concatenate(column) for column in zip(*found)], names=["query_id", "vec_id", "score"])
+            yield pa.record_batch(
+                [np.concatenate(column) for column in zip(*found)], names=["query_id", "vec_id", "score"]
+            )
 
 
 def _by_id(rows: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:

@@ -35,7 +35,9 @@ def archive_pages(
     payload, url = F.coalesce("html", F.lit("")).cast("binary"), F.coalesce("url", F.lit("about:blank"))
     for breaking in "\r\n ":
         url = F.replace(url, F.lit(breaking), F.lit(f"%{ord(breaking):02X}"))
-    name = F.coalesce(F.col("page_id").cast("string"), F.concat(F.lit("sha1-"), F.sha1(F.concat_ws(" ", "url", "html"))))
+    name = F.coalesce(
+        F.col("page_id").cast("string"), F.concat(F.lit("sha1-"), F.sha1(F.concat_ws(" ", "url", "html")))
+    )
     described = pages.select(
         "page_id",
         F.format_string(f"<{PAGE_URN}%s>", name).alias("record_id"),
@@ -47,10 +49,14 @@ def archive_pages(
     # Grouped by the address in another form, so that the join back is one whose hot keys Spark can split.
     first = F.min(F.struct(F.isnull("page_id"), "page_id", "record_id", "url")).alias("first")
     repeated = described.where(F.col("bytes") >= min_revisit_bytes).groupBy(F.hex("address").alias("hex"))
-    originals = repeated.agg(first, F.count("*").alias("n")).where("n > 1").select(F.unhex("hex").alias("address"), "first")
+    originals = repeated.agg(first, F.count("*").alias("n")).where("n > 1").select(
+        F.unhex("hex").alias("address"), "first"
+    )
 
     revisit = F.col("first.record_id").isNotNull() & (F.col("first.record_id") != F.col("record_id"))
-    http = F.format_string(f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d{BLANK_LINE}", "bytes")
+    http = F.format_string(
+        f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d{BLANK_LINE}", "bytes"
+    )
     fields = {
         "WARC-Type": F.when(revisit, "revisit").otherwise("response"),
         "WARC-Record-ID": F.col("record_id"),
@@ -86,7 +92,9 @@ def archive_records(records: DataFrame, folder: str) -> None:
     warc_end = F.when(blank > 0, blank + len(BLANK_LINE) - 1).otherwise(0)
     is_http = F.left("text", warc_end).rlike(r"(?im)^Content-Type:[ \t]*application/http")
     http_blank = F.position(F.lit(BLANK_LINE), "text", warc_end + 1)
-    rows = rows.withColumn("start", F.when(is_http & (http_blank > 0), http_blank + len(BLANK_LINE) - 1).otherwise(warc_end))
+    rows = rows.withColumn(
+        "start", F.when(is_http & (http_blank > 0), http_blank + len(BLANK_LINE) - 1).otherwise(warc_end)
+    )
     trailer = F.when(F.endswith("text", F.lit(BLANK_LINE)), len(BLANK_LINE)).otherwise(0)
     start, stop = F.col("start"), F.greatest(F.length("record") - trailer, "start")
     parts = rows.select(
@@ -138,7 +146,9 @@ def _address(payload: Column) -> Column:
 def _store(headers: DataFrame, payloads: DataFrame, folder: str) -> None:
     """Payloads go first, so that a failed run leaves no header without one. An archive has one writer at a time."""
     spark, stored = headers.sparkSession, f"{folder}/payloads"
-    hashed = payloads.select("payload", _address(F.col("payload")).alias("address"), F.xxhash64("payload").alias("witness"))
+    hashed = payloads.select(
+        "payload", _address(F.col("payload")).alias("address"), F.xxhash64("payload").alias("witness")
+    )
     clash = F.raise_error(F.concat(F.lit("Different payloads share the address "), F.hex("address")))
     agreed = F.when(F.min("witness") == F.max("witness"), F.first("payload")).otherwise(clash)
     new = hashed.groupBy("address").agg(agreed.alias("payload"))
