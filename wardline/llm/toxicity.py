@@ -54,11 +54,14 @@ def learn_lexicon(
     if len(sizes) < 2:
         return start
     found = _suspect_terms(labelled, sizes[True] / sum(sizes.values()), max_terms)
-    trial = replace(start, weights={**start.weights, **{term: 0.0 for term in found if term not in start.weights}})
+    new = [term for term in found if not any(known == term or _covers(known, term) for known in start.weights)]
+    trial = replace(start, weights={**start.weights, **dict.fromkeys(new, 0.0)})
 
     scored = score_toxicity(labelled.withColumn("lot", F.xxhash64("text")), trial, keep=["toxic", "lot"])
     weights, bias = _fit_weights(scored.orderBy("lot", "toxic").limit(max_examples).toArrow(), trial, penalty)
-    return Lexicon({term: float(weight) for term, weight in zip(trial.weights, weights) if weight}, start.exceptions, bias)
+    return Lexicon(
+        {term: float(weight) for term, weight in zip(trial.weights, weights) if weight}, start.exceptions, bias
+    )
 
 
 class _Folder:
@@ -122,7 +125,11 @@ class _Matcher:
         hits = [sorted(self._hits(text).items()) for text in folded]
         words = np.array([text.count(" ") - 1 for text in folded])
         weight = np.array([sum(self._lexicon.weights[term] * count for term, count in found) for found in hits], float)
-        return [pa.array(_logistic(self._lexicon.bias + _per_unit(weight, words))), pa.array(words), pa.array(hits, _HITS)]
+        return [
+            pa.array(_logistic(self._lexicon.bias + _per_unit(weight, words))),
+            pa.array(words),
+            pa.array(hits, _HITS),
+        ]
 
     def _hits(self, text: str) -> Counter:
         matches = list(self._automaton.iter(text)) if len(self._automaton) else []
@@ -137,7 +144,7 @@ class _Matcher:
 
 
 def _suspect_terms(labelled: DataFrame, toxic_share: float, limit: int) -> list[str]:
-    """Words and stems that are mostly found in toxic texts. Of nested ones, the best by log-likelihood ratio."""
+    """Words and stems that lean strongly towards toxic texts. Of nested ones, the best by log-likelihood ratio."""
     sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
     words = labelled.mapInArrow(_count_words, "word string, toxic long, clean long").groupBy("word").agg(*sums)
     lengths = F.filter(F.sequence(*map(F.lit, _STEM_LENGTHS)), lambda length: length <= F.length("word"))
@@ -147,9 +154,10 @@ def _suspect_terms(labelled: DataFrame, toxic_share: float, limit: int) -> list[
     toxic, clean = F.col("toxic"), F.col("clean")
     share = toxic / (toxic + clean)
     ratio = toxic * F.log(share / toxic_share) + F.coalesce(clean * F.log((1 - share) / (1 - toxic_share)), F.lit(0))
-    suspects = terms.where((toxic >= 3) & (share > (1 + toxic_share) / 2))
-    chosen = []
-    for (term,) in suspects.orderBy(ratio.desc(), F.length("term").desc(), "term").select("term").limit(limit).collect():
+    suspects = terms.where((toxic >= 3) & (share > toxic_share**0.5))
+    narrowest_first = F.length(F.rtrim("term", F.lit("*"))).desc(), "term"
+    best, chosen = suspects.orderBy(ratio.desc(), *narrowest_first).limit(limit), []
+    for (term,) in best.select("term").collect():
         if not any(_covers(term, other) or _covers(other, term) for other in chosen):
             chosen.append(term)
     return chosen
@@ -171,7 +179,10 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fit_weights(examples: pa.Table, trial: Lexicon, penalty: float, sweeps: int = 40) -> tuple[np.ndarray, float]:
-    """Logistic regression with non-negative weights and a lasso penalty, by coordinate descent."""
+    """Logistic regression with non-negative weights and an elastic-net penalty, by coordinate descent.
+
+    The lasso part leaves chance terms out, and the ridge part shares weight among terms that occur together.
+    """
     hits = examples["hits"].combine_chunks()
     row = hits.value_parent_indices().to_numpy()
     term = pc.index_in(hits.flatten().field("term"), pa.array(list(trial.weights), pa.string())).to_numpy()
@@ -185,9 +196,9 @@ def _fit_weights(examples: pa.Table, trial: Lexicon, penalty: float, sweeps: int
     for _ in range(sweeps):
         for number, rows, rates in columns:
             chance = _logistic(bias + evidence[rows])
-            curvature = (chance * (1 - chance)) @ rates**2 + 1e-6
-            away = weights[number] + (truth[rows] - chance) @ rates / curvature - prior[number]
-            best = max(prior[number] + np.sign(away) * max(abs(away) - penalty / curvature, 0), 0)
+            curvature = (chance * (1 - chance)) @ rates**2
+            pull = curvature * (weights[number] - prior[number]) + (truth[rows] - chance) @ rates
+            best = max(prior[number] + np.sign(pull) * max(abs(pull) - penalty, 0) / (curvature + penalty / 10), 0)
             step = min(max(best - weights[number], -1), 2)
             weights[number] += step
             evidence[rows] += step * rates
