@@ -20,7 +20,8 @@ def connected_components(links: DataFrame, save: Save) -> DataFrame:
     and each edge then jumps to its parent's parent, which halves every chain, until nothing moves.
     Edges are dealt by their larger end, so the root of a huge component never gathers its members.
     """
-    edges = links.toDF("node", "parent").mapInArrow(_contract, _EDGES)
+    # Which stars a task makes can depend on the order of its edges, so they are written before any shuffle.
+    edges = save(links.toDF("node", "parent").mapInArrow(_contract, _EDGES))
     while True:
         edges = save(edges.repartition("node").mapInArrow(_contract, _EDGES))
         parents = save(edges.groupBy("node").agg(F.min("parent").alias("lowest"), F.max("parent").alias("highest")))
