@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import documents, edited, prose, with_clashing_columns
 from tests.support import assert_rows, frame, rows_of
+from wardline.llm import near_duplicates
 from wardline.llm.batches import as_matrix
 from wardline.llm.components import connected_components
 from wardline.llm.hashing import word_hashes
@@ -72,6 +73,19 @@ def test_groups_equal_those_of_all_pairs_even_in_tiny_tiles(spark):
     assert_rows(found, brute_force(texts))
 
 
+def test_a_widely_shared_passage_leaves_no_crowded_bucket_to_screen(spark, monkeypatch):
+    screened, screen = [], near_duplicates._screen_buckets
+
+    def watched(members, *others):
+        screened.extend(size for _, size in rows_of(members.groupBy("bucket").count()))
+        return screen(members, *others)
+
+    monkeypatch.setattr(near_duplicates, "_screen_buckets", watched)
+    texts = [f"{prose('footer', 100)} {prose(seed, 40)}" for seed in range(600)]
+    assert find_near_duplicates(documents(spark, texts), tile_sketches=20).where("kept").count() == 600
+    assert max(screened, default=0) < 20
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     text = prose(0, 100)
     rows = [(5, text), (5, text), (-3, edited(text, 0, 1)), (None, text), (None, None), (7, None), (7, None), (8, "")]

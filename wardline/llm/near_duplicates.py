@@ -5,7 +5,9 @@ No bucket is capped, and none is expanded into its pairs:
 1. Documents with equal shingle sets are merged, and the smallest id speaks for them.
 2. Each member of a bucket is compared with the bucket's *anchor*, its smallest id. That joins most
    of even a huge group in linear work.
-3. Where a bucket still holds several classes, those outside its largest class are screened against
+3. A crowded bucket sheds the members that have too many shingles of their own to resemble anyone in
+   it. That is exact, and empties the buckets that a widely shared passage fills.
+4. Where a bucket still holds several classes, those outside its largest class are screened against
    all members, in tiles of sketches. What remains are (document, block of a class) candidates, and
    a document stops at its first link into a block.
 """
@@ -56,7 +58,8 @@ def find_near_duplicates(
         followers = members.where("doc_id != anchor")
         classes = connected_components(_anchor_links(followers, sets, rule), save)
         placed = _blocks_of_classes(sets, classes, tile_shingles, save)
-        candidates = _screen_buckets(followers.where("size > 2"), placed, rule, tile_sketches, save)
+        rest = _without_loners(followers.where("size > 2"), sets, rule, tile_sketches, save)
+        candidates = _screen_buckets(rest, placed, rule, tile_sketches, save)
         links = _confirm_candidates(candidates, placed, sets, rule, tile_shingles, save)
         components = connected_components(classes.union(links), save).toDF("doc_id", "root")
 
@@ -105,6 +108,22 @@ def _blocks_of_classes(sets: DataFrame, classes: DataFrame, block_shingles: int,
     return save(labelled.join(bulks, "label").withColumn("block", F.xxhash64("label", part)))
 
 
+def _without_loners(followers: DataFrame, sets: DataFrame, rule: Resemblance, crowd: int, save: Save) -> DataFrame:
+    """The members of buckets, less those that provably resemble no other member of any crowded one."""
+    crowded = F.col("size") > crowd
+    shingles = sets.join(followers.where(crowded), "doc_id", "left_semi").select(
+        "doc_id", "n_shingles", F.explode("shingles").alias("shingle")
+    )
+    owners = shingles.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.min("doc_id").alias("loner"), F.min("n_shingles").alias("total")
+    )
+    own = owners.where("holders = 1").groupBy("loner", "total").count()
+    # The best conceivable partner consists of exactly the shingles that others hold too.
+    shared = F.col("total") - F.col("count")
+    loners = own.where(~rule.is_met(shared, F.col("total"), shared))
+    return save(followers.join(loners, crowded & (F.col("doc_id") == F.col("loner")), "left_anti"))
+
+
 def _screen_buckets(followers: DataFrame, placed: DataFrame, rule: Resemblance, capacity: int, save: Save) -> DataFrame:
     """Each document with the blocks of other classes in which a bucket mate has a similar sketch."""
     members = followers.select("bucket", "doc_id").join(placed, "doc_id")
