@@ -78,7 +78,7 @@ def test_votes_decide_the_other_kinds(spark, prior):
         "part 000-45-6789": None,
         "call (212) 555-0142 or +1 (212) 555-0143": "call [LOCAL_NUMBER] or [PHONE]",
         "card 4111 1111 1111 1112, IBAN DE89 3704 0044 0532 0130 00": "card [ACCOUNT], IBAN [ACCOUNT]",
-        "order 90817263544536271": None,
+        "order 90817263544536271, then 4111111111111112": None,
         "\ufeff😀 a@b.cd\ufeff 1.2.3.4@e.fg_h@i.jk": "\ufeff😀 [EMAIL]\ufeff [EMAIL][EMAIL]",
     }
     redacted = redact_personal_data(documents(spark, cases), prior)

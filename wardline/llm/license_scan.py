@@ -53,10 +53,9 @@ def scan_licenses(files: DataFrame, templates: Sequence[Template] = TEMPLATES, m
         labelled = save(scanned.drop("passages").join(own, "file", "left").withColumn("license", license_))
 
         itself = F.when(F.col("license").isNotNull(), F.struct("license", "cosine", F.col("path").alias("declared_in")))
+        inherited = itself.isNull() & F.col("above").isNotNull()
         resolved = labelled.join(_nearest_declarations(labelled, save), "directory", "left").select(
-            "doc_id", "path", F.coalesce(itself, "above").alias("found"), (
-                itself.isNull() & F.col("above").isNotNull()
-            ).alias("inherited")
+            "doc_id", "path", F.coalesce(itself, "above").alias("found"), inherited.alias("inherited")
         )
         return materialize(resolved.select("doc_id", "path", "found.*", "inherited"))
 

@@ -142,11 +142,11 @@ KINDS = (
         admits=lambda value: F.length(_digits(value)).between(9, 15),
         certain=True,
     ),
-    # Bank accounts, and card numbers with a typing error.
+    # Bank accounts, and card numbers with a typing error. Their wrong check digit is a vote against them.
     Kind(
         "account",
         rf"(?=[0-9A-Z])(?<![\w+.])(?:{_BANK_ACCOUNT}|[0-9](?:[ -]?[0-9]){{12,18}}+)(?![ -]?[0-9]|\w)",
-        regex=_whole(f"{_CARD_GROUPS}|{_BANK_ACCOUNT}"),
+        regex=_whole(_BANK_ACCOUNT),
         gazetteer=_whole(_ISSUERS),
         context=_PAYMENT,
         admits=lambda value: value.rlike("^[A-Z]") | ~_is_card(value),
