@@ -46,11 +46,13 @@ def test_scores_equal_a_plain_count_of_words(spark):
 
     def expected(words: list[str]) -> float:
         pairs = list(zip(words, [*words[1:], ""]))
-        weight = sum(
-            3 * (a == "kalo" and b != "dafe") + 0.5 * a.startswith("mine") + 9 * ((a, b) == ("pura", "sute"))
-            for a, b in pairs
-        )
-        return 1 / (1 + math.exp(2 - weight * 100 / (len(words) + 100)))
+        counts = {
+            3.0: words.count("kalo") - pairs.count(("kalo", "dafe")),
+            0.5: sum(word.startswith("mine") for word in words),
+            9.0: pairs.count(("pura", "sute")),
+        }
+        evidence = sum(weight * min(count * 100 / (len(words) + 100), 2) for weight, count in counts.items())
+        return 1 / (1 + math.exp(2 - evidence))
 
     assert [row["score"] for row in scored(spark, texts, lexicon)] == pytest.approx(
         [expected(text.split()) for text in texts]

@@ -19,10 +19,13 @@ from wardline.llm.toxicity_lexicon import ENGLISH, HOMOGLYPHS, SUBSTITUTES, Lexi
 
 # Hits are counted per this many words, and as many are added to each length to steady short texts.
 UNIT_WORDS = 100
+# More hits of one term per unit add nothing, so a mild word that is repeated all over a page stays mild.
+SATURATION = 2
 
 _SCORED = {"score": "double", "n_words": "long", "hits": "array<struct<term: string, count: int>>"}
 _HITS = pa.list_(pa.struct([("term", pa.string()), ("count", pa.int32())]))
 _STEM_LENGTHS = (3, 10)
+_CLEAR_RATIO, _CLEAR_WEIGHT = 30, 10.0
 _INVISIBLE = "\0"
 
 
@@ -55,7 +58,10 @@ def learn_lexicon(
         return start
     found = _suspect_terms(labelled, sizes[True] / sum(sizes.values()), max_terms)
     new = [term for term in found if not any(known == term or _covers(known, term) for known in start.weights)]
-    trial = replace(start, weights={**start.weights, **dict.fromkeys(new, 0.0)})
+    # A clear term starts with a weight, or the fit would drop it wherever a commoner one occurs beside it.
+    clear_from = max(_CLEAR_RATIO, max(found.values(), default=0) / 10)
+    added = {term: _CLEAR_WEIGHT if found[term] >= clear_from else 0.0 for term in new}
+    trial = replace(start, weights={**start.weights, **added})
 
     scored = score_toxicity(labelled.withColumn("lot", F.xxhash64("text")), trial, keep=["toxic", "lot"])
     weights, bias = _fit_weights(scored.orderBy("lot", "toxic").limit(max_examples).toArrow(), trial, penalty)
@@ -124,12 +130,12 @@ class _Matcher:
         folded = self._fold(as_strings(texts))
         hits = [sorted(self._hits(text).items()) for text in folded]
         words = np.array([text.count(" ") - 1 for text in folded])
-        weight = np.array([sum(self._lexicon.weights[term] * count for term, count in found) for found in hits], float)
-        return [
-            pa.array(_logistic(self._lexicon.bias + _per_unit(weight, words))),
-            pa.array(words),
-            pa.array(hits, _HITS),
+        evidence = [
+            sum(self._lexicon.weights[term] * _per_unit(count, length) for term, count in found)
+            for found, length in zip(hits, words)
         ]
+        scores = _logistic(self._lexicon.bias + np.array(evidence, float))
+        return [pa.array(scores), pa.array(words), pa.array(hits, _HITS)]
 
     def _hits(self, text: str) -> Counter:
         matches = list(self._automaton.iter(text)) if len(self._automaton) else []
@@ -143,8 +149,8 @@ class _Matcher:
         )
 
 
-def _suspect_terms(labelled: DataFrame, toxic_share: float, limit: int) -> list[str]:
-    """Words and stems that lean strongly towards toxic texts. Of nested ones, the best by log-likelihood ratio."""
+def _suspect_terms(labelled: DataFrame, toxic_share: float, limit: int) -> dict[str, float]:
+    """Words and stems that lean strongly towards toxic texts, with their log-likelihood ratios. None is nested."""
     sums = [F.sum(name).alias(name) for name in ("toxic", "clean")]
     words = labelled.mapInArrow(_count_words, "word string, toxic long, clean long").groupBy("word").agg(*sums)
     lengths = F.filter(F.sequence(*map(F.lit, _STEM_LENGTHS)), lambda length: length <= F.length("word"))
@@ -156,10 +162,10 @@ def _suspect_terms(labelled: DataFrame, toxic_share: float, limit: int) -> list[
     ratio = toxic * F.log(share / toxic_share) + F.coalesce(clean * F.log((1 - share) / (1 - toxic_share)), F.lit(0))
     suspects = terms.where((toxic >= 3) & (share > toxic_share**0.5))
     narrowest_first = F.length(F.rtrim("term", F.lit("*"))).desc(), "term"
-    best, chosen = suspects.orderBy(ratio.desc(), *narrowest_first).limit(limit), []
-    for (term,) in best.select("term").collect():
+    best, chosen = suspects.orderBy(ratio.desc(), *narrowest_first).limit(limit), {}
+    for term, evidence in best.select("term", ratio).collect():
         if not any(_covers(term, other) or _covers(other, term) for other in chosen):
-            chosen.append(term)
+            chosen[term] = evidence
     return chosen
 
 
@@ -208,7 +214,7 @@ def _fit_weights(examples: pa.Table, trial: Lexicon, penalty: float, sweeps: int
 
 
 def _per_unit(hits: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return hits * (UNIT_WORDS / (words + UNIT_WORDS))
+    return np.minimum(hits * (UNIT_WORDS / (words + UNIT_WORDS)), SATURATION)
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
