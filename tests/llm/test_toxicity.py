@@ -7,9 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents, prose, with_clashing_columns
-from tests.support import data_folder, frame, records_of
+from tests.support import data_folder, frame, records_of, rows_of
 from wardline.llm import queries
-from wardline.llm.toxicity import learn_lexicon, score_toxicity
+from wardline.llm.toxicity import learn_lexicon, score_toxicity, with_labels
 from wardline.llm.toxicity_lexicon import ENGLISH, Lexicon
 from wardline.sources.tables import read_table
 
@@ -77,6 +77,12 @@ def test_nothing_is_learned_without_both_labels(spark, rows):
     assert learn_lexicon(frame(spark, "text string, toxic int", rows)) == ENGLISH
 
 
+@pytest.mark.parametrize("max_broadcast", [0, 100])
+def test_labels_reach_their_texts_with_or_without_a_broadcast(spark, max_broadcast):
+    labels = frame(spark, "doc_id long, toxic int", [(0, 0), (1, 0), (1, 1), (None, 1), (9, 1)])
+    assert rows_of(with_labels(documents(spark, "abc"), labels, max_broadcast)) == [("a", 0), ("b", 1)]
+
+
 def test_labels_without_any_hit_move_only_the_bias(spark):
     learned = learn_lexicon(frame(spark, "text string, toxic int", [(None, 1), ("", 0)]))
     assert learned.weights == ENGLISH.weights and abs(learned.bias) < 0.1

@@ -9,7 +9,7 @@ from wardline.llm.language import fit_language_model, identify_languages
 from wardline.llm.near_duplicates import find_near_duplicates
 from wardline.llm.personal_data import find_personal_data, fit_span_model
 from wardline.llm.personal_data_kinds import KINDS
-from wardline.llm.toxicity import learn_lexicon, score_toxicity
+from wardline.llm.toxicity import learn_lexicon, score_toxicity, with_labels
 from wardline.llm.vector_search import nearest_neighbours, plan_index
 from wardline.llm.web_archive import archive_pages, base32, page_id_of, read_archive, warc_field
 from wardline.sources.scratch import interim_tables, scratch_folder
@@ -21,9 +21,9 @@ TOXIC_FROM = 0.7
 def toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, by a lexicon that has not seen the labels of the third marked ``held_out``."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", _in_fold(1, of=3).alias("held_out"))
-    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labelled = with_labels(docs.where(~F.col("held_out")), read_table(spark, folder, "labels"))
     with interim_tables(spark) as save:
-        lexicon = learn_lexicon(save(docs.where(~F.col("held_out")).join(labels, "doc_id").select("text", "toxic")))
+        lexicon = learn_lexicon(save(labelled))
     scored = score_toxicity(docs, lexicon, keep=["doc_id", "held_out"])
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     return scored.select("doc_id", "held_out", "score", predicted, F.array_join("hits.term", ",").alias("terms"))
@@ -64,7 +64,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's spans of personal data as ``kind:start:end``, with counts and a digest of the certain ones."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
 
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")

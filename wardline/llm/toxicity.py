@@ -38,6 +38,17 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon = ENGLISH, keep: Sequence[s
     return map_texts(docs, lambda: _Matcher(lexicon).score, _SCORED, keep)
 
 
+def with_labels(docs: DataFrame, labels: DataFrame, max_broadcast: int = 1_000_000) -> DataFrame:
+    """The ``text`` and ``toxic`` label of each labelled document. Of conflicting labels, 1 counts.
+
+    Up to ``max_broadcast`` label rows are sent to the documents, so that no text is shuffled. More are
+    joined the ordinary way, with the same result.
+    """
+    verdicts = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    verdicts = F.broadcast(verdicts) if labels.count() <= max_broadcast else verdicts
+    return docs.select("doc_id", "text").join(verdicts, "doc_id").select("text", "toxic")
+
+
 def learn_lexicon(
     labelled: DataFrame,
     start: Lexicon = ENGLISH,
