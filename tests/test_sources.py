@@ -72,8 +72,12 @@ def test_a_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_p
 @pytest.mark.parametrize("lines", ['1,5" disk\n', '1,5" disk\n2,3" disk\n'])
 def test_stray_quotes_are_never_taken_for_field_borders(spark, tmp_path, lines):
     (tmp_path / "in.csv").write_text("a,b\n" + lines)
-    with pytest.raises(Exception, match="can't be split"):
-        read_csv(spark, str(tmp_path), split_bytes=0)
+    assert_rows(read_csv(spark, f"{tmp_path}/*.csv", split_bytes=0), [line.split(",") for line in lines.splitlines()])
+
+
+def test_a_small_crlf_file_keeps_the_line_breaks_in_its_fields(spark, tmp_path):
+    (tmp_path / "in.csv").write_bytes(b'a,b\r\n1,"x\r\ny"\r\n')
+    assert_rows(read_csv(spark, str(tmp_path)), [("1", "x\r\ny")])
 
 
 @pytest.mark.parametrize("write", [write_csv, write_json])

@@ -1,6 +1,7 @@
 """CSV files with a header, and folders of the five clinical exports."""
 
 import json
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +12,13 @@ from wardline.functions.numbers import parse_number
 from wardline.operators.projection import available
 from wardline.schema import EXPORT_FILES, LAYOUTS, Layout
 from wardline.session import side_by_side
-from wardline.sources.csv_splits import read_in_blocks
+from wardline.sources.csv_splits import StrayQuoteError, read_in_blocks
 from wardline.sources.files import Location
 from wardline.sources.tables import Tables, load_dataset
 from wardline.sources.versions import replacing
 
+log = logging.getLogger(__name__)
+
 SPLIT_BYTES = 16 << 20
 _LAYOUT_FILE = "_layout.json"
 
@@ -36,14 +39,18 @@ def read_csv(
     a column ``order_as`` get one that sorts their rows as they are stored.
 
     Spark gives each file to one task if fields may hold line breaks. So where a file is larger than
-    ``split_bytes``, the files are first cut at record borders. ``line_breaks=False`` promises that
-    every line is a record, which saves that step.
+    ``split_bytes``, the files are first cut at record borders. So are files with CRLF line ends, in
+    whose fields Spark would shorten each CRLF. ``line_breaks=False`` promises that every line is a
+    record, which saves that step.
     """
     text = spark.read.options(**CSV_DIALECT).csv(path, header=True, multiLine=line_breaks, enforceSchema=False)
     columns, fields = text.columns, "*"
     order = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    if line_breaks and Location(spark, path).largest_file() > split_bytes:
-        text, fields, order = read_in_blocks(spark, path, columns), "fields.*", F.col("position")
+    if line_breaks and (Location(spark, path).largest_file() > split_bytes or _ends_lines_with_crlf(spark, path)):
+        try:
+            text, fields, order = read_in_blocks(spark, path, columns), "fields.*", F.col("position")
+        except StrayQuoteError as file:
+            log.warning("%s has a quote inside an unquoted field, so each file is read by one task", file)
     text = text.select(fields, *([order.alias(order_as)] if order_as and order_as not in columns else []))
     return apply_layout(text, {name: kind for name, kind in layout.items() if name in columns}) if layout else text
 
@@ -99,3 +106,7 @@ def load_export(
         return read_csv(spark, path, LAYOUTS[name], line_breaks=line_breaks, order_as=order_as)
 
     return load_dataset(spark, folder, EXPORT_FILES, read)
+
+
+def _ends_lines_with_crlf(spark: SparkSession, path: str) -> bool:
+    return any(header.endswith("\r") for (header,) in spark.read.text(path, lineSep="\n").take(1))

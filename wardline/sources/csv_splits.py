@@ -13,6 +13,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,20 +21,28 @@ from wardline.functions.columns import ddl
 from wardline.functions.csv_text import CSV_DIALECT
 from wardline.sources.scratch import materialize
 
-_OPENS_A_FIELD = re.compile(rb'(?:(?:"(?:[^"]|"")*+"|[^",]*+),)*+"(?:[^"]|"")*+')
+_QUOTED_TEXT = '(?:[^"]++|"")*+'
+_FIELD = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
+_OPENS_A_FIELD = f'(?:{_FIELD},)*+"{_QUOTED_TEXT}'
+_CLOSES_A_FIELD = rf'{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?'
+
+
+class StrayQuoteError(ValueError):
+    """A file has a quote inside an unquoted field, so counting quotes can't find its record borders."""
 
 
 def read_in_blocks(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """The ``fields`` of each record, as text, and a ``position`` that sorts records as they are stored.
 
-    Every file must have the header ``columns``. A quote outside a quoted field fails the job.
+    Every file must have the header ``columns``, and quotes only as RFC 4180 allows them.
     """
     line = F.col("value")
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", "_metadata.file_block_length")
     lines = spark.read.text(path, lineSep="\n").select(line, place.alias("place"), (quotes % 2 == 1).alias("odd"))
 
-    counts = lines.groupBy("place", F.xxhash64("place")).agg(F.count_if("odd")).collect()
+    stray = F.col("odd") & ~line.rlike(rf"\A(?:{_OPENS_A_FIELD}|{_CLOSES_A_FIELD})\z")
+    counts = lines.groupBy("place", F.xxhash64("place")).agg(F.count_if("odd"), F.bool_or(stray)).collect()
     blocks = spark.sparkContext.broadcast(_block_states(sorted(counts)))
     numbered = lines.select(line.cast("binary"), F.xxhash64("place").alias("block"), "odd")
     pieces = numbered.mapInArrow(
@@ -58,17 +67,19 @@ def _block_states(counts: Sequence[tuple]) -> dict[int, tuple[int, int | None, b
     """For each block: its number, the block in which the record that runs into it began, and if it starts a file."""
     states, open_since = {}, None
     for file, blocks in groupby(counts, lambda row: row[0].file_path):
-        for place, block, odd_lines in blocks:
+        for place, block, odd_lines, has_stray in blocks:
+            if has_stray:
+                raise StrayQuoteError(file)
             number = len(states)
             states[block] = number, open_since, place.file_block_start == 0
             if odd_lines:
                 open_since = number if (odd_lines + (open_since is not None)) % 2 else None
         if open_since is not None:
-            raise ValueError(f"{file} has an odd number of quotes, so it can't be split at record borders")
+            raise StrayQuoteError(file)
     return states
 
 
-def _join_lines(blocks, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _join_lines(blocks: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def runs() -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ends = pc.run_end_encode(batch["block"]).run_ends.to_pylist()
@@ -98,8 +109,8 @@ def _records_of_block(
     for run in runs:
         lines, odd = run["value"].cast(pa.binary()), run["odd"].to_numpy(zero_copy_only=False)
         open_after = np.logical_xor.accumulate(odd) ^ inside
-        if not all(map(_OPENS_A_FIELD.fullmatch, lines.filter(odd & open_after).to_pylist())):
-            raise ValueError("A quote lies outside a quoted field, so the file can't be split at record borders")
+        if not all(map(re.compile(_OPENS_A_FIELD.encode()).fullmatch, lines.filter(odd & open_after).to_pylist())):
+            raise StrayQuoteError("An unquoted field ends in a quote; read the file with line_breaks=False")
         offsets = np.r_[0, len(held) + 1 + np.flatnonzero(~open_after)]
         lines = pa.concat_arrays([pa.array(held, pa.binary()), lines])
         records = pc.binary_join(pa.ListArray.from_arrays(offsets.astype(np.int32), lines), b"\n")

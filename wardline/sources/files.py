@@ -25,9 +25,10 @@ class Location:
         return system.exists(path)
 
     def largest_file(self) -> int:
-        """The bytes in this file, or in the largest file right inside this folder."""
+        """The bytes in the largest file that this path or pattern names, or that lies right in such a folder."""
         system, path = self.hadoop()
-        return max((status.getLen() for status in system.listStatus(path)), default=0)
+        named = (match.getPath() for match in system.globStatus(path) or [])
+        return max((status.getLen() for place in named for status in system.listStatus(place)), default=0)
 
     def children(self, pattern: str) -> list[str]:
         """The names in this folder that match a glob pattern, in order."""
