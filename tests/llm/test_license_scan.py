@@ -43,7 +43,7 @@ def test_own_notices_win_and_other_files_inherit_from_the_nearest_licence_file(s
         ("repo/LICENSE", MIT, "MIT", "repo/LICENSE"),
         ("repo/src/deep/er/a.py", "print(1)", "MIT", "repo/LICENSE"),
         *[("./repo//b.py", None, "MIT", "repo/LICENSE")] * 2,
-        ("repo/src/license_check.py", "if driver.has_license(): pass", "MIT", "repo/LICENSE"),
+        ("repo/src/license_check.py", "if pilot.has_license(): pass", "MIT", "repo/LICENSE"),
         ("repo/src/c.c", GPL_HEADER, "GPL-2.0", "repo/src/c.c"),
         ("repo/src/d.rs", "// SPDX-License-Identifier: BSD-3-Clause", "BSD-3-Clause", "repo/src/d.rs"),
         (

@@ -87,8 +87,8 @@ def test_votes_decide_the_other_kinds(spark, prior):
 
 def test_reliabilities_are_recovered_without_labels():
     chance, reliabilities = np.random.default_rng(0), np.array([0.95, 0.8, 0.6])
-    truth = np.where(chance.random((20_000, 1)) < 0.3, 1, -1)
-    votes = np.where(chance.random((20_000, 3)) < reliabilities, truth, -truth) * (chance.random((20_000, 3)) < 0.8)
+    truth = np.where(chance.random((500_000, 1)) < 0.3, 1, -1)
+    votes = np.where(chance.random((500_000, 3)) < reliabilities, truth, -truth) * (chance.random((500_000, 3)) < 0.8)
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
     assert estimate_reliabilities(patterns, counts) == pytest.approx(reliabilities, abs=0.02)
 

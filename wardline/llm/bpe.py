@@ -16,6 +16,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -232,7 +233,7 @@ class _Merges:
         return ids
 
 
-def _share_definition(rows: DataFrame, tokenizer_file: str):
+def _share_definition(rows: DataFrame, tokenizer_file: str) -> Broadcast[str]:
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     _supported(json.loads(definition))
     return rows.sparkSession.sparkContext.broadcast(definition)

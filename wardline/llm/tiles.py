@@ -1,6 +1,8 @@
 """Bringing two sides of a group together in pieces of bounded size."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.sources.scratch import Save
@@ -14,15 +16,15 @@ def tiles(members: DataFrame, capacity: int, save: Save) -> DataFrame:
     so a large group is spread over many tasks, and pairs never become rows.
     """
 
-    def slice_count(role: str):
+    def slice_count(role: str) -> Column:
         return F.ceil(F.sum(F.when(F.col(role), F.least("weight", F.lit(capacity)))) / capacity)
 
-    def places(role: str, own: str, other: str, place):
+    def places(role: str, own: str, other: str, place: Callable[[Column, Column], Column]) -> Column:
         own_slice = F.pmod(F.xxhash64("id", F.lit(role)), own)
         every_other = F.transform(F.sequence(F.lit(0), F.col(other) - 1), lambda number: place(own_slice, number))
         return F.when(F.col(role), every_other).otherwise(F.array())
 
-    def tile(row, column, as_probe: bool):
+    def tile(row: Column, column: Column, as_probe: bool) -> Column:
         return F.struct(row.alias("row"), column.alias("column"), F.lit(as_probe).alias("as_probe"))
 
     # With the sizes written first, the join stands alone and Spark can split a hot group's rows.
