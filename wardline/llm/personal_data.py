@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.columns import let
 from wardline.llm.personal_data_kinds import KINDS, Kind
+from wardline.llm.sampling import hashed_sample
 from wardline.llm.spans import constant, find_spans, replace_spans, whole_text
 from wardline.llm.weak_supervision import estimate_reliabilities, fit_span_weights
 from wardline.sources.scratch import interim_tables
@@ -42,7 +43,7 @@ def fit_span_model(docs: DataFrame, max_examples: int = 20_000) -> SpanModel:
     with interim_tables(docs.sparkSession) as save:
         distinct = save(spans.groupBy("kind", "votes", "features").agg(F.count("*").alias("n")))
         patterns = sorted(distinct.groupBy("kind", "votes").agg(F.sum("n").alias("n")).collect())
-        examples = distinct.orderBy(F.xxhash64("kind", "votes", "features")).limit(max_examples).collect()
+        examples = hashed_sample(distinct, ["kind", "votes", "features"], max_examples).collect()
 
     def matrix(rows: list, kind: Kind, column: str, width: int) -> np.ndarray:
         return np.array([row[column] for row in rows if row.kind == kind.name], np.int64).reshape(-1, width)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.forest import Forest, grow_forest
+from wardline.llm.sampling import hashed_sample
 from wardline.llm.spans import any_word, find_spans, whole_text
 from wardline.sources.scratch import interim_tables
 
@@ -57,8 +58,8 @@ def fit_secret_forest(findings: DataFrame, max_examples: int = 20_000, trees: in
     are ignored, and other nulls count as empty. Without any findings, the forest removes no candidate.
     """
     labelled = findings.where("is_secret IS NOT NULL").select("value", "path", "before", "after", "is_secret")
-    sample = labelled.orderBy(F.xxhash64(*labelled.columns)).limit(max_examples)
     with interim_tables(findings.sparkSession) as save:
+        sample = hashed_sample(save(labelled), labelled.columns, max_examples)
         examples = sample.select(_feature_array().alias("features"), F.col("is_secret").cast("double").alias("label"))
         return grow_forest(save(examples), trees, depth)
 

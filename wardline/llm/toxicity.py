@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.batches import CharacterMap, as_strings, code_points, map_texts, single_spaced, text_slices
+from wardline.llm.sampling import hashed_sample
 from wardline.llm.toxicity_lexicon import ENGLISH, HOMOGLYPHS, SUBSTITUTES, Lexicon
 
 # Hits are counted per this many words, and as many are added to each length to steady short texts.
@@ -75,7 +76,8 @@ def learn_lexicon(
     trial = replace(start, weights={**start.weights, **added})
 
     scored = score_toxicity(labelled.withColumn("lot", F.xxhash64("text")), trial, keep=["toxic", "lot"])
-    weights, bias = _fit_weights(scored.orderBy("lot", "toxic").limit(max_examples).toArrow(), trial, penalty)
+    examples = hashed_sample(scored, ["lot", "toxic"], max_examples, total=sum(sizes.values()))
+    weights, bias = _fit_weights(examples.toArrow(), trial, penalty)
     return Lexicon(
         {term: float(weight) for term, weight in zip(trial.weights, weights) if weight}, start.exceptions, bias
     )

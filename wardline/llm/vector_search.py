@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.columns import is_true
 from wardline.llm.batches import as_matrix
+from wardline.llm.sampling import hashed_sample
 from wardline.llm.stable_hashing import Hasher, HashTables, IndexPlan, distances, tune
 from wardline.llm.tiles import tiles
 from wardline.sources.scratch import Save, interim_tables, materialize
@@ -26,7 +27,7 @@ def plan_index(vectors: DataFrame, k: int = 10, recall: float = 0.97, sample_row
 
     Neighbours lie nearer in the whole table than in a sample, so recall there is usually higher.
     """
-    sample = _usable(vectors).orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()["embedding"].combine_chunks()
+    sample = hashed_sample(_usable(vectors), ["vec_id"], sample_rows).toArrow()["embedding"].combine_chunks()
     if not len(sample):
         return IndexPlan()
     lengths = sample.value_lengths().to_numpy()
