@@ -87,6 +87,13 @@ def test_odd_rows(spark):
     assert kept.columns == docs.columns and rows_of(kept.select("doc_id")) == [(1,), (2,), (4,), (5,), (None,)]
 
 
+def test_very_long_and_repetitive_items_are_looked_for_piece_by_piece(spark):
+    book, drone = prose("book", 100_000), "la " * 100_000
+    texts = [book, drone, " ".join(book.split()[-400:]), prose("other", 400)]
+    report = contamination_report(documents(spark, texts), items(spark, [(7, book), (8, drone)]))
+    assert_rows(report.select("doc_id", "item_id", "score"), [(0, 7, 1.0), (1, 8, 1.0), (2, 7, 1.0), (3, None, 0.0)])
+
+
 def test_empty_tables(spark):
     assert contamination_report(documents(spark, []), items(spark, enumerate(ITEMS))).count() == 0
     assert rows_of(contamination_report(documents(spark, ITEMS[:1]), items(spark, []))) == [

@@ -37,13 +37,15 @@ class Leak:
     Rarity is relative to the item, so one that leaked a million times still has seeds, and a copy that
     keeps more than the remaining share of n-grams always meets one. The alignment must reach
     ``min_score`` of what an exact copy earns, and what ``min_words`` equal words earn; an item with
-    fewer words must be copied exactly.
+    fewer words must be copied exactly. An item of more than ``piece_words`` is cut into even pieces,
+    all of which are looked for, and the best one counts.
     """
 
     seed_words: int = 3
     rare_share: float = 0.8
     min_score: float = 0.5
     min_words: int = 8
+    piece_words: int = 256
 
     def least_points(self, item_words: int) -> float:
         return MATCH * max(self.min_score * item_words, min(self.min_words, item_words))
@@ -120,23 +122,22 @@ def _same_document(doc_id: Column, text_hash: Column, leaks: DataFrame) -> Colum
 def _block_leaks(docs: DataFrame, items: DataFrame, leak: Leak) -> DataFrame:
     block = items.toArrow()
     words = _Words(block["text"].combine_chunks(), CharacterMap(_plain), leak.seed_words)
+    owners = words.cut_into_pieces(leak.piece_words)
     at = words.whole(np.arange(len(words.ngrams)))
     ngrams, number = np.unique(words.ngrams[at], return_inverse=True)
-    frequency, item = _corpus_counts(docs, ngrams, leak)[number], words.text_at(at)
+    frequency, piece = _corpus_counts(docs, ngrams, leak)[number], words.text_at(at)
 
-    sizes = np.bincount(item)
-    by_rarity = frequency[np.lexsort([frequency, item])]
+    sizes = np.bincount(piece)
+    by_rarity = frequency[np.lexsort([frequency, piece])]
     last_seed = offsets_of(sizes)[:-1] + np.ceil(leak.rare_share * sizes).astype(int) - 1
-    seeds = at[frequency <= by_rarity[last_seed[item]]]
-    seeds = seeds[np.argsort(words.ngrams[seeds])]
-    item_ids = block["item_id"].combine_chunks()
-    index = docs.sparkSession.sparkContext.broadcast(
-        (words.ngrams[seeds], seeds, words.hashes, words.offsets, item_ids)
-    )
+    rare = frequency <= by_rarity[last_seed[piece]]
+    seed, seeded = np.divmod(np.unique(number[rare] << 32 | piece[rare]), 1 << 32)
+    tables = ngrams[seed], seeded, words.hashes, words.offsets, owners
+    index = docs.sparkSession.sparkContext.broadcast((*tables, block["item_id"].combine_chunks()))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         *tables, ids = index.value
-        plain, aligner = CharacterMap(_plain), _Aligner(*tables, leak)
+        plain, aligner = CharacterMap(_plain), _Aligner(leak, *tables)
         for rows, texts in text_slices(batches):
             if found := list(aligner.leaks(_Words(texts, plain, leak.seed_words))):
                 row, leaked, *measures = map(pa.array, zip(*found))
@@ -182,6 +183,14 @@ class _Words:
         self.hashes, self.offsets = word_hashes([text.encode() for text in self._plain])
         self.ngrams = ngram_hashes(self.hashes, n)
 
+    def cut_into_pieces(self, longest: int) -> np.ndarray:
+        """From now on, treat each long text as several. Returns the text that each piece is from."""
+        lengths = np.diff(self.offsets)
+        counts = -(-lengths // longest)
+        owners, place = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
+        self.offsets = np.append(self.offsets[owners] + place * lengths[owners] // counts[owners], self.offsets[-1])
+        return owners
+
     def text_at(self, positions: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, positions, side="right") - 1
 
@@ -217,38 +226,38 @@ class _NgramTable:
 
 
 class _Aligner:
-    """Aligns the items of one block with the passages around their seeds."""
+    """Aligns the pieces of one block's items with the passages around their seeds."""
 
-    def __init__(self, seeds: np.ndarray, positions: np.ndarray, words: np.ndarray, offsets: np.ndarray, leak: Leak):
-        self._table, self._positions = _NgramTable(seeds), positions
-        self._words, self._offsets, self._leak = words, offsets, leak
+    def __init__(self, leak: Leak, seeds: np.ndarray, *tables: np.ndarray):
+        self._leak, self._table = leak, _NgramTable(seeds)
+        self._seeded, self._words, self._offsets, self._owners = tables
 
     def leaks(self, words: _Words) -> Iterator[tuple[int, int, float, int, int]]:
         """Text number, item number, score, start and end."""
+        unbeatable = set()
         for text, number, start, stop in self._passages(words):
-            item, passage = self._words[self._offsets[number] : self._offsets[number + 1]], words.hashes[start:stop]
-            needed, present = self._leak.least_points(len(item)), set(passage.tolist())
-            if MATCH * sum(map(present.__contains__, item.tolist())) < needed:
+            if (pair := (text, int(self._owners[number]))) in unbeatable:
                 continue
-            points, item_end, end = align(item, passage)
+            piece, passage = self._words[self._offsets[number] : self._offsets[number + 1]], words.hashes[start:stop]
+            needed, present = self._leak.least_points(len(piece)), set(passage.tolist())
+            if MATCH * sum(map(present.__contains__, piece.tolist())) < needed:
+                continue
+            points, piece_end, end = align(piece, passage)
             if points >= needed:
-                length = align(item[:item_end][::-1], passage[:end][::-1])[2]
-                yield text, number, points / (MATCH * len(item)), *words.characters(
-                    text, start + end - length, start + end
-                )
+                length = align(piece[:piece_end][::-1], passage[:end][::-1])[2]
+                if (score := points / (MATCH * len(piece))) == 1:
+                    unbeatable.add(pair)
+                yield *pair, score, *words.characters(text, start + end - length, start + end)
 
     def _passages(self, words: _Words) -> Iterator[tuple[int, int, int, int]]:
-        """Where an item would lie according to each seed, with its length to spare on both sides; overlaps merged."""
+        """The words around each seed, twice its piece's length to either side, with overlaps merged."""
         hits, first, counts = self._table.look_up(words)
         for low, high in even_runs(counts, _SEEDS_AT_ONCE):
             at = np.repeat(hits[low:high], counts[low:high])
-            seed = self._positions[ranges(first[low:high], counts[low:high])]
-            item, text = np.searchsorted(self._offsets, seed, side="right") - 1, words.text_at(at)
-            size, origin = self._offsets[item + 1] - self._offsets[item], at - (seed - self._offsets[item])
-            start = np.maximum(origin - size, words.offsets[text])
-            stop = np.minimum(origin + 2 * size, words.offsets[text + 1])
-            text, item, start, stop = np.stack([text, item, start, stop])[:, np.lexsort([origin, text, item])]
-            opens = np.flatnonzero(np.r_[True, (item[1:] != item[:-1]) | (start[1:] >= stop[:-1])])
-            yield from zip(
-                *(part.tolist() for part in (text[opens], item[opens], start[opens], np.maximum.reduceat(stop, opens)))
-            )
+            piece = self._seeded[ranges(first[low:high], counts[low:high])]
+            at, piece = np.stack([at, piece])[:, np.argsort(piece, kind="stable")]
+            text, reach = words.text_at(at), 2 * (self._offsets[piece + 1] - self._offsets[piece])
+            start, stop = np.maximum(at - reach, words.offsets[text]), np.minimum(at + reach, words.offsets[text + 1])
+            opens = np.flatnonzero(np.r_[True, (piece[1:] != piece[:-1]) | (start[1:] >= stop[:-1])])
+            merged = text[opens], piece[opens], start[opens], np.maximum.reduceat(stop, opens)
+            yield from zip(*(part.tolist() for part in merged))
