@@ -20,6 +20,7 @@ from wardline.sources.versions import replacing
 log = logging.getLogger(__name__)
 
 SPLIT_BYTES = 16 << 20
+_ENOUGH_FILES = 8
 _LAYOUT_FILE = "_layout.json"
 
 
@@ -38,15 +39,17 @@ def read_csv(
     and with its types, and text that doesn't fit becomes null. The others stay text. Files without
     a column ``order_as`` get one that sorts their rows as they are stored.
 
-    Spark gives each file to one task if fields may hold line breaks. So where a file is larger than
-    ``split_bytes``, the files are first cut at record borders. So are files with CRLF line ends, in
-    whose fields Spark would shorten each CRLF. ``line_breaks=False`` promises that every line is a
+    Spark gives each file to one task if fields may hold line breaks. So a file larger than
+    ``split_bytes`` is first cut at record borders. Several files already keep several tasks busy, so
+    the limit grows with their number, up to eightfold. Files with CRLF line ends are cut as well, as
+    Spark would shorten each CRLF in their fields. ``line_breaks=False`` promises that every line is a
     record, which saves that step.
     """
     text = spark.read.options(**CSV_DIALECT).csv(path, header=True, multiLine=line_breaks, enforceSchema=False)
     columns, fields = text.columns, "*"
     order = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    if line_breaks and (Location(spark, path).largest_file() > split_bytes or _ends_lines_with_crlf(spark, path)):
+    too_large = Location(spark, path).largest_file() > split_bytes * min(len(text.inputFiles()), _ENOUGH_FILES)
+    if line_breaks and (too_large or _ends_lines_with_crlf(spark, path)):
         try:
             text, fields, order = read_in_blocks(spark, path, columns), "fields.*", F.col("position")
         except StrayQuoteError as file:
