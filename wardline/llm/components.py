@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.operators.joins import lookup_join
 from wardline.sources.scratch import Save
 
 _EDGES = "node long, parent long"
@@ -18,20 +19,26 @@ def connected_components(links: DataFrame, save: Save) -> DataFrame:
 
     ``links`` has two columns of non-null integers. Tasks contract the edges that they hold into stars,
     and each edge then jumps to its parent's parent, which halves every chain, until nothing moves.
-    Edges are dealt by their larger end, so the root of a huge component never gathers its members.
+    Edges are dealt by their first column, where no node should be very frequent, and later by their
+    larger end, so the root of a huge component never gathers its members.
     """
-    # Which stars a task makes can depend on the order of its edges, so they are written before any shuffle.
-    edges = save(links.toDF("node", "parent").mapInArrow(_contract, _EDGES))
+    edges = links.toDF("node", "parent")
     while True:
+        # Which stars a task makes can depend on the order of its edges, so they are written before any shuffle.
         edges = save(edges.repartition("node").mapInArrow(_contract, _EDGES))
-        parents = save(edges.groupBy("node").agg(F.min("parent").alias("lowest"), F.max("parent").alias("highest")))
-        above = edges.join(parents.select(F.col("node").alias("parent"), "lowest"), "parent", "left")
-        torn, chained = parents.where("lowest < highest"), above.where("lowest IS NOT NULL")
-        if torn.select("node").union(chained.select("node")).count() == 0:
-            return parents.select("node", F.col("lowest").alias("parent"))
+        parents = edges.groupBy("node").agg(F.min("parent").alias("parent"))
+        if _are_stars(edges):
+            return parents
+        above = lookup_join(edges, parents.toDF("parent", "lowest"), ["parent"])
         edges = above.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node has a single parent, where a parent counts as its own."""
+    rooted = edges.union(edges.select("parent", "parent")).groupBy("node")
+    return rooted.agg((F.min("parent") < F.max("parent")).alias("torn")).where("torn").count() == 0
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, count = [], 0
     for batch in batches:
