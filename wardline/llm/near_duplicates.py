@@ -9,7 +9,8 @@ No bucket is capped, and none is expanded into its pairs:
    it. That is exact, and empties the buckets that a widely shared passage fills.
 4. Where a bucket still holds several classes, those outside its largest class are screened against
    all members, in tiles of sketches. What remains are (document, block of a class) candidates, and
-   a document stops at its first link into a block.
+   a task stops comparing two classes at their first link.
+5. Those links merge whole classes, so the members of a huge class are not dealt out a second time.
 """
 
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ from wardline.llm.batches import as_matrix, even_runs, list_offsets, map_texts,
 from wardline.llm.components import connected_components
 from wardline.llm.odd_sketch import Resemblance, odd_bits
 from wardline.llm.tiles import tiles
+from wardline.operators.joins import lookup_join
 from wardline.sources.scratch import Save, interim_tables, materialize
 
 _SIGNATURE = {"n_shingles": "long", "fingerprint": "binary", "buckets": "array<long>", "sketch": "array<long>"}
@@ -61,10 +63,11 @@ def find_near_duplicates(
         rest = _without_loners(followers.where("size > 2"), sets, rule, tile_sketches, save)
         candidates = _screen_buckets(rest, placed, rule, tile_sketches, save)
         links = _confirm_candidates(candidates, placed, sets, rule, tile_shingles, save)
-        components = connected_components(classes.union(links), save).toDF("doc_id", "root")
+        merged = connected_components(links, save).toDF("label", "root")
+        components = lookup_join(placed.select("doc_id", "label"), merged, ["label"])
 
         roots = distinct.join(components, "doc_id", "left").select(
-            "fingerprint", F.coalesce("root", "doc_id").alias("root")
+            "fingerprint", F.coalesce("root", "label", "doc_id").alias("root")
         )
         found = signed.join(roots, "fingerprint", "left").groupBy("doc_id").agg(
             F.max("n_shingles").alias("n_shingles"), F.min(F.coalesce("root", "doc_id")).alias("component_id")
@@ -139,7 +142,7 @@ def _screen_buckets(followers: DataFrame, placed: DataFrame, rule: Resemblance,
         F.lit(True).alias("is_target"),
         F.struct("doc_id", "label", "bulk", "block", minor.alias("minor"), "sketch").alias("value"),
     )
-    screened = tiles(roles, capacity, save).mapInArrow(partial(_screen, rule), "doc_id long, block long")
+    screened = tiles(roles, capacity, save).mapInArrow(partial(_screen, rule), "doc_id long, label long, block long")
     return save(screened.distinct())
 
 
@@ -158,14 +161,15 @@ def _screen(rule: Resemblance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
             pairs = np.stack([probe, target])[:, ~minor[target] | (label[probe] > label[target])]
             pairs = pairs[:, odd_bits(sketches[pairs[0]], sketches[pairs[1]]) <= rule.max_odd_bits]
             smaller, larger = np.where(bulk[pairs[0]] <= bulk[pairs[1]], pairs, pairs[::-1])
-            found = pa.table({"doc_id": doc_id[smaller], "block": block[larger]})
+            found = pa.table({"doc_id": doc_id[smaller], "label": label[smaller], "block": block[larger]})
             yield from found.group_by(found.column_names, use_threads=False).aggregate([]).to_batches()
 
 
 def _confirm_candidates(
     candidates: DataFrame, placed: DataFrame, sets: DataFrame, rule: Resemblance, capacity: int, save: Save
 ) -> DataFrame:
-    residents = placed.select("doc_id", "block").join(candidates, "block", "left_semi")
+    """Pairs of the labels of classes between which full shingle sets confirm a link."""
+    residents = placed.select("doc_id", "label", "block").join(candidates, "block", "left_semi")
     roles = candidates.withColumn("is_probe", F.lit(True)).unionByName(residents.withColumn("is_probe", F.lit(False)))
     roles = roles.join(sets, "doc_id").select(
         F.col("block").alias("group"),
@@ -173,13 +177,13 @@ def _confirm_candidates(
         F.col("n_shingles").alias("weight"),
         "is_probe",
         (~F.col("is_probe")).alias("is_target"),
-        F.struct("doc_id", "sketch", "shingles").alias("value"),
+        F.struct("label", "sketch", "shingles").alias("value"),
     )
-    return save(tiles(roles, capacity, save).mapInArrow(partial(_confirm, rule), "doc_id long, partner long"))
+    return tiles(roles, capacity, save).mapInArrow(partial(_confirm, rule), "label long, partner long")
 
 
 def _confirm(rule: Resemblance, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    limit = rule.max_odd_bits
+    limit, linked = rule.max_odd_bits, set()
     for batch in batches:
         probe_offsets = list_offsets(batch["probes"])
         target_offsets = list_offsets(batch["targets"])
@@ -187,19 +191,21 @@ def _confirm(rule: Resemblance, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         links = []
         for probe, tile in enumerate(np.repeat(np.arange(len(batch)), np.diff(probe_offsets))):
             start, stop = target_offsets[tile : tile + 2]
+            if (classes := (probes.labels[probe], targets.labels[start])) in linked:
+                continue
             distances = odd_bits(targets.sketches[start:stop], probes.sketches[probe])
             likeliest_first = start + np.argsort(distances)[: np.count_nonzero(distances <= limit)]
-            partner = targets.first_resembling(probes.shingles_of(probe), likeliest_first, rule)
-            if partner is not None:
-                links.append((probes.ids[probe], partner))
-        yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), names=["doc_id", "partner"])
+            if targets.any_resembles(probes.shingles_of(probe), likeliest_first, rule):
+                linked.add(classes)
+                links.append(classes)
+        yield pa.record_batch(list(np.array(links, np.int64).reshape(-1, 2).T), names=["label", "partner"])
 
 
 class _Sets:
-    """The ids, sketches and sorted shingles of some documents."""
+    """The class labels, sketches and sorted shingles of some documents."""
 
     def __init__(self, rows: pa.StructArray):
-        self.ids = rows.field("doc_id").to_numpy()
+        self.labels = rows.field("label").to_numpy()
         self.sketches = as_matrix(rows.field("sketch"))
         self._shingles = rows.field("shingles").flatten().to_numpy()
         self._offsets = list_offsets(rows.field("shingles"))
@@ -207,8 +213,8 @@ class _Sets:
     def shingles_of(self, row: int) -> np.ndarray:
         return self._shingles[self._offsets[row] : self._offsets[row + 1]]
 
-    def first_resembling(self, shingles: np.ndarray, rows: np.ndarray, rule: Resemblance) -> int | None:
-        """The id of the first of ``rows`` that resembles ``shingles``, tried in ever larger steps."""
+    def any_resembles(self, shingles: np.ndarray, rows: np.ndarray, rule: Resemblance) -> bool:
+        """Whether one of ``rows`` resembles ``shingles``. They are tried in order, in ever larger steps."""
         step = 1
         while len(rows):
             some, rows, step = rows[:step], rows[step:], 8 * step
@@ -217,5 +223,5 @@ class _Sets:
             common = shingles.take(np.searchsorted(shingles, theirs), mode="clip") == theirs
             met = rule.is_met(np.add.reduceat(common, offsets_of(sizes)[:-1], dtype=np.int64), len(shingles), sizes)
             if met.any():
-                return self.ids[some[met.argmax()]]
-        return None
+                return True
+        return False
