@@ -65,6 +65,23 @@ def test_any_text(both, texts):
     assert_same(*both, texts)
 
 
+def test_every_european_character_in_a_word_and_before_stops(both):
+    characters = map(chr, range(0x600))
+    assert_same(*both, [f"{each} {each * 2}. A{each}, {each}b?! .{each} a.{each}" for each in characters])
+
+
+@settings(deadline=None)
+@given(st.lists(st.text(st.characters(max_codepoint=0x540) | st.sampled_from(" .,;:!?'")), min_size=1, max_size=5))
+def test_any_european_text(both, texts):
+    assert_same(*both, texts)
+
+
+def test_a_special_token_of_plain_letters_is_found_inside_a_word():
+    library = Tokenizer.from_file(word_tokenizer())
+    library.add_special_tokens(["MASK", "?!?!?!?!"])
+    assert_same(Codec(library.to_str()), library, ["unMASKed MASK. mask Mask", "what?!?!?!?! no?!"])
+
+
 def test_words_are_cut_where_no_token_joins_their_bytes(both):
     _, opens = both[0].cuts(["the", "a~b"])
     assert opens.tolist() == [True, False, False, True, True, True]

@@ -3,7 +3,8 @@
 If two bytes are neighbours in no token of the vocabulary, no merge can ever join them. Cutting the
 text there changes nothing, and leaves short fragments that are merged independently, all in step, and
 concatenated. Only normalisation and the split into words are left to the ``tokenizers`` library,
-whose Unicode tables define them.
+whose Unicode tables define them. It is asked once which letters it merely lower-cases, and words of
+those letters never reach it.
 """
 
 import heapq
@@ -14,6 +15,7 @@ from collections.abc import Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
@@ -36,7 +38,10 @@ from wardline.llm.batches import (
 _LONG_FRAGMENT = 64
 _NO_MERGE = (1 << 31) - 1
 # Each distinct word of a slice is encoded once, so large slices pay off; each is worked off in small runs.
-_SLICE_BYTES, _RUN_BYTES = 6 << 20, 1 << 17
+_SLICE_BYTES, _RUN_BYTES = 2 << 20, 1 << 17
+# The letters of the Latin, Greek and Cyrillic blocks, none of which combines with a neighbour when normalised.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+_STOPS = ".,;:!?"
 
 
 def word_tokenizer() -> str:
@@ -92,7 +97,7 @@ class Codec:
         )
         self._normalize = front.normalizer.normalize_str if front.normalizer else str
         self._split = front.pre_tokenizer.pre_tokenize_str
-        self._drops_white_space = len(self._split(self._normalize("a \t\n\v\f\rb"))) == 2
+        self._drops_white_space = len(self._words("a \t\n\v\f\rb")) == 2
         self._special = {token["content"]: token["id"] for token in spec["added_tokens"]}
         spellings = "|".join(map(re.escape, sorted(self._special, key=len, reverse=True)))
         self._around_special = re.compile(f"({spellings or '(?!)'})").split
@@ -104,9 +109,11 @@ class Codec:
             np.array([vocabulary[byte + end] for byte in alphabet]) for end in ("", suffix)
         )
         self._joinable = np.zeros((256, 256), bool)
-        spelled, opens = self._bytes([token.removesuffix(suffix) for token in vocabulary if token not in self._special])
-        self._joinable[spelled[:-1][~opens[1:]], spelled[1:][~opens[1:]]] = True
+        spelled, offsets = self._bytes([token.removesuffix(suffix) for token in vocabulary.keys() - self._special])
+        inside = ~_openings(offsets)[1:]
+        self._joinable[spelled[:-1][inside], spelled[1:][inside]] = True
         self._merges = _Merges(model["merges"], vocabulary)
+        self._plain_word = self._plain_word_pattern()
 
         tokens = {number: token for token, number in {**vocabulary, **self._special}.items()}
         self._joins_bytes = spec["decoder"] is not None
@@ -121,7 +128,7 @@ class Codec:
         parts = pc.ascii_split_whitespace(texts) if self._drops_white_space else whole
         coded = parts.flatten().dictionary_encode()
         runs = even_runs(pc.binary_length(coded.dictionary).to_numpy(), _RUN_BYTES)
-        ids = pa.concat_arrays([self._encode_parts(as_strings(coded.dictionary[start:stop])) for start, stop in runs])
+        ids = pa.concat_arrays([self._encode_parts(coded.dictionary[start:stop]) for start, stop in runs])
         return _concatenated(ids.take(coded.indices), list_offsets(parts))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -137,12 +144,30 @@ class Codec:
 
     def cuts(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the single bytes of pre-tokenised words, and whether a fragment starts at each."""
-        spelled, opens = self._bytes(words)
+        return self._fragments(*self._bytes(words))
+
+    def _fragments(self, spelled: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        opens = _openings(offsets)
         ids = np.where(np.roll(opens, -1), self._final_ids[spelled], self._inner_ids[spelled])
         opens[1:] |= ~self._joinable[spelled[:-1], spelled[1:]]
         return ids, opens
 
-    def _encode_parts(self, parts: list[str]) -> pa.ListArray:
+    def _encode_words(self, spelled: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+        """The ids of the words whose bytes lie between ``offsets``."""
+        merged = self._merges.apply(*self._fragments(spelled, offsets))
+        left = merged >= 0
+        return as_lists(merged[left].astype(np.int32), offsets_of(left)[offsets])
+
+    def _encode_parts(self, parts: pa.Array) -> pa.ListArray:
+        """The ids of each part: those of its plain word, if it is one, and then those of the rest."""
+        words, stops = pc.extract_regex(parts, self._plain_word).flatten()
+        rest = pc.coalesce(stops, parts).dictionary_encode()
+        word_ids = self._encode_words(*_utf8(pc.utf8_lower(words.fill_null(""))))
+        rest_ids = self._split_and_encode(as_strings(rest.dictionary)).take(rest.indices)
+        in_turn = np.arange(2 * len(parts)).reshape(2, -1).T.ravel()
+        return _concatenated(pa.concat_arrays([word_ids, rest_ids]).take(in_turn), 2 * np.arange(len(parts) + 1))
+
+    def _split_and_encode(self, parts: list[str]) -> pa.ListArray:
         special_numbers = {token: number for number, token in enumerate(self._special)}
         words, sequence, offsets = {}, [], [0]
         for part in parts:
@@ -150,23 +175,35 @@ class Codec:
                 if stretch in special_numbers:
                     sequence.append(special_numbers[stretch])
                     continue
-                for word, _ in self._split(self._normalize(stretch)):
+                for word in self._words(stretch):
                     sequence.append(words.setdefault(word, len(special_numbers) + len(words)))
             offsets.append(len(sequence))
 
-        merged = self._merges.apply(*self.cuts(list(words)))
-        left = merged >= 0
-        word_offsets = offsets_of(left)[offsets_of([len(word) for word in words])]
-        ids = np.concatenate([list(self._special.values()), merged[left]]).astype(np.int32)
-        known = as_lists(ids, np.r_[: len(special_numbers), len(special_numbers) + word_offsets])
+        specials = pa.array([[number] for number in self._special.values()], pa.list_(pa.int32()))
+        known = pa.concat_arrays([specials, self._encode_words(*self._bytes(list(words)))])
         return _concatenated(known.take(pa.array(sequence, pa.int64())), np.array(offsets))
 
+    def _words(self, text: str) -> list[str]:
+        return [word for word, _ in self._split(self._normalize(text))]
+
+    def _plain_word_pattern(self) -> str:
+        """Matches letters that the tokenizer only lower-cases and keeps together, and stops that it sets apart."""
+
+        def becomes(text: str, *words: str) -> bool:
+            return list(map(self._token_bytes, self._words(text))) == list(map(str.encode, words))
+
+        def run_of(characters: list[str]) -> str:
+            harmless = "".join(sorted(set(characters) - {token[0] for token in self._special}))
+            return f"[{harmless}]*" if harmless else ""
+
+        lowered = zip(_LETTERS, pc.utf8_lower(_LETTERS).as_py())
+        letters = [letter for letter, lower in lowered if becomes(f"{letter}a{letter * 2}", f"{lower}a{lower * 2}")]
+        stops = [stop for stop in _STOPS if becomes(f"a{stop}", "a", stop) and becomes(stop, stop)]
+        return f"^(?P<word>{run_of(letters)})(?P<stops>{run_of(stops)})$"
+
     def _bytes(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of words in the byte alphabet, and whether a word starts at each."""
-        spelled = self._byte_of[code_points("".join(words))]
-        opens = np.zeros(len(spelled) + 1, bool)
-        opens[offsets_of([len(word) for word in words])] = True
-        return spelled, opens[:-1]
+        """The bytes of words in the byte alphabet, and the offsets at which the words start."""
+        return self._byte_of[code_points("".join(words))], offsets_of([len(word) for word in words])
 
     def _token_bytes(self, token: str) -> bytes:
         return token.encode() if token in self._special else self._byte_of[code_points(token)].tobytes()
@@ -178,7 +215,8 @@ class _Merges:
     def __init__(self, merges: Sequence[str | Sequence[str]], vocabulary: dict[str, int]):
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in merges]
         self._rank = {vocabulary[left] << 32 | vocabulary[right]: rank for rank, (left, right) in enumerate(pairs)}
-        self._keys, self._ranks = np.array([*sorted(self._rank.items()), (1 << 62, _NO_MERGE)]).T.copy()
+        # A pair that the index lacks is found at -1, the last of the ranks.
+        self._keys, self._ranks = pd.Index(list(self._rank), np.int64), np.array([*self._rank.values(), _NO_MERGE])
         self._results = np.array([vocabulary[left + right] for left, right in pairs], np.int64)
 
     def apply(self, ids: np.ndarray, opens: np.ndarray) -> np.ndarray:
@@ -209,9 +247,8 @@ class _Merges:
     def _ranks_after(self, places: np.ndarray, at: np.ndarray, ids: np.ndarray, opens: np.ndarray) -> np.ndarray:
         """The rank of merging the tokens at these places of ``at`` with the next one in their fragment."""
         following = at.take(places + 1, mode="wrap")
-        keys = ids[at[places]] << 32 | ids[following]
-        found = np.searchsorted(self._keys, keys)
-        return np.where((self._keys[found] == keys) & ~opens[following], self._ranks[found], _NO_MERGE)
+        found = self._keys.get_indexer(ids[at[places]] << 32 | ids[following])
+        return np.where(opens[following], _NO_MERGE, self._ranks[found])
 
     def _merge_long(self, ids: list[int]) -> list[int]:
         end = len(ids)
@@ -259,6 +296,19 @@ def _byte_alphabet() -> str:
     return "".join(chr(byte if chr(byte).isprintable() and byte != 0x20 else next(spare)) for byte in range(256))
 
 
+def _openings(offsets: np.ndarray) -> np.ndarray:
+    """For each position before the last offset, whether it is one of them."""
+    opens = np.zeros(offsets[-1] + 1, bool)
+    opens[offsets] = True
+    return opens[:-1]
+
+
+def _utf8(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of non-null strings, and the offsets at which the strings start."""
+    joined = pc.binary_join(as_lists(words.cast(pa.binary()), np.array([0, len(words)])), b"")[0].as_py()
+    return np.frombuffer(joined, np.uint8), offsets_of(pc.binary_length(words).to_numpy())
+
+
 def _concatenated(lists: pa.ListArray, offsets: np.ndarray) -> pa.ListArray:
     """Join the runs of lists between ``offsets``."""
     return as_lists(lists.flatten(), list_offsets(lists)[offsets])
