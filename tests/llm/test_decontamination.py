@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -51,6 +52,19 @@ def test_edited_copies_get_the_score_of_a_full_alignment_in_any_number_of_blocks
         assert_rows(found.select("doc_id", "item_id", "score"), expected)
 
 
+@pytest.mark.parametrize("repeats", [1, 20])
+def test_heavily_edited_copies_are_found_by_the_few_ngrams_that_they_keep(spark, repeats):
+    # Made up for the test: two of every seven words are corrupted, which spares one 3-gram in seven.
+    copies = [["xx" if at % 7 in (3, 6) else word for at, word in enumerate(item.split())] for item in ITEMS]
+    texts = [" ".join([prose(n, n), *copy, prose(-n, 20)]) for n, copy in enumerate(copies * repeats)]
+    expected = [
+        (n, n % 6, smith_waterman(ITEMS[n % 6].split(), text.split()) / (2 * len(copies[n % 6])))
+        for n, text in enumerate(texts)
+    ]
+    found = find_leaks(documents(spark, texts), items(spark, enumerate(ITEMS)))
+    assert_rows(found.select("doc_id", "item_id", "score"), expected)
+
+
 def test_a_leak_in_most_documents_is_found_and_a_common_phrase_is_not(spark):
     phrase = "which of the following is true"
     texts = [f"{prose(n, 9)} {phrase} {edited(ITEMS[3], 0, 6) if n % 4 else ''}" for n in range(400)]

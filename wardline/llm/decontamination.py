@@ -1,8 +1,8 @@
-"""Finding test items in training documents: rare n-grams seed, Smith-Waterman alignment scores.
+"""Finding test items in training documents: shared n-grams seed, Smith-Waterman alignment scores.
 
 The items are indexed in blocks of bounded size and joined to the documents inside each scan task, so
-no text is shuffled and no frequent n-gram becomes a hot key. One scan counts the items' n-grams in
-the whole corpus, and a second one aligns the passages around the rare ones.
+no text is shuffled and no frequent n-gram becomes a hot key. Every n-gram that a document shares
+with an item opens a passage, which is aligned unless it has too few of the item's words to be a copy.
 """
 
 import math
@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardline.llm.batches import CharacterMap, as_strings, code_points, even_runs, offsets_of, ranges, text_slices
-from wardline.llm.hashing import ngram_hashes, word_hashes
+from wardline.llm.hashing import mix, ngram_hashes, word_hashes
 from wardline.sources.scratch import materialize, materialize_each
 
 # What an equal word earns, and what a replaced, added or missing word costs.
 MATCH, MISMATCH, GAP = 2, 1, 1
 
 _SEEDS_AT_ONCE = 500_000
+_WORDS_AT_ONCE = 100_000
 _FILTER_BITS = 22
 
 
@@ -33,16 +34,13 @@ _FILTER_BITS = 22
 class Leak:
     """When a passage counts as a copy of a test item.
 
-    An item's seeds are the ``rare_share`` of its n-grams that the corpus holds least often, with ties.
-    Rarity is relative to the item, so one that leaked a million times still has seeds, and a copy that
-    keeps more than the remaining share of n-grams always meets one. The alignment must reach
-    ``min_score`` of what an exact copy earns, and what ``min_words`` equal words earn; an item with
-    fewer words must be copied exactly. An item of more than ``piece_words`` is cut into even pieces,
-    all of which are looked for, and the best one counts.
+    Each run of ``seed_words`` words of an item is a seed, however often the corpus holds it, and a copy
+    must keep at least one. The alignment must reach ``min_score`` of what an exact copy earns, and what
+    ``min_words`` equal words earn; an item with fewer words must be copied exactly. An item of more than
+    ``piece_words`` is cut into even pieces, all of which are looked for, and the best one counts.
     """
 
     seed_words: int = 3
-    rare_share: float = 0.8
     min_score: float = 0.5
     min_words: int = 8
     piece_words: int = 256
@@ -57,7 +55,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, leak: Leak = Leak(), block_cha
     Returns ``doc_id``, ``text_hash``, ``item_id``, ``score`` (1 for an exact copy) and the passage's
     ``start`` and ``end`` in code points. Case and punctuation are ignored, and of equally good passages
     the first counts. Null and empty texts, and items shorter than a seed, match nothing. Repeated rows
-    count once. The items are taken in blocks of about ``block_characters``, with two scans for each.
+    count once. The items are taken in blocks of about ``block_characters``, with one scan for each.
     """
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     items = items.select("item_id", "text").where("text IS NOT NULL").distinct()
@@ -125,13 +123,7 @@ def _block_leaks(docs: DataFrame, items: DataFrame, leak: Leak) -> DataFrame:
     owners = words.cut_into_pieces(leak.piece_words)
     at = words.whole(np.arange(len(words.ngrams)))
     ngrams, number = np.unique(words.ngrams[at], return_inverse=True)
-    frequency, piece = _corpus_counts(docs, ngrams, leak)[number], words.text_at(at)
-
-    sizes = np.bincount(piece)
-    by_rarity = frequency[np.lexsort([frequency, piece])]
-    last_seed = offsets_of(sizes)[:-1] + np.ceil(leak.rare_share * sizes).astype(int) - 1
-    rare = frequency <= by_rarity[last_seed[piece]]
-    seed, seeded = np.divmod(np.unique(number[rare] << 32 | piece[rare]), 1 << 32)
+    seed, seeded = np.divmod(np.unique(number << 32 | words.text_at(at)), 1 << 32)
     tables = ngrams[seed], seeded, words.hashes, words.offsets, owners
     index = docs.sparkSession.sparkContext.broadcast((*tables, block["item_id"].combine_chunks()))
 
@@ -151,24 +143,6 @@ def _block_leaks(docs: DataFrame, items: DataFrame, leak: Leak) -> DataFrame:
     return docs.mapInArrow(search, schema)
 
 
-def _corpus_counts(docs: DataFrame, ngrams: np.ndarray, leak: Leak) -> np.ndarray:
-    """How often the corpus holds each of some sorted n-grams. Each task sums its own counts first."""
-    wanted = docs.sparkSession.sparkContext.broadcast(ngrams)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        plain, table, counts = CharacterMap(_plain), _NgramTable(wanted.value), np.zeros(len(wanted.value), np.int64)
-        for _, texts in text_slices(batches):
-            np.add.at(counts, table.look_up(_Words(texts, plain, leak.seed_words))[1], 1)
-        seen = np.flatnonzero(counts)
-        yield pa.record_batch({"ngram": seen, "n": counts[seen]})
-
-    by_task = docs.select("text").mapInArrow(count, "ngram long, n long")
-    totals = by_task.groupBy("ngram").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(len(ngrams), np.int64)
-    counts[totals["ngram"].to_numpy()] = totals["n"].to_numpy()
-    return counts
-
-
 def _plain(character: str) -> str:
     plain = unicodedata.normalize("NFKC", character).casefold()[0]
     return plain if unicodedata.category(plain)[0] in "LMN" else " "
@@ -206,31 +180,38 @@ class _Words:
         return words[0].start(), words[-1].end()
 
 
-class _NgramTable:
-    """Sorted n-gram hashes behind a bitmap that turns most other n-grams away."""
+class _HashTable:
+    """Sorted hashes behind a bitmap that turns most other hashes away."""
 
-    def __init__(self, ngrams: np.ndarray):
-        self._ngrams = ngrams
+    def __init__(self, hashes: np.ndarray):
+        self._hashes = hashes
         self._maybe = np.zeros(1 << _FILTER_BITS, bool)
-        self._maybe[self._slots(ngrams)] = True
+        self._maybe[self._slots(hashes)] = True
+
+    def candidates(self, hashes: np.ndarray) -> np.ndarray:
+        """The positions of all hashes that are in the table, and of some that aren't."""
+        return np.flatnonzero(self._maybe.take(self._slots(hashes)))
 
     def look_up(self, words: _Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The positions whose n-gram is in the table, with its first entry and number of entries."""
-        at = words.whole(np.flatnonzero(self._maybe.take(self._slots(words.ngrams))))
-        first, after = (np.searchsorted(self._ngrams, words.ngrams[at], side) for side in ("left", "right"))
+        at = words.whole(self.candidates(words.ngrams))
+        first, after = (np.searchsorted(self._hashes, words.ngrams[at], side) for side in ("left", "right"))
         return at[first < after], first[first < after], (after - first)[first < after]
 
     @staticmethod
-    def _slots(ngrams: np.ndarray) -> np.ndarray:
-        return (ngrams >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
+    def _slots(hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
 
 
 class _Aligner:
     """Aligns the pieces of one block's items with the passages around their seeds."""
 
     def __init__(self, leak: Leak, seeds: np.ndarray, *tables: np.ndarray):
-        self._leak, self._table = leak, _NgramTable(seeds)
+        self._table = _HashTable(seeds)
         self._seeded, self._words, self._offsets, self._owners = tables
+        sizes = np.diff(self._offsets)
+        self._needed = np.array([leak.least_points(size) for size in sizes.tolist()])
+        self._vocabulary = _HashTable(np.unique(self._by_piece(self._words, np.arange(len(sizes)), sizes)))
 
     def leaks(self, words: _Words) -> Iterator[tuple[int, int, float, int, int]]:
         """Text number, item number, score, start and end."""
@@ -239,7 +220,7 @@ class _Aligner:
             if (pair := (text, int(self._owners[number]))) in unbeatable:
                 continue
             piece, passage = self._words[self._offsets[number] : self._offsets[number + 1]], words.hashes[start:stop]
-            needed, present = self._leak.least_points(len(piece)), set(passage.tolist())
+            needed, present = self._needed[number], set(passage.tolist())
             if MATCH * sum(map(present.__contains__, piece.tolist())) < needed:
                 continue
             points, piece_end, end = align(piece, passage)
@@ -259,5 +240,25 @@ class _Aligner:
             text, reach = words.text_at(at), 2 * (self._offsets[piece + 1] - self._offsets[piece])
             start, stop = np.maximum(at - reach, words.offsets[text]), np.minimum(at + reach, words.offsets[text + 1])
             opens = np.flatnonzero(np.r_[True, (piece[1:] != piece[:-1]) | (start[1:] >= stop[:-1])])
-            merged = text[opens], piece[opens], start[opens], np.maximum.reduceat(stop, opens)
-            yield from zip(*(part.tolist() for part in merged))
+            merged = np.stack([text[opens], piece[opens], start[opens], np.maximum.reduceat(stop, opens)])
+            for begin, end in even_runs(merged[3] - merged[2], _WORDS_AT_ONCE):
+                passages = merged[:, begin:end]
+                yield from zip(*passages[:, self._promising(words, *passages[1:])].tolist())
+
+    def _promising(self, words: _Words, piece: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """The passages with a stretch that would earn enough if all the words it shares with the piece lined up.
+
+        No alignment earns more than that, so the other passages hold no copy.
+        """
+        lengths, cost = stop - start, min(MISMATCH, GAP)
+        shared = self._vocabulary.candidates(self._by_piece(words.hashes[ranges(start, lengths)], piece, lengths))
+        passage = np.repeat(np.arange(len(piece)), lengths)[shared]
+        # Each passage starts lower than any can climb, so the running minimum never reaches into the one before.
+        points = (MATCH + cost) * np.arange(len(shared)) - cost * shared - 2 * MATCH * lengths.max() * passage
+        most = MATCH + points - np.minimum.accumulate(points)
+        return np.unique(passage[most >= self._needed[piece[passage]]])
+
+    @staticmethod
+    def _by_piece(hashes: np.ndarray, piece: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Runs of hashed words, each hashed again with the number of its piece."""
+        return mix(hashes, np.repeat(piece.astype(np.uint64), lengths))
