@@ -72,6 +72,23 @@ def test_a_leak_in_most_documents_is_found_and_a_common_phrase_is_not(spark):
     assert_rows(report.select("doc_id", "contaminated"), [(n, n % 4 > 0) for n in range(400)])
 
 
+@pytest.mark.parametrize("length, piece", [(60, 60), (256, 256), (600, 200)])
+def test_thirteen_words_from_anywhere_in_an_item_are_a_leak_and_twelve_are_not(spark, length, piece):
+    item = [f"w{n}" for n in range(length)]
+    quotes = [item[at : at + size] for size in (13, 12) for at in range(length - size + 1)]
+    texts = [" ".join([prose(n, 5), *quote, prose(-n, 5)]) for n, quote in enumerate(quotes)]
+    found = find_leaks(documents(spark, texts), items(spark, [(0, " ".join(item))]))
+    assert_rows(found.select("doc_id", "score"), [(n, 13 / piece) for n in range(length - 12)])
+
+
+def test_a_copy_spread_thinly_is_aligned_to_its_end(spark):
+    # Made up for the test: past the first three words, filler stretches the copy to well over twice its length.
+    item = [f"w{n}" for n in range(60)]
+    text = " ".join("xx " * (1 + at % 2) * (at > 2) + word for at, word in enumerate(item))
+    found = find_leaks(documents(spark, [text]), items(spark, [(0, " ".join(item))]))
+    assert_rows(found.select("score"), [(smith_waterman(item, text.split()) / 120,)])
+
+
 def test_odd_rows(spark):
     shouted = "!! ".join(ITEMS[0].upper().split())
     long = f"😀 {prose('long', 150_000)}\n{shouted} | {shouted}"
@@ -95,10 +112,12 @@ def test_odd_rows(spark):
         (None, None, 1, 1),
         (3, 8, 2, 1),
         (3, 8, 2, 1),
+        (4, 5, 1, 20 / 45),
+        (5, 5, 1, 20 / 45),
     ]
     assert (report[1]["start"], report[1]["end"]) == (long.index(shouted), long.index(shouted) + len(shouted))
     kept = drop_contaminated(docs, tests)
-    assert kept.columns == docs.columns and rows_of(kept.select("doc_id")) == [(1,), (2,), (4,), (5,), (None,)]
+    assert kept.columns == docs.columns and rows_of(kept.select("doc_id")) == [(1,), (2,), (None,)]
 
 
 def test_very_long_and_repetitive_items_are_looked_for_piece_by_piece(spark):

@@ -35,18 +35,21 @@ class Leak:
     """When a passage counts as a copy of a test item.
 
     Each run of ``seed_words`` words of an item is a seed, however often the corpus holds it, and a copy
-    must keep at least one. The alignment must reach ``min_score`` of what an exact copy earns, and what
-    ``min_words`` equal words earn; an item with fewer words must be copied exactly. An item of more than
-    ``piece_words`` is cut into even pieces, all of which are looked for, and the best one counts.
+    must keep at least one. An alignment that earns what ``enough_words`` equal words earn is a copy,
+    however long the item. One that earns less must reach ``min_score`` of what an exact copy earns, and
+    what ``min_words`` equal words earn; an item with fewer words must be copied exactly. An item of more
+    than ``piece_words`` is cut into even pieces that overlap by half, so that no quotation is lost at a
+    cut. All pieces are looked for, and the best one counts.
     """
 
     seed_words: int = 3
     min_score: float = 0.5
     min_words: int = 8
     piece_words: int = 256
+    enough_words: int = 13
 
     def least_points(self, item_words: int) -> float:
-        return MATCH * max(self.min_score * item_words, min(self.min_words, item_words))
+        return MATCH * min(self.enough_words, max(self.min_score * item_words, min(self.min_words, item_words)))
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, leak: Leak = Leak(), block_characters: int = 8_000_000) -> DataFrame:
@@ -158,11 +161,14 @@ class _Words:
         self.ngrams = ngram_hashes(self.hashes, n)
 
     def cut_into_pieces(self, longest: int) -> np.ndarray:
-        """From now on, treat each long text as several. Returns the text that each piece is from."""
+        """From now on, treat each long text as several that overlap by half. Returns the text of each piece."""
         lengths = np.diff(self.offsets)
-        counts = -(-lengths // longest)
+        halves = 2 * -(-lengths // longest)
+        counts = np.maximum(halves - 1, 0)
         owners, place = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros_like(counts), counts)
-        self.offsets = np.append(self.offsets[owners] + place * lengths[owners] // counts[owners], self.offsets[-1])
+        start, stop = (self.offsets[owners] + half * lengths[owners] // halves[owners] for half in (place, place + 2))
+        self.hashes, self.offsets = self.hashes[ranges(start, stop - start)], offsets_of(stop - start)
+        self.ngrams = ngram_hashes(self.hashes, self._n)
         return owners
 
     def text_at(self, positions: np.ndarray) -> np.ndarray:
@@ -231,13 +237,16 @@ class _Aligner:
                 yield *pair, score, *words.characters(text, start + end - length, start + end)
 
     def _passages(self, words: _Words) -> Iterator[tuple[int, int, int, int]]:
-        """The words around each seed, twice its piece's length to either side, with overlaps merged."""
+        """The words around each seed, three times its piece's length to either side, with overlaps merged.
+
+        An equal word pays for two added ones, so no alignment reaches further.
+        """
         hits, first, counts = self._table.look_up(words)
         for low, high in even_runs(counts, _SEEDS_AT_ONCE):
             at = np.repeat(hits[low:high], counts[low:high])
             piece = self._seeded[ranges(first[low:high], counts[low:high])]
             at, piece = np.stack([at, piece])[:, np.argsort(piece, kind="stable")]
-            text, reach = words.text_at(at), 2 * (self._offsets[piece + 1] - self._offsets[piece])
+            text, reach = words.text_at(at), 3 * (self._offsets[piece + 1] - self._offsets[piece])
             start, stop = np.maximum(at - reach, words.offsets[text]), np.minimum(at + reach, words.offsets[text + 1])
             opens = np.flatnonzero(np.r_[True, (piece[1:] != piece[:-1]) | (start[1:] >= stop[:-1])])
             merged = np.stack([text[opens], piece[opens], start[opens], np.maximum.reduceat(stop, opens)])
