@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -97,6 +98,22 @@ def test_a_stem_is_learned_and_found_with_new_endings(spark):
     assert toxic["score"] > 0.9 and clean["score"] < 0.05
 
 
+def test_each_of_thousands_of_toxic_words_is_learned_once(spark):
+    words = ["".join(letters) + "orgish" for letters in product("bcdfghjkmnpqr", repeat=3)]
+    rows = [(word, 1) for word in words] * 3 + [("fine", 0)] * 20_000
+    numbered = [(f"{text} {n}", toxic) for n, (text, toxic) in enumerate(random.Random(0).sample(rows, len(rows)))]
+    lexicon = learn_lexicon(frame(spark, "text string, toxic int", numbered))
+    assert sum(row["score"] > 0.5 for row in scored(spark, words, lexicon)) == len(words)
+    assert sorted(term for term in lexicon.weights.keys() - ENGLISH.weights.keys() if term[0].isalpha()) == words
+
+
+def test_too_many_terms_are_refused_and_nested_stems_do_not_count(spark):
+    labelled = frame(spark, "text string, toxic int", [("zorgish blargish", 1), ("fine", 0)] * 50)
+    assert {"zorgish", "blargish"} <= learn_lexicon(labelled, max_terms=2).weights.keys()
+    with pytest.raises(ValueError, match="max_terms"):
+        learn_lexicon(labelled, max_terms=1)
+
+
 def test_held_out_documents_are_classified_well(spark):
     folder = data_folder("sf0.1")
     judged = queries.toxicity(spark, folder).where("held_out").join(read_table(spark, folder, "labels"), "doc_id")

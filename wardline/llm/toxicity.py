@@ -53,16 +53,17 @@ def with_labels(docs: DataFrame, labels: DataFrame, max_broadcast: int = 1_000_0
 def learn_lexicon(
     labelled: DataFrame,
     start: Lexicon = ENGLISH,
-    max_terms: int = 2_000,
+    max_terms: int = 500_000,
     max_examples: int = 50_000,
     penalty: float = 0.3,
 ) -> Lexicon:
     """Extend and reweigh a lexicon so that it predicts ``toxic`` (0 or 1) from ``text``.
 
-    Words and stems are counted over all labelled rows, and the ``max_terms`` that lean most clearly
-    towards toxic ones become candidates. Weights then come from a logistic fit on a hashed sample of at
-    most ``max_examples`` rows; moving a weight away from where it started costs ``penalty``. Rows without
-    a label are ignored. Unless both labels occur, ``start`` is returned.
+    Words and stems are counted over all labelled rows, and all that lean strongly towards toxic ones
+    become candidates. Every task holds them in memory, so more than ``max_terms`` raise a ``ValueError``.
+    Weights then come from a logistic fit on a hashed sample of at most ``max_examples`` rows; moving a
+    weight away from where it started costs ``penalty``. Rows without a label are ignored. Unless both
+    labels occur, ``start`` is returned.
     """
     labelled = labelled.where("toxic IS NOT NULL").select("text", (F.col("toxic").cast("int") == 1).alias("toxic"))
     sizes = dict(labelled.groupBy("toxic").count().collect())
@@ -173,13 +174,27 @@ def _suspect_terms(labelled: DataFrame, toxic_share: float, limit: int) -> dict[
     toxic, clean = F.col("toxic"), F.col("clean")
     share = toxic / (toxic + clean)
     ratio = toxic * F.log(share / toxic_share) + F.coalesce(clean * F.log((1 - share) / (1 - toxic_share)), F.lit(0))
-    suspects = terms.where((toxic >= 3) & (share > toxic_share**0.5))
-    narrowest_first = F.length(F.rtrim("term", F.lit("*"))).desc(), "term"
-    best, chosen = suspects.orderBy(ratio.desc(), *narrowest_first).limit(limit), {}
-    for term, evidence in best.select("term", ratio).collect():
-        if not any(_covers(term, other) or _covers(other, term) for other in chosen):
-            chosen[term] = evidence
-    return chosen
+    suspects = terms.where((toxic >= 3) & (share > toxic_share**0.5)).select("term", ratio.alias("ratio"))
+    best_first = F.col("ratio").desc(), F.length(F.rtrim("term", F.lit("*"))).desc(), "term"
+    # Nested terms have their shortest stem in common, so they meet in one task.
+    families = suspects.repartition(F.left("term", F.lit(_STEM_LENGTHS[0]))).sortWithinPartitions(*best_first)
+    chosen = families.mapInArrow(_drop_nested, suspects.schema).orderBy(*best_first).limit(limit + 1).collect()
+    if len(chosen) > limit:
+        raise ValueError(f"More than {limit:,} terms lean towards toxic texts; raise max_terms to learn them all")
+    return dict(chosen)
+
+
+def _drop_nested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep each term unless one that was kept before it covers it or is covered by it."""
+    kept, too_wide = set(), set()
+    for batch in batches:
+        terms = batch["term"].to_pylist()
+        for term in terms:
+            stems = {term[:length] + "*" for length in range(_STEM_LENGTHS[0], _STEM_LENGTHS[1] + 1)}
+            if term not in too_wide and kept.isdisjoint(stems):
+                kept.add(term)
+                too_wide |= stems
+        yield batch.filter(pa.array([term in kept for term in terms], pa.bool_()))
 
 
 def _covers(stem: str, term: str) -> bool:
