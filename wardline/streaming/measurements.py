@@ -61,6 +61,9 @@ def summarize_vitals(
     Every id is remembered, in whatever order rows land. Copies share their time of receipt, so a batch
     reads only the stored ids of its own stretch of time. A state store would take an entry for every
     reading, at several times the cost, and send all copies of a row to one task.
+
+    To merge copies, a task holds the distinct readings of its input split or shuffle partition. For large
+    batches, run with a ``spark.sql.files.maxPartitionBytes`` of about 8 MB and a partition for each split.
     """
     spark = vitals.sparkSession
     windows = StoredTable(spark, f"{output}/windows", _WINDOW_KEY, prune=True)
