@@ -4,8 +4,8 @@ import io
 import json
 import math
 import os
-from collections.abc import Callable, Iterable, Mapping, Sequence
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, redirect_stdout
 from dataclasses import dataclass
 from datetime import datetime
 from pathlib import Path
@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardline.schema import LAYOUTS
+from wardline.sources.scratch import shared_folder
 from wardline.sources.tables import small_table
 
 _ARROW_TYPES = {"bigint": "int64", "double": "float64", "string": "string", "timestamp_ntz": "timestamp[us]"}
@@ -60,6 +61,16 @@ def plan_of(table: DataFrame) -> str:
     return printed.getvalue()
 
 
+@contextmanager
+def few_scratch_rows(spark: SparkSession, limit: float) -> Iterator[None]:
+    """The block leaves at most ``limit`` rows in scratch tables."""
+    shared = Path(shared_folder(spark))
+    before = set(shared.glob("*/rows-*/*.parquet"))
+    yield
+    copied = sum(pq.read_metadata(file).num_rows for file in set(shared.glob("*/rows-*/*.parquet")) - before)
+    assert copied <= limit, f"{copied} rows were copied"
+
+
 @dataclass(frozen=True)
 class Recorded:
     """A model that logs each call to a file before it passes the call on."""

@@ -8,7 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, frame, read_records, rows_of
+from tests.support import assert_rows, at, few_scratch_rows, frame, read_records, rows_of
 from wardline.operators.projection import missing_to_null
 from wardline.plans.audits import check_export, infer_export
 from wardline.plans.measurements import ingest_vitals
@@ -69,6 +69,24 @@ def test_a_large_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_p
     ]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_a_large_file_is_not_copied_and_may_be_split_anew(spark, tmp_path, line_end):
+    # Made-up fields whose inner lines equal the header and other records, one of them through several blocks.
+    rows = [(str(number), 'a, "b"' if number % 7 == 0 else "x") for number in range(5_000)]
+    rows += [("a", "\n1,x\nid,text\n\n2,x\r\n"), ("b", "3,x\n" * 3_000), ("id", "text"), ("1", "x"), ("c", "\r\n")]
+    with open(tmp_path / "big.csv", "w", newline="", encoding="utf-8-sig") as file:
+        csv.writer(file, lineterminator=line_end).writerows([("id", "text"), *rows, (), ("short",)])
+    with few_scratch_rows(spark, 30), default_settings(spark, {"spark.sql.files.maxPartitionBytes": "4k"}):
+        table = read_csv(spark, str(tmp_path / "big.csv"), split_bytes=4_000)
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "7k"}):
+        assert_rows(table, [*rows, ("short", None)])
+
+
+def test_a_single_column_keeps_its_line_breaks(spark, tmp_path):
+    (tmp_path / "in.csv").write_text('a\nx\n"1\nx\na\n2"\ny\na\n')
+    assert_rows(read_csv(spark, str(tmp_path), split_bytes=0), [("x",), ("1\nx\na\n2",), ("y",), ("a",)])
+
+
 @pytest.mark.parametrize("lines", ['1,5" disk\n', '1,5" disk\n2,3" disk\n'])
 def test_stray_quotes_are_never_taken_for_field_borders(spark, tmp_path, lines):
     (tmp_path / "in.csv").write_text("a,b\n" + lines)

@@ -47,14 +47,15 @@ def read_csv(
     """
     text = spark.read.options(**CSV_DIALECT).csv(path, header=True, multiLine=line_breaks, enforceSchema=False)
     columns, fields = text.columns, "*"
+    ordered = bool(order_as) and order_as not in columns
     order = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
     too_large = Location(spark, path).largest_file() > split_bytes * min(len(text.inputFiles()), _ENOUGH_FILES)
     if line_breaks and (too_large or _ends_lines_with_crlf(spark, path)):
         try:
-            text, fields, order = read_in_blocks(spark, path, columns), "fields.*", F.col("position")
+            text, fields, order = read_in_blocks(spark, path, columns, ordered=ordered), "fields.*", F.col("position")
         except StrayQuoteError as file:
             log.warning("%s has a quote inside an unquoted field, so each file is read by one task", file)
-    text = text.select(fields, *([order.alias(order_as)] if order_as and order_as not in columns else []))
+    text = text.select(fields, *([order.alias(order_as)] if ordered else []))
     return apply_layout(text, {name: kind for name, kind in layout.items() if name in columns}) if layout else text
 
 

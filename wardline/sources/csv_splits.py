@@ -1,12 +1,13 @@
 """Reading a large CSV file with many tasks although its fields may hold line breaks.
 
 A line break ends a record only after an even number of quotes. One pass counts the quotes of each
-block of lines, which tells every block whether it starts inside a field. A second pass then joins
-lines into records, and only the few pieces that lie across a block's border are shuffled.
+block of lines, which tells every block whether it starts inside a field. Lines that are records by
+themselves are then read where they lie. The others are joined into records and stored, and only the
+few pieces that lie across a block's border are shuffled.
 """
 
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import groupby
 
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import ddl
@@ -25,16 +26,18 @@ _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 _OPENS_A_FIELD = f'(?:{_FIELD},)*+"{_QUOTED_TEXT}'
 _CLOSES_A_FIELD = rf'{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?'
+_LINE_GROUPS = 1 << 16
 
 
 class StrayQuoteError(ValueError):
     """A file has a quote inside an unquoted field, so counting quotes can't find its record borders."""
 
 
-def read_in_blocks(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The ``fields`` of each record, as text, and a ``position`` that sorts records as they are stored.
+def read_in_blocks(spark: SparkSession, path: str, columns: Sequence[str], *, ordered: bool = False) -> DataFrame:
+    """The ``fields`` of each record, as text.
 
-    Every file must have the header ``columns``, and quotes only as RFC 4180 allows them.
+    Every file must have the header ``columns``, and quotes only as RFC 4180 allows them. If ``ordered``,
+    a ``position`` sorts the records as they are stored, which takes a copy of them all.
     """
     line = F.col("value")
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
@@ -44,9 +47,11 @@ def read_in_blocks(spark: SparkSession, path: str, columns: Sequence[str]) -> Da
     stray = F.col("odd") & ~line.rlike(rf"\A(?:{_OPENS_A_FIELD}|{_CLOSES_A_FIELD})\z")
     counts = lines.groupBy("place", F.xxhash64("place")).agg(F.count_if("odd"), F.bool_or(stray)).collect()
     blocks = spark.sparkContext.broadcast(_block_states(sorted(counts)))
-    numbered = lines.select(line.cast("binary"), F.xxhash64("place").alias("block"), "odd")
+    lines = lines.select(line, F.xxhash64("place").alias("block"), "odd")
+    in_place = F.lit(False) if ordered else _is_whole_record(lines, blocks, len(columns))
+    numbered = lines.where(~in_place).withColumn("value", line.cast("binary"))
     pieces = numbered.mapInArrow(
-        partial(_join_lines, blocks), "record binary, position long, border long, heads boolean"
+        partial(_by_block, _records_of_block, blocks), "record binary, position long, border long, heads boolean"
     )
     pieces = materialize(pieces)
 
@@ -55,12 +60,28 @@ def read_in_blocks(spark: SparkSession, path: str, columns: Sequence[str]) -> Da
         F.array_join(in_order, "\n").alias("record"), F.min("position").alias("position"), F.max("heads").alias("heads")
     )
     whole = pieces.where("border IS NULL").withColumn("record", F.col("record").cast("string"))
-    records = whole.unionByName(mended).withColumn("record", F.rtrim("record", F.lit("\r"))).where("record != ''")
+    untouched = lines.where(in_place).select(line.alias("record"), F.lit(False).alias("heads"))
+    records = whole.unionByName(mended).unionByName(untouched, allowMissingColumns=True)
+    records = records.withColumn("record", F.rtrim("record", F.lit("\r"))).where("record != ''")
 
     fields = F.from_csv("record", ddl(dict.fromkeys(columns, "string")), CSV_DIALECT).alias("fields")
     if records.where("heads").select(fields).distinct().count() > 1:
         raise ValueError(f"The files in {path} don't all have the same header")
-    return records.where("NOT heads").select(fields, "position")
+    return records.where("NOT heads").select(fields, *(["position"] if ordered else []))
+
+
+def _is_whole_record(lines: DataFrame, blocks: Broadcast, width: int) -> Column:
+    """A test that only data records pass. It goes by a line's text, so it holds however a later read is split.
+
+    A header, or a line inside a field, may look like a record. So lines are hashed into a fixed number
+    of groups, and all lines fail whose group has such a look-alike.
+    """
+    line = F.col("value")
+    looks_whole = ~F.col("odd") & (F.substring_index(line, ",", width - 1) != line)
+    group = F.pmod(F.hash(line), _LINE_GROUPS)
+    marked = lines.select("block", "odd", F.when(looks_whole, group).alias("group"))
+    doubtful = marked.mapInArrow(partial(_by_block, _look_alikes, blocks), "group int").distinct().collect()
+    return looks_whole & ~group.isin([row.group for row in doubtful])
 
 
 def _block_states(counts: Sequence[tuple]) -> dict[int, tuple[int, int | None, bool]]:
@@ -79,7 +100,7 @@ def _block_states(counts: Sequence[tuple]) -> dict[int, tuple[int, int | None, b
     return states
 
 
-def _join_lines(blocks: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _by_block(handle: Callable, blocks: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def runs() -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ends = pc.run_end_encode(batch["block"]).run_ends.to_pylist()
@@ -89,7 +110,18 @@ def _join_lines(blocks: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterato
     for block, own in groupby(runs(), lambda run: run["block"][0].as_py()):
         if block not in states:
             raise RuntimeError("The files, or the way in which they are split, changed between two passes")
-        yield from _records_of_block(own, *states[block])
+        yield from handle(own, *states[block])
+
+
+def _look_alikes(runs: Iterator[pa.RecordBatch], _: int, border: int | None, heads: bool) -> Iterator[pa.RecordBatch]:
+    """The groups of a block's header and of its lines that end inside a field."""
+    inside = border is not None
+    for run in runs:
+        no_record = np.logical_xor.accumulate(run["odd"].to_numpy(zero_copy_only=False)) ^ inside
+        inside = bool(no_record[-1])
+        no_record[0] |= heads
+        heads = False
+        yield pa.record_batch({"group": run["group"].filter(no_record).drop_null().unique()})
 
 
 def _records_of_block(
