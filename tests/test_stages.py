@@ -5,14 +5,15 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Recorded, assert_rows, frame, plan_of, rows_of
+from tests.support import Recorded, assert_rows, frame, plan_of, rows_of, write_tables
 from wardline.models import offline
 from wardline.models.calls import CallLimits
 from wardline.operators.saved_stages import run_cached_stage
 from wardline.operators.stages import Stage, apply_stage, run_stages
 from wardline.plans.blog import BlogModels, run_blog_media
-from wardline.plans.flows import parse_flow, run_flow
+from wardline.plans.flows import configured_flow_run, parse_flow, run_flow
 from wardline.plans.nutrition import assessment_stage, plan_meals, run_nutrition_plans
+from wardline.session import default_settings
 from wardline.sources.stored import StoredTable
 
 DOWN = replace(offline.TEXT, max_prompt_length=0)
@@ -124,3 +125,15 @@ def test_a_changed_task_is_redone_with_the_tasks_that_depend_on_it(spark, tmp_pa
 def test_a_flow_with_a_cycle_or_an_unknown_name_is_refused(change):
     with pytest.raises(ValueError):
         parse_flow(FLOW.replace(*change))
+
+
+def test_a_flow_reports_every_note_without_an_outer_join_of_its_outputs(spark, tmp_path):
+    notes = [(1, "a"), (2, None), (3, "x" * 9_000), (4, "b"), (4, "b"), (None, "c")]
+    tables = write_tables(tmp_path / "tables", {"case_notes": notes})
+    report = configured_flow_run(spark, tables, str(tmp_path / "flow"))
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "LeftOuter" not in plan_of(report)
+    assert_rows(
+        report.where("task = 'assess'").select("id", "status"),
+        [(1, "ok"), (2, "skipped"), (3, "failed"), *[(4, "ok")] * 4, (None, "skipped")],
+    )

@@ -20,7 +20,7 @@ from wardline.models.config import ModelChoice, choose_models
 from wardline.operators.projection import stack
 from wardline.operators.saved_stages import run_saved_stages
 from wardline.operators.stages import TEXT, Stage
-from wardline.sources.scratch import scratch_folder
+from wardline.sources.scratch import materialize, scratch_folder
 from wardline.sources.tables import read_table
 
 CASE_REVIEW = Path(__file__).with_name("case_review.toml")
@@ -60,14 +60,29 @@ def configured_flow_run(
     notes = read_table(spark, data_dir, "case_notes")
     status = F.when(F.isnotnull("output"), "ok").when(F.isnotnull("error"), "failed").otherwise("skipped")
     text = F.when(F.col("media_type") == TEXT, F.col("output").cast("string"))
+    tasks = run_flow(notes, definition, output or scratch_folder(spark, "flow"))
+    ids = notes.select("id")
+    copies = ids.groupBy("id").count().where("count > 1")
+    repeats = materialize(copies.select(F.explode(F.array_repeat("id", F.col("count").cast("int") - 1)).alias("id")))
     return stack(
-        notes.select("id").join(calls, "id", "left").select(
+        _by_note(calls, ids, repeats).select(
             "id", F.lit(task).alias("task"), status.alias("status"), text.alias("output")
         )
-        for task, calls in run_flow(notes, definition, output or scratch_folder(spark, "flow")).items()
+        for task, calls in tasks.items()
     )
 
 
+def _by_note(calls: DataFrame, ids: DataFrame, repeats: DataFrame) -> DataFrame:
+    """The rows of a left join of ``ids`` and ``calls``. ``repeats`` has each id's occurrences after the first.
+
+    Outputs are long and compress well, so that join would give a task far more to sort than its shuffle
+    suggests. Here only ids are shuffled, as long as few of them repeat.
+    """
+    uncalled = ids.join(calls.select("id"), "id", "left_anti")
+    called = calls.where(F.isnotnull("id")).unionByName(calls.join(repeats, "id"))
+    return called.unionByName(uncalled, allowMissingColumns=True)
+
+
 def _stage(
     name: str, models: ModelChoice, *, model: str, inputs: Sequence[str], kind: str = "text", **wording
 ) -> Stage:
