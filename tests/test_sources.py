@@ -1,6 +1,7 @@
 """CSV files, versioned outputs, stored tables and scratch space."""
 
 import csv
+import gzip
 import random
 from pathlib import Path
 from types import SimpleNamespace
@@ -15,7 +16,7 @@ from wardline.plans.measurements import ingest_vitals
 from wardline.schema import CLINICAL_TABLES, LAYOUTS
 from wardline.session import default_settings
 from wardline.sources import stored
-from wardline.sources.csv_files import read_csv, save_export, write_csv
+from wardline.sources.csv_files import read_csv, save_csv, save_export, write_csv
 from wardline.sources.csv_inference import read_csv_inferred
 from wardline.sources.json_files import write_json
 from wardline.sources.publish import publish
@@ -82,6 +83,26 @@ def test_a_large_file_is_not_copied_and_may_be_split_anew(spark, tmp_path, line_
         assert_rows(table, [*rows, ("short", None)])
 
 
+def test_compressed_files_are_short_and_hold_every_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wardline.sources.csv_files.GZIP_RECORDS", 100)
+    rows = list(enumerate(["a,b", '"', "\\", " x ", "a\r\nb", "\n", "é", None] * 50))
+    save_csv(pairs(spark, *rows).coalesce(1), str(tmp_path / "out"), compress=True)
+    texts = [gzip.decompress(file.read_bytes()) for file in tmp_path.glob("out/*.csv.gz")]
+    assert len(texts) == 4 and all(text.startswith(b"key,value\n") for text in texts)
+    assert_rows(read_csv(spark, str(tmp_path / "out"), {"key": "bigint"}), rows)
+
+
+def test_a_large_gzip_file_is_read_without_a_copy(spark, tmp_path):
+    (tmp_path / "in.csv.gz").write_bytes(gzip.compress(b"a,b\n" + b'1,"x\ny"\n' * 100))
+    with few_scratch_rows(spark, 0):
+        assert_rows(read_csv(spark, str(tmp_path), split_bytes=0), [("1", "x\ny")] * 100)
+
+
+def test_a_gzip_file_with_crlf_keeps_the_line_breaks_in_its_fields(spark, tmp_path):
+    (tmp_path / "in.csv.gz").write_bytes(gzip.compress(b'a,b\r\n1,"x\r\ny"\r\n'))
+    assert_rows(read_csv(spark, str(tmp_path)), [("1", "x\r\ny")])
+
+
 def test_a_single_column_keeps_its_line_breaks(spark, tmp_path):
     (tmp_path / "in.csv").write_text('a\nx\n"1\nx\na\n2"\ny\na\n')
     assert_rows(read_csv(spark, str(tmp_path), split_bytes=0), [("x",), ("1\nx\na\n2",), ("y",), ("a",)])

@@ -20,7 +20,9 @@ from wardline.sources.versions import replacing
 log = logging.getLogger(__name__)
 
 SPLIT_BYTES = 16 << 20
+GZIP_RECORDS = 1_000_000
 _ENOUGH_FILES = 8
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _LAYOUT_FILE = "_layout.json"
 
 
@@ -43,13 +45,14 @@ def read_csv(
     ``split_bytes`` is first cut at record borders. Several files already keep several tasks busy, so
     the limit grows with their number, up to eightfold. Files with CRLF line ends are cut as well, as
     Spark would shorten each CRLF in their fields. ``line_breaks=False`` promises that every line is a
-    record, which saves that step.
+    record, which saves that step. A gzip file can only be read from its start, so size is no reason to cut it.
     """
     text = spark.read.options(**CSV_DIALECT).csv(path, header=True, multiLine=line_breaks, enforceSchema=False)
     columns, fields = text.columns, "*"
     ordered = bool(order_as) and order_as not in columns
     order = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    too_large = Location(spark, path).largest_file() > split_bytes * min(len(text.inputFiles()), _ENOUGH_FILES)
+    largest = Location(spark, path).largest_file(skip_suffixes=(".gz",))
+    too_large = largest > split_bytes * min(len(text.inputFiles()), _ENOUGH_FILES)
     if line_breaks and (too_large or _ends_lines_with_crlf(spark, path)):
         try:
             text, fields, order = read_in_blocks(spark, path, columns, ordered=ordered), "fields.*", F.col("position")
@@ -73,9 +76,13 @@ def apply_layout(text: DataFrame, layout: Layout) -> DataFrame:
     return text.select(*declared, *(quoted(name) for name in text.columns if name not in layout))
 
 
-def save_csv(rows: DataFrame, path: str) -> None:
-    """Write a new folder of CSV files, each with a header. Fails if ``path`` exists."""
-    rows.write.options(**CSV_DIALECT).csv(path, header=True)
+def save_csv(rows: DataFrame, path: str, *, compress: bool = False) -> None:
+    """Write a new folder of CSV files, each with a header. Fails if ``path`` exists.
+
+    With ``compress`` they are gzip files. No reader can split those, so a new one starts every ``GZIP_RECORDS`` rows.
+    """
+    packing = {**_FAST_GZIP, "maxRecordsPerFile": GZIP_RECORDS} if compress else {}
+    rows.write.options(**CSV_DIALECT, **packing).csv(path, header=True)
 
 
 def write_csv(rows: DataFrame, folder: str) -> str:
@@ -92,9 +99,9 @@ def written_layout(spark: SparkSession, folder: str) -> Layout | None:
     return json.loads(note.read_text()) if note.exists() else None
 
 
-def save_export(spark: SparkSession, tables: Tables, folder: str) -> None:
+def save_export(spark: SparkSession, tables: Tables, folder: str, *, compress: bool = False) -> None:
     """Write clinical tables under their export names, into a folder that doesn't hold them yet."""
-    side_by_side(spark, lambda name: save_csv(tables[name], f"{folder}/{EXPORT_FILES[name]}"), tables)
+    side_by_side(spark, lambda name: save_csv(tables[name], f"{folder}/{EXPORT_FILES[name]}", compress=compress), tables)
 
 
 def load_export(

@@ -24,11 +24,12 @@ class Location:
         system, path = self.hadoop()
         return system.exists(path)
 
-    def largest_file(self) -> int:
+    def largest_file(self, skip_suffixes: tuple[str, ...] = ()) -> int:
         """The bytes in the largest file that this path or pattern names, or that lies right in such a folder."""
         system, path = self.hadoop()
         named = (match.getPath() for match in system.globStatus(path) or [])
-        return max((status.getLen() for place in named for status in system.listStatus(place)), default=0)
+        files = (status for place in named for status in system.listStatus(place))
+        return max((file.getLen() for file in files if not file.getPath().getName().endswith(skip_suffixes)), default=0)
 
     def children(self, pattern: str) -> list[str]:
         """The names in this folder that match a glob pattern, in order."""
