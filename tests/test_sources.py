@@ -83,6 +83,26 @@ def test_a_large_file_is_not_copied_and_may_be_split_anew(spark, tmp_path, line_
         assert_rows(table, [*rows, ("short", None)])
 
 
+def noted_rows(path, notes):
+    """Write 50,000 made-up records, of which ``notes`` have a field whose middle line looks like a record."""
+    rows = [(str(number), f"a\nb,{number}\nc" if number < notes else "x") for number in range(50_000)]
+    with open(path, "w", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([("id", "text"), *rows])
+    return rows
+
+
+def test_lines_inside_fields_do_not_get_other_records_copied(spark, tmp_path):
+    rows = noted_rows(tmp_path / "in.csv", notes=2_000)
+    with few_scratch_rows(spark, 2_010):
+        assert_rows(read_csv(spark, str(tmp_path), split_bytes=0), rows)
+
+
+def test_no_record_is_lost_when_look_alikes_are_too_many_to_list(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("wardline.sources.csv_splits.MAX_LOOK_ALIKES", 10)
+    rows = noted_rows(tmp_path / "in.csv", notes=20)
+    assert_rows(read_csv(spark, str(tmp_path), split_bytes=0), rows)
+
+
 def test_compressed_files_are_short_and_hold_every_row(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("wardline.sources.csv_files.GZIP_RECORDS", 100)
     rows = list(enumerate(["a,b", '"', "\\", " x ", "a\r\nb", "\n", "é", None] * 50))

@@ -26,7 +26,7 @@ _QUOTED_TEXT = '(?:[^"]++|"")*+'
 _FIELD = f'(?:"{_QUOTED_TEXT}"|[^",]*+)'
 _OPENS_A_FIELD = f'(?:{_FIELD},)*+"{_QUOTED_TEXT}'
 _CLOSES_A_FIELD = rf'{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?'
-_LINE_GROUPS = 1 << 16
+MAX_LOOK_ALIKES = 1 << 16
 
 
 class StrayQuoteError(ValueError):
@@ -73,15 +73,16 @@ def read_in_blocks(spark: SparkSession, path: str, columns: Sequence[str], *, or
 def _is_whole_record(lines: DataFrame, blocks: Broadcast, width: int) -> Column:
     """A test that only data records pass. It goes by a line's text, so it holds however a later read is split.
 
-    A header, or a line inside a field, may look like a record. So lines are hashed into a fixed number
-    of groups, and all lines fail whose group has such a look-alike.
+    A header, or a line inside a field, may look like a record. So lines are grouped by their hash, and all
+    lines fail whose group has such a look-alike. If those groups are too many to list, every line fails.
     """
     line = F.col("value")
     looks_whole = ~F.col("odd") & (F.substring_index(line, ",", width - 1) != line)
-    group = F.pmod(F.hash(line), _LINE_GROUPS)
+    group = F.hash(line)
     marked = lines.select("block", "odd", F.when(looks_whole, group).alias("group"))
-    doubtful = marked.mapInArrow(partial(_by_block, _look_alikes, blocks), "group int").distinct().collect()
-    return looks_whole & ~group.isin([row.group for row in doubtful])
+    doubtful = marked.mapInArrow(partial(_by_block, _look_alikes, blocks), "group int").distinct()
+    listed = [row.group for row in doubtful.take(MAX_LOOK_ALIKES + 1)]
+    return F.lit(False) if len(listed) > MAX_LOOK_ALIKES else looks_whole & ~group.isin(listed)
 
 
 def _block_states(counts: Sequence[tuple]) -> dict[int, tuple[int, int | None, bool]]:
