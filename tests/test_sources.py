@@ -6,6 +6,7 @@ import random
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -217,6 +218,13 @@ def test_ingesting_vitals_loses_no_row(spark, data_dir, export, tmp_path):
     )
 
 
+@pytest.mark.parametrize("settings, codec", [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "gzip"}, "GZIP")])
+def test_ingested_vitals_are_packed_tightly_unless_a_codec_is_chosen(spark, export, tmp_path, settings, codec):
+    with default_settings(spark, settings):
+        ingest_vitals(spark, f"{export}/vitalPeriodic.csv", str(tmp_path))
+    assert {pq.read_metadata(file).row_group(0).column(0).compression for file in tmp_path.glob("v*/part-*")} == {codec}
+
+
 def test_a_failed_write_leaves_the_earlier_table(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), ["key"])
     table.write(pairs(spark, (1, "old")), "first")

@@ -14,11 +14,15 @@ from wardline.operators.projection import to_numeric
 from wardline.operators.ranking import exact_medians
 from wardline.operators.summaries import MeasureStats
 from wardline.schema import CRITICAL_LABS, DIED, LAYOUTS, STAY, STAY_DAYS, VITAL_SIGNS
+from wardline.session import default_settings
 from wardline.sources.csv_files import read_csv
 from wardline.sources.scratch import materialize
 from wardline.sources.stored import StoredTable
 from wardline.sources.tables import load_tables, read_table
 
+# Ids and times make up most of a table of readings, and Spark's default codec leaves much of their bulk.
+_TIGHTLY_PACKED = {"spark.sql.parquet.compression.codec": "zstd"}
+
 
 def ingest_vitals(spark: SparkSession, csv_path: str, output: str, *, line_breaks: bool = True) -> DataFrame:
     """Load a monitor export into a typed table without losing a row.
@@ -30,7 +34,8 @@ def ingest_vitals(spark: SparkSession, csv_path: str, output: str, *, line_break
     typed = to_numeric(raw.withColumn("given", filled), VITAL_SIGNS).select(
         "vitalid", STAY, "observed_at", *VITAL_SIGNS, (F.col("given") - filled).alias("bad_measures")
     )
-    return StoredTable(spark, output).replace(typed)
+    with default_settings(spark, _TIGHTLY_PACKED):
+        return StoredTable(spark, output).replace(typed)
 
 
 def vitals_stats_rounded(spark: SparkSession, data_dir: str) -> DataFrame:
