@@ -4,12 +4,17 @@ import json
 from bisect import bisect_left, bisect_right
 from pathlib import Path
 
-from tests.support import assert_rows, frame, read_records, records_of, rows_of, run_sql
+import pytest
+
+from tests.support import assert_rows, frame, plan_of, read_records, records_of, rows_of, run_sql
+from wardline.operators.id_sets import cut_to_ids
 from wardline.plans.cohorts import MANIFEST_FILE, extract_cohort, stay_lookup_json
 from wardline.plans.common_sql import STAYS, number
 from wardline.plans.estimates import approx_stays_per_lab, approx_vitals_quantiles
 from wardline.plans.features import build_from_export
 from wardline.schema import STAY
+from wardline.session import default_settings
+from wardline.sources.csv_files import save_export
 from wardline.sources.tables import load_tables
 
 
@@ -36,6 +41,30 @@ def test_an_extract_has_a_manifest_and_builds_the_same_features(spark, data_dir,
     assert_rows(rebuilt.table, rows_of(features.where(f"{STAY} IN (1, 3)")))
 
 
+def test_a_cohort_above_the_broadcast_threshold_gets_no_table_shuffled(spark, data_dir, tmp_path, monkeypatch):
+    tables, plans = load_tables(spark, data_dir), []
+
+    def explain_and_save(spark, cut, folder):
+        plans.extend(map(plan_of, cut.values()))
+        save_export(spark, cut, folder)
+
+    monkeypatch.setattr("wardline.plans.cohorts.save_export", explain_and_save)
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        extract_cohort(tables, tables["patient"], str(tmp_path))
+    assert len(plans) == 5 and not any("Exchange hashpartitioning" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("kind, max_broadcast", [("bigint", 100), ("bigint", 0), ("string", 100)])
+def test_a_cut_keeps_exactly_the_rows_of_its_ids(spark, kind, max_broadcast):
+    wanted = [-(2**63), -65, -64, -1, 0, 0, 31, 32, 63, 64, 2**40 + 1, 2**63 - 1, None]
+    held = [*wanted, *range(-130, 130), 2**40, 2**63 - 2, 1 - 2**63]
+    if kind == "string":
+        wanted, held = ([None if key is None else str(key) for key in keys] for keys in (wanted, held))
+    table = frame(spark, f"place bigint, key {kind}", enumerate(held))
+    cut = cut_to_ids({"rows": table}, frame(spark, f"key {kind}", zip(wanted)), "key", max_broadcast)
+    assert_rows(cut["rows"], [(place, key) for place, key in enumerate(held) if key is not None and key in wanted])
+
+
 def test_quantile_estimates_are_values_of_about_the_right_rank(spark, data_dir):
     estimates = rows_of(approx_vitals_quantiles(spark, data_dir))
     assert len(estimates) == 3 * 2 * 5

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.json_text import json_record
 from wardline.operators.features import stay_records
+from wardline.operators.id_sets import cut_to_ids
 from wardline.operators.joins import lookup_ids, lookup_join
 from wardline.operators.outcomes import outcome_label
 from wardline.operators.projection import stack
@@ -75,7 +76,7 @@ def extract_cohort(tables: Tables, wanted: DataFrame, output: str) -> str:
     """
     spark = wanted.sparkSession
     cohort = materialize(lookup_ids(tables["patient"].select(STAY), wanted, STAY))
-    cut = {name: tables[name].join(cohort, STAY, "left_semi").select(tables[name].columns) for name in CLINICAL_TABLES}
+    cut = cut_to_ids({name: tables[name] for name in CLINICAL_TABLES}, cohort, STAY)
     with replacing(spark, output) as path:
         save_export(spark, cut, path)
         cohort.write.json(f"{path}/{MANIFEST_IDS}")
