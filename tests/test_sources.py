@@ -6,6 +6,7 @@ import random
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -16,9 +17,9 @@ from wardline.plans.audits import check_export, infer_export
 from wardline.plans.measurements import ingest_vitals
 from wardline.schema import CLINICAL_TABLES, LAYOUTS
 from wardline.session import default_settings
-from wardline.sources import stored
+from wardline.sources import csv_inference, stored
 from wardline.sources.csv_files import read_csv, save_csv, save_export, write_csv
-from wardline.sources.csv_inference import read_csv_inferred
+from wardline.sources.csv_inference import ColumnProfile, profile_columns, read_csv_inferred
 from wardline.sources.json_files import write_json
 from wardline.sources.publish import publish
 from wardline.sources.scratch import materialize, shared_folder
@@ -189,6 +190,51 @@ def test_the_very_last_field_can_change_a_type(spark, tmp_path):
     assert table.dtypes == [("a", "string"), ("b", "double"), ("c", "boolean")]
 
 
+def test_fields_at_the_edge_of_a_type(spark):
+    # Made-up spellings, some of them deliberately broken.
+    spellings = {
+        "bigint": ["-0", "9" * 18, str(2**63 - 1), str(-(2**63)), "+" + "0" * 5_000 + "1"],
+        "double": [str(2**63), str(-(2**63) - 1), "1.0", "1e2", "-.5", "1.7e308", "1e-999", "9" * 308],
+        "boolean": ["tRuE", "FALSE"],
+        "string": ["1.8e308", "9" * 309, "9" * 309 + ".0", "1\n", "true\n", "fal\u017fe", "\u0661", "1_0", "NaN", "."],
+    }
+    fields, kinds = zip(*((field, kind) for kind, group in spellings.items() for field in group))
+    text = frame(spark, ", ".join(f"c{index} string" for index in range(len(fields))), [fields])
+    assert tuple(column.data_type for column in profile_columns(text)) == kinds
+
+
+def test_a_profile_covers_every_batch_of_every_task(spark):
+    text = spark.range(1_000, numPartitions=3).selectExpr(
+        "if(id % 10 = 9, NULL, 'x') AS word",
+        "if(id = 499, '0.5', string(id)) AS number",
+        "CASE id WHEN 0 THEN 'true' WHEN 999 THEN '1' END AS mixed",
+    )
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert profile_columns(text) == [
+            ColumnProfile("word", 1, "string", 1_000, 100),
+            ColumnProfile("number", 2, "double", 1_000, 0),
+            ColumnProfile("mixed", 3, "string", 1_000, 998),
+        ]
+
+
+def test_plain_numbers_and_settled_columns_are_not_parsed_field_by_field(monkeypatch):
+    parsed, kind = [], csv_inference._kind
+    monkeypatch.setattr(csv_inference, "_kind", lambda field: parsed.append(field) or kind(field))
+    batches = [
+        pa.record_batch({"number": ["1", "-2.5", "3.0E-4"], "word": ["a", "a", None]}),
+        pa.record_batch({"number": ["4", ".5", None], "word": ["b", "c", None]}),
+    ]
+    (tallies,) = csv_inference._tally(iter(batches))
+    assert parsed == ["a", ".5"]
+    assert tallies.select(["rows", "missing"]).to_pydict() == {"rows": [6, 6], "missing": [1, 2]}
+
+
+@pytest.mark.parametrize("content, expected", [("", []), ("a\n", [ColumnProfile("a", 1, "string", 0, 0)])])
+def test_a_file_without_records_is_profiled(spark, tmp_path, content, expected):
+    (tmp_path / "in.csv").write_text(content)
+    assert read_csv_inferred(spark, str(tmp_path))[1] == expected
+
+
 def test_an_export_is_inferred_and_loaded(spark, data_dir, export):
     report = infer_export(spark, export).where("table_name = 'patient'").orderBy("position")
     assert [(row.column_name, row.data_type) for row in report.collect()] == list(LAYOUTS["patient"].items())

@@ -5,18 +5,29 @@ numbers. Here a column is bigint, double or boolean only if every one of its fie
 """
 
 import math
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import named
-from wardline.functions.numbers import NUMBER_PATTERN, parse_integer
+from wardline.functions.numbers import INTEGER_PATTERN, NUMBER_PATTERN
 from wardline.schema import Layout
 from wardline.sources.csv_files import apply_layout, read_csv
 
 _INTEGER, _DECIMAL, _BOOLEAN, _TEXT = 1, 2, 4, 8
 _TYPE_OF_KINDS = {_INTEGER: "bigint", _DECIMAL: "double", _INTEGER | _DECIMAL: "double", _BOOLEAN: "boolean"}
+# These need no parsing: any 18 digits fit into 64 bits, and stay finite with an exponent of two digits.
+_PLAIN_FORMS = {
+    _INTEGER: r"\A[+-]?[0-9]{1,18}\z",
+    _DECIMAL: r"\A[+-]?[0-9]{1,18}\.[0-9]*(?:[eE][+-]?[0-9]{1,2})?\z",
+}
+_ANY_INTEGER, _ANY_NUMBER = re.compile(INTEGER_PATTERN), re.compile(NUMBER_PATTERN)
 
 
 @dataclass(frozen=True)
@@ -32,12 +43,14 @@ class ColumnProfile:
 
 def profile_columns(text: DataFrame) -> list[ColumnProfile]:
     """Infer the type of each text column from all of its fields, in one pass over the file."""
-    fields = [named(name) for name in text.columns]
-    kinds = [F.coalesce(F.bit_or(_kind(field)), F.lit(0)) for field in fields]
-    rows, found, filled = text.agg(F.count("*"), F.array(*kinds), F.array(*map(F.count, fields))).first()
+    if not text.columns:
+        return []
+    numbered = text.toDF(*map(str, range(len(text.columns))))
+    tallies = numbered.mapInArrow(_tally, "index long, kinds long, rows long, missing long")
+    totals = tallies.groupBy("index").agg(F.bit_or("kinds"), F.sum("rows"), F.sum("missing")).collect()
+    found = {index: (_TYPE_OF_KINDS.get(kinds, "string"), rows, missing) for index, kinds, rows, missing in totals}
     return [
-        ColumnProfile(name, index + 1, _TYPE_OF_KINDS.get(found[index], "string"), rows, rows - filled[index])
-        for index, name in enumerate(text.columns)
+        ColumnProfile(name, index + 1, *found.get(index, ("string", 0, 0))) for index, name in enumerate(text.columns)
     ]
 
 
@@ -60,14 +73,34 @@ def infer_further_columns(table: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def _kind(field: Column) -> Column:
-    """The commonest cases come first, and need no cast: any 18 digits fit into 64 bits."""
-    word = F.when(field.rlike(r"\A(?i:true|false)\z"), _BOOLEAN).otherwise(_TEXT)
-    return (
-        F.when(field.isNull(), 0)
-        .when(field.rlike(r"\A[+-]?+[0-9]{1,18}+\z"), _INTEGER)
-        .when(~field.rlike(rf"\A{NUMBER_PATTERN}\z"), word)
-        .when(parse_integer(field).isNotNull(), _INTEGER)
-        .when(F.abs(field.try_cast("double")) < math.inf, _DECIMAL)
-        .otherwise(_TEXT)
-    )
+def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's row for each column. Once a column holds text its type is settled, and its fields are only counted."""
+    tallies = {}
+    for batch in batches:
+        for index, fields in enumerate(batch.columns):
+            tally = tallies.setdefault(index, {"index": index, "kinds": 0, "rows": 0, "missing": 0})
+            tally["rows"] += len(fields)
+            tally["missing"] += fields.null_count
+            if not tally["kinds"] & _TEXT:
+                tally["kinds"] |= _kinds(fields.drop_null())
+    if tallies:
+        yield pa.RecordBatch.from_pylist(list(tallies.values()))
+
+
+def _kinds(fields: pa.Array) -> int:
+    """The kinds among these fields. Only those that are no plain numbers are looked at one by one."""
+    kinds = 0
+    for kind, form in _PLAIN_FORMS.items():
+        plain = pc.match_substring_regex(fields, form)
+        if plain.true_count:
+            kinds, fields = kinds | kind, fields.filter(pc.invert(plain))
+    for field in fields.unique().to_pylist():
+        kinds |= _kind(field)
+    return kinds
+
+
+def _kind(field: str) -> int:
+    if _ANY_NUMBER.fullmatch(field) and math.isfinite(float(field)):
+        # Unlike int, Decimal takes any number of leading zeros.
+        return _INTEGER if _ANY_INTEGER.fullmatch(field) and -(2**63) <= Decimal(field) < 2**63 else _DECIMAL
+    return _BOOLEAN if field.lower() in ("true", "false") else _TEXT
