@@ -6,15 +6,15 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_rows, frame, plan_of, read_records, records_of, rows_of, run_sql
+from tests.support import assert_rows, at, frame, plan_of, read_records, records_of, rows_of, run_sql, write_tables
 from wardline.operators.id_sets import cut_to_ids
-from wardline.plans.cohorts import MANIFEST_FILE, extract_cohort, stay_lookup_json
+from wardline.plans.cohorts import MANIFEST_FILE, cohort_extract, extract_cohort, stay_lookup_json
 from wardline.plans.common_sql import STAYS, number
 from wardline.plans.estimates import approx_stays_per_lab, approx_vitals_quantiles
 from wardline.plans.features import build_from_export
 from wardline.schema import STAY
 from wardline.session import default_settings
-from wardline.sources.csv_files import save_export
+from wardline.sources.csv_files import read_csv, save_export
 from wardline.sources.tables import load_tables
 
 
@@ -54,6 +54,26 @@ def test_a_cohort_above_the_broadcast_threshold_gets_no_table_shuffled(spark, da
     assert len(plans) == 5 and not any("Exchange hashpartitioning" in plan for plan in plans)
 
 
+def test_a_large_extract_is_counted_in_one_pass_over_bounded_files(spark, tmp_path, monkeypatch):
+    # Made up for the test: names that could be taken for the end of a field or of a record.
+    names = ["a\nb", "a\r\nb", "a\rb", "\n", '"', 'x",\n9,1,"y', "\\", "", None]
+    labs = [(labid, stay, name, None, None, at("03-10 02:30")) for labid, name in enumerate(names) for stay in (1, 2)]
+    rows = {
+        "patient": [(stay, None, None, None, None) for stay in (1, 2, 3)],
+        "prediction_requests": [(1, 1, stay, at("03-10 02:30")) for stay in (1, 1, 2, 97, None)],
+        "apache_vars": [(1,), (1,), (3,), (None,)],
+        "labs": 2 * labs + [(99, stay, "wbc", None, None, at("03-10 02:30")) for stay in (3, 97, None)],
+    }
+    monkeypatch.setitem(read_csv.__kwdefaults__, "split_bytes", 1)
+    monkeypatch.setattr("wardline.plans.cohorts.EXTRACT_FILE_ROWS", 10)
+    counts = cohort_extract(spark, write_tables(tmp_path / "tables", rows), str(tmp_path / "extract"))
+
+    assert plan_of(counts).count("FileScan") == plan_of(counts).count("FileScan csv") == 5
+    assert len(list(tmp_path.glob("extract/lab.csv/part-*"))) == 4
+    filled = [("patient", 2, 5, 2), ("apache_vars", 2, 1, 1), ("labs", 36, 6, 2)]
+    assert_rows(counts, [*filled, ("apache_result", 0, 4, 0), ("vitals", 0, 7, 0)])
+
+
 @pytest.mark.parametrize("kind, max_broadcast", [("bigint", 100), ("bigint", 0), ("string", 100)])
 def test_a_cut_keeps_exactly_the_rows_of_its_ids(spark, kind, max_broadcast):
     wanted = [-(2**63), -65, -64, -1, 0, 0, 31, 32, 63, 64, 2**40 + 1, 2**63 - 1, None]

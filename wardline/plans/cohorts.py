cohort_extract: count the written files in one pass

Symptom: Cost jumped once the extract's CSV files grew large, because counting them then took four passes instead of one.
Evidence: The general CSV reader cuts large files at record borders, with three extra scans, two through Python. On the 8 MB input, where that sets in, the job read 4.65 million rows in 65 stages.
Fix: Write the extract in files of at most a million rows and count each file whole in one task, so there is nothing to cut at any size.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1212 -> 399 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 31.90 -> 8.67 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 49 -> 49 MB; at 6 GB of input CPU 5026 -> 1848 s, shuffle 0.35 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 191.92 -> 52.15 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 143 -> 143 MB; with hot keys, at 1 GB of input CPU 1043 -> 440 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 33.38 -> 9.04 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 49 -> 49 MB.

@@ -14,6 +14,7 @@ from wardline.operators.projection import stack
 from wardline.operators.ranking import balanced_sample
 from wardline.plans.features import HEAD_ROWS, stored_or_built
 from wardline.schema import CLINICAL_TABLES, EXPIRED, EXPORT_FILES, MORTALITY, STAY, SURVIVED
+from wardline.session import default_settings
 from wardline.sources.csv_files import load_export, save_export
 from wardline.sources.files import Location
 from wardline.sources.json_files import read_json, write_json
@@ -23,6 +24,7 @@ from wardline.sources.versions import replacing
 
 MANIFEST_FILE = "manifest.json"
 MANIFEST_IDS = "manifest_ids.json"
+EXTRACT_FILE_ROWS = 1_000_000
 
 
 def cohort_lookup(spark: SparkSession, data_dir: str, features: str | None = None) -> DataFrame:
@@ -73,12 +75,14 @@ def extract_cohort(tables: Tables, wanted: DataFrame, output: str) -> str:
 
     The export replaces the earlier one as a whole. Its manifest gives the number of stays and the
     files, and names the folder of JSON records that lists the ids, which may be very many.
+    A table is written in parts of at most ``EXTRACT_FILE_ROWS`` rows, so one task can read each part whole.
     """
     spark = wanted.sparkSession
     cohort = materialize(lookup_ids(tables["patient"].select(STAY), wanted, STAY))
     cut = cut_to_ids({name: tables[name] for name in CLINICAL_TABLES}, cohort, STAY)
     with replacing(spark, output) as path:
-        save_export(spark, cut, path)
+        with default_settings(spark, {"spark.sql.files.maxRecordsPerFile": str(EXTRACT_FILE_ROWS)}):
+            save_export(spark, cut, path)
         cohort.write.json(f"{path}/{MANIFEST_IDS}")
         manifest = {
             "patient_ids_file": MANIFEST_IDS,
@@ -100,7 +104,7 @@ def cohort_extract(spark: SparkSession, data_dir: str, output: str | None = None
             F.lit(len(table.columns)).cast("bigint").alias("column_count"),
             F.count_distinct(STAY).alias("stay_count"),
         )
-        for name, table in load_export(spark, path).items()
+        for name, table in load_export(spark, path, whole_files=True).items()
     )
 
 

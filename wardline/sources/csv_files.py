@@ -2,6 +2,7 @@
 
 import json
 import logging
+import math
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,16 +106,24 @@ def save_export(spark: SparkSession, tables: Tables, folder: str, *, compress: b
 
 
 def load_export(
-    spark: SparkSession, folder: str, *, line_breaks: bool = True, number_results: bool = False
+    spark: SparkSession,
+    folder: str,
+    *,
+    line_breaks: bool = True,
+    number_results: bool = False,
+    whole_files: bool = False,
 ) -> dict[str, DataFrame]:
     """The five clinical tables of a CSV export, typed. Raises if any file is missing.
 
     With ``number_results``, the stored order of an outcome file stands in for a missing ``resultid``.
+    With ``whole_files``, no file is cut for its size. That saves three passes over an export that was
+    written in parts which each suit one task.
     """
+    splitting = {"split_bytes": math.inf} if whole_files else {}
 
     def read(name: str, path: str) -> DataFrame:
         order_as = "resultid" if number_results and name == "apache_result" else None
-        return read_csv(spark, path, LAYOUTS[name], line_breaks=line_breaks, order_as=order_as)
+        return read_csv(spark, path, LAYOUTS[name], line_breaks=line_breaks, order_as=order_as, **splitting)
 
     return load_dataset(spark, folder, EXPORT_FILES, read)
 
