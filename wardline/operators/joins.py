@@ -4,11 +4,21 @@ No side is broadcast by hint. Spark broadcasts what it measures to be small and
 """
 
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import named, quoted
+from wardline.session import default_settings
+
+# By default Spark builds these filters only from less than 10 MB, and only for scans of more than 10 GB.
+_BLOOM_FILTERS = {
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "1t",
+    "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold": "0",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": "32000000",
+}
 
 
 def enrich(base: DataFrame, sides: Iterable[DataFrame], key: str) -> DataFrame:
@@ -48,3 +58,16 @@ def lookup_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: s
 def lookup_ids(records: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """The records whose key occurs in ``ids``, however long that list is or often it repeats one."""
     return records.join(ids.select(key).distinct(), key, "left_semi").select(*map(quoted, records.columns))
+
+
+def selective_joins(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for a block that computes joins in which many rows of the large side find no partner.
+
+    Unless the small side is broadcast, Spark drops those rows before the shuffle, by a Bloom filter of 4 MB
+    for each join key. It does so only if the small side is a stored table with a condition on it. Past a few
+    million keys a filter lets more rows through, to the same result. Those that pass are not sorted, as long
+    as each partition of the small side stays within the advisory size.
+    """
+    advisory = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    unsorted = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": advisory}
+    return default_settings(spark, _BLOOM_FILTERS | unsorted)

@@ -2,13 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.times import interval, period_number
 from wardline.operators.as_of import state_as_of
 from wardline.operators.features import INTENSIVE_CARE
-from wardline.operators.joins import enrich, lookup_join
+from wardline.operators.joins import enrich, lookup_join, selective_joins
 from wardline.operators.projection import stack
 from wardline.schema import STAY
 from wardline.sources.scratch import materialize
@@ -32,16 +32,25 @@ def first_day_features(spark: SparkSession, data_dir: str, span: timedelta = tim
     measurements = [tables["labs"], tables["vitals"]]
     first = F.min("observed_at")
     limits = [first.alias("first_observed_at"), (first + interval(span)).alias("end")]
-    days = materialize(stack(measurements).groupBy(STAY).agg(*limits))
+    days = stack(measurements).groupBy(STAY).agg(*limits)
 
     # A first day touches two periods of its own length. Joining on them spreads a long stay over many tasks.
-    touched = F.sequence(period_number("first_observed_at", span), period_number("end", span))
-    ends = days.select(STAY, "end", F.explode(touched).alias("period"))
+    opening = period_number("first_observed_at", span)
+    days = materialize(days.withColumn("period", F.explode(F.sequence(opening, period_number("end", span)))))
+
+    def slot(period: Column) -> Column:
+        """A Bloom filter tests a single key, so this one tells apart both stays and the periods of a stay."""
+        return F.xxhash64(F.col(STAY).cast(days.schema[STAY].dataType)).bitwiseXOR(period)
+
+    # Every day meets this condition, but without one Spark builds no filter.
+    ends = days.where(F.col("first_observed_at") < F.col("end"))
+    ends = ends.select(slot(F.col("period")).alias("_slot"), F.col(STAY).alias("_stay"), "end")
 
     def early(rows: DataFrame) -> DataFrame:
-        placed = rows.withColumn("period", period_number("observed_at", span))
-        return placed.join(ends, [STAY, "period"]).where(F.col("observed_at") < F.col("end"))
+        placed = (slot(period_number("observed_at", span)) == F.col("_slot")) & (F.col(STAY) == F.col("_stay"))
+        return rows.join(ends, placed).where(F.col("observed_at") < F.col("end"))
 
     merged = spec.state.merge(spec.row_states(*map(early, measurements)), [STAY])
-    stays = enrich(tables["patient"].select(STAY), [days, merged], STAY)
-    return stays.select(STAY, "first_observed_at", *spec.measured())
+    stays = enrich(tables["patient"].select(STAY), [days.where(F.col("period") == opening), merged], STAY)
+    with selective_joins(spark):
+        return materialize(stays.select(STAY, "first_observed_at", *spec.measured()))
