@@ -95,6 +95,29 @@ def test_vitals_windows(spark, feed):
     assert_rows(aside, [(3, "no_stay"), (4, "no_time"), (7, "late")])
 
 
+def test_each_batch_of_vitals_is_read_once_whatever_it_repeats(spark, tmp_path):
+    def readings(*ids, stay=1):
+        return [(vitalid, stay, "60", None, None, at("03-10 02:30"), at("03-10 02:40")) for vitalid in ids]
+
+    nameless = [(None, 2, "70", None, None, at("03-10 02:30"), None)]
+    batches = [
+        readings(1, 3, 3, 5) + readings(6, stay=None) + nameless,
+        readings(7, 8),
+        [],
+        readings(1, 8),
+        readings(0, 2, 3, 4, 9, 10, 11, 12) + readings(6, stay=None) + 2 * nameless,
+    ]
+    stream, read = read_stream(spark, str(tmp_path / "landing" / "*"), "vitals"), []
+    for number, rows in enumerate(batches):
+        frame(spark, "vitals", rows).coalesce(1).write.parquet(str(tmp_path / "landing" / str(number)))
+        job = summarize_vitals(stream, str(tmp_path / "out")).wait()
+        read.append(sum(progress.numInputRows for progress in job.query.recentProgress))
+
+    assert_rows(job.read().select(STAY, "readings"), [(1, 12), (2, 2)])
+    assert_rows(StoredTable(spark, str(tmp_path / "out" / "set_aside")).read().select("vitalid"), [(6,)])
+    assert read == list(map(len, batches))
+
+
 def test_each_request_is_answered_once(features, feed, tmp_path):
     model, now = Recorded(offline.MORTALITY_RULE, tmp_path / "calls"), at("03-01 00:00")
     job = feed(partial(serve_predictions, features=features, model=model))

@@ -1,6 +1,7 @@
 """Features from the streams of lab results and monitor readings."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from wardline.operators.summaries import State
 from wardline.plans.deliveries import LiveFeatureTable
 from wardline.plans.features import TABLE_NAME
 from wardline.schema import STAY
+from wardline.sources.scratch import Save, interim_tables
 from wardline.sources.stored import StoredTable
 from wardline.sources.tables import Tables
 from wardline.streaming.runtime import StreamJob, for_each_batch, on_cached_batch, update_table
@@ -60,7 +62,7 @@ def summarize_vitals(
 
     Every id is remembered, in whatever order rows land. Copies share their time of receipt, so a batch
     reads only the stored ids of its own stretch of time. A state store would take an entry for every
-    reading, at several times the cost, and send all copies of a row to one task.
+    reading, at several times the cost, and send all copies of a row to one task. A batch's files are read once.
 
     To merge copies, a task holds the distinct readings of its input split or shuffle partition. For large
     batches, run with a ``spark.sql.files.maxPartitionBytes`` of about 8 MB and a partition for each split.
@@ -76,22 +78,31 @@ def summarize_vitals(
     placed = [STAY, period_start("observed_at", window).alias("window_start"), F.lit(1).alias("readings")]
     hour = period_number("received_at", timedelta(hours=1)).alias("hour")
 
-    @on_cached_batch
-    def add(new: DataFrame, label: str) -> None:
-        set_aside.write(new.withColumn("reason", reason).dropna(subset="reason"), label)
-        states = INTENSIVE_CARE.vitals.row_states(new.where(reason.isNull()), placed)
-        windows.merge(states, lambda rows: _WINDOW_STATE.merge(rows, _WINDOW_KEY), label)
-        # The ids come last, so that a batch that is replayed doesn't take its own rows for copies.
-        seen.write(new.select("vitalid", hour), label)
-
-    def add_unseen(batch: DataFrame, label: str) -> None:
-        new = batch.distinct()
-        if seen.exists():
-            first, last = batch.select(hour).agg(F.min("hour"), F.max("hour")).first()
-            new = new.join(seen.read().where(F.col("hour").between(first, last)), "vitalid", "left_anti")
-        add(new, label)
-
-    return StreamJob(for_each_batch(vitals, add_unseen, output, every), lambda: read_vitals_windows(spark, output))
+    def unseen(rows: DataFrame, save: Save) -> DataFrame:
+        ids = rows.select("vitalid", hour)
+        count, first, last, lowest, highest = ids.agg(
+            F.count("*"), F.min("hour"), F.max("hour"), F.min("vitalid"), F.max("vitalid")
+        ).first()
+        stored = seen.read().where(F.col("hour").between(first, last) & F.col("vitalid").between(lowest, highest))
+        if not (stored_count := stored.count()):
+            return rows
+        # Once written, ids have a known size. If it is small, the other side of their join isn't shuffled.
+        more, fewer = (ids, save(stored)) if stored_count < count else (stored, ids)
+        resent = save(more.join(fewer, "vitalid", "left_semi").select("vitalid"))
+        return rows.join(resent, "vitalid", "left_anti")
+
+    @partial(on_cached_batch, drain=False)
+    def add(batch: DataFrame, label: str) -> None:
+        with interim_tables(spark) as save:
+            new = unseen(batch, save) if seen.exists() else batch
+            set_aside.write(new.withColumn("reason", reason).dropna(subset="reason"), label)
+            states = INTENSIVE_CARE.vitals.row_states(new.where(reason.isNull()), placed)
+            windows.merge(states, lambda rows: _WINDOW_STATE.merge(rows, _WINDOW_KEY), label)
+            # The ids come last, so that a batch that is replayed doesn't take its own rows for copies.
+            seen.write(new.select("vitalid", hour), label)
+
+    query = for_each_batch(vitals, lambda batch, label: add(batch.distinct(), label), output, every)
+    return StreamJob(query, lambda: read_vitals_windows(spark, output))
 
 
 def read_vitals_windows(spark: SparkSession, output: str) -> DataFrame:

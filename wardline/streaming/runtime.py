@@ -71,12 +71,17 @@ def for_each_batch(rows: DataFrame, handle: BatchHandler, folder: str, every: st
         return _start(rows.sparkSession, writer, folder, every)
 
 
-def on_cached_batch(handle: BatchHandler) -> BatchHandler:
-    """Compute each batch once and in full, for a handler that reads it several times or only in part."""
+def on_cached_batch(handle: BatchHandler, *, drain: bool = True) -> BatchHandler:
+    """Compute each batch once and in full, for a handler that reads it several times or only in part.
+
+    ``drain=False`` saves a pass, for a handler that always reads the whole batch, also on a replay.
+    """
 
     def run(batch: DataFrame, label: str) -> None:
         try:
-            _drain(batch.persist())
+            batch.persist()
+            if drain:
+                _drain(batch)
             handle(batch, label)
         finally:
             batch.unpersist()
